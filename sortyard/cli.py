@@ -1,0 +1,257 @@
+"""Publish customer records, check them against a city list and route them, on Spark."""
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from sortyard.jobs.ingest import ingest_csv
+from sortyard.operators.staging import Measured
+from sortyard.plans.catalogue import QUERIES
+from sortyard.schema import SINK_ROUTES
+from sortyard.sinks.endpoint import Endpoint, dry_run
+from sortyard.sinks.folders import Folder, Sink
+from sortyard.sinks.rest_tables import RestTables
+from sortyard.sinks.tables import OnError
+from sortyard.sources.exports import find_exports
+from sortyard.sources.text_files import TextFiles
+from sortyard.sources.topics import topic_at
+from sortyard.streaming.alert_resolution import AlertResolutions
+from sortyard.streaming.customer_status import CustomerStatus
+from sortyard.streaming.folder_routing import replay_to_sinks, route_to_sinks
+from sortyard.streaming.monitors import ProducerRuns, RejectionShare, RouteCounts
+from sortyard.streaming.repeats import ForwardedOnce
+from sortyard.streaming.running import Follower, Trigger
+from sortyard.streaming.side_outputs import DailyTable, Quarantine
+from sortyard.streaming.table_routing import BATCH_SECONDS, route_to_tables
+from sortyard.streaming.upsert import CurrentCustomers
+from sortyard.streaming.watch_exports import start_watching
+from sortyard.streaming.whole_system import publish_and_route
+
+# The key is never an argument, because other users of a machine can read command lines.
+ACCESS_KEY_VARIABLE = "SORTYARD_ACCESS_KEY"
+
+FOLLOWERS: dict[str, Callable[[str], Follower]] = {
+    "quarantine": Quarantine,
+    "daily-table": DailyTable,
+    "forwarded-once": ForwardedOnce,
+    "current-customers": CurrentCustomers,
+    "customer-status": CustomerStatus,
+    "alert-resolutions": AlertResolutions,
+    "route-counts": RouteCounts,
+    "rejection-share": RejectionShare,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name; by default those of the process."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("sortyard").setLevel(logging.INFO)
+    options.run(options)
+
+
+def ingest(options: Namespace) -> None:
+    """Publish CSV exports to the raw topic."""
+    ingest_csv(_spark(), _source(options), options.fallback, options.topic)
+
+
+def watch(options: Namespace) -> None:
+    """Publish each CSV file once, as it arrives in a folder."""
+    start_watching(
+        _spark(), _source(options), options.topic, options.checkpoint, _trigger(options)
+    ).awaitTermination()
+
+
+def route_folders(options: Namespace) -> None:
+    """Route the raw topic to folders and topics, under the strict policy."""
+    sinks, cities = _sinks(options), _cities(options)
+    route_to_sinks(_spark(), options.topic, cities, sinks, options.checkpoint, _trigger(options))
+
+
+def replay(options: Namespace) -> None:
+    """Route the raw topic again from its oldest message, into new folders."""
+    sinks, cities = _sinks(options), _cities(options)
+    replay_to_sinks(_spark(), options.topic, cities, sinks, options.checkpoint)
+
+
+def route_tables(options: Namespace) -> None:
+    """Route the raw topic to two tables behind a REST endpoint, under the total policy."""
+    tables, cities, trigger = _tables(options), _cities(options), _trigger(options)
+    route_to_tables(
+        _spark(), options.topic, cities, tables, options.checkpoint, trigger, options.on_error
+    )
+
+
+def run_all(options: Namespace) -> None:
+    """Publish CSV exports, then run both routing jobs until they have caught up."""
+    sinks, tables, cities = _sinks(options), _tables(options), _cities(options)
+    exports = find_exports(_spark(), _source(options), options.fallback)
+    publish_and_route(
+        exports, options.topic, cities, sinks, tables, options.checkpoint, options.on_error
+    )
+
+
+def follow(options: Namespace) -> None:
+    """Keep a table or folder in step with the raw topic."""
+    follower = FOLLOWERS[options.kind](options.output)
+    messages = options.topic.read_stream(_spark())
+    stream = follower.start(messages, _cities(options), options.checkpoint, _trigger(options))
+    stream.awaitTermination()
+
+
+def follow_producers(options: Namespace) -> None:
+    """Keep track of each producer's publishing runs."""
+    runs, messages = ProducerRuns(options.output), options.topic.read_stream(_spark())
+    runs.start(messages, options.checkpoint, _trigger(options)).awaitTermination()
+
+
+def query(options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    result = QUERIES[options.name](_spark(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def queries(options: Namespace) -> None:
+    """List the ready-made queries."""
+    width = max(map(len, QUERIES))
+    for name, function in QUERIES.items():
+        print(f"{name:{width}}  {inspect.getdoc(function)}")
+
+
+def _spark() -> SparkSession:
+    return SparkSession.builder.appName("sortyard").getOrCreate()
+
+
+def _source(options: Namespace) -> TextFiles:
+    return TextFiles.public(options.source) if options.public else TextFiles(options.source)
+
+
+def _cities(options: Namespace) -> Measured:
+    return options.cities.load_cities(_spark(), required=not options.allow_missing_cities)
+
+
+def _trigger(options: Namespace) -> Trigger:
+    return Trigger(options.interval, until_caught_up=options.once)
+
+
+def _sinks(options: Namespace) -> dict[str, Sink]:
+    return {name: sink for name in SINK_ROUTES if (sink := getattr(options, name))}
+
+
+def _tables(options: Namespace) -> RestTables:
+    if options.dry_run:
+        endpoint = Endpoint(options.endpoint, access_key="", transport=dry_run)
+    elif access_key := os.environ.get(ACCESS_KEY_VARIABLE):
+        endpoint = Endpoint(options.endpoint, access_key)
+    else:
+        raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the endpoint's access key")
+    return RestTables(
+        endpoint, options.journal, keep_nulls=options.keep_nulls, record_bodies=options.dry_run
+    )
+
+
+def _parser() -> ArgumentParser:
+    consumer = [_topic_option, _checkpoint_option, _cities_options]
+    commands = {
+        ingest: [_source_options, _fallback_option, _topic_option],
+        watch: [_source_options, _topic_option, _checkpoint_option, _trigger_options],
+        route_folders: [*consumer, _sink_options, _trigger_options],
+        replay: [*consumer, _sink_options],
+        route_tables: [*consumer, _table_options, _trigger_options],
+        run_all: [_source_options, _fallback_option, *consumer, _sink_options, _table_options],
+        follow: [_follower_option, *consumer, _output_option, _trigger_options],
+        follow_producers: [_topic_option, _checkpoint_option, _output_option, _trigger_options],
+        query: [_query_options],
+        queries: [],
+    }
+    parser = ArgumentParser(prog="sortyard", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, option_groups in commands.items():
+        name = run.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+    return parser
+
+
+def _source_options(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="CSV file, folder or pattern, as a URI")
+    command.add_argument("--public", action="store_true", help="read a bucket without credentials")
+
+
+def _fallback_option(command: ArgumentParser) -> None:
+    command.add_argument("--fallback", type=TextFiles, help="copies to use where reading fails")
+
+
+def _topic_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--topic", required=True, type=topic_at, help="raw topic: kafka://SERVERS/NAME or a folder"
+    )
+
+
+def _checkpoint_option(command: ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="folder that keeps the job's progress")
+
+
+def _cities_options(command: ArgumentParser) -> None:
+    command.add_argument("--cities", required=True, type=TextFiles, help="pipe-delimited city list")
+    command.add_argument(
+        "--allow-missing-cities",
+        action="store_true",
+        help="if the list cannot be read, match nothing instead of failing",
+    )
+
+
+def _trigger_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--interval",
+        type=float,
+        default=BATCH_SECONDS,
+        help="seconds between batches (default: %(default)s)",
+    )
+    command.add_argument("--once", action="store_true", help="stop when all that is there is done")
+
+
+def _sink_options(command: ArgumentParser) -> None:
+    for name, route in SINK_ROUTES.items():
+        flag = f"--{name.replace('_', '-')}"
+        if name.endswith("_topic"):
+            command.add_argument(flag, type=topic_at, help=f"topic for the {route} route")
+        else:
+            command.add_argument(flag, type=_json_folder, help=f"folder for the {route} route")
+
+
+def _json_folder(path: str) -> Folder:
+    return Folder(path, "json")
+
+
+def _table_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--endpoint", required=True, help=f"base URL; its key is read from {ACCESS_KEY_VARIABLE}"
+    )
+    command.add_argument("--journal", required=True, help="folder that records every request")
+    command.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.STOP)
+    command.add_argument("--keep-nulls", action="store_true", help="write null fields out")
+    command.add_argument("--dry-run", action="store_true", help="record bodies and send nothing")
+
+
+def _follower_option(command: ArgumentParser) -> None:
+    command.add_argument("kind", choices=FOLLOWERS)
+
+
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="folder to keep up to date")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'queries'")
+    command.add_argument("data", metavar="DATA", help="folder that holds the tables")
+    command.add_argument("--output", help="new Parquet table for the result, instead of a preview")

@@ -66,6 +66,11 @@ def count_during(rows: DataFrame, action: Callable[[DataFrame], object]) -> int:
     return observe(rows, action, n_rows=F.count("*"))["n_rows"] or 0
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute ``rows`` and keep none. A stream saves its state only for a batch read to the end."""
+    rows.write.format("noop").mode("append").save()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame of ``schema`` (DDL) that the optimiser knows to be empty."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

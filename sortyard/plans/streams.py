@@ -1,5 +1,6 @@
 """Queries that run a streaming job until it has caught up, and return what it wrote."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from sortyard.sinks.rest_tables import RestTables
 from sortyard.sources.tables import DataFolder
 from sortyard.sources.topics import FolderTopic
 from sortyard.storage import child, scratch_folder
-from sortyard.streaming import monitors, side_outputs
 from sortyard.streaming.alert_resolution import AlertResolutions
 from sortyard.streaming.catch_up import start_catching_up
 from sortyard.streaming.customer_status import CustomerStatus
 from sortyard.streaming.folder_routing import replay_to_sinks, route_to_sinks, sinks_under
-from sortyard.streaming.running import UNTIL_CAUGHT_UP, scratch_run
+from sortyard.streaming.monitors import ProducerRuns, RejectionShare, RouteCounts
+from sortyard.streaming.repeats import ForwardedOnce
+from sortyard.streaming.running import UNTIL_CAUGHT_UP, Follower, scratch_run
+from sortyard.streaming.side_outputs import DailyTable, ListSwitch, Quarantine
 from sortyard.streaming.sink_contents import read_sinks
 from sortyard.streaming.table_routing import route_to_tables
 from sortyard.streaming.upsert import CurrentCustomers
@@ -86,46 +89,26 @@ def resume_sinks_from_checkpoints(spark: SparkSession, data_dir: str) -> DataFra
 
 def capture_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the strict policy would lose; return the quarantine."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    quarantine = Folder(output)
-    side_outputs.start_quarantine(
-        data.message_stream, data.load_cities(), quarantine, checkpoint, UNTIL_CAUGHT_UP
-    ).awaitTermination()
-    return quarantine.read(spark, side_outputs.QUARANTINE_SCHEMA)
+    return _follow(DataFolder(spark, data_dir), Quarantine)
 
 
 def accepted_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the accepted customers into a Parquet table laid out by day; return that table."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    table = side_outputs.daily_table(output)
-    side_outputs.start_daily_table(
-        data.message_stream, data.load_cities(), table, checkpoint, UNTIL_CAUGHT_UP
-    ).awaitTermination()
-    written = table.read(spark, side_outputs.DAILY_TABLE_SCHEMA)
-    return as_customer(written, ["message_id", "sent_date"])
+    return _follow(DataFolder(spark, data_dir), DailyTable)
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward each accepted payload only once; return what was forwarded."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    forwarded = Folder(output)
-    side_outputs.start_forwarding_once(
-        data.message_stream, data.load_cities(), forwarded, checkpoint, UNTIL_CAUGHT_UP
-    ).awaitTermination()
-    return forwarded.read(spark, side_outputs.FORWARDED_SCHEMA)
+    return _follow(DataFolder(spark, data_dir), ForwardedOnce)
 
 
 def stream_city_list_switch(
     spark: SparkSession, data_dir: str, switch_at: datetime = SWITCH_AT
 ) -> DataFrame:
     """Change to the revised list at ``switch_at`` in mid-stream; return each message's verdict."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    current, revised = data.load_cities(), data.load_cities("city_lines_revised")
-    verdicts = Folder(output)
-    side_outputs.start_switching_lists(
-        data.message_stream, current, revised, switch_at, verdicts, checkpoint, UNTIL_CAUGHT_UP
-    ).awaitTermination()
-    return verdicts.read(spark, side_outputs.EDITION_SCHEMA)
+    data = DataFolder(spark, data_dir)
+    revised = data.load_cities("city_lines_revised")
+    return _follow(data, lambda path: ListSwitch(path, revised, switch_at))
 
 
 def upsert_accepted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,40 +122,34 @@ def upsert_accepted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest outcome and the failures since their last accepted message."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    status, cities = CustomerStatus(output), data.load_cities()
-    status.start(data.message_stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return status.read(spark)
+    return _follow(DataFolder(spark, data_dir), CustomerStatus)
 
 
 def stream_alert_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing-location alert, with the accepted message that resolved it within a day."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    alerts, cities = AlertResolutions(output), data.load_cities()
-    alerts.start(data.message_stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return alerts.read(spark)
+    return _follow(DataFolder(spark, data_dir), AlertResolutions)
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and alert records for every five seconds of the stream."""
-    data = DataFolder(spark, data_dir)
-    return _monitor(monitors.route_counts(data.message_stream, data.load_cities()))
+    return _follow(DataFolder(spark, data_dir), RouteCounts)
 
 
 def stream_rejection_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of messages not accepted over a sliding hour, with surges flagged."""
-    data = DataFolder(spark, data_dir)
-    return _monitor(monitors.rejection_share(data.message_stream, data.load_cities()))
+    return _follow(DataFolder(spark, data_dir), RejectionShare)
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's publishing runs, with their length and volume."""
-    activity = monitors.producer_activity(DataFolder(spark, data_dir).message_stream)
-    return monitors.producer_runs(_monitor(activity))
+    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
+    runs = ProducerRuns(output)
+    runs.start(data.message_stream, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return runs.read(spark)
 
 
-def _monitor(windows: DataFrame) -> DataFrame:
-    output, checkpoint = scratch_run(windows.sparkSession)
-    table = monitors.monitor_table(windows, output)
-    monitors.start_monitor(windows, table, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read(windows.sparkSession)
+def _follow(data: DataFolder, follower_at: Callable[[str], Follower]) -> DataFrame:
+    output, checkpoint = scratch_run(data.spark)
+    follower, cities = follower_at(output), data.load_cities()
+    follower.start(data.message_stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return follower.read(data.spark)

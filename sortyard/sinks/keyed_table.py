@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.operators.skew import last_per_key, small_enough
-from sortyard.operators.staging import Measured
+from sortyard.operators.staging import Measured, drain
 from sortyard.sinks.folders import PART, Folder, numbered_part
 
 _FULL = "-full"
@@ -40,8 +40,7 @@ class KeyedTable:
         """Replace or add ``rows``, one per key. A batch that was merged before changes nothing."""
         spark, version = rows.sparkSession, numbered_part(batch_no + 1)
         if self.has_batch(spark, batch_no):
-            # A stateful stream commits its state only if the batch is read to the end.
-            rows.write.format("noop").mode("append").save()
+            drain(rows)
             return
         in_use = self._parts_in_use(spark)
         if len(in_use) < self.max_parts:

@@ -109,6 +109,16 @@ class KafkaTopic:
         return None
 
 
+def topic_at(address: str) -> Topic:
+    """The Kafka topic ``kafka://SERVERS/NAME``, or for any other address the folder there."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not (servers and name):
+        raise ValueError(f"expected kafka://SERVERS/NAME, not {address}")
+    return KafkaTopic(servers, name)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as messages."""
     partition = F.col("partition").cast("bigint")

@@ -1,109 +1,161 @@
 """Windowed counts over the stream, by the time at which messages were sent.
 
-Each batch upserts the windows it changed into a table. The state has one row per window, however
-many messages there are. By default no window is ever closed, so a message counts however late it
-comes; ``max_delay`` (such as ``"7 days"``) bounds the state at the price of ignoring later ones.
+Each batch upserts the windows it changed into the table at ``path``. The state has one row per
+window, however many messages there are. By default no window is ever closed, so a message counts
+however late it comes; ``max_delay`` (such as ``"7 days"``) bounds the state at the price of
+ignoring later ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sortyard.operators.routing import route_strict, route_total
 from sortyard.operators.staging import Measured
 from sortyard.schema import ROUTING_FIELDS
+from sortyard.settings import session_defaults
 from sortyard.sinks.keyed_table import KeyedTable
-from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
+from sortyard.streaming.running import CONTINUOUSLY, STATE_ON_DISK, Trigger, start_batches
 from sortyard.streaming.table_routing import BATCH_SECONDS
 
-# An hour is a surge if it has at least this many messages and most of them are not accepted.
-SURGE_MIN_MESSAGES = 20
-
-# A longer silence ends a producer's run.
-RUN_GAP_SECONDS = 60
-
-
-def route_counts(messages: DataFrame, cities: Measured, max_delay: str | None = None) -> DataFrame:
-    """Accepted and alert records per batch interval of the table job."""
-    routed = _closing_after(route_total(messages, cities, ["location"]), max_delay)
-    counts = routed.groupBy(F.window("sent_at", f"{BATCH_SECONDS} seconds")).agg(
-        F.count_if(F.col("route") == "accepted").alias("n_accepted"),
-        F.count_if(F.col("route") == "alert").alias("n_alert"),
-    )
-    return counts.select(F.col("window.start").alias("window_start"), "n_accepted", "n_alert")
-
-
-def rejection_share(
-    messages: DataFrame, cities: Measured, max_delay: str | None = None
-) -> DataFrame:
-    """The share of messages not accepted in the hour from each quarter hour, with surges flagged."""
-    routed = _closing_after(route_strict(messages, cities, ROUTING_FIELDS), max_delay)
-    counts = routed.groupBy(F.window("sent_at", "1 hour", "15 minutes")).agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("route") == "alert").alias("n_alert"),
-        F.count_if(F.col("route") == "dropped").alias("n_dropped"),
-    )
-    n_messages, n_rejected = F.col("n_messages"), F.col("n_alert") + F.col("n_dropped")
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        "n_messages",
-        "n_alert",
-        "n_dropped",
-        (n_rejected / n_messages).alias("share"),
-        ((n_messages >= SURGE_MIN_MESSAGES) & (2 * n_rejected > n_messages)).alias("is_surge"),
-    )
-
-
-def producer_activity(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """What each producer sent per window as long as the gap; see :func:`producer_runs`."""
-    window = F.window("sent_at", f"{RUN_GAP_SECONDS} seconds")
-    activity = (
-        _closing_after(messages, max_delay)
-        .groupBy("producer", window)
-        .agg(
-            F.min("sent_at").alias("started_at"),
-            F.max("sent_at").alias("ended_at"),
-            F.count("*").alias("n_messages"),
-            F.sum(F.zeroifnull(F.length("payload"))).alias("n_bytes"),
+
+@dataclass(frozen=True)
+class RouteCounts:
+    """Accepted and alert records of the total policy, per ``window_seconds``."""
+
+    path: str
+    window_seconds: int = BATCH_SECONDS
+    max_delay: str | None = None
+
+    def start(
+        self,
+        messages: DataFrame,
+        cities: Measured,
+        checkpoint: str,
+        trigger: Trigger = CONTINUOUSLY,
+    ) -> StreamingQuery:
+        """Start counting the records of the stream ``messages``."""
+        routed = _closing_after(route_total(messages, cities, ["location"]), self.max_delay)
+        counts = routed.groupBy(F.window("sent_at", f"{self.window_seconds} seconds")).agg(
+            F.count_if(F.col("route") == "accepted").alias("n_accepted"),
+            F.count_if(F.col("route") == "alert").alias("n_alert"),
         )
-    )
-    return activity.withColumn("window_start", F.col("window.start")).drop("window")
+        return _start_upserting(counts, self._table, checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per window that has a record."""
+        return self._table.read(spark)
+
+    @property
+    def _table(self) -> KeyedTable:
+        schema = "window_start timestamp, n_accepted bigint, n_alert bigint"
+        return KeyedTable(self.path, schema, ["window_start"])
 
 
-def producer_runs(activity: DataFrame) -> DataFrame:
-    """Chain the stored windows of :func:`producer_activity` into publishing runs.
+@dataclass(frozen=True)
+class RejectionShare:
+    """The messages that the strict policy does not accept, in the hour from each quarter hour.
 
-    No run can end inside a window, so the messages are not needed. Unlike a session window, this
-    never sends all messages of a busy producer to one task: it has at most one row per minute.
+    An hour is a surge if it has ``surge_messages`` or more and most of them are not accepted.
     """
-    in_time = Window.partitionBy("producer").orderBy("started_at")
-    silence = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
-    return (
-        activity.withColumn("starts_run", silence > RUN_GAP_SECONDS * 1_000_000)
-        .withColumn("run_no", F.count_if("starts_run").over(in_time))
-        .groupBy("producer", "run_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_messages").alias("n_messages"),
-            F.sum("n_bytes").alias("n_bytes"),
+
+    path: str
+    surge_messages: int = 20
+    max_delay: str | None = None
+
+    def start(
+        self,
+        messages: DataFrame,
+        cities: Measured,
+        checkpoint: str,
+        trigger: Trigger = CONTINUOUSLY,
+    ) -> StreamingQuery:
+        """Start counting the routes of the stream ``messages``."""
+        routed = _closing_after(route_strict(messages, cities, ROUTING_FIELDS), self.max_delay)
+        counts = routed.groupBy(F.window("sent_at", "1 hour", "15 minutes")).agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.col("route") == "alert").alias("n_alert"),
+            F.count_if(F.col("route") == "dropped").alias("n_dropped"),
         )
-        .drop("run_no")
-    )
+        return _start_upserting(counts, self._table, checkpoint, trigger)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per window that has a message, with the rejected ``share`` and ``is_surge``."""
+        n_messages, n_rejected = F.col("n_messages"), F.col("n_alert") + F.col("n_dropped")
+        is_surge = (n_messages >= self.surge_messages) & (2 * n_rejected > n_messages)
+        counts = self._table.read(spark)
+        return counts.withColumns({"share": n_rejected / n_messages, "is_surge": is_surge})
 
-def monitor_table(windows: DataFrame, path: str) -> KeyedTable:
-    """The table at ``path`` that holds the current state of one of the streams above."""
-    keys = [name for name in ("window_start", "producer") if name in windows.columns]
-    return KeyedTable(path, windows.schema.toNullable().toDDL(), keys)
+    @property
+    def _table(self) -> KeyedTable:
+        schema = "window_start timestamp, n_messages bigint, n_alert bigint, n_dropped bigint"
+        return KeyedTable(self.path, schema, ["window_start"])
 
 
-def start_monitor(
-    windows: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger = CONTINUOUSLY
-) -> StreamingQuery:
-    """Start keeping ``table`` up to date with ``windows``."""
-    return start_batches(windows, table.upsert, table, checkpoint, trigger)
+@dataclass(frozen=True)
+class ProducerRuns:
+    """Each producer's publishing runs. A silence of more than ``gap_seconds`` ends a run.
+
+    The stream sums up windows as long as the gap, inside which no run can end, and reading chains
+    these. Unlike a session window, this never sends all messages of a busy producer to one task.
+    """
+
+    path: str
+    gap_seconds: int = 60
+    max_delay: str | None = None
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = CONTINUOUSLY
+    ) -> StreamingQuery:
+        """Start recording the activity in the stream ``messages``."""
+        activity = (
+            _closing_after(messages, self.max_delay)
+            .groupBy("producer", F.window("sent_at", f"{self.gap_seconds} seconds"))
+            .agg(
+                F.min("sent_at").alias("started_at"),
+                F.max("sent_at").alias("ended_at"),
+                F.count("*").alias("n_messages"),
+                F.sum(F.zeroifnull(F.length("payload"))).alias("n_bytes"),
+            )
+        )
+        with session_defaults(messages.sparkSession, STATE_ON_DISK):
+            return _start_upserting(activity, self._table, checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per run, with its start and end and its numbers of messages and bytes."""
+        in_time = Window.partitionBy("producer").orderBy("started_at")
+        silence = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+        return (
+            self._table.read(spark)
+            .withColumn("starts_run", silence > self.gap_seconds * 1_000_000)
+            .withColumn("run_no", F.count_if("starts_run").over(in_time))
+            .groupBy("producer", "run_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("n_messages").alias("n_messages"),
+                F.sum("n_bytes").alias("n_bytes"),
+            )
+            .drop("run_no")
+        )
+
+    @property
+    def _table(self) -> KeyedTable:
+        schema = (
+            "producer string, window_start timestamp, started_at timestamp, ended_at timestamp, "
+            "n_messages bigint, n_bytes bigint"
+        )
+        return KeyedTable(self.path, schema, ["producer", "window_start"])
 
 
 def _closing_after(rows: DataFrame, max_delay: str | None) -> DataFrame:
     return rows if max_delay is None else rows.withWatermark("sent_at", max_delay)
+
+
+def _start_upserting(
+    windows: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    rows = windows.withColumn("window_start", F.col("window.start")).drop("window")
+    return start_batches(rows, table.upsert, table, checkpoint, trigger)

@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sortyard import storage
+from sortyard.operators.staging import Measured
 from sortyard.sinks.folders import Sink, numbered_part
 
 log = logging.getLogger(__name__)
 
+# Settings that keep state which grows with the data on disk, not on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 0.5
 
 
@@ -47,6 +56,18 @@ class Destination(Protocol):
         """Whether a stream wrote here before; None if the destination cannot tell."""
 
 
+class Follower(Protocol):
+    """A table or folder that a stream keeps in step with the topic."""
+
+    def start(
+        self, messages: DataFrame, cities: Measured, checkpoint: str, trigger: Trigger
+    ) -> StreamingQuery:
+        """Start following the stream ``messages``, from where ``checkpoint`` left off."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The content as of the last finished batch."""
+
+
 class Streams:
     """Streams that live and end together. Leaving the ``with`` block stops those still running."""
 

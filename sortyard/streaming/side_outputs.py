@@ -1,8 +1,9 @@
 """Streams that keep more of the topic than the two routing jobs do. Each appends exactly once."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,108 +18,99 @@ from sortyard.operators.routing import (
 )
 from sortyard.operators.staging import Measured
 from sortyard.schema import CUSTOMER_SCHEMA, MESSAGE_POSITION, POSITION_SCHEMA, ROUTING_FIELDS
-from sortyard.settings import session_defaults
 from sortyard.sinks.folders import Folder
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_appending
 
-QUARANTINE_SCHEMA = f"{POSITION_SCHEMA}, reason string, id string, location string, payload binary"
-DAILY_TABLE_SCHEMA = f"message_id bigint, {CUSTOMER_SCHEMA}, sent_date date"
-FORWARDED_SCHEMA = f"payload binary, message_id bigint, {CUSTOMER_SCHEMA}"
-EDITION_SCHEMA = "message_id bigint, edition string, route string, reason string"
-
-# Copies of one payload are first thinned out in this many separate groups.
-_REPEAT_LANES = 64
-
-# State that grows with the data is kept on disk, not on the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def start_quarantine(
-    messages: DataFrame,
-    cities: Measured,
-    folder: Folder,
-    checkpoint: str,
-    trigger: Trigger = CONTINUOUSLY,
-) -> StreamingQuery:
-    """Keep the messages that the strict policy drops, with the reason and the original bytes."""
-    dropped = dropped_messages(messages, cities, ROUTING_FIELDS)
-    rows = dropped.select(*MESSAGE_POSITION, "reason", *ROUTING_FIELDS, "payload")
-    return start_appending(rows, folder, checkpoint, trigger)
-
-
-def daily_table(path: str) -> Folder:
-    """A Parquet table with one folder per ``sent_date``."""
-    return Folder(path, "parquet", partition_by=["sent_date"])
-
-
-def start_daily_table(
-    messages: DataFrame,
-    cities: Measured,
-    table: Folder,
-    checkpoint: str,
-    trigger: Trigger = CONTINUOUSLY,
-) -> StreamingQuery:
-    """File each accepted customer in a :func:`daily_table`, under the date it was sent."""
-    dated = accepted_messages(messages, cities).withColumn("sent_date", utc_date("sent_at"))
-    rows = as_customer(dated, ["message_id", "sent_date"])
-    return start_appending(rows, table, checkpoint, trigger)
-
-
-def start_forwarding_once(
-    messages: DataFrame,
-    cities: Measured,
-    folder: Folder,
-    checkpoint: str,
-    trigger: Trigger = CONTINUOUSLY,
-) -> StreamingQuery:
-    """Forward each accepted payload once, however much later its repeats come.
-
-    The state holds a SHA-256 digest per payload. A payload that floods the topic is first reduced
-    to one copy per lane, so no task receives all of its copies.
-    """
-    accepted = as_customer(accepted_messages(messages, cities), ["payload", "message_id"])
-    firsts = (
-        accepted.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("lane", F.pmod(F.hash("message_id"), F.lit(_REPEAT_LANES)))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "lane")
-    )
-    with session_defaults(messages.sparkSession, _STATE_ON_DISK):
-        return start_appending(firsts, folder, checkpoint, trigger)
-
-
-def start_switching_lists(
-    messages: DataFrame,
-    current: Measured,
-    revised: Measured,
-    switch_at: datetime,
-    folder: Folder,
-    checkpoint: str,
-    trigger: Trigger = CONTINUOUSLY,
-) -> StreamingQuery:
-    """Route by the ``current`` city list up to ``switch_at`` and by the ``revised`` one from then.
-
-    A message's own ``sent_at`` picks its edition, so late arrivals and replays get the same verdict.
+
+@dataclass(frozen=True)
+class Quarantine:
+    """The messages that the strict policy drops, kept at ``path`` with the reason."""
+
+    path: str
+
+    def start(
+        self,
+        messages: DataFrame,
+        cities: Measured,
+        checkpoint: str,
+        trigger: Trigger = CONTINUOUSLY,
+    ) -> StreamingQuery:
+        """Start keeping the dropped ones of the stream ``messages``."""
+        dropped = dropped_messages(messages, cities, ROUTING_FIELDS)
+        rows = dropped.select(*MESSAGE_POSITION, "reason", *ROUTING_FIELDS, "payload")
+        return start_appending(rows, Folder(self.path), checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each message's position, ``reason``, id and location, and its original bytes."""
+        schema = f"{POSITION_SCHEMA}, reason string, id string, location string, payload binary"
+        return Folder(self.path).read(spark, schema)
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """The accepted customers as a Parquet table at ``path``, with a folder per ``sent_date``."""
+
+    path: str
+
+    def start(
+        self,
+        messages: DataFrame,
+        cities: Measured,
+        checkpoint: str,
+        trigger: Trigger = CONTINUOUSLY,
+    ) -> StreamingQuery:
+        """Start filing each accepted message under the date it was sent, however late it comes."""
+        dated = accepted_messages(messages, cities).withColumn("sent_date", utc_date("sent_at"))
+        rows = as_customer(dated, ["message_id", "sent_date"])
+        return start_appending(rows, self._folder, checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all committed batches."""
+        rows = self._folder.read(spark, f"message_id bigint, {CUSTOMER_SCHEMA}, sent_date date")
+        return as_customer(rows, ["message_id", "sent_date"])
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.path, partition_by=["sent_date"])
+
+
+@dataclass(frozen=True)
+class ListSwitch:
+    """Verdicts at ``path``: by the list in use until ``switch_at``, then by the ``revised`` one.
+
+    A message's own ``sent_at`` picks its edition, so it gets the same verdict whenever it arrives.
     """
-    editions = Measured(
-        current.rows.withColumn("is_revised", F.lit(False)).union(
-            revised.rows.withColumn("is_revised", F.lit(True))
-        ),
-        current.n_rows + revised.n_rows,
-        current.n_bytes + revised.n_bytes,
-    )
-    parsed = parse_messages(messages, ROUTING_FIELDS)
-    dated = parsed.withColumn("is_revised", F.col("sent_at") >= switch_at)
-    rows = judge_strictly(match_cities(dated, editions, within=["is_revised"])).select(
-        "message_id",
-        F.when(F.col("is_revised"), "revised").otherwise("current").alias("edition"),
-        "route",
-        "reason",
-    )
-    return start_appending(rows, folder, checkpoint, trigger)
+
+    path: str
+    revised: Measured
+    switch_at: datetime
+
+    def start(
+        self,
+        messages: DataFrame,
+        cities: Measured,
+        checkpoint: str,
+        trigger: Trigger = CONTINUOUSLY,
+    ) -> StreamingQuery:
+        """Start judging the stream ``messages``, with ``cities`` as the list in use."""
+        editions = Measured(
+            cities.rows.withColumn("is_revised", F.lit(False)).union(
+                self.revised.rows.withColumn("is_revised", F.lit(True))
+            ),
+            cities.n_rows + self.revised.n_rows,
+            cities.n_bytes + self.revised.n_bytes,
+        )
+        parsed = parse_messages(messages, ROUTING_FIELDS)
+        dated = parsed.withColumn("is_revised", F.col("sent_at") >= self.switch_at)
+        rows = judge_strictly(match_cities(dated, editions, within=["is_revised"])).select(
+            "message_id",
+            F.when(F.col("is_revised"), "revised").otherwise("current").alias("edition"),
+            "route",
+            "reason",
+        )
+        return start_appending(rows, Folder(self.path), checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each message's ``route`` and ``reason``, with the ``edition`` that judged it."""
+        schema = "message_id bigint, edition string, route string, reason string"
+        return Folder(self.path).read(spark, schema)
