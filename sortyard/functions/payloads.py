@@ -14,6 +14,16 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def payload_size(payload: Column | str = "payload") -> Column:
+    """The number of bytes in ``payload``; 0 if it is null."""
+    return F.zeroifnull(F.length(payload))
+
+
+def digest(content: Column) -> Column:
+    """The 32 bytes of SHA-256, which stand for ``content`` wherever only equality matters."""
+    return F.unhex(F.sha2(content, 256))
+
+
 def json_text(payload: Column) -> Column:
     """``payload`` from its first significant character on; empty if it is null or blank.
 

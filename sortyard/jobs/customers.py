@@ -50,13 +50,14 @@ def remove_copies(stored: DataFrame, path: str) -> tuple[DataFrame, int]:
 
     Returns that table, with ``n_copies`` per row, and the number of rows removed.
     """
+    insertion = F.struct("inserted_at", "row_id")
     kept = (
         stored.groupBy(*CUSTOMER_COLUMNS)
-        .agg(F.min(F.struct("inserted_at", "row_id")).alias("first"), F.count("*").alias("n_copies"))
+        .agg(F.min(insertion).alias("first"), F.count("*").alias("n_copies"))
         .select("first.row_id", "first.inserted_at", *CUSTOMER_COLUMNS, "n_copies")
     )
-    seen = observe(kept, lambda rows: rows.write.parquet(path), removed=F.sum(F.col("n_copies") - 1))
-    n_removed = seen["removed"] or 0
+    surplus = F.sum(F.col("n_copies") - 1)
+    n_removed = observe(kept, lambda rows: rows.write.parquet(path), n=surplus)["n"] or 0
     log.info("removed %d repeated rows", n_removed)
     return stored.sparkSession.read.schema(kept.schema).parquet(path), n_removed
 

@@ -1,8 +1,8 @@
-"""Batch work around the table job: packing inserts, auditing its requests, making up for failures."""
+"""Batch work around the table job: packing inserts, auditing requests, making up for losses."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.operators.cities import match_cities
@@ -13,7 +13,7 @@ from sortyard.operators.routing import as_customer, judge_totally, route_total
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_COLUMNS, TABLES
 from sortyard.settings import GROUP_ROWS
-from sortyard.sinks.rest_tables import succeeded
+from sortyard.sinks.rest_tables import RequestJournal, succeeded
 from sortyard.sinks.tables import TableWriter
 
 
@@ -22,8 +22,8 @@ def pack_customers(
 ) -> DataFrame:
     """Route a customer table by its locations and pack each table's records into request bodies.
 
-    Records are packed where they lie. Only a table so thinly spread that its tasks would send mostly
-    short bodies has its records gathered first.
+    Records are packed where they lie. Only a table so thinly spread that its tasks would send
+    mostly short bodies has its records gathered first.
     """
     routed = as_customer(
         judge_totally(match_cities(customers, cities)), ["record_id", "target_table"]
@@ -46,7 +46,7 @@ def pack_customers(
 
 
 def audit_delivery(requests: DataFrame, messages: DataFrame, cities: Measured) -> DataFrame:
-    """Count each table's records per partition as ``once``, ``repeated``, ``lost`` or ``unsent``."""
+    """Count records per table and partition as ``once``, ``repeated``, ``lost`` or ``unsent``."""
     records = route_total(messages, cities, ["location"])
     covered = join_segments(records, stage(_request_coverage(requests, messages)))
     n_succeeded = _own_table("succeeded")
@@ -90,6 +90,14 @@ def redeliver(
     return lost
 
 
+def retry_refused(spark: SparkSession, earlier: RequestJournal, writer: TableWriter) -> None:
+    """Send the records of the failed requests in ``earlier``, the journal of an ended run, again.
+
+    The writer needs a journal of its own. What fails once more lands there, for a further retry.
+    """
+    writer.insert(earlier.failed_records(spark), "retry")
+
+
 def outages(requests: DataFrame) -> DataFrame:
     """Each stretch of consecutive failed requests to one table, with the success that ended it."""
     attempts = requests.select(

@@ -23,7 +23,12 @@ _ITERATIONS = 25
 _SHRINKAGE = 1e-3
 
 # The kind of name in each cell of the city list.
-_LISTED_AS = {"city_key": "city", "city_alias": "city", "state_code": "state", "state_name": "state"}
+_LISTED_AS = {
+    "city_key": "city",
+    "city_alias": "city",
+    "state_code": "state",
+    "state_name": "state",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,7 @@ class DomesticModel:
         )
         learner.fit(stage(examples.drop("location")).rows).save(storage.child(path, "regression"))
         names.rows.write.parquet(storage.child(path, "names"))
-        # A freshly fitted model drags its training data's session into every task; a loaded one not.
+        # Unlike a loaded model, a freshly fitted one drags its training summary into every task.
         return cls.load(verdicts.sparkSession, path)
 
     @classmethod
@@ -60,7 +65,7 @@ class DomesticModel:
         return cls(regression, stage(spark.read.parquet(storage.child(path, "names"))))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that ``location`` is domestic, and the verdict ``predicted``."""
+        """Add ``score``, the chance that ``location`` is domestic, and ``predicted``."""
         scored = self.regression.transform(_with_features(rows, self.names))
         return scored.select(
             *rows.columns, vector_to_array("probability")[1].alias("score")
@@ -103,8 +108,10 @@ def _with_features(rows: DataFrame, names: Measured) -> DataFrame:
         _triples(F.col("_place"), "place"),
         _triples(rest, "rest"),
     )
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    return hashing.transform(described.withColumn("_terms", terms)).select(*rows.columns, "features")
+    hashing = HashingTF(
+        inputCol="_terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
+    return hashing.transform(described.select(*rows.columns, terms.alias("_terms"))).drop("_terms")
 
 
 def _triples(text: Column, tag: str) -> Column:

@@ -66,11 +66,8 @@ def missing_from_topic(exports: Exports, messages: DataFrame) -> DataFrame:
     arrived = stage(parse_records(messages).select(*FIELDS).distinct())
     content = exports.read(exports.chosen_files(), "export_id")
     exported = stage(content.customers("file_id", "line_no", "export_id")).rows
-    missing = stage(
-        lookup(exported.select("*", record), arrived.select(record), ["record"], "left_anti").select(
-            "file_id", "line_no", "export_id", "id"
-        )
-    )
+    absent = lookup(exported.select("*", record), arrived.select(record), ["record"], "left_anti")
+    missing = stage(absent.select("file_id", "line_no", "export_id", "id"))
     ids = arrived.rows.where(F.col("id") != "").select("id", F.lit(True).alias("id_on_topic"))
     return (
         lookup(missing.rows, stage(ids.distinct()), ["id"])

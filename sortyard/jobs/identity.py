@@ -10,7 +10,7 @@ from sortyard.operators.staging import Measured, stage
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
-    """Each record's ``group_id``, which is the least ``record_id`` in its group, and ``group_size``.
+    """Each record's ``group_id``, the least ``record_id`` in its group, and ``group_size``.
 
     The records of one id or email are represented by the first of them and never paired up, so a
     placeholder that a third of all records share is just one node of the graph.

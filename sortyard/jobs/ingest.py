@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.functions.payloads import to_json_keeping_nulls
-from sortyard.operators.csv_records import CsvContent, record_json
+from sortyard.operators.csv_records import CsvContent
 from sortyard.operators.ordered import OrderedGroups
 from sortyard.operators.staging import stage
 from sortyard.schema import FIELDS
@@ -31,7 +31,7 @@ class IngestReport:
 def ingest_csv(
     spark: SparkSession, source: TextFiles, fallback: TextFiles | None, topic: Sink
 ) -> IngestReport:
-    """Publish the CSV files of ``source`` to ``topic``, using ``fallback`` where it is unreadable."""
+    """Publish the CSV files of ``source`` to ``topic``; where that fails, from ``fallback``."""
     return publish_exports(find_exports(spark, source, fallback), topic)
 
 
@@ -58,8 +58,7 @@ def publish_csv(
     content: CsvContent, topic: Sink, beside: Sequence[str] = (), part: str | None = None
 ) -> int:
     """Publish each valid record as a JSON object of its own header's names; return how many."""
-    messages = content.valid_records.select(*beside, record_json().cast("binary").alias("payload"))
-    return _publish(messages, topic, part)
+    return _publish(content.messages(*beside), topic, part)
 
 
 def publish_records(records: DataFrame, topic: Sink, beside: Sequence[str] = ()) -> int:

@@ -140,7 +140,7 @@ def suggest_spellings(customers: DataFrame, cities: Measured) -> DataFrame:
 
 
 def group_spellings(customers: DataFrame, cities: Measured) -> DataFrame:
-    """Group the unknown places that chains of single edits connect, under the commonest spelling."""
+    """Group unknown places that chains of single edits connect, under the commonest spelling."""
     places = stage(
         unknown_places(customers, cities).withColumn("node", F.monotonically_increasing_id())
     ).rows

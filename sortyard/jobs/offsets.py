@@ -85,7 +85,8 @@ def expired_ranges(offset_log: DataFrame, messages: DataFrame) -> DataFrame:
     return (
         lookup(_holes(messages), positions, ["partition_id"], "inner")
         .where(start < end)
-        .select("sink", "partition_id", start.alias("from_offset"), end, (end - start).alias("n_lost"))
+        .select("sink", "partition_id", start.alias("from_offset"), end)
+        .withColumn("n_lost", end - F.col("from_offset"))
     )
 
 

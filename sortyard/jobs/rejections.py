@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sortyard.functions.text import filled, strip
 from sortyard.functions.times import utc_date
-from sortyard.operators.cities import match_cities
+from sortyard.operators.cities import city_entries, match_cities
 from sortyard.operators.parsing import parse_messages, parse_records
-from sortyard.operators.routing import judge_strictly, route_strict
+from sortyard.operators.routing import accepted_messages, judge_strictly, route_strict
 from sortyard.operators.skew import broadcast_if_small
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import FIELDS, ROUTING_FIELDS
@@ -87,6 +87,34 @@ def list_change_impact(messages: DataFrame, current: Measured, revised: Measured
     return added.union(removed).join(affected, "city_key", "left").fillna(0)
 
 
+def doubtful_keys(messages: DataFrame, cities: Measured, city_lines: DataFrame) -> DataFrame:
+    """The keys that are probably not cities, with the messages accepted because of each.
+
+    The ``doubt`` is ``empty`` for the empty key, which lets blank locations pass, ``header`` for a
+    key that only the list's first line gives, and ``no_state`` if none of its lines has a state.
+    """
+    entries = city_entries(city_lines, ["line_no"])
+    keys = stage(
+        entries.groupBy("city_key").agg(
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.count(filled("state_code")).alias("n_states"),
+        ),
+        header_line=F.min("first_line"),
+    )
+    doubt = (
+        F.when(F.col("city_key") == "", "empty")
+        .when(F.col("last_line") == keys.metrics["header_line"], "header")
+        .when(F.col("n_states") == 0, "no_state")
+    )
+    accepted = accepted_messages(messages, cities, ROUTING_FIELDS).groupBy("city_key").count()
+    return (
+        keys.rows.where(doubt.isNotNull())
+        .join(accepted, "city_key", "left")
+        .select("city_key", doubt.alias("doubt"), F.zeroifnull("count").alias("n_messages"))
+    )
+
+
 def profile_fields(messages: DataFrame, cities: Measured) -> DataFrame:
     """Per route and field of the parsed messages: null, empty, padded and distinct values."""
     value = F.col("value")

@@ -1,5 +1,6 @@
 """Rechecking stored customers when the city list changes."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from sortyard.operators.staging import Measured, observe
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA
 from sortyard.sinks.folders import PART, Folder, numbered_part
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = f"row_id bigint, inserted_at timestamp, {CUSTOMER_SCHEMA}, target_table string"
 
 
@@ -38,7 +41,9 @@ class VersionedTables:
         version = numbered_part(len(self._folder.parts(spark)))
         moved = F.count_if(F.col("target_table") == ALERT_TABLE)
         seen = observe(judged, lambda rows: self._folder.append(rows, version), n_moved=moved)
-        return seen["n_moved"] or 0
+        n_moved = seen["n_moved"] or 0
+        log.info("moved %d rows to %s", n_moved, ALERT_TABLE)
+        return n_moved
 
     def accepted(self, spark: SparkSession) -> DataFrame:
         """The accepted table as the newest version has it."""

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortyard.functions.payloads import digest, payload_size
 from sortyard.functions.text import filled, first_token
 from sortyard.functions.times import HOUR_SECONDS, period_number, utc_date
 from sortyard.operators.parsing import parse_messages
@@ -99,11 +100,46 @@ def payload_sizes(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame, batch_seconds: int) -> DataFrame:
+    """Each partition's messages and bytes, in all and in its busiest batch interval.
+
+    One task reads a partition's share of a batch, so the peaks show which partitions to split.
+    """
+    return (
+        messages.groupBy("partition_id", period_number("sent_at", batch_seconds))
+        .agg(F.count("*").alias("n"), F.sum(payload_size()).alias("size"))
+        .groupBy("partition_id")
+        .agg(
+            F.sum("n").alias("n_messages"),
+            F.sum("size").alias("n_bytes"),
+            F.max("n").alias("peak_messages"),
+            F.max("size").alias("peak_bytes"),
+        )
+    )
+
+
+def repeats_by_producer(messages: DataFrame) -> DataFrame:
+    """How many of each producer's payloads, and how many bytes, that producer had already sent."""
+    n_repeats = F.col("count") - 1
+    return (
+        messages.where(F.isnotnull("payload"))
+        .groupBy("producer", digest(F.col("payload")), payload_size().alias("size"))
+        .count()
+        .groupBy("producer")
+        .agg(
+            F.sum("count").alias("n_payloads"),
+            F.sum(n_repeats).alias("n_repeats"),
+            F.sum(n_repeats * F.col("size")).alias("repeated_bytes"),
+            F.max("count").alias("most_copies"),
+        )
+    )
+
+
 def forecast_week(messages: DataFrame, start: datetime) -> DataFrame:
     """Forecast each hour of the week from ``start``, a full hour, beside its true ``n_messages``.
 
-    Only earlier messages are learnt from. The pattern is the mean for the hour of day times a factor
-    for the weekday, and an hour of the week moves towards its own mean as its history grows.
+    Only earlier messages are learnt from. The pattern is the mean for the hour of day times a
+    factor for the weekday, and an hour of the week moves towards its own mean as its history grows.
     """
     first_hour = int(start.timestamp()) // HOUR_SECONDS
     hour = F.col("hour")

@@ -27,12 +27,14 @@ class UnreadableCityList(OSError):
     """The city list could not be read."""
 
 
-def city_entries(lines: DataFrame) -> DataFrame:
+def city_entries(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The normalised cells of each ``raw_line`` that is not empty. A header is data too."""
-    cells = lines.where(F.col("raw_line") != "").select(
-        split_cells(F.col("raw_line"), SEPARATOR).alias("cells")
+    cells = [normalise(F.get("cells", place)).alias(name) for place, name in enumerate(CELLS)]
+    return (
+        lines.where("raw_line != ''")
+        .withColumn("cells", split_cells(F.col("raw_line"), SEPARATOR))
+        .select(*keep, *cells)
     )
-    return cells.select(*(normalise(F.get("cells", i)).alias(name) for i, name in enumerate(CELLS)))
 
 
 def distinct_city_keys(lines: DataFrame, always_listed: Sequence[str] = ALWAYS_LISTED) -> DataFrame:

@@ -1,11 +1,11 @@
 """The records of many CSV files, each read by its own header, from a table of their lines.
 
 No file is gathered in one task. Nearly every line is a record by itself and is parsed where it
-lies. The few lines with an unpaired quote show which others belong together, and only those are
-brought together.
+lies. The few lines with an unpaired quote show which others belong together, and only those and
+the headers are moved.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ MAX_RECORD_LINES = 100_000
 class CsvContent:
     """What the files hold.
 
-    ``headers`` has a row per file with lines: the file's own columns and the array ``header``.
-    ``records`` adds to those ``line_no`` (the record's first), ``raw_record``, ``is_utf8`` and the
-    array ``cells``.
+    ``headers`` has a row per file with lines: the file's own columns, the array ``header``, and
+    ``places``, which maps each name to the index of its last occurrence. ``records`` adds to those
+    ``line_no`` (the record's first), ``raw_record``, ``is_utf8`` and the array ``cells``.
     """
 
     headers: DataFrame
@@ -40,107 +40,104 @@ class CsvContent:
         return self.records.where("is_utf8")
 
     def customers(self, *keep: str) -> DataFrame:
-        """The columns ``keep`` and the six fields of each valid record."""
-        return self.valid_records.select(*keep, *(cell(F.lit(name)).alias(name) for name in FIELDS))
+        """The columns ``keep`` and the six fields of each valid record; null without a cell."""
+        fields = [f"get(cells, places['{name}']) AS {name}" for name in FIELDS]
+        return self.valid_records.selectExpr(*keep, *fields)
+
+    def messages(self, *keep: str) -> DataFrame:
+        """The columns ``keep`` and a JSON ``payload`` with a member per name in the header."""
+        members = F.transform_values("places", lambda _, place: F.get("cells", place))
+        return self.valid_records.select(*keep, F.to_json(members).cast("binary").alias("payload"))
 
 
 def read_csv_lines(
     files: DataFrame, lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
 ) -> CsvContent:
     """Read the ``files``, one row per ``file_id``, from ``lines`` (file_id, line_no, raw_line)."""
-    placed = _with_first_line(lines, _line_spans(lines, max_record_lines))
+    placed = _with_span(lines, _spans(lines, max_record_lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    joined = stage(
+    gathered = stage(
         placed.where(F.isnotnull("first_line"))
-        .groupBy("file_id", "first_line")
+        .groupBy("file_id", "first_line", "is_header")
         .agg(F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("raw_record"))
-    )
+    ).rows
+    headers = stage(files.join(_parse_headers(gathered.where("is_header")), "file_id"))
+    text = F.col("raw_record").cast("string")
     records = (
         placed.where(F.isnull("first_line"))
         .select("file_id", "line_no", F.col("raw_line").alias("raw_record"))
-        .union(joined.rows)
+        .union(gathered.where("NOT is_header").drop("is_header"))
+        .where(text != "")
     )
-    headers = stage(files.join(_headers(records), "file_id"))
-    text = F.col("raw_record").cast("string")
-    body = (
-        lookup(records.where(text != ""), headers, ["file_id"], "inner")
-        .where(F.col("line_no") > F.col("header_line"))
-        .withColumns({"is_utf8": F.is_valid_utf8(text), "cells": split_cells(text)})
+    parsed = lookup(records, headers, ["file_id"], "inner").withColumns(
+        {"is_utf8": F.is_valid_utf8(text), "cells": split_cells(text)}
     )
-    return CsvContent(headers.rows.drop("header_line"), body.drop("header_line"))
+    return CsvContent(headers.rows, parsed)
 
 
-def cell(name: Column) -> Column:
-    """A record's cell under the last header entry equal to ``name``; null if either is absent."""
-    from_end = F.array_position(F.reverse("header"), name)
-    return F.when(from_end > 0, F.get("cells", (F.size("header") - from_end).cast("int")))
+def _parse_headers(records: DataFrame) -> DataFrame:
+    text = F.regexp_replace(payload_text(F.col("raw_record")), r"\A\x{FEFF}", "")
+    header = F.when(text != "", split_cells(text)).otherwise(F.array())
 
+    def last_place(name: Column) -> Column:
+        return (F.size("header") - F.array_position(F.reverse("header"), name)).cast("int")
 
-def record_json() -> Column:
-    """A record as a JSON object with a member per distinct header name, nulls written out."""
     names = F.array_distinct("header")
-    return F.to_json(F.map_from_arrays(names, F.transform(names, cell)))
+    places = F.map_from_arrays(names, F.transform(names, last_place))
+    return records.select("file_id", header.alias("header")).withColumn("places", places)
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    first = records.groupBy("file_id").agg(F.min(F.struct("line_no", "raw_record")).alias("first"))
-    text = F.regexp_replace(payload_text(F.col("first.raw_record")), r"\A\x{FEFF}", "")
-    names = F.when(text != "", split_cells(text)).otherwise(F.array())
-    return first.select(
-        "file_id", F.col("first.line_no").alias("header_line"), names.alias("header")
-    )
+def _spans(lines: DataFrame, max_record_lines: int) -> Measured:
+    """The ``first_line`` and ``last_line`` of each header, and of each record of several lines."""
+    spans = _stage_with_headers(_quoted_spans(lines), lines)
+    if (spans.metrics["longest"] or 0) < max_record_lines:
+        return spans
+    sizes = _with_span(lines, spans).groupBy("file_id", "first_line", "last_line").count()
+    plausible = sizes.where(F.isnotnull("first_line") & (F.col("count") <= max_record_lines))
+    return _stage_with_headers(plausible, lines)
 
 
-def _line_spans(lines: DataFrame, max_record_lines: int) -> Measured:
-    """The ``first_line`` and ``last_line`` of each record that has several."""
+def _quoted_spans(lines: DataFrame) -> DataFrame:
     text = F.col("raw_line").cast("string")
     marks = lines.where(has_unpaired_quote(text)).select(
         "file_id", "line_no", leaves_cell_open(text).alias("may_open")
     )
     # After a mark that cannot open a cell, no cell is open, whatever came before. From there marks
     # open and close in turn, so a stray quote does no harm beyond the next such mark.
-    mark_no = F.coalesce("n_before", F.lit(0)) + 1
+    mark_no = F.zeroifnull("n_before") + 1
     counted = (
         OrderedGroups.by_size(marks, ["file_id"], ["line_no"])
         .with_preceding(n_before=(F.sum, F.lit(1)), first_line=(F.max, F.col("line_no")))
         .with_preceding(settled_at=(F.max, F.when(~F.col("may_open"), mark_no)))
     )
-    closes = (mark_no - F.coalesce("settled_at", F.lit(0))) % 2 == 0
-    spans = _stage_spans(counted.rows.where(closes).withColumnRenamed("line_no", "last_line"))
-    if (spans.metrics["longest"] or 0) < max_record_lines:
-        return spans
-    sizes = _with_first_line(lines, spans).groupBy("file_id", "first_line", "last_line").count()
-    return _stage_spans(
-        sizes.where(F.isnotnull("first_line") & (F.col("count") <= max_record_lines))
-    )
+    closes = (mark_no - F.zeroifnull("settled_at")) % 2 == 0
+    return counted.rows.where(closes).withColumnRenamed("line_no", "last_line")
 
 
-def _stage_spans(spans: DataFrame) -> Measured:
-    length = F.col("last_line") - F.col("first_line")
-    return stage(
-        spans.select("file_id", "first_line", "last_line"),
-        longest=F.max(length),
-        average=F.avg(length),
+def _stage_with_headers(spans: DataFrame, lines: DataFrame) -> Measured:
+    openings = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    together = (
+        spans.selectExpr("file_id", "first_line", "last_line", "false AS is_header")
+        .union(openings.selectExpr("file_id", "line_no", "line_no", "true"))
+        .groupBy("file_id", "first_line")
+        .agg(F.max("last_line").alias("last_line"), F.bool_or("is_header").alias("is_header"))
     )
+    length = F.col("last_line") - F.col("first_line")
+    return stage(together, longest=F.max(length), average=F.avg(length))
 
 
-def _with_first_line(lines: DataFrame, spans: Measured) -> DataFrame:
+def _with_span(lines: DataFrame, spans: Measured) -> DataFrame:
     """Attach to each line the span that holds it, by a range join on buckets of line numbers."""
     # Buckets are wider than the average span, so there are at most three per span overall.
     bits = int(spans.metrics["average"] or 0).bit_length()
     buckets = F.sequence(F.shiftright("first_line", bits), F.shiftright("last_line", bits))
-    by_bucket = replace(
-        spans.select(
-            F.col("file_id").alias("span_file"),
-            F.explode(buckets).alias("bucket"),
-            "first_line",
-            "last_line",
-        ),
-        n_bytes=3 * spans.n_bytes,
+    by_bucket = spans.rows.withColumnRenamed("file_id", "span_file").withColumn(
+        "bucket", F.explode(buckets)
     )
     holds_line = (
         (F.col("file_id") == F.col("span_file"))
         & (F.shiftright("line_no", bits) == F.col("bucket"))
         & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
     )
-    return lines.join(broadcast_if_small(by_bucket), holds_line, "left").drop("span_file", "bucket")
+    side = broadcast_if_small(Measured(by_bucket, 3 * spans.n_rows, 3 * spans.n_bytes))
+    return lines.join(side, holds_line, "left").drop("span_file", "bucket")

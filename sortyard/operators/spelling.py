@@ -5,6 +5,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortyard.functions.payloads import digest
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import stage
 
@@ -91,9 +92,8 @@ def _cut_chunk(chunks: DataFrame, width: int) -> DataFrame:
     """The ``width`` code points from ``start``, and a SHA-256 digest of the text around them."""
     text, start = F.col("text"), F.col("start")
     around = F.overlay(text, F.lit(""), start + 1, width)
-    digest = F.unhex(F.sha2(F.concat_ws(":", start, around), 256))
     return chunks.select(
         "node",
         text.substr(start + 1, F.lit(width)).alias("chunk"),
-        F.when(around != "", digest).alias("surroundings"),
+        F.when(around != "", digest(F.concat_ws(":", start, around))).alias("surroundings"),
     )

@@ -10,7 +10,7 @@ from sortyard.storage import child, scratch_folder
 
 
 def clean_customer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the customer table into typed rows and a quarantine; return the typed values of both."""
+    """Split the customer table into typed rows and a quarantine; return all typed values."""
     root = scratch_folder(spark, "typed-customers")
     records = DataFolder(spark, data_dir)["customer_records"]
     return customers.clean_types(records, child(root, "clean"), child(root, "quarantine"))
@@ -24,7 +24,7 @@ def dedupe_stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revalidate_stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables, after moving the stored customers that the revised list rejects to the alerts."""
+    """Both tables, after the stored customers that the revised list rejects became alerts."""
     data, tables = DataFolder(spark, data_dir), VersionedTables(scratch_folder(spark, "tables"))
     tables.create(data["stored_customers"])
     tables.revalidate(spark, data.load_cities("city_lines_revised"))

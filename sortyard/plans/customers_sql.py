@@ -64,13 +64,14 @@ GROUP BY id HAVING n_names > 1
 CUSTOMER_LOCATION_HISTORY = f"""
 WITH moves AS (
     SELECT id, sent_at, message_id, city_key,
-           city_key IS DISTINCT FROM lag(city_key) OVER (PARTITION BY id ORDER BY sent_at, message_id)
-               AS moved
+           lag(city_key) OVER (PARTITION BY id ORDER BY sent_at, message_id)
+               IS DISTINCT FROM city_key AS moved
     FROM ({STRICT}) WHERE route = 'accepted' AND id <> ''),
 versions AS (
     SELECT *, count(*) FILTER (moved) OVER (PARTITION BY id ORDER BY sent_at, message_id) AS version
     FROM moves)
 SELECT id, CAST(version AS INTEGER) AS version_no, city_key, min(sent_at) AS valid_from,
-       lead(min(sent_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS n_messages
+       lead(min(sent_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       count(*) AS n_messages
 FROM versions GROUP BY id, version, city_key
 """

@@ -12,7 +12,8 @@ QUALIFY row_number() OVER (PARTITION BY export_id ORDER BY in_store DESC, file_i
 _ROWS = f"""
 WITH lines AS (
     SELECT file_id, line_no, try(decode(raw_line)) IS NOT NULL AS is_utf8,
-           coalesce(try(decode(raw_line)), replace(CAST(raw_line AS VARCHAR), '\\x22', '"')) AS text,
+           coalesce(try(decode(raw_line)), replace(CAST(raw_line AS VARCHAR), '\\x22', '"'))
+               AS text,
            len(text) - len(replace(text, '"', '')) AS n_quotes
     FROM export_lines WHERE file_id IN (SELECT file_id FROM export_files WHERE readable)),
 flagged AS (

@@ -13,7 +13,8 @@ WITH aliases AS (
     SELECT city_alias, CAST(count(DISTINCT city_key) AS INTEGER) AS n_cities, min(city_key) AS city
     FROM ({sql.city_entries()}) WHERE city_key <> '' AND city_alias <> '' GROUP BY city_alias),
 tried AS (
-    SELECT record_id, if(whole IN (SELECT city_alias FROM aliases), whole, first_token) AS city_alias
+    SELECT record_id,
+           if(whole IN (SELECT city_alias FROM aliases), whole, first_token) AS city_alias
     FROM ({MATCHED_CUSTOMERS}) WHERE match_kind = 'none')
 SELECT record_id, city_alias, n_cities, if(n_cities = 1, city, NULL) AS city_key
 FROM tried JOIN aliases USING (city_alias)
@@ -36,7 +37,8 @@ QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY length(city_key) DESC
 RESOLVE_CUSTOMER_STATES = f"""
 WITH qualified AS (
     SELECT record_id, city_key,
-           if(match_kind = 'whole', '', {sql.normalised("split_part(location, ',', 2)")}) AS qualifier
+           if(match_kind = 'whole', '', {sql.normalised("split_part(location, ',', 2)")})
+               AS qualifier
     FROM ({MATCHED_CUSTOMERS}) WHERE city_key IS NOT NULL),
 states AS (SELECT * FROM ({sql.city_entries()}) WHERE state_code <> ''),
 evidence AS (

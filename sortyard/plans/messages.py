@@ -54,7 +54,7 @@ def group_corrupt_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_alert_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived alerts, decoded and rewritten as a compact table. Damaged lines are set aside."""
+    """The archived alerts, decoded into a compact table. Damaged lines are set aside."""
     root = scratch_folder(spark, "compact-alerts")
     lines = DataFolder(spark, data_dir)["alert_archive"]
     return archive.compact(lines, child(root, "alerts"), Folder(child(root, "damaged")))

@@ -90,7 +90,7 @@ FROM checked WHERE encoded IS NULL OR is_base64
 REDRIVE_ARCHIVED_ALERTS = f"""
 WITH wrapped AS (SELECT line_id, {sql.decoded("payload")} AS text FROM ({COMPACT_ALERT_ARCHIVE})),
 texts AS (
-    SELECT line_id, CASE WHEN {sql.kind_of("text")} = 'VARCHAR' THEN text ->> '$' ELSE text END AS text
+    SELECT line_id, if({sql.kind_of("text")} = 'VARCHAR', text ->> '$', text) AS text
     FROM wrapped),
 records AS (
     SELECT line_id, record_no, {sql.fields_of("object", any_case=True)}

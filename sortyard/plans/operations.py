@@ -73,6 +73,16 @@ def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.payload_sizes(DataFolder(spark, data_dir).messages)
 
 
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's volume, in all and in its busiest five seconds."""
+    return traffic.partition_load(DataFolder(spark, data_dir).messages, BATCH_SECONDS)
+
+
+def repeats_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each producer sends is a retry or a rerun of its own messages."""
+    return traffic.repeats_by_producer(DataFolder(spark, data_dir).messages)
+
+
 def forecast_hourly_volume(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
 ) -> DataFrame:

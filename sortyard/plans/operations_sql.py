@@ -89,3 +89,20 @@ SELECT producer, len(sizes) AS n_payloads, sizes[(len(sizes) * 50 + 99) // 100]
 FROM (SELECT producer, list_sort(list(octet_length(payload))) AS sizes
       FROM topic_messages WHERE payload IS NOT NULL GROUP BY producer)
 """
+
+PARTITION_LOAD = """
+SELECT partition_id, CAST(sum(n) AS BIGINT) AS n_messages, CAST(sum(size) AS BIGINT) AS n_bytes,
+       max(n) AS peak_messages, CAST(max(size) AS BIGINT) AS peak_bytes
+FROM (SELECT partition_id, count(*) AS n, coalesce(sum(octet_length(payload)), 0) AS size
+      FROM topic_messages GROUP BY partition_id, floor(epoch_us(sent_at) / 5000000))
+GROUP BY partition_id
+"""
+
+REPEATS_BY_PRODUCER = """
+SELECT producer, count(*) AS n_payloads, count(*) FILTER (copy_no > 1) AS n_repeats,
+       CAST(sum(if(copy_no > 1, octet_length(payload), 0)) AS BIGINT) AS repeated_bytes,
+       max(copy_no) AS most_copies
+FROM (SELECT *, row_number() OVER (PARTITION BY producer, payload) AS copy_no
+      FROM topic_messages WHERE payload IS NOT NULL)
+GROUP BY producer
+"""

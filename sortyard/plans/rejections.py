@@ -31,6 +31,12 @@ def city_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.list_change_impact(data.messages, current, revised)
 
 
+def doubtful_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revised list's keys that are probably not cities, with the messages they would let in."""
+    data, edition = DataFolder(spark, data_dir), "city_lines_revised"
+    return rejections.doubtful_keys(data.messages, data.load_cities(edition), data[edition])
+
+
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, empty, padded and distinct values and the greatest length, per route and field."""
     data = DataFolder(spark, data_dir)

@@ -46,6 +46,21 @@ SELECT city_key, change_kind, count(message_id) AS n_messages,
 FROM changes LEFT JOIN affected USING (city_key) GROUP BY city_key, change_kind
 """
 
+DOUBTFUL_CITY_KEYS = f"""
+WITH first_line AS (FROM city_lines_revised WHERE raw_line <> '' ORDER BY line_no LIMIT 1),
+doubts AS (
+    SELECT city_key,
+           CASE WHEN city_key = '' THEN 'empty'
+                WHEN count(*) = 1
+                 AND city_key IN (SELECT city_key FROM ({sql.city_entries("first_line")}))
+                THEN 'header'
+                WHEN count(*) FILTER (state_code <> '') = 0 THEN 'no_state' END AS doubt
+    FROM ({sql.city_entries("city_lines_revised")}) GROUP BY city_key),
+accepted AS (SELECT message_id, city_key FROM ({STRICT_REVISED}) WHERE route = 'accepted')
+SELECT city_key, doubt, count(message_id) AS n_messages
+FROM doubts LEFT JOIN accepted USING (city_key) WHERE doubt IS NOT NULL GROUP BY ALL
+"""
+
 FIELD_QUALITY_PROFILE = f"""
 SELECT route, field_name, count(*) AS n_messages, count(*) FILTER (value IS NULL) AS n_null,
        count(*) FILTER (value = '') AS n_empty,

@@ -42,7 +42,7 @@ def payloads_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_as_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the strict policy's parser keeps of each message, as JSON; null if it is not an object."""
+    """What the strict policy's parser keeps of each message, as JSON; null unless it parsed."""
     parsed = parse_messages(DataFolder(spark, data_dir).messages)
     return parsed.select("message_id", F.to_json("record").alias("record"))
 
@@ -57,7 +57,8 @@ def records_as_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def flattened_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's bytes beside its fields, and whether there is a record behind these."""
     parsed = parse_messages(DataFolder(spark, data_dir).messages)
-    return parsed.select("message_id", "payload", F.isnotnull("record").alias("has_record"), *FIELDS)
+    has_record = F.isnotnull("record").alias("has_record")
+    return parsed.select("message_id", "payload", has_record, *FIELDS)
 
 
 def locations_as_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def insert_every_five_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
     tables, cities = RestTables.recorder(output), data.load_cities()
     _stop_when_idle(start_inserting(data.message_stream, cities, TableWriter(tables), checkpoint))
-    return tables.totals(spark)
+    return tables.journal.totals(spark)
 
 
 def fill_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def post_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RestTables.recorder(scratch_folder(spark, "requests"))
     routed = judge_totally(match_cities(data["customer_records"], data.load_cities()))
     TableWriter(tables).insert(routed, "customers")
-    return tables.delivered_records(spark)
+    return tables.journal.delivered_records(spark)
 
 
 def _fill(spark: SparkSession, data_dir: str, sink: str) -> DataFrame:

@@ -21,7 +21,7 @@ from sortyard.streaming.monitors import ProducerRuns, RejectionShare, RouteCount
 from sortyard.streaming.repeats import ForwardedOnce
 from sortyard.streaming.running import UNTIL_CAUGHT_UP, Follower, scratch_run
 from sortyard.streaming.side_outputs import DailyTable, ListSwitch, Quarantine
-from sortyard.streaming.sink_contents import read_sinks
+from sortyard.streaming.sink_contents import read_sinks, twin_differences
 from sortyard.streaming.table_routing import route_to_tables
 from sortyard.streaming.upsert import CurrentCustomers
 from sortyard.streaming.whole_system import publish_and_route
@@ -44,7 +44,7 @@ def route_topic_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
     tables = RestTables.recorder(output)
     route_to_tables(spark, data.topic, data.load_cities(), tables, checkpoint, UNTIL_CAUGHT_UP)
-    return tables.delivered_records(spark)
+    return tables.journal.delivered_records(spark)
 
 
 def exports_to_all_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,17 @@ def exports_to_all_destinations(spark: SparkSession, data_dir: str) -> DataFrame
     tables = RestTables.recorder(child(output, "requests"))
     publish_and_route(data.exports, topic, data.load_cities(), sinks, tables, checkpoint)
     folders = read_sinks(spark, {name: sinks[name] for name in ("usa_folder", "alerts_folder")})
-    everywhere = as_customer(folders, ["sink"]).union(tables.delivered_records(spark))
+    everywhere = as_customer(folders, ["sink"]).union(tables.journal.delivered_records(spark))
     return everywhere.withColumnRenamed("sink", "destination")
 
 
 def replay_with_revised_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the topic, then replay it with the revised list; return what each run accepted."""
     data = DataFolder(spark, data_dir)
-    runs = (("first", route_to_sinks, "city_lines"), ("replay", replay_to_sinks, "city_lines_revised"))
+    runs = (
+        ("first", route_to_sinks, "city_lines"),
+        ("replay", replay_to_sinks, "city_lines_revised"),
+    )
     accepted = []
     for run_name, run, city_list in runs:
         output, checkpoint = scratch_run(spark)
@@ -73,18 +76,12 @@ def replay_with_revised_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_sinks_from_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch each sink up from its logged position; return the messages that each was given."""
-    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
-    sinks = sinks_under(output)
-    start_catching_up(
-        data.message_stream,
-        data.load_cities(),
-        data["sink_checkpoints"],
-        sinks,
-        Folder(child(output, "offset_log")),
-        checkpoint,
-        UNTIL_CAUGHT_UP,
-    ).awaitTermination()
-    return read_sinks(spark, sinks).select("sink", *MESSAGE_POSITION, "id", "country")
+    return _catch_up(DataFolder(spark, data_dir)).select("sink", *MESSAGE_POSITION, "id", "country")
+
+
+def compare_twin_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the sinks up; return the records that a route's folder and topic got unequally."""
+    return twin_differences(_catch_up(DataFolder(spark, data_dir)))
 
 
 def capture_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +145,21 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read(spark)
 
 
+def _catch_up(data: DataFolder) -> DataFrame:
+    output, checkpoint = scratch_run(data.spark)
+    sinks = sinks_under(output)
+    start_catching_up(
+        data.message_stream,
+        data.load_cities(),
+        data["sink_checkpoints"],
+        sinks,
+        Folder(child(output, "offset_log")),
+        checkpoint,
+        UNTIL_CAUGHT_UP,
+    ).awaitTermination()
+    return read_sinks(data.spark, sinks)
+
+
 def _follow(data: DataFolder, follower_at: Callable[[str], Follower]) -> DataFrame:
     output, checkpoint = scratch_run(data.spark)
     follower, cities = follower_at(output), data.load_cities()

@@ -61,7 +61,7 @@ class Folder:
             observed.write.format(self.format).partitionBy(*self.partition_by).save(unfinished)
 
         n_rows = count_during(rows, write)
-        storage.rename(spark, unfinished, self._part_path(part))
+        storage.rename(spark, unfinished, self.part_path(part))
         return n_rows
 
     def has_output(self, spark: SparkSession) -> bool:
@@ -71,7 +71,7 @@ class Folder:
 
     def has_part(self, spark: SparkSession, part: str) -> bool:
         """Whether a part of that name was finished."""
-        return storage.exists(spark, self._part_path(part))
+        return storage.exists(spark, self.part_path(part))
 
     def parts(self, spark: SparkSession) -> list[str]:
         """The names of the finished parts, sorted."""
@@ -91,9 +91,10 @@ class Folder:
         if not parts:
             return no_rows(spark, schema)
         reader = spark.read.format(self.format).schema(schema).option("basePath", self.path)
-        return reader.load([self._part_path(part) for part in parts])
+        return reader.load([self.part_path(part) for part in parts])
 
-    def _part_path(self, part: str) -> str:
+    def part_path(self, part: str) -> str:
+        """The subfolder of ``part``."""
         return storage.child(self.path, f"{PART}={part}")
 
 

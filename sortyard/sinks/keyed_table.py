@@ -1,6 +1,6 @@
 """A Parquet table with one current row per key, into which a stream merges its batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,81 +8,60 @@ from pyspark.sql import functions as F
 
 from sortyard.operators.skew import last_per_key, small_enough
 from sortyard.operators.staging import Measured, drain
-from sortyard.sinks.folders import PART, Folder, numbered_part
-
-_FULL = "-full"
-_START = numbered_part(0) + _FULL
+from sortyard.sinks.folders import PART
+from sortyard.sinks.tiered import FAN_IN, TieredFolder
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A batch writes only the rows it changes, and readers take each key's newest row.
-
-    Once ``max_parts`` parts are in use, the next batch writes the table in full, which keeps reads
-    short. Parts before the newest full one are no longer read and are left for the owner to expire.
-    """
+    """A batch writes only the rows it changes, and readers take each key's newest row."""
 
     path: str
     schema: str
     keys: Sequence[str]
-    max_parts: int = 50
+    fan_in: int = FAN_IN
 
     def create(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it has them already."""
-        self._folder.append(rows, _START)
+        self._folder.add(rows, version=0)
 
     def has_batch(self, spark: SparkSession, batch_no: int) -> bool:
         """Whether that batch has been merged."""
-        version = numbered_part(batch_no + 1)
-        return self._folder.has_part(spark, version) or self._folder.has_part(spark, version + _FULL)
+        return self._folder.has_version(spark, batch_no + 1)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Replace or add ``rows``, one per key. A batch that was merged before changes nothing."""
-        spark, version = rows.sparkSession, numbered_part(batch_no + 1)
-        if self.has_batch(spark, batch_no):
+        if self.has_batch(rows.sparkSession, batch_no):
             drain(rows)
-            return
-        in_use = self._parts_in_use(spark)
-        if len(in_use) < self.max_parts:
-            self._folder.append(rows, version)
-            return
-        earlier = self._folder.read_parts(spark, self.schema, in_use)
-        merged = self._newest(earlier.unionByName(rows.withColumn(PART, F.lit(version))))
-        self._folder.append(merged, version + _FULL)
+        else:
+            self._folder.add(rows, batch_no + 1, self._newest)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._current(spark, lambda rows: rows)
+        return self._current(self._folder.read(spark))
 
     def read_for(self, changes: Measured) -> DataFrame:
         """The current rows of at least the keys in ``changes``.
 
         Few changes filter the table as it is scanned, so that a small batch shuffles little.
         """
-        keys = F.broadcast(changes.rows.select(*self.keys))
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows.join(keys, list(self.keys), "left_semi") if small_enough(changes) else rows
-
-        return self._current(changes.rows.sparkSession, narrow)
+        rows = self._folder.read(changes.rows.sparkSession)
+        if small_enough(changes):
+            keys = F.broadcast(changes.rows.select(*self.keys))
+            rows = rows.join(keys, list(self.keys), "left_semi")
+        return self._current(rows)
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any batch has been merged."""
-        return any(part != _START for part in self._folder.parts(spark))
+        return any(version > 0 for version in self._folder.versions_in_use(spark))
 
     @property
-    def _folder(self) -> Folder:
-        return Folder(self.path)
-
-    def _current(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        in_use = self._parts_in_use(spark)
-        rows = narrow(self._folder.read_parts(spark, self.schema, in_use))
-        return self._newest(rows) if len(in_use) > 1 else rows.drop(PART)
+    def _folder(self) -> TieredFolder:
+        return TieredFolder(self.path, self.schema, self.fan_in)
 
-    def _parts_in_use(self, spark: SparkSession) -> list[str]:
-        parts = self._folder.parts(spark)
-        newest_full = max((i for i, part in enumerate(parts) if part.endswith(_FULL)), default=0)
-        return parts[newest_full:]
+    def _current(self, rows: DataFrame) -> DataFrame:
+        is_one_version = len(self._folder.versions_in_use(rows.sparkSession)) <= 1
+        return (rows if is_one_version else self._newest(rows)).drop(PART)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [PART]).drop(PART)
+        return last_per_key(rows, self.keys, [PART])

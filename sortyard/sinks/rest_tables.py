@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sortyard import storage
 from sortyard.operators.packing import BODY_RECORDS, pack_bodies, unpack_bodies
-from sortyard.operators.staging import observe
-from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, TABLES
+from sortyard.operators.staging import observe, stage
+from sortyard.schema import TABLES
 from sortyard.sinks.endpoint import REQUEST_SCHEMA, Endpoint, Transport, dry_run, post_bodies
 from sortyard.sinks.folders import Folder
 from sortyard.sinks.tables import Inserted, OnError
@@ -17,36 +17,75 @@ from sortyard.sinks.tables import Inserted, OnError
 
 def succeeded() -> Column:
     """Whether a request's ``http_status`` means success. No answer is a failure."""
-    return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    return F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")
+
+
+@dataclass(frozen=True)
+class RequestJournal:
+    """The requests of all finished inserts and their answers, in a folder per table."""
+
+    path: str
+
+    def of_table(self, table: str) -> Folder:
+        """The folder that gets a part for each insert into ``table``."""
+        return Folder(storage.child(self.path, table))
+
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """One row per request."""
+        accepted, alerts = (self.of_table(table).read(spark, REQUEST_SCHEMA) for table in TABLES)
+        return accepted.union(alerts)
+
+    def delivered_records(self, spark: SparkSession) -> DataFrame:
+        """The records in the recorded bodies of successful requests."""
+        return unpack_bodies(self.requests(spark).where(succeeded()))
+
+    def failed_records(self, spark: SparkSession) -> DataFrame:
+        """The records of failed requests, ready to be inserted again."""
+        return unpack_bodies(self.requests(spark).where(~succeeded()))
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """``n_delivered`` and ``n_failed`` rows for each of the two tables."""
+        names = F.explode(F.lit(list(TABLES))).alias("target_table")
+        return (
+            self.requests(spark)
+            .unionByName(spark.range(1, numPartitions=1).select(names), allowMissingColumns=True)
+            .groupBy("target_table")
+            .agg(*(F.zeroifnull(total).alias(name) for name, total in _row_counts().items()))
+        )
 
 
 @dataclass(frozen=True)
 class RestTables:
-    """Posts inserts in bodies of at most ``body_records`` and journals them under ``journal``.
+    """Posts inserts in bodies of at most ``body_records``, from the executors.
 
-    The journal keeps the bodies of failed requests, so that their rows are not lost, and with
+    The ``journal`` keeps the bodies of failed requests, so that their rows are not lost, and with
     ``record_bodies`` those of all. A finished insert is never sent again. One that is cut short is
-    sent again in full, so delivery is at least once.
+    sent again in full, so delivery is at least once. Every task posts its own bodies, unless
+    ``max_connections`` shields the endpoint from a large cluster.
     """
 
     endpoint: Endpoint
-    journal: str
+    journal: RequestJournal
     body_records: int = BODY_RECORDS
     keep_nulls: bool = False
     record_bodies: bool = False
+    max_connections: int | None = None
 
     @classmethod
-    def recorder(cls, journal: str, transport: Transport = dry_run) -> "RestTables":
-        """Tables without a database: requests are answered by ``transport`` and recorded whole."""
+    def recorder(cls, path: str, transport: Transport = dry_run) -> "RestTables":
+        """Tables without a database: ``transport`` answers, and requests are kept at ``path``."""
         endpoint = Endpoint("https://dry-run.invalid", secrets.token_hex(), transport)
-        return cls(endpoint, journal, record_bodies=True)
+        return cls(endpoint, RequestJournal(path), record_bodies=True)
 
     def insert(self, table: str, records: DataFrame, part: str, on_error: OnError) -> Inserted:
         """Post ``records`` to ``table``. Without records no request is sent."""
-        journal = self._journal(table)
+        journal = self.journal.of_table(table)
         if journal.has_part(records.sparkSession, part):
             return Inserted()
         bodies = pack_bodies(records, self.body_records, keep_nulls=self.keep_nulls)
+        if self.max_connections is not None:
+            # Bodies are written down first: packed anew after a loss, they could differ.
+            bodies = stage(bodies).rows.coalesce(self.max_connections)
         requests = post_bodies(bodies, self.endpoint, stop_on_failure=on_error == OnError.STOP)
         if not self.record_bodies:
             requests = requests.withColumn("body", F.when(~succeeded(), F.col("body")))
@@ -55,33 +94,7 @@ class RestTables:
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""
-        return any(self._journal(table).has_output(spark) for table in TABLES)
-
-    def requests(self, spark: SparkSession) -> DataFrame:
-        """The journal: one row per request."""
-        accepted = self._journal(ACCEPTED_TABLE).read(spark, REQUEST_SCHEMA)
-        return accepted.union(self._journal(ALERT_TABLE).read(spark, REQUEST_SCHEMA))
-
-    def delivered_records(self, spark: SparkSession) -> DataFrame:
-        """The records in the recorded bodies of successful requests."""
-        return unpack_bodies(self.requests(spark).where(succeeded()))
-
-    def failed_records(self, spark: SparkSession) -> DataFrame:
-        """The records of failed requests, ready to be inserted again."""
-        return unpack_bodies(self.requests(spark).where(~succeeded()))
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        """``n_delivered`` and ``n_failed`` rows for each of the two tables."""
-        both = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("target_table"))
-        return (
-            self.requests(spark)
-            .unionByName(both, allowMissingColumns=True)
-            .groupBy("target_table")
-            .agg(*(F.zeroifnull(total).alias(name) for name, total in _row_counts().items()))
-        )
-
-    def _journal(self, table: str) -> Folder:
-        return Folder(storage.child(self.journal, table))
+        return any(self.journal.of_table(table).has_output(spark) for table in TABLES)
 
 
 def _row_counts() -> dict[str, Column]:

@@ -100,8 +100,10 @@ def _names(uris: list[str]) -> set[str]:
     return {unquote(uri.rpartition("/")[2]) for uri in uris}
 
 
-def _catalogue(spark: SparkSession, place: TextFiles, uris: list[str], *, in_store: bool) -> Exports:
-    """Read all files at ``place``. If that fails, read what can be read and see which came whole."""
+def _catalogue(
+    spark: SparkSession, place: TextFiles, uris: list[str], *, in_store: bool
+) -> Exports:
+    """Read all files at ``place``. Failing that, read what there is and see which came whole."""
     # Scans pass over empty files without a trace, so the catalogue starts from the listing.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     files = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_id"))

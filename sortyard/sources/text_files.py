@@ -47,6 +47,16 @@ class TextFiles:
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         return _with_origin(reader.options(**self._reader_options).text(self.path))
 
+    def archived_lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of a sink's folder, each with a ``line_id`` and its file's name and time."""
+        lines = spark.read.options(**self.options).text(self.path)
+        return lines.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            "_metadata.file_name",
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.col("value").alias("raw_line"),
+        )
+
     def load_cities(self, spark: SparkSession, *, required: bool = True) -> Measured:
         """The keys of the city list in these files."""
 

@@ -4,10 +4,10 @@ Both are read as the columns of ``MESSAGE_SCHEMA``. Both are written from a ``pa
 without a key, and keep any other columns beside the payload.
 """
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,8 @@ class FolderTopic(Folder):
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        single_file = storage.is_file(spark, self.path)
-        messages = reader.parquet(re.sub(r"(.)\Z", r"[\1]", self.path) if single_file else self.path)
+        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
+        messages = reader.parquet(pattern if storage.is_file(spark, self.path) else self.path)
         # Messages published without a position get one from their file and their place in it.
         file_key, row = F.xxhash64("_metadata.file_name"), F.col("_metadata.row_index")
         return messages.withColumns(
@@ -110,13 +110,17 @@ class KafkaTopic:
 
 
 def topic_at(address: str) -> Topic:
-    """The Kafka topic ``kafka://SERVERS/NAME``, or for any other address the folder there."""
+    """The Kafka topic ``kafka://SERVERS/NAME``, or for any other address the folder there.
+
+    Options for the connector may follow, as in ``?minPartitions=512&maxOffsetsPerTrigger=9000000``.
+    """
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    place, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = place.partition("/")
     if not (servers and name):
-        raise ValueError(f"expected kafka://SERVERS/NAME, not {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected kafka://SERVERS/NAME, not kafka://{place}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

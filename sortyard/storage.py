@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` under ``folder``, which may be a URI."""
@@ -28,8 +36,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # The listing comes over as one string, since every call into the JVM takes its time.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    as_list = getattr(spark._jvm, "java.util.Arrays").asList(paths)
+    listing = _hadoop(spark, "util.StringUtils").join("\n", as_list)
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def has_entries(spark: SparkSession, folder: str) -> bool:
@@ -39,7 +51,7 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
         return False
     statuses = file_system.listStatusIterator(location)
     while statuses.hasNext():
-        if not statuses.next().getPath().getName().startswith(("_", ".")):
+        if not statuses.next().getPath().getName().startswith(_HIDDEN):
             return True
     return False
 
@@ -59,9 +71,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends.
+    """Make a new folder that all executors can reach, under ``spark.checkpoint.dir``.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    Only a local session may leave that setting out. The folder is removed at the end of the
+    enclosing :func:`scratch_scope`, or else when the application ends.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
@@ -71,10 +84,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = child(root, f"sortyard-{label}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if removals := _removals.get():
+        removals.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    """PySpark has no file system interface of its own, so this module uses Hadoop's."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

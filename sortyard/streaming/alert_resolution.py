@@ -13,7 +13,6 @@ from sortyard.operators.routing import route_strict
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import ROUTING_FIELDS
-from sortyard.sinks.folders import Folder
 from sortyard.sinks.keyed_table import KeyedTable
 from sortyard.streaming.event_log import log_batch
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
@@ -62,8 +61,7 @@ class AlertResolutions:
     def _update(self, events: DataFrame, batch_no: int) -> None:
         if self._table.has_batch(events.sparkSession, batch_no):
             return
-        log = Folder(storage.child(self.path, "events"))
-        logged = log_batch(log, events, batch_no, self.within_days)
+        logged = log_batch(storage.child(self.path, "events"), events, batch_no, self.within_days)
         nearby = logged.fresh
         if batch_no > 0:
             nearby = nearby.unionByName(_of_customers_in(logged.earlier, logged.fresh))

@@ -11,7 +11,6 @@ from sortyard.operators.routing import route_strict
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import ROUTING_FIELDS
-from sortyard.sinks.folders import Folder
 from sortyard.sinks.keyed_table import KeyedTable
 from sortyard.streaming.event_log import LoggedBatch, log_batch
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
@@ -62,7 +61,7 @@ class CustomerStatus:
     def _update(self, outcomes: DataFrame, batch_no: int) -> None:
         if self._table.has_batch(outcomes.sparkSession, batch_no):
             return
-        logged = log_batch(Folder(storage.child(self.path, "outcomes")), outcomes, batch_no)
+        logged = log_batch(storage.child(self.path, "outcomes"), outcomes, batch_no)
         changed = stage(_summarise(logged.fresh))
         if batch_no > 0:
             changed = stage(_merge(changed.rows, self._table.read_for(changed)))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import utc_date
-from sortyard.sinks.folders import PART, Folder, numbered_part
+from sortyard.sinks.folders import PART
+from sortyard.sinks.tiered import TieredFolder
 
 
 @dataclass(frozen=True)
@@ -22,20 +23,19 @@ class LoggedBatch:
     earlier: DataFrame
 
 
-def log_batch(log: Folder, events: DataFrame, batch_no: int, days_back: int = 0) -> LoggedBatch:
-    """Add ``events`` to ``log``, once, and look up earlier ones.
+def log_batch(path: str, events: DataFrame, batch_no: int, days_back: int = 0) -> LoggedBatch:
+    """Add ``events`` to the log at ``path``, once, and look up earlier ones.
 
-    Those reach ``days_back`` days behind the batch's oldest ``sent_at``. Parquet's statistics on the
-    date let the scan pass over anything older.
+    Those reach ``days_back`` days behind the batch's oldest ``sent_at``. Parquet's statistics on
+    the date let the scan pass over anything older.
     """
-    spark, part = events.sparkSession, numbered_part(batch_no)
-    dated = events.withColumn("sent_date", utc_date("sent_at"))
-    schema = dated.schema.toNullable().toDDL()
-    log.append(dated, part)
-    fresh = log.read_parts(spark, schema, [part]).drop(PART)
-    earlier_parts = [name for name in log.parts(spark) if name < part]
-    oldest = fresh.agg(F.min("sent_date")).first()[0] if earlier_parts else None
-    if oldest is None:
-        return LoggedBatch(fresh, fresh.limit(0))
-    earlier = log.read_parts(spark, schema, earlier_parts).drop(PART)
-    return LoggedBatch(fresh, earlier.where(F.col("sent_date") >= oldest - timedelta(days_back)))
+    dated = events.withColumns({"sent_date": utc_date("sent_at"), "batch_no": F.lit(batch_no)})
+    log = TieredFolder(path, dated.schema.toNullable().toDDL())
+    log.add(dated, batch_no)
+    logged = log.read(events.sparkSession)
+    is_fresh = (F.col(PART).cast("int") == batch_no) & (F.col("batch_no") == batch_no)
+    fresh = logged.where(is_fresh)
+    oldest = fresh.agg(F.min("sent_date")).first()[0] if batch_no > 0 else None
+    is_near = F.col("sent_date") >= oldest - timedelta(days_back) if oldest else F.lit(False)
+    earlier = logged.where((F.col("batch_no") < batch_no) & is_near)
+    return LoggedBatch(fresh.select(*events.columns), earlier.select(*events.columns))

@@ -80,7 +80,7 @@ def start_sinks(
     sinks: Mapping[str, Sink],
     checkpoint_root: str,
 ) -> None:
-    """Add a stream per sink, each with its own checkpoint, so that a slow sink holds up no other."""
+    """Add a stream per sink, each with its own checkpoint, so a slow sink holds up no other."""
     if not sinks or not sinks.keys() <= SINK_ROUTES.keys():
         raise ValueError(f"sinks must be one or more of {', '.join(SINK_ROUTES)}")
     checkpoints = {name: storage.child(checkpoint_root, name) for name in sinks}

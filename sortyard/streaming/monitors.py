@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortyard.functions.payloads import payload_size
 from sortyard.operators.routing import route_strict, route_total
 from sortyard.operators.staging import Measured
 from sortyard.schema import ROUTING_FIELDS
@@ -117,7 +118,7 @@ class ProducerRuns:
                 F.min("sent_at").alias("started_at"),
                 F.max("sent_at").alias("ended_at"),
                 F.count("*").alias("n_messages"),
-                F.sum(F.zeroifnull(F.length("payload"))).alias("n_bytes"),
+                F.sum(payload_size()).alias("n_bytes"),
             )
         )
         with session_defaults(messages.sparkSession, STATE_ON_DISK):

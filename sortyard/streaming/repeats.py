@@ -1,26 +1,28 @@
 """Keeping producers' retries and reruns away from the destination."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortyard.operators.parsing import parse_messages
-from sortyard.operators.routing import accepted_messages, as_customer, with_country
-from sortyard.operators.staging import Measured, drain
-from sortyard.schema import CUSTOMER_SCHEMA, ROUTING_FIELDS
+from sortyard.functions.payloads import digest
+from sortyard.operators.routing import accepted_messages, as_customer
+from sortyard.operators.staging import Measured
+from sortyard.schema import CUSTOMER_SCHEMA
 from sortyard.settings import session_defaults
-from sortyard.sinks.folders import Folder, numbered_part
-from sortyard.streaming.running import CONTINUOUSLY, STATE_ON_DISK, Trigger, start_batches
+from sortyard.sinks.folders import Folder
+from sortyard.streaming.running import CONTINUOUSLY, STATE_ON_DISK, Trigger, start_appending
 
 
 @dataclass(frozen=True)
 class ForwardedOnce:
     """A folder at ``path`` that gets each accepted payload once, however late its repeats come.
 
-    The stream counts on an aggregation and not on ``dropDuplicates``, which would send all copies
-    of a payload that floods the topic to one task. An aggregation merges them before the shuffle.
+    The stream's state is one digest per forwarded payload, and is never dropped.
     """
 
     path: str
@@ -33,28 +35,32 @@ class ForwardedOnce:
         trigger: Trigger = CONTINUOUSLY,
     ) -> StreamingQuery:
         """Start forwarding from the stream ``messages``. The checkpoint remembers what was seen."""
-        # In a stream the current time is that of the batch, and stays so if the batch is redone.
-        batch_time = F.current_timestamp()
-        seen = (
-            accepted_messages(messages, cities, ROUTING_FIELDS)
-            .groupBy("payload")
-            .agg(
-                F.min("message_id").alias("message_id"),
-                (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            )
+        accepted = as_customer(accepted_messages(messages, cities), ["payload", "message_id"])
+        new = (
+            _thin_out(accepted)
+            .withColumn("digest", digest(F.col("payload")))
+            .dropDuplicates(["digest"])
+            .drop("digest")
         )
         with session_defaults(messages.sparkSession, STATE_ON_DISK):
-            return start_batches(seen, self._forward, Folder(self.path), checkpoint, trigger)
+            return start_appending(new, Folder(self.path), checkpoint, trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each forwarded ``payload``, a ``message_id`` that carried it, and its customer."""
         schema = f"payload binary, message_id bigint, {CUSTOMER_SCHEMA}"
         return Folder(self.path).read(spark, schema)
 
-    def _forward(self, seen: DataFrame, batch_no: int) -> None:
-        folder, part = Folder(self.path), numbered_part(batch_no)
-        if folder.has_part(seen.sparkSession, part):
-            drain(seen)
-            return
-        new = with_country(parse_messages(seen.where("is_new")))
-        folder.append(as_customer(new, ["payload", "message_id"]), part)
+
+def _thin_out(messages: DataFrame) -> DataFrame:
+    """Drop the repeats that lie close together, before any shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy of a
+    payload that floods the topic to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = batch["payload"]
+            yield batch.take(pc.index_in(payloads.unique(), payloads))
+
+    return messages.mapInArrow(first_of_each, messages.schema)

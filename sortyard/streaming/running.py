@@ -24,7 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 1
+_WRITTEN = "written"
 
 
 @dataclass(frozen=True)
@@ -101,24 +102,31 @@ class Streams:
             running[0].awaitTermination(_POLL_SECONDS)
 
     def _tally(self, name: str, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
-            written = progress.observedMetrics.get("written")
-            if written and progress.batchId > self._last_batch.get(name, -1):
+        """Count and log the batches that ended since the last call."""
+        newest, counted = query.lastProgress, self._last_batch.get(name, -1)
+        if newest is None or newest.batchId <= counted:
+            return
+        # The whole history is costly to fetch, and is needed only if a batch was missed.
+        for progress in [newest] if newest.batchId == counted + 1 else query.recentProgress:
+            if progress.batchId > counted and "addBatch" in progress.durationMs:
                 self._last_batch[name] = progress.batchId
-                self._n_written[name] += written.n_rows
-                log.info("%s: batch %d appended %d rows", name, progress.batchId, written.n_rows)
+                if written := progress.observedMetrics.get(_WRITTEN):
+                    self._n_written[name] += written.n_rows
+                    log.info("%s: batch %d added %d rows", name, progress.batchId, written.n_rows)
 
 
 def scratch_run(spark: SparkSession) -> tuple[str, str]:
-    """New paths for the output and the checkpoint of a run that need not outlive the application."""
+    """New paths for the output and the checkpoint of a run that ends with the application."""
     root = storage.scratch_folder(spark, "stream")
     return storage.child(root, "output"), storage.child(root, "checkpoint")
 
 
-def start_appending(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
     """Start appending the stream ``rows`` to ``sink``."""
     check_pairing(rows.sparkSession, checkpoint, sink)
-    writer = sink.stream_writer(rows.observe("written", F.count("*").alias("n_rows")))
+    writer = sink.stream_writer(rows.observe(_WRITTEN, F.count("*").alias("n_rows")))
     return trigger.apply(writer).option("checkpointLocation", checkpoint).start()
 
 
@@ -132,11 +140,17 @@ def start_batches(
     """Start calling ``handle`` with the new or changed rows of each batch and the batch's number.
 
     After a crash the unfinished batch comes again, under the same number. ``destination`` is what
-    this stream alone writes to, if anything.
+    this stream alone writes to, if anything. A batch's scratch tables go when it is done, so a
+    stream can run for ever.
     """
+
+    def handle_and_clean_up(batch: DataFrame, batch_no: int) -> None:
+        with storage.scratch_scope():
+            handle(batch, batch_no)
+
     if destination is not None:
         check_pairing(rows.sparkSession, checkpoint, destination)
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
     return trigger.apply(writer).option("checkpointLocation", checkpoint).start()
 
 

@@ -43,7 +43,7 @@ class CurrentCustomers:
         return start_batches(updates, self.merge, self._table, checkpoint, trigger)
 
     def merge(self, updates: DataFrame, batch_no: int) -> None:
-        """Store those ``updates`` that are newer than their customer's row. Repeats store nothing."""
+        """Store the ``updates`` that are newer than their customer's row; so repeats do nothing."""
         spark = updates.sparkSession
         if self._table.has_batch(spark, batch_no):
             return
@@ -60,7 +60,7 @@ class CurrentCustomers:
         self._table.upsert(winners.drop("held_version"), batch_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Each customer, the ``message_id`` that set the row, and the ``outcome`` since the start."""
+        """Each customer, the ``message_id`` that set the row, and its ``outcome`` so far."""
         outcome = (
             F.when(F.isnull("message_id"), "unchanged")
             .when(F.isnull("started_as"), "inserted")
