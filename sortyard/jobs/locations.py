@@ -9,7 +9,7 @@ from sortyard.operators.components import with_component
 from sortyard.operators.phrases import longest_occurrence
 from sortyard.operators.skew import lookup, spread
 from sortyard.operators.spelling import one_edit_links, within_two_edits
-from sortyard.operators.staging import Measured, stage
+from sortyard.operators.staging import Measured, stage, with_blank_row
 
 
 def recover_by_alias(customers: DataFrame, cities: Measured, city_lines: DataFrame) -> DataFrame:
@@ -93,14 +93,12 @@ def count_by_state_and_city(resolved: DataFrame) -> DataFrame:
         .otherwise("city")
     )
     # A rollup of nothing has no total, so one row that counts for nothing goes in with the rest.
-    nothing = resolved.sparkSession.range(1).select(F.lit(0).alias("weight"))
     return (
-        resolved.select("state_code", "city_key", "id", F.lit(1).alias("weight"))
-        .unionByName(nothing, allowMissingColumns=True)
+        with_blank_row(resolved.select("state_code", "city_key", "id", "status"))
         .rollup("state_code", "city_key")
         .agg(
             grain.alias("grain"),
-            F.sum("weight").alias("n_records"),
+            F.count("status").alias("n_records"),
             F.count_distinct(filled("id")).alias("n_ids"),
         )
         .where((F.col("n_records") > 0) | (F.col("grain") == "all"))

@@ -11,7 +11,7 @@ from sortyard.functions.text import filled, first_token
 from sortyard.functions.times import HOUR_SECONDS, period_number, utc_date
 from sortyard.operators.parsing import parse_messages
 from sortyard.operators.routing import route_strict
-from sortyard.operators.staging import Measured
+from sortyard.operators.staging import Measured, with_blank_row
 from sortyard.schema import ROUTING_FIELDS
 
 # HyperLogLog sketches of 2 ** 14 registers err by about 0.8 %.
@@ -50,17 +50,21 @@ def frequent_places(messages: DataFrame, share: float = 0.002) -> DataFrame:
     by less than a quarter of ``share``.
     """
     n_reported, n_tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketches = (
+    places = (
         parse_messages(messages, ["location"])
         .where(F.col("location") != "")
         .select(
             first_token("location").alias("place"),
             (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
         )
+    )
+    # Spark cannot merge no sketches at all, so one row without a place goes in with the rest.
+    sketches = (
+        with_blank_row(places)
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(place, {n_tracked})").alias("sketch"),
-            F.count("*").alias("n"),
+            F.count("place").alias("n"),
         )
     )
     merged = sketches.selectExpr(
@@ -69,6 +73,7 @@ def frequent_places(messages: DataFrame, share: float = 0.002) -> DataFrame:
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported}))", "n_total")
         .toDF("first_token", "approx_messages", "n_total")
+        .where(F.isnotnull("first_token"))
         .where(F.col("approx_messages") >= 0.75 * share * F.col("n_total"))
     )
 

@@ -3,15 +3,13 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.functions.delimited import split_cells
 from sortyard.functions.text import first_token, is_missing, normalise
 from sortyard.operators.skew import lookup
-from sortyard.operators.staging import Measured, no_rows, stage
+from sortyard.operators.staging import SPARK_FAILURES, Measured, no_rows, stage
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +58,7 @@ def load_cities(
     """
     try:
         cities = stage(distinct_city_keys(read_lines()))
-    except (PySparkException, Py4JJavaError) as error:
+    except SPARK_FAILURES as error:
         if required:
             raise UnreadableCityList("the city list could not be read") from error
         log.error("the city list could not be read, so no location will match: %s", error)

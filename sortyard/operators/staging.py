@@ -4,12 +4,17 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sortyard import storage
 
+# What an action raises when its input cannot be read or its job fails.
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 # What a row and each of its columns take in a join's hash table, apart from text and bytes.
 _ROW_BYTES = 16
 _COLUMN_BYTES = 8
@@ -76,6 +81,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more of nothing but nulls, for aggregates that need at least one row."""
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     terms = [f"{_ROW_BYTES + _COLUMN_BYTES * len(schema)}L"]
     for column in schema:

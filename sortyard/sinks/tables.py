@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard import storage
+from sortyard.operators.staging import SPARK_FAILURES
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA, TABLES
 from sortyard.sinks.folders import Folder
 
@@ -67,7 +68,7 @@ class TableWriter:
                 if self.on_error == OnError.STOP:
                     raise
                 log.exception("batch %s failed for %s", part, table)
-                continue
+                inserted = Inserted(n_failed=_count_if_readable(bound))
             self.totals[table] += inserted
             log.log(
                 logging.ERROR if inserted.n_failed else logging.INFO,
@@ -79,6 +80,14 @@ class TableWriter:
             )
 
 
+def _count_if_readable(records: DataFrame) -> int:
+    try:
+        return records.count()
+    except SPARK_FAILURES:
+        log.exception("the rows of the failed batch could not be counted")
+        return 0
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """Both tables as Parquet folders under ``path``. Every insert lands whole, exactly once."""

@@ -5,19 +5,20 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.operators.csv_records import CsvContent, read_csv_lines
+from sortyard.operators.staging import SPARK_FAILURES
 from sortyard.sources.text_files import TextFiles, number_lines
 
 log = logging.getLogger(__name__)
 
-_READ_ERRORS = (PySparkException, Py4JJavaError)
 _PAST_FAILURES = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
+# The suffixes of the files that Spark's text reader unpacks.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
 # The text reader drops a byte-order mark, and a line ending is counted even if the last is absent.
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -91,7 +92,7 @@ def find_exports(spark: SparkSession, source: TextFiles, fallback: TextFiles | N
 def _list_files(spark: SparkSession, place: TextFiles) -> list[str] | None:
     try:
         return place.scan(spark).inputFiles()
-    except _READ_ERRORS as error:
+    except SPARK_FAILURES as error:
         log.warning("cannot reach %s: %s", place.path, error)
         return None
 
@@ -104,22 +105,42 @@ def _catalogue(
     spark: SparkSession, place: TextFiles, uris: list[str], *, in_store: bool
 ) -> Exports:
     """Read all files at ``place``. Failing that, read what there is and see which came whole."""
-    # Scans pass over empty files without a trace, so the catalogue starts from the listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    files = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_id"))
     try:
         _, lines = number_lines(place.scan(spark))
-        readable = F.lit(True)
-    except _READ_ERRORS as error:
+        files = _listing(spark, uris).withColumn("readable", F.lit(True))
+    except SPARK_FAILURES as error:
         log.warning("cannot read all files at %s: %s", place.path, error)
         read, lines = number_lines(place.scan(spark, **_PAST_FAILURES))
-        files = files.join(place.sizes(spark), "file_id", "left").join(read, "file_id", "left")
-        unread = F.zeroifnull("file_size") - F.zeroifnull("bytes_read")
-        readable = unread.between(-1, _BYTE_ORDER_MARK_BYTES)
+        files = _judge_readings(spark, place, uris, read)
     catalogue = files.select(
         "file_id",
         F.substring_index("file_id", "/", -1).alias("export_id"),
         F.lit(in_store).alias("in_store"),
-        readable.alias("readable"),
+        "readable",
     )
     return Exports(catalogue, lines)
+
+
+def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Scans pass over empty files without a trace, so a catalogue starts from the listing."""
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_id"))
+
+
+def _judge_readings(
+    spark: SparkSession, place: TextFiles, uris: list[str], read: DataFrame
+) -> DataFrame:
+    """A plain file is ``readable`` if all its bytes were ``read``. Others have to be tried."""
+    compressed = [uri for uri in uris if uri.endswith(_COMPRESSED)]
+    plain = [uri for uri in uris if not uri.endswith(_COMPRESSED)]
+    broken = place.unreadable_among(spark, compressed)
+    intact = sorted(set(compressed) - set(broken))
+    unread = F.zeroifnull("file_size") - F.zeroifnull("bytes_read")
+    return (
+        _listing(spark, plain)
+        .join(place.sizes(spark), "file_id", "left")
+        .join(read, "file_id", "left")
+        .select("file_id", unread.between(-1, _BYTE_ORDER_MARK_BYTES).alias("readable"))
+        .union(_listing(spark, intact).withColumn("readable", F.lit(True)))
+        .union(_listing(spark, broken).withColumn("readable", F.lit(False)))
+    )

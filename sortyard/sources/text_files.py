@@ -1,14 +1,17 @@
 """Text files on a disk or in an object store, as tables of numbered lines."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortyard.operators.cities import load_cities
 from sortyard.operators.skew import broadcast_if_small
-from sortyard.operators.staging import Measured, stage
+from sortyard.operators.staging import SPARK_FAILURES, Measured, drain, stage
 from sortyard.sources.topics import ANY_FILE_AGE
 
 # The Hadoop settings that read a public bucket without credentials, whatever the session holds.
@@ -42,6 +45,19 @@ class TextFiles:
         files = spark.read.format("binaryFile").options(**self.options).load(self.path)
         return files.select(F.col("_metadata.file_path").alias("file_id"), "_metadata.file_size")
 
+    def unreadable_among(self, spark: SparkSession, uris: Sequence[str]) -> list[str]:
+        """Those of these files' ``uris`` that cannot be read to the end, found by halving."""
+        if not uris:
+            return []
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        with suppress(*SPARK_FAILURES):
+            drain(spark.read.options(**self.options).text(paths))
+            return []
+        if len(uris) == 1:
+            return list(uris)
+        halves = uris[: len(uris) // 2], uris[len(uris) // 2 :]
+        return [uri for half in halves for uri in self.unreadable_among(spark, half)]
+
     def watch(self, spark: SparkSession) -> DataFrame:
         """The text of each file as it appears, as a stream of batches for :func:`number_lines`."""
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)

@@ -1,4 +1,7 @@
-"""Folder bookkeeping on any file system that Spark can reach."""
+"""Folder bookkeeping on any file system that Spark can reach.
+
+PySpark has no file system interface of its own, so this module, and no other, calls Hadoop's.
+"""
 
 import tempfile
 import uuid
@@ -36,11 +39,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # The listing comes over as one string, since every call into the JVM takes its time.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    as_list = getattr(spark._jvm, "java.util.Arrays").asList(paths)
-    listing = _hadoop(spark, "util.StringUtils").join("\n", as_list)
-    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # Every call into the JVM takes its time, so all paths come over as one text: {path,path}.
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
@@ -100,10 +104,9 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop(spark, "fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _hadoop(spark: SparkSession, name: str) -> JavaClass:
-    """PySpark has no file system interface of its own, so this module uses Hadoop's."""
-    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")
