@@ -91,6 +91,7 @@ TABLES = (
         choices=OnError,
         default=OnError.STOP,
     ),
+    option("--retries", "further tries while the endpoint is busy", type=int, default=0),
     option("--max-connections", "most requests in flight at a time", type=int),
     switch("--keep-nulls", "write null fields out"),
     switch("--dry-run", "record bodies and send nothing; use a journal and checkpoint of its own"),
@@ -140,7 +141,7 @@ def tables(given: Namespace) -> RestTables:
     if given.dry_run:
         endpoint = Endpoint(given.endpoint, access_key="", transport=dry_run)
     elif access_key := os.environ.get(ACCESS_KEY_VARIABLE):
-        endpoint = Endpoint(given.endpoint, access_key)
+        endpoint = Endpoint(given.endpoint, access_key, retries=given.retries)
     else:
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the endpoint's access key")
     return RestTables(

@@ -91,6 +91,9 @@ def json_type(marked_value: Column) -> Column:
     )
 
 
-def is_base64(text: Column) -> Column:
-    """Whether ``text`` is standard, padded base64."""
-    return (F.octet_length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+def from_base64(text: Column) -> Column:
+    """The bytes that ``text`` encodes; null unless it is standard, padded base64."""
+    decoded, size = F.try_to_binary(text, F.lit("base64")), F.octet_length(text)
+    n_padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    # Spark also takes white space and missing padding, and either changes the number of bytes.
+    return F.when((F.length(decoded) + n_padding) * 4 == size * 3, decoded)

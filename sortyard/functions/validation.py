@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sortyard.functions.text import WHITE_SPACE, strip
+from sortyard.functions.text import strip
 
 MAX_AGE = 120
 
-_DOMAIN_PIECE = rf"[^@.{WHITE_SPACE}]++"
-_EMAIL = rf"\A[^@{WHITE_SPACE}]++@{_DOMAIN_PIECE}(?:\.{_DOMAIN_PIECE})++\z"
+_SPACE = r"\s\x1c-\x1f"
+_DOMAIN_PIECE = rf"[^@.{_SPACE}]++"
+_EMAIL = rf"(?U)\A[^@{_SPACE}]++@{_DOMAIN_PIECE}(?:\.{_DOMAIN_PIECE})++\z"
 
 
 def customer_id(text: Column | str) -> Column:

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import (
-    is_base64,
+    from_base64,
     json_text,
     json_type,
     mark_strings,
@@ -32,23 +33,29 @@ def decode_envelopes(archive: DataFrame) -> DataFrame:
 
     A line is intact if it is a JSON object whose ``value`` is absent, null or a base64 string.
     """
-    text = F.col("_text")
-    readings = F.struct(
-        parse_object(text, f"value string, {RECORD_SCHEMA}").alias("_envelope"),
-        parse_object(mark_strings(text), "svalue string, sp string").alias("_marked"),
-    )
-    value = F.col("_envelope.value")
-    has_payload = (json_type(F.col("_marked.svalue")) == "string") & is_base64(value)
+    text, value = F.col("_text"), F.col("_envelope.value")
+    envelope = parse_object(text, f"value string, p string, {RECORD_SCHEMA}")
+    # Read as text, a number can pass for base64 and a string for an object. The few lines where
+    # that may have happened are parsed once more, for their types.
+    in_doubt = value.rlike(r"\A(?:\d|true)") | text.contains('"{') | text.contains('"\\u007')
+    marked = F.when(in_doubt, parse_object(mark_strings(text), "svalue string, sp string"))
+
+    def has_type(member: str, kind: str) -> Column:
+        return F.isnull("_marked") | (json_type(F.col(f"_marked.s{member}")) == kind)
+
+    payload = F.when(has_type("value", "string"), from_base64(value))
     is_intact = F.isnotnull("_envelope") & (value.isNull() | F.isnotnull("payload"))
+    was_parsed = F.col("_envelope.p").startswith("{") & has_type("p", "object")
     return (
         archive.withColumn("_text", json_text(F.col("raw_line")))
-        .select("*", F.inline(F.array(readings)))
-        .withColumn("payload", F.when(has_payload, F.unbase64(value)))
+        .withColumn("_envelope", once_per_row(envelope))
+        .withColumn("_marked", marked)
+        .withColumn("payload", once_per_row(payload))
         .select(
             *archive.columns,
             is_intact.alias("is_intact"),
             "payload",
-            (json_type(F.col("_marked.sp")) == "object").alias("was_parsed"),
+            was_parsed.eqNullSafe(True).alias("was_parsed"),
             *(f"_envelope.{field}" for field in FIELDS),
         )
     )
@@ -79,41 +86,39 @@ def redrive(
     """Repair archived alerts, publish those that now pass the strict policy, and return them.
 
     A payload wrapped in a JSON string is unwrapped, member names match in any case, and a missing
-    location is taken from the customer's newest ``source`` row that has one. Every other record,
-    and every line that gives none, goes to ``unrepaired`` with its archived line.
+    location is taken from the customer's newest ``source`` row that has one. A line that gives no
+    record, or any that still fails, goes to ``unrepaired`` with its ``failed_records``.
     """
     lines = decode_envelopes(archive).select("line_id", "raw_line", "payload")
     records = stage(_lenient_records(lines)).rows
-    matched = match_cities(_fill_locations(records, source), cities)
+    matched = match_cities(_fill_locations(records.drop("raw_line"), source), cities)
     passes = F.isnotnull("id") & F.isnotnull("city_key")
-    columns = ("line_id", "record_no", *FIELDS, "was_filled")
     judged = stage(
-        matched.select(
-            *columns, passes.alias("passes"), F.when(~passes, F.col("raw_line")).alias("raw_line")
-        )
+        matched.select("line_id", "record_no", *FIELDS, "was_filled", passes.alias("passes"))
     ).rows
-    repaired = judged.where("passes").select(*columns)
+    repaired = judged.where("passes").drop("passes")
     publish_records(repaired, topic)
-    unrepaired.append(judged.where("NOT passes").drop("passes"))
+    numbers = F.sort_array(F.collect_list("record_no")).alias("failed_records")
+    failed = judged.where("NOT passes").groupBy("line_id").agg(numbers)
+    unrepaired.append(records.select("line_id", "raw_line").dropna().join(failed, "line_id"))
     return repaired
 
 
 def _lenient_records(lines: DataFrame) -> DataFrame:
+    """At least one row per line. Only the first carries the ``raw_line``, which may be long."""
     text = F.col("_text")
     content = F.when(text.startswith('"'), parse_value(text, "string"))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    objects = F.coalesce(parse_value(as_array, "array<map<string, string>>"), F.array(F.lit(None)))
+    objects = F.coalesce(parse_value(as_array, "array<map<string, string>>"), F.array())
+    entries = F.arrays_zip(objects.alias("members"), F.array("raw_line").alias("raw_line"))
     return (
         lines.withColumn("_text", json_text(F.col("payload")))
         .withColumn("_text", json_text(F.coalesce(content, text)))
-        .select("line_id", "raw_line", F.posexplode_outer(objects).alias("record_no", "members"))
+        .select("line_id", F.posexplode(entries).alias("place", "entry"))
+        .selectExpr("line_id", "place + 1 AS record_no", "entry.*")
         .withColumn("names", F.reverse(F.transform(F.map_keys("members"), F.lower)))
-        .select(
-            "line_id",
-            "raw_line",
-            (F.col("record_no") + 1).alias("record_no"),
-            *(_last_member(field).alias(field) for field in FIELDS),
-        )
+        .withColumns({field: _last_member(field) for field in FIELDS})
+        .drop("members", "names")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions import validation
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.text import filled, normalise
 from sortyard.operators.cities import match_cities
 from sortyard.operators.ordered import OrderedGroups
@@ -34,8 +35,7 @@ def clean_types(customers: DataFrame, clean_path: str, quarantine_path: str) ->
     names = [name for name, _ in _TYPED.values()]
     typed = customers.withColumns({name: parse(field) for field, (name, parse) in _TYPED.items()})
     faults = F.array(*(F.when(F.isnull(name), field) for field, (name, _) in _TYPED.items()))
-    # As the output of a generator, the verdict is computed once and not again in each filter.
-    judged = typed.withColumn("faults", F.explode(F.array(F.concat_ws(",", faults))))
+    judged = typed.withColumn("faults", once_per_row(F.concat_ws(",", faults)))
     clean = judged.where(F.col("faults") == "").drop("faults", *_TYPED)
     faulty = judged.where(F.col("faults") != "")
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import (
     json_text,
     json_type,
@@ -36,7 +37,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     is_last = F.col("place") == F.size(names) - F.array_position(F.reverse(names), F.col("name"))
     is_expected = F.col("member_name").isin(*FIELDS) & F.col("json_type").isin("string", "null")
     return (
-        messages.select("producer", "sent_at", F.explode(F.array(members)).alias("members"))
+        messages.select("producer", "sent_at", once_per_row(members).alias("members"))
         .withColumn("names_differ", F.size(F.array_distinct(names)) == F.size(names))
         .select("*", F.posexplode("members").alias("place", "name", "value"))
         .where(F.col("names_differ") | is_last)

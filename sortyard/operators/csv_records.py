@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.delimited import has_unpaired_quote, leaves_cell_open, split_cells
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import payload_text
 from sortyard.operators.ordered import OrderedGroups
 from sortyard.operators.skew import broadcast_if_small, lookup
@@ -47,7 +48,8 @@ class CsvContent:
     def messages(self, *keep: str) -> DataFrame:
         """The columns ``keep`` and a JSON ``payload`` with a member per name in the header."""
         members = F.transform_values("places", lambda _, place: F.get("cells", place))
-        return self.valid_records.select(*keep, F.to_json(members).cast("binary").alias("payload"))
+        records = self.valid_records.withColumn("cells", once_per_row(F.col("cells")))
+        return records.select(*keep, F.to_json(members).cast("binary").alias("payload"))
 
 
 def read_csv_lines(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import json_text, parse_object, parse_value
 from sortyard.schema import FIELDS, string_columns
 
@@ -17,8 +18,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataF
     Members that are not strings come out as their compact JSON text.
     """
     record = parse_object(F.col("_text"), string_columns(fields))
-    # Filters are not pushed through a generator, where each would repeat the parse.
-    return _flatten(_with_text(messages).withColumn("record", F.explode(F.array(record))))
+    return _flatten(_with_text(messages).withColumn("record", once_per_row(record)))
 
 
 def parse_records(
@@ -39,14 +39,14 @@ def parse_records(
 
 
 def _with_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_text", json_text(F.col("payload")))
+    """The status needs only the first character, so the text is not copied to every record."""
+    texts = messages.withColumn("_text", json_text(F.col("payload")))
+    return texts.withColumn("_opening", F.substring("_text", 1, 1))
 
 
 def _flatten(rows: DataFrame) -> DataFrame:
-    text = F.col("_text")
-    status = (
-        F.when(F.col("record").isNotNull() & text.startswith("{"), "parsed")
-        .when(text == "", "blank")
-        .otherwise("corrupt")
-    )
-    return rows.select("*", status.alias("status"), "record.*").drop("_text")
+    status = """
+        CASE WHEN _opening = '{' AND record IS NOT NULL THEN 'parsed'
+             WHEN _opening = '' THEN 'blank'
+             ELSE 'corrupt' END AS status"""
+    return rows.selectExpr("*", status, "record.*").drop("_text", "_opening")

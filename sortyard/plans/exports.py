@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import payload_text
 from sortyard.jobs import export_audits, ingest
 from sortyard.operators.parsing import parse_messages
@@ -89,7 +90,7 @@ def reconcile_exports_with_topic(spark: SparkSession, data_dir: str) -> DataFram
 
 def _read_members(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """Each published ``message``, with all its ``members`` as a map and the six fields."""
-    members = F.explode(F.array(F.from_json("message", "map<string, string>")))
+    members = once_per_row(F.from_json("message", "map<string, string>"))
     return (
         topic.read(spark, "payload binary")
         .select(F.col("payload").cast("string").alias("message"))

@@ -29,14 +29,20 @@ GROUP_ROWS = Limit("spark.sortyard.groupRows", 100_000)
 TASK_EDGES = Limit("spark.sortyard.taskEdges", 500_000)
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``defaults`` that the user has not set, for the length of the block."""
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that the user has not set, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, but only for the length of the block."""
+    applied = set_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

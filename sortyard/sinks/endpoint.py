@@ -3,6 +3,7 @@
 import http.client
 import logging
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -23,6 +24,9 @@ Transport = Callable[[str, Mapping[str, str], bytes], int | None]
 
 REQUEST_SCHEMA = "target_table string, body string, n_records int, url string, http_status int"
 
+# The statuses that promise that nothing was inserted and that a later try may succeed.
+_BUSY = (429, 503)
+
 
 class InsertRefused(RuntimeError):
     """The endpoint refused a request or did not answer it."""
@@ -56,11 +60,17 @@ def dry_run(url: str, headers: Mapping[str, str], body: bytes) -> int:
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where inserts are posted. The access key is kept out of ``repr``, and so out of logs."""
+    """Where inserts are posted. The access key is kept out of ``repr``, and so out of logs.
+
+    An endpoint that says it is busy is asked up to ``retries`` more times, after pauses that start
+    at ``pause_seconds`` and double. Otherwise the task would fail and post all its bodies anew.
+    """
 
     base_url: str
     access_key: str = field(repr=False)
     transport: Transport = http_post
+    retries: int = 0
+    pause_seconds: float = 1
 
     def __post_init__(self) -> None:
         # The HTTP client would reject such a key with an error that quotes it.
@@ -80,7 +90,13 @@ class Endpoint:
             "Content-Type": "application/json",
             "Prefer": "return=minimal",
         }
-        return self.transport(self.url(table), headers, body)
+        status = self.transport(self.url(table), headers, body)
+        for attempt in range(self.retries):
+            if status not in _BUSY:
+                break
+            time.sleep(self.pause_seconds * 2**attempt)
+            status = self.transport(self.url(table), headers, body)
+        return status
 
 
 def post_bodies(bodies: DataFrame, endpoint: Endpoint, *, stop_on_failure: bool) -> DataFrame:

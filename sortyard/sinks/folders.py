@@ -1,11 +1,11 @@
 """Append-only folders, whose readers never see a half-finished write."""
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sortyard import storage
@@ -41,11 +41,11 @@ class Folder:
     path: str
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream ``rows`` through Spark's file sink."""
-        writer = rows.writeStream.outputMode("append").format(self.format).option("path", self.path)
-        return writer.partitionBy(*self.partition_by)
+        return self._configure(rows.writeStream).outputMode("append").option("path", self.path)
 
     def append(self, rows: DataFrame, part: str | None = None) -> int:
         """Add ``rows`` as ``part`` and return their number; 0 if that part is already there."""
@@ -56,11 +56,7 @@ class Folder:
         if self.has_part(spark, part):
             return 0
         unfinished = storage.child(self.path, f"_unfinished-{uuid.uuid4().hex}")
-
-        def write(observed: DataFrame) -> None:
-            observed.write.format(self.format).partitionBy(*self.partition_by).save(unfinished)
-
-        n_rows = count_during(rows, write)
+        n_rows = count_during(rows, lambda seen: self._configure(seen.write).save(unfinished))
         storage.rename(spark, unfinished, self.part_path(part))
         return n_rows
 
@@ -97,6 +93,10 @@ class Folder:
         """The subfolder of ``part``."""
         return storage.child(self.path, f"{PART}={part}")
 
+    def _configure[W: (DataFrameWriter, DataStreamWriter)](self, writer: W) -> W:
+        formatted = writer.format(self.format).options(**self.write_options)
+        return formatted.partitionBy(*self.partition_by)
+
 
 def numbered_part(number: int) -> str:
     """A part name that sorts like ``number``."""

@@ -14,6 +14,9 @@ from sortyard.sinks.endpoint import REQUEST_SCHEMA, Endpoint, Transport, dry_run
 from sortyard.sinks.folders import Folder
 from sortyard.sinks.tables import Inserted, OnError
 
+# A reader holds up to 4,096 rows of a row group at a time, which would be a gigabyte of bodies.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 
 def succeeded() -> Column:
     """Whether a request's ``http_status`` means success. No answer is a failure."""
@@ -28,7 +31,7 @@ class RequestJournal:
 
     def of_table(self, table: str) -> Folder:
         """The folder that gets a part for each insert into ``table``."""
-        return Folder(storage.child(self.path, table))
+        return Folder(storage.child(self.path, table), write_options=_SMALL_ROW_GROUPS)
 
     def requests(self, spark: SparkSession) -> DataFrame:
         """One row per request."""
@@ -77,15 +80,19 @@ class RestTables:
         endpoint = Endpoint("https://dry-run.invalid", secrets.token_hex(), transport)
         return cls(endpoint, RequestJournal(path), record_bodies=True)
 
-    def insert(self, table: str, records: DataFrame, part: str, on_error: OnError) -> Inserted:
-        """Post ``records`` to ``table``. Without records no request is sent."""
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Records are sent in bodies."""
+        return pack_bodies(records, self.body_records, keep_nulls=self.keep_nulls)
+
+    def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
+        """Post the bodies to ``table``. Without any, no request is sent."""
         journal = self.journal.of_table(table)
-        if journal.has_part(records.sparkSession, part):
+        if journal.has_part(prepared.sparkSession, part):
             return Inserted()
-        bodies = pack_bodies(records, self.body_records, keep_nulls=self.keep_nulls)
+        bodies = prepared
         if self.max_connections is not None:
-            # Bodies are written down first: packed anew after a loss, they could differ.
-            bodies = stage(bodies).rows.coalesce(self.max_connections)
+            # Without staging, the few tasks that post would have to do all the parsing too.
+            bodies = stage(prepared).rows.coalesce(self.max_connections)
         requests = post_bodies(bodies, self.endpoint, stop_on_failure=on_error == OnError.STOP)
         if not self.record_bodies:
             requests = requests.withColumn("body", F.when(~succeeded(), F.col("body")))

@@ -39,8 +39,11 @@ class Inserted:
 class Tables(Protocol):
     """The accepted table and the alert table."""
 
-    def insert(self, table: str, records: DataFrame, part: str, on_error: OnError) -> Inserted:
-        """Insert ``records``, unless the insert called ``part`` was finished for this table."""
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """``records`` as the rows to send, each with its ``target_table`` and ``n_records``."""
+
+    def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
+        """Send ``prepared`` rows, unless the insert called ``part`` was finished for this table."""
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""
@@ -59,33 +62,38 @@ class TableWriter:
         self.totals = dict.fromkeys(TABLES, Inserted())
 
     def insert(self, records: DataFrame, part: str) -> None:
-        """Insert ``records`` into their ``target_table``, once for each name ``part``."""
-        for table in TABLES:
-            bound = records.where(F.col("target_table") == table)
-            try:
-                inserted = self.tables.insert(table, bound, part, self.on_error)
-            except Exception:
-                if self.on_error == OnError.STOP:
-                    raise
-                log.exception("batch %s failed for %s", part, table)
-                inserted = Inserted(n_failed=_count_if_readable(bound))
-            self.totals[table] += inserted
-            log.log(
-                logging.ERROR if inserted.n_failed else logging.INFO,
-                "batch %s sent %d rows to %s; %d failed",
-                part,
-                inserted.n_delivered,
-                table,
-                inserted.n_failed,
-            )
-
-
-def _count_if_readable(records: DataFrame) -> int:
-    try:
-        return records.count()
-    except SPARK_FAILURES:
-        log.exception("the rows of the failed batch could not be counted")
-        return 0
+        """Insert ``records`` into their ``target_table``, once for each name ``part``.
+
+        The records are computed a single time and serve both tables.
+        """
+        prepared = self.tables.prepare(records).persist()
+        try:
+            for table in TABLES:
+                inserted = self._send(table, prepared.where(F.col("target_table") == table), part)
+                self.totals[table] += inserted
+                log.log(
+                    logging.ERROR if inserted.n_failed else logging.INFO,
+                    "batch %s sent %d rows to %s; %d failed",
+                    part,
+                    inserted.n_delivered,
+                    table,
+                    inserted.n_failed,
+                )
+        finally:
+            prepared.unpersist()
+
+    def _send(self, table: str, prepared: DataFrame, part: str) -> Inserted:
+        try:
+            return self.tables.insert(table, prepared, part, self.on_error)
+        except Exception:
+            if self.on_error == OnError.STOP:
+                raise
+            log.exception("batch %s failed for %s", part, table)
+        try:
+            return Inserted(n_failed=prepared.agg(F.sum("n_records")).first()[0] or 0)
+        except SPARK_FAILURES:
+            log.exception("the rows that batch %s lost cannot be counted", part)
+            return Inserted()
 
 
 @dataclass(frozen=True)
@@ -94,9 +102,14 @@ class StoredTables:
 
     path: str
 
-    def insert(self, table: str, records: DataFrame, part: str, on_error: OnError) -> Inserted:
-        """Add ``records`` as one part. There are no requests, so any failure raises."""
-        return Inserted(self._folder(table).append(records.drop("target_table"), part))
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Records are stored one by one."""
+        return records.withColumn("n_records", F.lit(1))
+
+    def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
+        """Add the records as one part. There are no requests, so any failure raises."""
+        records = prepared.drop("target_table", "n_records")
+        return Inserted(self._folder(table).append(records, part))
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sortyard.operators.cities import load_cities
 from sortyard.operators.skew import broadcast_if_small
 from sortyard.operators.staging import SPARK_FAILURES, Measured, drain, stage
+from sortyard.settings import session_defaults
 from sortyard.sources.topics import ANY_FILE_AGE
 
 # The Hadoop settings that read a public bucket without credentials, whatever the session holds.
@@ -20,6 +21,9 @@ ANONYMOUS_ACCESS = {
     "fs.s3a.impl.disable.cache": "true",
 }
 
+# Most exports are tiny. At Spark's default cost of 4 MB a file, they would fill countless tasks.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -93,7 +97,8 @@ def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``raw_line`` without the line ending. Each task numbers the lines of its own split, and the
     splits' sizes then shift those numbers into place.
     """
-    read = stage(text.withColumn("serial", F.monotonically_increasing_id())).rows
+    with session_defaults(text.sparkSession, MANY_SMALL_FILES):
+        read = stage(text.withColumn("serial", F.monotonically_increasing_id())).rows
     splits = read.groupBy("file_id", "split_start").agg(
         F.count("*").alias("n_lines"),
         F.max("serial").alias("last_serial"),

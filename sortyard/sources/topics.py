@@ -21,6 +21,13 @@ from sortyard.sinks.folders import Folder, Sink
 # By default Spark's file source ignores a new file whose timestamp is a week behind the others.
 ANY_FILE_AGE = "36500d"
 
+# A long backlog is worked off in batches of at most this size, saving progress on the way.
+_BATCH_BYTES = 100 * 1024**3
+_BATCH_MESSAGES = 2_000_000_000
+
+# A busy Kafka partition is read by several tasks, of at most this many messages each.
+_TASK_MESSAGES = 500_000
+
 # A Kafka message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 44
 
@@ -45,6 +52,8 @@ class FolderTopic(Folder):
         )
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         messages = reader.parquet(pattern if storage.is_file(spark, self.path) else self.path)
@@ -81,6 +90,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES),
+            "maxRecordsPerPartition": str(_TASK_MESSAGES),
             **self.options,
         }
 

@@ -41,14 +41,10 @@ def start_inserting(
     checkpoint: str,
     trigger: Trigger = EVERY_FIVE_SECONDS,
 ) -> StreamingQuery:
-    """Start routing the stream ``messages``. A batch is parsed once and serves both tables."""
+    """Start routing the stream ``messages``, and hand each batch to ``writer``."""
 
     def insert(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            writer.insert(batch, numbered_part(batch_no))
-        finally:
-            batch.unpersist()
+        writer.insert(batch, numbered_part(batch_no))
 
     routed = as_customer(route_total(messages, cities), ["message_id", "record_no", "target_table"])
     return start_batches(routed, insert, writer.tables, checkpoint, trigger)

@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortyard.jobs.ingest import publish_csv
 from sortyard.operators.csv_records import read_csv_lines
-from sortyard.settings import session_defaults
-from sortyard.sources.text_files import TextFiles, number_lines
+from sortyard.settings import session_defaults, set_defaults
+from sortyard.sources.text_files import MANY_SMALL_FILES, TextFiles, number_lines
 from sortyard.sources.topics import Topic
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, shared_part, start_batches
 
-# Most exports are tiny. At Spark's default cost of 4 MB a file, they would fill countless tasks.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+# Unless this is set, Spark spends a task on looking up each file of each batch.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_watching(
@@ -32,5 +32,6 @@ def start_watching(
         part = shared_part(text.sparkSession, batch_no)
         publish_csv(content, topic, beside=["file_id", "line_no"], part=part)
 
-    with session_defaults(spark, _MANY_SMALL_FILES):
+    set_defaults(spark, {_LISTING_TASKS: spark.conf.get("spark.sql.shuffle.partitions")})
+    with session_defaults(spark, MANY_SMALL_FILES):
         return start_batches(folder.watch(spark), publish, None, checkpoint, trigger)

@@ -1,7 +1,7 @@
 """A small data folder full of odd rows. All its people, places and damage are made up.
 
 One id, one producer, one partition and one file each hold a third or more of their table. Times
-tie and run backwards, offsets have holes and pass 32 bits, and any optional value may be null.
+tie and run backwards, offsets and line numbers have holes, and any optional value may be null.
 """
 
 import base64
@@ -48,7 +48,7 @@ _VALUES = {
     ],
 }
 
-_DAMAGED = (None, b"", b" \t\r\n", b"not json", b"42", b"null", b'"text"', b"\xff\xfe", b"[]", b"{}")
+_DAMAGED = (None, b"", b" \t\r\n", b"not json", b"42", b"null", b'"a"', b"\xff\xfe", b"[]", b"{}")
 _FIRST_OFFSETS = {0: 2**32 - 70, 1: 5, 2: 120}
 _HEADERS = (
     FIELDS,
@@ -140,7 +140,8 @@ def _export_lines(random: Random, people: list[dict]) -> Iterator[tuple]:
         lines = (random.choice(["", "﻿"]) + text.getvalue()).split("\n")[:-1]
         for line_no, line in enumerate(lines, 1):
             accent = b"\xe9" if line_no % 3 == 0 else "é".encode()
-            yield file_id, line_no, line.encode().replace("é".encode(), accent)
+            number = 3 * line_no - 3 if file_id % 4 == 0 else line_no
+            yield file_id, number, line.encode().replace("é".encode(), accent)
 
 
 def _archive(random: Random, people: list[dict]) -> Iterator[tuple]:

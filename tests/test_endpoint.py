@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from collections import Counter
 from contextlib import nullcontext
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -60,6 +61,17 @@ def test_a_refusal_gives_its_status(network):
     assert ENDPOINT.post("customers_usa", b"[{}]") == 503
 
 
+@pytest.mark.parametrize(
+    ("answers", "n_tries"),
+    [([503, 429, 201], 3), ([503] * 9, 4), ([400, 201], 1), ([None, 201], 1)],
+)
+def test_only_a_busy_endpoint_is_asked_again(answers, n_tries):
+    unused = iter(answers)
+    endpoint = replace(ENDPOINT, transport=lambda *_: next(unused), retries=3, pause_seconds=0)
+    assert endpoint.post("customers_usa", b"[{}]") == answers[n_tries - 1]
+    assert list(unused) == answers[n_tries:]
+
+
 def test_no_answer_gives_no_status_and_logs_no_key(network, caplog):
     network.error = TimeoutError("timed out")
     assert ENDPOINT.post("customers_usa", b"[{}]") is None

@@ -1,8 +1,11 @@
 """Column expressions for text, cells, typed values and times."""
 
+import base64
 import csv
 import io
+import re
 from datetime import UTC, date, datetime
+from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -67,6 +70,7 @@ def test_ages_are_humanly_possible(table):
 
 def test_emails_need_a_name_and_a_dotted_domain(table):
     unusable = ["@example.com", "a@example", "a@example..com", "a@b@example.com", "a b@example.com"]
+    unusable += [f"a@exam{space}ple.com" for space in text.WHITE_SPACE]
     cases = {" A.B@Example.com\n": "a.b@example.com", **dict.fromkeys(unusable)}
     assert _apply(table, validation.email_address, cases) == cases
 
@@ -76,6 +80,14 @@ def test_invalid_bytes_are_replaced(table):
     assert _apply(table, payloads.payload_text, cases, "binary") == cases
 
 
+def test_only_standard_base64_is_decoded(table):
+    texts = ["".join(chars) for size in range(7) for chars in product("Q/= -", repeat=size)]
+    texts += ["QQQQQQ==", "QQQQQQQ=", "QQ==QQQQ", "QQQQ QQQ", "QQQQ    ", "QQQ\nQQ==", "éé"]
+    standard = re.compile("([Q/]{4})*([Q/]{2}==|[Q/]{3}=)?")
+    cases = {each: base64.b64decode(each) if standard.fullmatch(each) else None for each in texts}
+    assert _apply(table, payloads.from_base64, cases) == cases
+
+
 def test_nulls_are_written_out_or_left_out(table):
     row = table("a string, b string", [("", None)]).select(
         payloads.to_json_keeping_nulls("a", "b"), payloads.to_json_omitting_nulls("a", "b")

@@ -30,10 +30,10 @@ class FailingTables(StoredTables):
     table: str
     batch_no: int
 
-    def insert(self, table, records, part, on_error):
+    def insert(self, table, prepared, part, on_error):
         if (table, part) == (self.table, numbered_part(self.batch_no)):
             raise OSError("made-up failure")
-        return super().insert(table, records, part, on_error)
+        return super().insert(table, prepared, part, on_error)
 
 
 @pytest.fixture

@@ -18,6 +18,8 @@ def test_a_subscription_starts_at_the_oldest_message_and_outlives_expiry():
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "2000000000",
+        "maxRecordsPerPartition": "500000",
         "minPartitions": "64",
     }
 

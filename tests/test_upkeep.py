@@ -69,7 +69,7 @@ def test_redriven_alerts_pass_and_the_others_are_kept(spark, table, cities, tmp_
     lines = [
         _envelope(payload(id="7")),
         _envelope(json.dumps('{"ID": "8", "Location": "Paris"}').encode()),
-        _envelope(payload(id="9")),
+        _envelope(b'[{"id": "7"}, {"id": "9"}]'),
         "torn",
     ]
     archived = table(SCHEMAS["alert_archive"], [(n, "f", MONDAY, s) for n, s in enumerate(lines)])
@@ -78,8 +78,8 @@ def test_redriven_alerts_pass_and_the_others_are_kept(spark, table, cities, tmp_
     archive.redrive(archived, source, cities, topic, unrepaired)
     routed = route_strict(topic.read(spark, "payload binary"), cities)
     assert bag(routed, "id", "country", "route") == {
-        ("7", "Boston", "accepted"): 1,
+        ("7", "Boston", "accepted"): 2,
         ("8", "Paris", "accepted"): 1,
     }
-    kept = keyed(unrepaired.read(spark, "line_id bigint, raw_line string"))
-    assert kept == {2: lines[2], 3: "torn"}
+    kept = unrepaired.read(spark, "line_id bigint, raw_line string, failed_records array<int>")
+    assert keyed(kept) == {2: (lines[2], [2]), 3: ("torn", [1])}
