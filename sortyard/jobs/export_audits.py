@@ -62,11 +62,13 @@ def header_issues(exports: Exports) -> DataFrame:
 
 def missing_from_topic(exports: Exports, messages: DataFrame) -> DataFrame:
     """The exported records that equal no record of ``messages``, and whether their id is there."""
-    record = F.struct(*FIELDS).alias("record")
+    # The hash leads the join key only because it sorts much faster than the record itself.
+    key = {"hash": F.xxhash64(*FIELDS), "record": F.struct(*FIELDS)}
     arrived = stage(parse_records(messages).select(*FIELDS).distinct())
     content = exports.read(exports.chosen_files(), "export_id")
     exported = stage(content.customers("file_id", "line_no", "export_id")).rows
-    absent = lookup(exported.select("*", record), arrived.select(record), ["record"], "left_anti")
+    arrived_keys = arrived.select(*(value.alias(name) for name, value in key.items()))
+    absent = lookup(exported.withColumns(key), arrived_keys, list(key), "left_anti")
     missing = stage(absent.select("file_id", "line_no", "export_id", "id"))
     ids = arrived.rows.where(F.col("id") != "").select("id", F.lit(True).alias("id_on_topic"))
     return (

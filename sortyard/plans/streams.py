@@ -12,7 +12,7 @@ from sortyard.sinks.folders import Folder
 from sortyard.sinks.rest_tables import RestTables
 from sortyard.sources.tables import DataFolder
 from sortyard.sources.topics import FolderTopic
-from sortyard.storage import child, scratch_folder
+from sortyard.storage import child
 from sortyard.streaming.alert_resolution import AlertResolutions
 from sortyard.streaming.catch_up import start_catching_up
 from sortyard.streaming.customer_status import CustomerStatus

@@ -1,6 +1,6 @@
 """A Parquet folder that a stream both adds to and reads back, batch after batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sortyard.sinks.folders import PART, Folder, numbered_part
 
+# Part of the layout: a folder must be read with the value that it was written with.
 FAN_IN = 16
 
 
@@ -15,14 +16,13 @@ FAN_IN = 16
 class TieredFolder:
     """Rows added as numbered versions, and compacted on the way so that reads stay short.
 
-    Every ``fan_in``-th version takes in the versions since the last such one, every
-    ``fan_in ** 2``-th likewise, and so on. Both the rewrites of a row and the parts that a reader
+    Every ``FAN_IN``-th version takes in the versions since the last such one, every
+    ``FAN_IN ** 2``-th likewise, and so on. Both the rewrites of a row and the parts that a reader
     opens thus grow only with the logarithm of the number of versions. Version 0 is never rewritten.
     """
 
     path: str
     schema: str
-    fan_in: int = FAN_IN
 
     def add(
         self,
@@ -33,15 +33,15 @@ class TieredFolder:
         """Add ``rows`` as ``version``, once. ``condense`` thins out rows that are compacted."""
         spark, part = rows.sparkSession, numbered_part(version)
         if self._reach(version) > 1:
-            kept_until = numbered_part(version - self._reach(version))
-            taken_in = [name for name in self._parts_in_use(spark) if name > kept_until]
-            earlier = self._folder.read_parts(spark, self.schema, taken_in)
+            kept_until = version - self._reach(version)
+            earlier = self.read(spark, [v for v in self.versions_in_use(spark) if v > kept_until])
             rows = condense(earlier.unionByName(rows.withColumn(PART, F.lit(part)))).drop(PART)
         self._folder.append(rows, part)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, each with a ``part`` that is greater for later versions."""
-        return self._folder.read_parts(spark, self.schema, self._parts_in_use(spark))
+    def read(self, spark: SparkSession, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``versions``, or all, each with a ``part`` that is greater for later ones."""
+        chosen = self.versions_in_use(spark) if versions is None else versions
+        return self._folder.read_parts(spark, self.schema, list(map(numbered_part, chosen)))
 
     def has_version(self, spark: SparkSession, version: int) -> bool:
         """Whether ``version`` was added."""
@@ -57,19 +57,18 @@ class TieredFolder:
 
     def superseded_paths(self, spark: SparkSession) -> list[str]:
         """The subfolders that new readers no longer open, which the owner may expire."""
-        superseded = set(self._folder.parts(spark)) - set(self._parts_in_use(spark))
-        return [self._folder.part_path(part) for part in sorted(superseded)]
+        in_use = set(map(numbered_part, self.versions_in_use(spark)))
+        newest = max(in_use, default="")
+        parts = [part for part in self._folder.parts(spark) if part < newest and part not in in_use]
+        return list(map(self._folder.part_path, parts))
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.path)
 
-    def _parts_in_use(self, spark: SparkSession) -> list[str]:
-        return [numbered_part(version) for version in self.versions_in_use(spark)]
-
     def _reach(self, version: int) -> int:
         """How many versions the part of ``version`` holds, its own included."""
         reach = 1
-        while version and version % (reach * self.fan_in) == 0:
-            reach *= self.fan_in
+        while version and version % (reach * FAN_IN) == 0:
+            reach *= FAN_IN
         return reach

@@ -1,8 +1,8 @@
 """Customer CSV exports, each on offer in an object store, as a local copy, or both."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,79 +68,71 @@ class Exports:
 def find_exports(spark: SparkSession, source: TextFiles, fallback: TextFiles | None) -> Exports:
     """Catalogue the CSV files of ``source``, and those of ``fallback`` if any export needs them.
 
-    Files of the same name are copies of one export. So are two paths that each name a single file.
+    Files of the same relative name are copies of one export. So are two paths that each name a
+    single file.
     """
-    store_uris, local_uris = _list_files(spark, source), fallback and _list_files(spark, fallback)
-    if store_uris is None and local_uris is None:
+    stored, local = _list_files(spark, source), fallback and _list_files(spark, fallback)
+    if stored is None and local is None:
         raise NoReadableSource(f"cannot read {source.path}, nor a fallback")
-    if store_uris is None:
-        return _catalogue(spark, fallback, local_uris, in_store=False)
-    store = _catalogue(spark, source, store_uris, in_store=True)
-    if not local_uris:
+    if stored is None:
+        return _catalogue(spark, fallback, local, in_store=False)
+    store = _catalogue(spark, source, stored, in_store=True)
+    if not local:
         return store
-    one_export = _names(store_uris + local_uris) == _names([source.path, fallback.path])
-    all_listed = one_export or _names(local_uris) <= _names(store_uris)
-    if all_listed and store.files.where(~F.col("readable")).isEmpty():
+    if source.is_one_file(spark) and fallback.is_one_file(spark):
+        local = dict(zip(stored, local.values()))
+    if local.keys() <= stored.keys() and store.files.where("NOT readable").isEmpty():
         return store
-    local = _catalogue(spark, fallback, local_uris, in_store=False)
-    files = store.files.union(local.files)
-    if one_export:
-        files = files.withColumn("export_id", F.lit(source.path))
-    return Exports(files, store.lines.union(local.lines))
+    copies = _catalogue(spark, fallback, local, in_store=False)
+    return Exports(store.files.union(copies.files), store.lines.union(copies.lines))
 
 
-def _list_files(spark: SparkSession, place: TextFiles) -> list[str] | None:
+def _list_files(spark: SparkSession, place: TextFiles) -> dict[str, str] | None:
     try:
-        return place.scan(spark).inputFiles()
+        return place.uris_by_name(spark)
     except SPARK_FAILURES as error:
         log.warning("cannot reach %s: %s", place.path, error)
         return None
 
 
-def _names(uris: list[str]) -> set[str]:
-    return {unquote(uri.rpartition("/")[2]) for uri in uris}
-
-
 def _catalogue(
-    spark: SparkSession, place: TextFiles, uris: list[str], *, in_store: bool
+    spark: SparkSession, place: TextFiles, uris: Mapping[str, str], *, in_store: bool
 ) -> Exports:
     """Read all files at ``place``. Failing that, read what there is and see which came whole."""
     try:
         _, lines = number_lines(place.scan(spark))
-        files = _listing(spark, uris).withColumn("readable", F.lit(True))
+        files = _listing(spark, uris, dict.fromkeys(uris.values(), True))
     except SPARK_FAILURES as error:
         log.warning("cannot read all files at %s: %s", place.path, error)
         read, lines = number_lines(place.scan(spark, **_PAST_FAILURES))
         files = _judge_readings(spark, place, uris, read)
-    catalogue = files.select(
-        "file_id",
-        F.substring_index("file_id", "/", -1).alias("export_id"),
-        F.lit(in_store).alias("in_store"),
-        "readable",
-    )
-    return Exports(catalogue, lines)
-
-
-def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Scans pass over empty files without a trace, so a catalogue starts from the listing."""
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_id"))
+    placed = files.select("file_id", "export_id", F.lit(in_store).alias("in_store"), "readable")
+    return Exports(placed, lines)
 
 
 def _judge_readings(
-    spark: SparkSession, place: TextFiles, uris: list[str], read: DataFrame
+    spark: SparkSession, place: TextFiles, uris: Mapping[str, str], read: DataFrame
 ) -> DataFrame:
-    """A plain file is ``readable`` if all its bytes were ``read``. Others have to be tried."""
-    compressed = [uri for uri in uris if uri.endswith(_COMPRESSED)]
-    plain = [uri for uri in uris if not uri.endswith(_COMPRESSED)]
-    broken = place.unreadable_among(spark, compressed)
-    intact = sorted(set(compressed) - set(broken))
+    """A plain file is readable if all its bytes were ``read``. A compressed one has to be tried."""
+    compressed = [uri for uri in uris.values() if uri.endswith(_COMPRESSED)]
+    broken = set(place.unreadable_among(spark, compressed))
     unread = F.zeroifnull("file_size") - F.zeroifnull("bytes_read")
     return (
-        _listing(spark, plain)
+        _listing(spark, uris, {uri: uri not in broken for uri in compressed})
         .join(place.sizes(spark), "file_id", "left")
         .join(read, "file_id", "left")
-        .select("file_id", unread.between(-1, _BYTE_ORDER_MARK_BYTES).alias("readable"))
-        .union(_listing(spark, intact).withColumn("readable", F.lit(True)))
-        .union(_listing(spark, broken).withColumn("readable", F.lit(False)))
+        .withColumn("readable", F.coalesce("readable", unread.between(-1, _BYTE_ORDER_MARK_BYTES)))
+    )
+
+
+def _listing(spark: SparkSession, uris: Mapping[str, str], known: Mapping[str, bool]) -> DataFrame:
+    """A row per file, with ``readable`` where that is ``known``. A scan would miss empty files."""
+    table = pa.table(
+        {
+            "export_id": pa.array(uris.keys(), pa.string()),
+            "uri": pa.array(uris.values(), pa.string()),
+            "readable": pa.array(map(known.get, uris.values()), pa.bool_()),
+        }
     )
+    as_scanned = F.regexp_replace("uri", r"\A(\w+):///", "$1:/")
+    return spark.createDataFrame(table).withColumn("file_id", as_scanned)

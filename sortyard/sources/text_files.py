@@ -4,11 +4,13 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from itertools import takewhile
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sortyard import storage
 from sortyard.operators.cities import load_cities
 from sortyard.operators.skew import broadcast_if_small
 from sortyard.operators.staging import SPARK_FAILURES, Measured, drain, stage
@@ -24,10 +26,12 @@ ANONYMOUS_ACCESS = {
 # Most exports are tiny. At Spark's default cost of 4 MB a file, they would fill countless tasks.
 MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A file, a folder or a pattern, with the reader options that reach it.
+    """A file, a folder with its subfolders, or a pattern, and the reader options that reach it.
 
     Spark's text reader is used because it splits large files and leaves invalid UTF-8 as it is.
     """
@@ -44,16 +48,31 @@ class TextFiles:
         """The text that is there now, for :func:`number_lines`."""
         return _with_origin(spark.read.options(**self._reader_options, **options).text(self.path))
 
+    def is_one_file(self, spark: SparkSession) -> bool:
+        """Whether the path names a single file."""
+        return storage.is_file(spark, self.path, self.options)
+
+    def uris_by_name(self, spark: SparkSession) -> dict[str, str]:
+        """Each file's URI, by its name relative to the folder or to where the pattern starts."""
+        steps = storage.absolute_path(spark, self.path, self.options).rstrip("/").split("/")
+        depth = len(list(takewhile(lambda step: not _WILDCARD.search(step), steps)))
+
+        def name(uri: str) -> str:
+            own_steps = unquote(urlsplit(uri).path).split("/")
+            return "/".join(own_steps[depth:]) or own_steps[-1]
+
+        return {name(uri): uri for uri in self.scan(spark).inputFiles()}
+
     def sizes(self, spark: SparkSession) -> DataFrame:
         """The ``file_id`` and ``file_size`` of each file that is not empty. No file is opened."""
-        files = spark.read.format("binaryFile").options(**self.options).load(self.path)
+        files = spark.read.format("binaryFile").options(**self._reader_options).load(self.path)
         return files.select(F.col("_metadata.file_path").alias("file_id"), "_metadata.file_size")
 
     def unreadable_among(self, spark: SparkSession, uris: Sequence[str]) -> list[str]:
         """Those of these files' ``uris`` that cannot be read to the end, found by halving."""
         if not uris:
             return []
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        paths = [_WILDCARD.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
         with suppress(*SPARK_FAILURES):
             drain(spark.read.options(**self.options).text(paths))
             return []
@@ -87,7 +106,7 @@ class TextFiles:
 
     @property
     def _reader_options(self) -> dict[str, str]:
-        return {"lineSep": "\n", **self.options}
+        return {"lineSep": "\n", "recursiveFileLookup": "true", **self.options}
 
 
 def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ PySpark has no file system interface of its own, so this module, and no other, c
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -28,12 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file rather than a folder."""
-    file_system, location = _locate(spark, path)
+def is_file(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> bool:
+    """Whether ``path``, reached with the Hadoop ``settings``, is a file rather than a folder."""
+    file_system, location = _locate(spark, path, settings)
     return file_system.isFile(location)
 
 
+def absolute_path(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path, settings)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark does not hide; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -60,12 +66,6 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents, unless they are there."""
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` the path ``target``, which must be free."""
     file_system, old = _locate(spark, source)
@@ -103,9 +103,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(
+    spark: SparkSession, path: str, settings: Mapping[str, str] | None = None
+) -> tuple[JavaObject, JavaObject]:
+    configuration = spark._jsc.hadoopConfiguration()
+    if settings:
+        configuration = _java(spark, "hadoop.conf.Configuration")(configuration)
+        for key, value in settings.items():
+            configuration.set(key, value)
     location = _java(spark, "hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(configuration), location
 
 
 def _java(spark: SparkSession, name: str) -> JavaClass:

@@ -13,7 +13,7 @@ from sortyard.operators.routing import route_strict
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import ROUTING_FIELDS
-from sortyard.sinks.keyed_table import KeyedTable
+from sortyard.sinks.merged_table import MergedTable
 from sortyard.streaming.event_log import log_batch
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
 
@@ -55,8 +55,8 @@ class AlertResolutions:
         return self._table.read(spark)
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(storage.child(self.path, "alerts"), _SCHEMA, ["message_id"])
+    def _table(self) -> MergedTable:
+        return MergedTable.keyed(storage.child(self.path, "alerts"), _SCHEMA, ["message_id"])
 
     def _update(self, events: DataFrame, batch_no: int) -> None:
         if self._table.has_batch(events.sparkSession, batch_no):
@@ -66,7 +66,7 @@ class AlertResolutions:
         if batch_no > 0:
             nearby = nearby.unionByName(_of_customers_in(logged.earlier, logged.fresh))
         concerned = _of_customers_in(nearby, nearby.where("is_alert"))
-        self._table.upsert(self._pair(concerned), batch_no)
+        self._table.merge_batch(self._pair(concerned), batch_no)
 
     def _pair(self, events: DataFrame) -> DataFrame:
         accepted = F.when(~F.col("is_alert"), F.struct("sent_at", "message_id", "country"))

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortyard import storage
 from sortyard.operators.routing import route_strict
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import ROUTING_FIELDS
-from sortyard.sinks.keyed_table import KeyedTable
-from sortyard.streaming.event_log import LoggedBatch, log_batch
+from sortyard.sinks.merged_table import MergedTable
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
 
-_PLACE = "sent_at timestamp, message_id bigint"
+# What became of a message. As a struct, these columns order messages as they were sent.
+_OUTCOME = ("sent_at", "message_id", "route", "reason")
 _SCHEMA = (
-    f"id string, n_messages bigint, last struct<{_PLACE}, route string, reason string>, "
-    f"accepted struct<{_PLACE}>, n_failed_since bigint"
+    "id string, sent_at timestamp, message_id bigint, route string, reason string, "
+    "n_messages bigint"
 )
 
 
 @dataclass(frozen=True)
 class CustomerStatus:
-    """A status table under ``path``, with the log of outcomes that late messages are placed in."""
+    """Keeps at ``path`` each customer's last accepted message and the failures after it.
+
+    A late accepted message can fall anywhere among those failures, so each stays a row of its own.
+    Their number has no bound, which is why they are kept in a table and not in a stream's state.
+    """
 
     path: str
 
@@ -39,79 +42,41 @@ class CustomerStatus:
         outcomes = (
             route_strict(messages, cities, ROUTING_FIELDS)
             .where(F.col("id") != "")
-            .select("id", "sent_at", "message_id", "route", "reason")
+            .selectExpr("id", *_OUTCOME, "1L AS n_messages")
         )
-        return start_batches(outcomes, self._update, self._table, checkpoint, trigger)
+        return start_batches(outcomes, self._merge, self._table, checkpoint, trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per customer, as of the last finished batch."""
-        return self._table.read(spark).select(
-            "id",
-            "n_messages",
-            F.col("last.route").alias("last_route"),
-            F.col("last.reason").alias("last_reason"),
-            F.col("accepted.sent_at").alias("last_accepted_at"),
-            "n_failed_since",
+        is_accepted, last = F.col("route") == "accepted", F.max(F.struct(*_OUTCOME))
+        customers = self._table.read(spark).groupBy("id")
+        return customers.agg(
+            F.sum("n_messages").alias("n_messages"),
+            last["route"].alias("last_route"),
+            last["reason"].alias("last_reason"),
+            F.max(F.when(is_accepted, F.col("sent_at"))).alias("last_accepted_at"),
+            F.count_if(~is_accepted).alias("n_failed_since"),
         )
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(storage.child(self.path, "status"), _SCHEMA, ["id"])
-
-    def _update(self, outcomes: DataFrame, batch_no: int) -> None:
-        if self._table.has_batch(outcomes.sparkSession, batch_no):
-            return
-        logged = log_batch(storage.child(self.path, "outcomes"), outcomes, batch_no)
-        changed = stage(_summarise(logged.fresh))
-        if batch_no > 0:
-            changed = stage(_merge(changed.rows, self._table.read_for(changed)))
-        updated = changed.rows.join(_uncounted_failures(logged, changed), "id", "left").select(
-            "id",
-            "n_messages",
-            "last",
-            "accepted",
-            (F.zeroifnull("n_counted") + F.zeroifnull("n_uncounted")).alias("n_failed_since"),
-        )
-        self._table.upsert(updated, batch_no)
+    def _table(self) -> MergedTable:
+        return MergedTable(self.path, _SCHEMA, _settle)
 
-
-def _summarise(outcomes: DataFrame) -> DataFrame:
-    place = F.struct("sent_at", "message_id")
-    return outcomes.groupBy("id").agg(
-        F.count("*").alias("n_messages"),
-        F.max(F.struct("sent_at", "message_id", "route", "reason")).alias("last"),
-        F.max(F.when(F.col("route") == "accepted", place)).alias("accepted"),
-        F.lit(None).cast("bigint").alias("n_counted"),
-    )
+    def _merge(self, outcomes: DataFrame, batch_no: int) -> None:
+        self._table.merge_batch(_settle(outcomes), batch_no)
 
 
-def _merge(batch: DataFrame, held: DataFrame) -> DataFrame:
-    """Failures already counted stay valid, as ``n_counted``, unless a later message is accepted."""
-    both = batch.join(held.select("id", F.struct("*").alias("held")), "id", "left")
-    accepted = F.greatest("accepted", "held.accepted")
-    still_valid = accepted.eqNullSafe(F.col("held.accepted"))
-    return both.select(
-        "id",
-        (F.col("n_messages") + F.zeroifnull("held.n_messages")).alias("n_messages"),
-        F.greatest("last", "held.last").alias("last"),
-        accepted.alias("accepted"),
-        F.when(still_valid, F.col("held.n_failed_since")).alias("n_counted"),
-    )
-
-
-def _uncounted_failures(logged: LoggedBatch, changed: Measured) -> DataFrame:
-    """Count each customer's failures after the accepted message that ``n_counted`` lacks."""
-    failures = (
-        logged.fresh.withColumn("is_fresh", F.lit(True))
-        .union(logged.earlier.withColumn("is_fresh", F.lit(False)))
-        .where(F.col("route") != "accepted")
-        .select("id", "sent_at", "message_id", "is_fresh")
-    )
-    failing = changed.where(F.col("last.route") != "accepted").select("id", "accepted", "n_counted")
+def _settle(outcomes: DataFrame) -> DataFrame:
+    """Fold all that precedes a customer's last accepted message into that row's ``n_messages``."""
+    rows = stage(outcomes).rows.select("id", F.struct(*_OUTCOME).alias("outcome"), "n_messages")
+    is_accepted = F.col("outcome.route") == "accepted"
+    last, total = F.max("outcome").alias("last"), F.sum("n_messages").alias("n_messages")
+    accepted = stage(rows.where(is_accepted).groupBy("id").agg(last, total))
+    failures = lookup(rows.where(~is_accepted), accepted.select("id", "last"), ["id"])
     return (
-        lookup(failures, failing, ["id"], "inner")
-        .where(F.col("is_fresh") | F.isnull("n_counted"))
-        .where(F.isnull("accepted") | (F.struct("sent_at", "message_id") > F.col("accepted")))
-        .groupBy("id")
-        .agg(F.count("*").alias("n_uncounted"))
+        failures.select("id", F.greatest("outcome", "last").alias("last"), "n_messages")
+        .union(accepted.rows)
+        .select("id", "last.*", "n_messages")
+        .groupBy("id", *_OUTCOME)
+        .agg(total)
     )

@@ -17,7 +17,7 @@ from sortyard.operators.routing import route_strict, route_total
 from sortyard.operators.staging import Measured
 from sortyard.schema import ROUTING_FIELDS
 from sortyard.settings import session_defaults
-from sortyard.sinks.keyed_table import KeyedTable
+from sortyard.sinks.merged_table import MergedTable
 from sortyard.streaming.running import CONTINUOUSLY, STATE_ON_DISK, Trigger, start_batches
 from sortyard.streaming.table_routing import BATCH_SECONDS
 
@@ -50,9 +50,9 @@ class RouteCounts:
         return self._table.read(spark)
 
     @property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> MergedTable:
         schema = "window_start timestamp, n_accepted bigint, n_alert bigint"
-        return KeyedTable(self.path, schema, ["window_start"])
+        return MergedTable.keyed(self.path, schema, ["window_start"])
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ class RejectionShare:
         return counts.withColumns({"share": n_rejected / n_messages, "is_surge": is_surge})
 
     @property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> MergedTable:
         schema = "window_start timestamp, n_messages bigint, n_alert bigint, n_dropped bigint"
-        return KeyedTable(self.path, schema, ["window_start"])
+        return MergedTable.keyed(self.path, schema, ["window_start"])
 
 
 @dataclass(frozen=True)
@@ -143,12 +143,12 @@ class ProducerRuns:
         )
 
     @property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> MergedTable:
         schema = (
             "producer string, window_start timestamp, started_at timestamp, ended_at timestamp, "
             "n_messages bigint, n_bytes bigint"
         )
-        return KeyedTable(self.path, schema, ["producer", "window_start"])
+        return MergedTable.keyed(self.path, schema, ["producer", "window_start"])
 
 
 def _closing_after(rows: DataFrame, max_delay: str | None) -> DataFrame:
@@ -156,7 +156,7 @@ def _closing_after(rows: DataFrame, max_delay: str | None) -> DataFrame:
 
 
 def _start_upserting(
-    windows: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger
+    windows: DataFrame, table: MergedTable, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     rows = windows.withColumn("window_start", F.col("window.start")).drop("window")
-    return start_batches(rows, table.upsert, table, checkpoint, trigger)
+    return start_batches(rows, table.merge_batch, table, checkpoint, trigger)

@@ -106,6 +106,7 @@ class Streams:
         newest, counted = query.lastProgress, self._last_batch.get(name, -1)
         if newest is None or newest.batchId <= counted:
             return
+        self._last_batch[name] = newest.batchId - 1
         # The whole history is costly to fetch, and is needed only if a batch was missed.
         for progress in [newest] if newest.batchId == counted + 1 else query.recentProgress:
             if progress.batchId > counted and "addBatch" in progress.durationMs:

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortyard.operators.routing import accepted_messages, as_customer
 from sortyard.operators.skew import last_per_key
-from sortyard.operators.staging import Measured, stage
+from sortyard.operators.staging import Measured
 from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
-from sortyard.sinks.keyed_table import KeyedTable
+from sortyard.sinks.merged_table import MergedTable
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
 
-# A row keeps the message that set it and, once a message has replaced it, its starting values.
-_SCHEMA = (
-    f"{CUSTOMER_SCHEMA}, sent_at timestamp, message_id bigint, started_as struct<{CUSTOMER_SCHEMA}>"
-)
+# A row keeps the message that set it. A starting row has nulls there, so any message beats it.
+_SCHEMA = f"{CUSTOMER_SCHEMA}, sent_at timestamp, message_id bigint"
+_SENDING_ORDER = ("sent_at", "message_id")
 
 
 @dataclass(frozen=True)
@@ -39,38 +38,27 @@ class CurrentCustomers:
     ) -> StreamingQuery:
         """Start merging the accepted ones of ``messages`` that have an id."""
         accepted = accepted_messages(messages, cities).where(F.col("id") != "")
-        updates = as_customer(accepted, ["sent_at", "message_id"])
-        return start_batches(updates, self.merge, self._table, checkpoint, trigger)
-
-    def merge(self, updates: DataFrame, batch_no: int) -> None:
-        """Store the ``updates`` that are newer than their customer's row; so repeats do nothing."""
-        spark = updates.sparkSession
-        if self._table.has_batch(spark, batch_no):
-            return
-        newest = stage(last_per_key(updates, ["id"], ["sent_at", "message_id"]))
-        held = self._table.read_for(newest).select(
-            "id",
-            F.struct("sent_at", "message_id").alias("held_version"),
-            F.when(F.isnull("message_id"), F.struct(*CUSTOMER_COLUMNS))
-            .otherwise(F.col("started_as"))
-            .alias("started_as"),
-        )
-        is_newer = F.struct("sent_at", "message_id") > F.col("held_version")
-        winners = newest.rows.join(held, "id", "left").where(F.isnull("held_version") | is_newer)
-        self._table.upsert(winners.drop("held_version"), batch_no)
+        updates = as_customer(accepted, _SENDING_ORDER)
+        return start_batches(updates, self._merge, self._table, checkpoint, trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each customer, the ``message_id`` that set the row, and its ``outcome`` so far."""
+        values = F.struct(*CUSTOMER_COLUMNS)
+        started = self._table.starting_rows(spark).select("id", values.alias("started_as"))
         outcome = (
-            F.when(F.isnull("message_id"), "unchanged")
-            .when(F.isnull("started_as"), "inserted")
-            .when(F.col("started_as") == F.struct(*CUSTOMER_COLUMNS), "unchanged")
+            F.when(F.isnull("started_as"), "inserted")
+            .when(F.col("started_as") == values, "unchanged")
             .otherwise("updated")
         )
-        return self._table.read(spark).select(
-            *CUSTOMER_COLUMNS, "message_id", outcome.alias("outcome")
+        return (
+            self._table.read(spark)
+            .join(started, "id", "left")
+            .select(*CUSTOMER_COLUMNS, "message_id", outcome.alias("outcome"))
         )
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, _SCHEMA, ["id"])
+    def _table(self) -> MergedTable:
+        return MergedTable.keyed(self.path, _SCHEMA, ["id"], newest_by=_SENDING_ORDER)
+
+    def _merge(self, updates: DataFrame, batch_no: int) -> None:
+        self._table.merge_batch(last_per_key(updates, ["id"], _SENDING_ORDER), batch_no)

@@ -24,6 +24,14 @@ def huge(spark):
     return session_with(spark, AS_IF_HUGE)
 
 
+@pytest.fixture(scope="module")
+def frequent_compaction():
+    """Makes tables compact every second batch, so that a few batches reach that step."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("sortyard.sinks.tiered.FAN_IN", 2)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables, in a subfolder per size."""

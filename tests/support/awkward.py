@@ -40,7 +40,7 @@ _VALUES = {
     "email": ["a@example.com", " A@Example.COM", "b@example", "a b@example.com", "@x.y", "", None],
     "location": [
         *["Boston"] * 6,
-        *["New York", "new york , ny, US", "\tParis ", "Paris, Kentucky", "Paris, France"],
+        *["New York", "new york , ny, US", "\tParis\u00a0", "Paris, Kentucky", "Paris, France"],
         *["Paris,", "Lynchburg, Moore", "Washington, DC", "pipe|town", "cañon city", "WEISSDORF"],
         *["city", "York, PA", "Lonely", "Lyon", "lyon, FR", "NYC", "old town, x", "Canyon, CO"],
         *["12 Elm St, New York", "😀 st. mary's.", "Bostonian", "x " * 700 + "Boston", ",Boston"],
@@ -137,7 +137,7 @@ def _export_lines(random: Random, people: list[dict]) -> Iterator[tuple]:
         for person in random.choices(people, k=random.randrange(6) if file_id else 90):
             cells = [person.get(name, "?") for name in header]
             writer.writerow(random.choice([cells] * 6 + [cells[:2], [*cells, ""], [], header]))
-        lines = (random.choice(["", "﻿"]) + text.getvalue()).split("\n")[:-1]
+        lines = (random.choice(["", "\ufeff"]) + text.getvalue()).split("\n")[:-1]
         for line_no, line in enumerate(lines, 1):
             accent = b"\xe9" if line_no % 3 == 0 else "é".encode()
             number = 3 * line_no - 3 if file_id % 4 == 0 else line_no

@@ -50,7 +50,7 @@ RUN_AS_IF_HUGE = ("stream_alert_resolution", "stream_customer_status", "capture_
 
 
 @pytest.fixture(scope="module")
-def followed(spark, request, awkward_dir, tmp_path_factory):
+def followed(spark, request, awkward_dir, frequent_compaction, tmp_path_factory):
     rows, root = awkward.tables()["topic_messages"], tmp_path_factory.mktemp("followers")
     Random(1).shuffle(rows)
 

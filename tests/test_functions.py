@@ -23,7 +23,7 @@ def _apply(table, function, values, data_type="string"):
 
 def test_normalising_agrees_with_python(table):
     padded = [f"{space}a{space}b{space}" for space in text.WHITE_SPACE]
-    values = [*padded, "", "Straße", "cañon", "​x", "ǆ", text.WHITE_SPACE]
+    values = [*padded, "", "Straße", "cañon", "\u200bx", "ǆ", text.WHITE_SPACE]
     assert _apply(table, text.normalise, values) == {v: v.upper().strip() for v in values}
 
 
@@ -53,7 +53,7 @@ def test_a_cell_of_any_length_is_read_whole(table):
 
 
 def test_only_a_quote_at_the_start_of_a_cell_opens_it(table):
-    cases = {'a,"b': True, '"a""': True, '﻿"a': True, 'a,b"': False, '"a",5" nail': False}
+    cases = {'a,"b': True, '"a""': True, '\ufeff"a': True, 'a,b"': False, '"a",5" nail': False}
     assert _apply(table, leaves_cell_open, cases) == cases
 
 
@@ -76,7 +76,7 @@ def test_emails_need_a_name_and_a_dotted_domain(table):
 
 
 def test_invalid_bytes_are_replaced(table):
-    cases = {b"Zo\xe9": "Zo�", "Zoé".encode(): "Zoé", b"": "", None: None}
+    cases = {b"Zo\xe9": "Zo\ufffd", "Zoé".encode(): "Zoé", b"": "", None: None}
     assert _apply(table, payloads.payload_text, cases, "binary") == cases
 
 

@@ -30,8 +30,8 @@ def topic(tmp_path):
 
 
 def _offer(folder, files):
-    folder.mkdir(exist_ok=True)
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return TextFiles(str(folder))
 
@@ -53,7 +53,7 @@ def _exports(table, *contents):
 
 def test_each_file_is_published_by_its_own_header(spark, tmp_path, topic):
     lines = [
-        "﻿id,first_name,location".encode(),
+        "\ufeffid,first_name,location".encode(),
         '1,"A ""B"" Zoé","Boston, MA"'.encode(),
         b",,",
         b"",
@@ -99,6 +99,13 @@ def test_only_unreadable_exports_fall_back(spark, tmp_path, topic, caplog):
     assert "1 exports have no readable file" in caplog.text
 
 
+def test_equal_names_in_different_subfolders_are_different_exports(spark, tmp_path, topic):
+    _offer(tmp_path / "store", {"north/a.csv": b"id\n1\n", "south/a.csv": b"id\n2\n"})
+    local = _offer(tmp_path / "local", {"south/a.csv": b"id\nunused\n", "west/a.csv": b"id\n3\n"})
+    ingest_csv(spark, TextFiles.public(f"{tmp_path}/store/*/a.csv"), local, topic)
+    assert _published(spark, topic) == [{"id": "1"}, {"id": "2"}, {"id": "3"}]
+
+
 def test_an_unreachable_store_falls_back(spark, tmp_path, topic):
     fallback = _offer(tmp_path / "local", {"copy.csv": b"id\n1\n"})
     ingest_csv(spark, TextFiles.public("nowhere://bucket/export.csv"), fallback, topic)

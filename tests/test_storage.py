@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from sortyard import storage
 from sortyard.operators.staging import stage
 from sortyard.sinks.folders import Folder
-from sortyard.sinks.keyed_table import KeyedTable
+from sortyard.sinks.merged_table import MergedTable
 from sortyard.sinks.tiered import TieredFolder
 from tests.support.rows import keyed, tuples
 
+pytestmark = pytest.mark.usefixtures("frequent_compaction")
+
 _PAIRS = "key string, value int"
 
 
@@ -56,7 +58,7 @@ def test_parts_are_not_added_to_the_folder_of_a_stream(table, tmp_path):
 
 
 def test_compaction_keeps_every_row_in_few_parts(spark, table, tmp_path):
-    folder = TieredFolder(str(tmp_path), _PAIRS, fan_in=2)
+    folder = TieredFolder(str(tmp_path), _PAIRS)
     for version in range(8):
         folder.add(table(_PAIRS, [("same", version)]), version)
     assert folder.versions_in_use(spark) == [7, 6, 4, 0]
@@ -66,13 +68,13 @@ def test_compaction_keeps_every_row_in_few_parts(spark, table, tmp_path):
 
 
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, table, tmp_path):
-    stored = KeyedTable(str(tmp_path), _PAIRS, ["key"], fan_in=2)
+    stored = MergedTable.keyed(str(tmp_path), _PAIRS, ["key"])
     current = {"kept": 0, "a": 0}
     stored.create(table(_PAIRS, current.items()))
     assert not stored.has_output(spark)
     for batch_no, changes in enumerate([{"a": 9, None: 1}, {"a": None}, {}, {None: 0, "b": 4}]):
-        stored.upsert(table(_PAIRS, changes.items()), batch_no)
+        stored.merge_batch(table(_PAIRS, changes.items()), batch_no)
         current |= changes
         assert keyed(stored.read(spark)) == current
-    stored.upsert(table(_PAIRS, [("redone", 1)]), 3)
+    stored.merge_batch(table(_PAIRS, [("redone", 1)]), 3)
     assert keyed(stored.read(spark)) == current
