@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sortyard.operators.cities import ALWAYS_LISTED
 from sortyard.operators.staging import Measured
 from sortyard.schema import SINK_ROUTES
 from sortyard.sinks.endpoint import Endpoint, dry_run
@@ -69,6 +70,7 @@ SOURCE = (
 )
 CITIES = (
     needed("--cities", "pipe-delimited city list", type=TextFiles),
+    option("--always-listed", "cities to add (%(default)s)", nargs="*", default=ALWAYS_LISTED),
     switch("--allow-missing-cities", "if the list cannot be read, match nothing and go on"),
 )
 TRIGGER = (
@@ -120,7 +122,8 @@ def source(given: Namespace) -> TextFiles:
 
 def cities(given: Namespace) -> Measured:
     """The keys of the list that ``CITIES`` names."""
-    return given.cities.load_cities(spark(), required=not given.allow_missing_cities)
+    required = not given.allow_missing_cities
+    return given.cities.load_cities(spark(), given.always_listed, required=required)
 
 
 def trigger(given: Namespace) -> Trigger:

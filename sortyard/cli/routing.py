@@ -138,7 +138,8 @@ def follow_producers(given: Namespace) -> None:
 def switch_lists(given: Namespace) -> None:
     """Judge messages by the city list until a set time, and by its next edition from then on."""
     switch_at = given.at.replace(tzinfo=given.at.tzinfo or UTC)
-    _follow(ListSwitch(given.output, given.revised.load_cities(opt.spark()), switch_at), given)
+    revised = given.revised.load_cities(opt.spark(), given.always_listed)
+    _follow(ListSwitch(given.output, revised, switch_at), given)
 
 
 @command(opt.TOPIC, opt.CHECKPOINT, opt.OUTPUT, *opt.TRIGGER)

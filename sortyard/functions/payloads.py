@@ -32,27 +32,37 @@ def json_text(payload: Column) -> Column:
     return F.ltrim(F.coalesce(payload.cast("string"), F.lit("")), F.lit(JSON_WHITE_SPACE))
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """Read one JSON object as a struct of ``members`` (DDL). Anything else gives null.
+def attempt_object(text: Column, members: str) -> Column:
+    """Try to read one JSON object with ``members`` (DDL). :func:`if_sound` gives the outcome."""
+    attempt = F.from_json(
+        text, f"{members}, {_UNPARSED} string", {"columnNameOfCorruptRecord": _UNPARSED}
+    )
+    # A failed parse costs an exception, so text that cannot be an object is spared the attempt.
+    return F.when(text.startswith("{") & (text.endswith("}") | text.contains("}")), attempt)
+
+
+def attempt_value(text: Column, data_type: str) -> Column:
+    """Try to read any one JSON value of ``data_type`` (DDL), as an object's member ``value``."""
+    return attempt_object(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {data_type}")
+
+
+def if_sound(attempt: Column) -> Column:
+    """The members that ``attempt`` read, or null if the text was broken.
 
     ``from_json`` alone would not do: for broken text it returns a struct of nulls, or of whatever
     it read before the fault, which cannot be told from a valid object.
     """
-    parsed = F.from_json(
-        text, f"{members}, {_UNPARSED} string", {"columnNameOfCorruptRecord": _UNPARSED}
-    )
-    # The lambda names the parse result, so that the text is parsed once however often it is used.
-    checked = F.transform(
-        F.array(parsed), lambda row: F.when(row[_UNPARSED].isNull(), row.dropFields(_UNPARSED))
-    )[0]
-    # A failed parse costs an exception, so text that cannot be an object is spared the attempt.
-    return F.when(text.startswith("{") & (text.endswith("}") | text.contains("}")), checked)
+    return F.when(attempt[_UNPARSED].isNull(), attempt.dropFields(_UNPARSED))
+
+
+def parse_object(text: Column, members: str) -> Column:
+    """Read one JSON object as a struct of ``members`` (DDL). Anything else gives null."""
+    return _outcome(attempt_object(text, members))
 
 
 def parse_value(text: Column, data_type: str) -> Column:
     """Read any one JSON value as ``data_type`` (DDL); null if it is broken or does not fit."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return parse_object(wrapped, f"value {data_type}")["value"]
+    return _outcome(attempt_value(text, data_type))["value"]
 
 
 def to_json_omitting_nulls(*columns: Column | str) -> Column:
@@ -97,3 +107,8 @@ def from_base64(text: Column) -> Column:
     n_padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
     # Spark also takes white space and missing padding, and either changes the number of bytes.
     return F.when((F.length(decoded) + n_padding) * 4 == size * 3, decoded)
+
+
+def _outcome(attempt: Column) -> Column:
+    """As the argument of a lambda, the attempt is made once however often it is looked at."""
+    return F.transform(F.array(attempt), if_sound)[0]

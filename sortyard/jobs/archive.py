@@ -109,7 +109,8 @@ def _lenient_records(lines: DataFrame) -> DataFrame:
     text = F.col("_text")
     content = F.when(text.startswith('"'), parse_value(text, "string"))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    objects = F.coalesce(parse_value(as_array, "array<map<string, string>>"), F.array())
+    parsed = F.when(text.contains("}"), parse_value(as_array, "array<map<string, string>>"))
+    objects = F.coalesce(parsed, F.array())
     entries = F.arrays_zip(objects.alias("members"), F.array("raw_line").alias("raw_line"))
     return (
         lines.withColumn("_text", json_text(F.col("payload")))

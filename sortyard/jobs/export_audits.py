@@ -24,7 +24,8 @@ def account_for_records(exports: Exports, quarantine: Sink) -> DataFrame:
     """Count what becomes of each export's records, and keep the badly encoded in ``quarantine``."""
     records = exports.read(exports.chosen_files(), "export_id").records
     published = F.col("is_utf8")
-    quarantine.append(records.where(~published).select("file_id", "line_no", "raw_record"))
+    skipped = records.where(~published).select("file_id", "line_no", "raw_record")
+    quarantine.append(skipped.hint("rebalance"))
     surplus = F.when(published, F.size("cells") - F.size("header"))
     return (
         records.select("export_id", "is_utf8", surplus.alias("surplus"))

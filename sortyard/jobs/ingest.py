@@ -15,6 +15,7 @@ from sortyard.schema import FIELDS
 from sortyard.sinks.folders import Sink
 from sortyard.sources.exports import Exports, find_exports
 from sortyard.sources.text_files import TextFiles
+from sortyard.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,8 @@ def publish_exports(exports: Exports, topic: Sink) -> IngestReport:
         log.error(
             "%d exports have no readable file, such as %s", n_unreadable, choices.metrics["example"]
         )
-    n_published = publish_csv(exports.read(choices.rows.where(~has_no_file)), topic)
+    with scratch_scope():
+        n_published = publish_csv(exports.read(choices.rows.where(~has_no_file)), topic)
     return IngestReport(
         n_published, n_unreadable, choices.rows.where(has_no_file).select("export_id")
     )

@@ -36,7 +36,7 @@ class VersionedTables:
     def revalidate(self, spark: SparkSession, cities: Measured) -> int:
         """Move accepted rows whose country no longer matches to the alerts; return how many."""
         accepted = self.accepted(spark)
-        located = accepted.withColumnRenamed("country", "location")
+        located = accepted.withColumnRenamed("country", "location").drop("target_table")
         judged = judge_totally(match_cities(located, cities)).select(*accepted.columns)
         version = numbered_part(len(self._folder.parts(spark)))
         moved = F.count_if(F.col("target_table") == ALERT_TABLE)

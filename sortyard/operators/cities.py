@@ -20,6 +20,16 @@ CELLS = ("city_key", "state_code", "state_name", "county", "city_alias")
 # Cities that count as listed whether or not the list names them.
 ALWAYS_LISTED = ("WASHINGTON",)
 
+_MATCH_KIND = """
+    CASE WHEN _missing THEN 'missing'
+         WHEN _whole_listed THEN 'whole'
+         WHEN _token_listed THEN 'first_token'
+         ELSE 'none' END AS match_kind"""
+_MATCHED_KEY = """
+    CASE WHEN _missing THEN NULL
+         WHEN _whole_listed THEN _whole
+         WHEN _token_listed THEN first_token END AS city_key"""
+
 
 class UnreadableCityList(OSError):
     """The city list could not be read."""
@@ -37,19 +47,19 @@ def city_entries(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def distinct_city_keys(lines: DataFrame, always_listed: Sequence[str] = ALWAYS_LISTED) -> DataFrame:
     """Each ``city_key`` once, with ``n_lines``, the number of lines that give it."""
+    first_cell = F.get(split_cells(F.col("raw_line"), SEPARATOR), 0)
+    listed = lines.where("raw_line != ''").select(first_cell, F.lit(1)).toDF("name", "n_lines")
     names = F.lit(list(always_listed)).cast("array<string>")
-    added = lines.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("name"))
-    return (
-        city_entries(lines)
-        .select("city_key", F.lit(1).alias("n_lines"))
-        .union(added.select(normalise("name"), F.lit(0)))
-        .groupBy("city_key")
-        .agg(F.sum("n_lines").alias("n_lines"))
-    )
+    added = lines.sparkSession.range(1, numPartitions=1).select(F.explode(names), F.lit(0))
+    return listed.union(added).groupBy(normalise("name")).sum().toDF("city_key", "n_lines")
 
 
 def load_cities(
-    spark: SparkSession, read_lines: Callable[[], DataFrame], *, required: bool = True
+    spark: SparkSession,
+    read_lines: Callable[[], DataFrame],
+    always_listed: Sequence[str] = ALWAYS_LISTED,
+    *,
+    required: bool = True,
 ) -> Measured:
     """Take a snapshot of the list's keys, which later edits do not reach, and log their number.
 
@@ -57,7 +67,7 @@ def load_cities(
     not ``required``, that is logged instead and there are no keys at all.
     """
     try:
-        cities = stage(distinct_city_keys(read_lines()))
+        cities = stage(distinct_city_keys(read_lines(), always_listed))
     except SPARK_FAILURES as error:
         if required:
             raise UnreadableCityList("the city list could not be read") from error
@@ -83,19 +93,8 @@ def match_cities(
         F.when(location.contains(","), first_token(location)).otherwise(F.col("_whole")),
     )
     for probe, hit in (("_whole", "_whole_listed"), ("first_token", "_token_listed")):
-        listed = cities.select(*within, F.col("city_key").alias(probe), F.lit(True).alias(hit))
+        listed = cities.select(*within, F.expr(f"city_key AS {probe}"), F.expr(f"true AS {hit}"))
         probed = lookup(probed, listed, [*within, probe])
-    match_kind = (
-        F.when(is_missing(location), "missing")
-        .when(F.col("_whole_listed"), "whole")
-        .when(F.col("_token_listed"), "first_token")
-        .otherwise("none")
-    )
-    city_key = (
-        F.when(is_missing(location), None)
-        .when(F.col("_whole_listed"), F.col("_whole"))
-        .when(F.col("_token_listed"), F.col("first_token"))
-    )
-    return probed.select(
-        *rows.columns, "first_token", match_kind.alias("match_kind"), city_key.alias("city_key")
+    return probed.withColumn("_missing", is_missing(location)).select(
+        *rows.columns, "first_token", F.expr(_MATCH_KIND), F.expr(_MATCHED_KEY)
     )

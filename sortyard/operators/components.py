@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.operators.skew import lookup
+from sortyard.operators.skew import keep_if_shuffled, lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.settings import TASK_EDGES
 
@@ -24,7 +24,8 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), which takes a
     logarithmic number of steps even on one long chain.
     """
-    return _relabel(rows, _components(edges, step=0), "node", "component")
+    labels = _components(edges, step=0)
+    return keep_if_shuffled(_relabel(rows, labels, "node", "component"), labels)
 
 
 def _components(edges: DataFrame, step: int) -> Measured:

@@ -14,7 +14,7 @@ from sortyard.functions.delimited import has_unpaired_quote, leaves_cell_open, s
 from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import payload_text
 from sortyard.operators.ordered import OrderedGroups
-from sortyard.operators.skew import broadcast_if_small, lookup
+from sortyard.operators.skew import broadcast_if_small, keep_if_shuffled, lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import FIELDS
 
@@ -108,7 +108,7 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     # open and close in turn, so a stray quote does no harm beyond the next such mark.
     mark_no = F.zeroifnull("n_before") + 1
     counted = (
-        OrderedGroups.by_size(marks, ["file_id"], ["line_no"])
+        OrderedGroups.by_size(marks.hint("rebalance"), ["file_id"], ["line_no"])
         .with_preceding(n_before=(F.sum, F.lit(1)), first_line=(F.max, F.col("line_no")))
         .with_preceding(settled_at=(F.max, F.when(~F.col("may_open"), mark_no)))
     )
@@ -141,5 +141,6 @@ def _with_span(lines: DataFrame, spans: Measured) -> DataFrame:
         & (F.shiftright("line_no", bits) == F.col("bucket"))
         & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
     )
-    side = broadcast_if_small(Measured(by_bucket, 3 * spans.n_rows, 3 * spans.n_bytes))
-    return lines.join(side, holds_line, "left").drop("span_file", "bucket")
+    side = Measured(by_bucket, 3 * spans.n_rows, 3 * spans.n_bytes)
+    joined = lines.join(broadcast_if_small(side), holds_line, "left")
+    return keep_if_shuffled(joined.drop("span_file", "bucket"), side)

@@ -1,4 +1,7 @@
-"""Raw messages to customer records, by the declared schema of string fields."""
+"""Raw messages to customer records, by the declared schema of string fields.
+
+Parsing is most of the cost of routing, so each payload is parsed exactly once.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.evaluation import once_per_row
-from sortyard.functions.payloads import json_text, parse_object, parse_value
+from sortyard.functions.payloads import attempt_object, attempt_value, if_sound, json_text
 from sortyard.schema import FIELDS, string_columns
 
 
@@ -17,8 +20,9 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataF
     ``fields`` as columns. Only one JSON object counts as parsed; otherwise the record is null.
     Members that are not strings come out as their compact JSON text.
     """
-    record = parse_object(F.col("_text"), string_columns(fields))
-    return _flatten(_with_text(messages).withColumn("record", once_per_row(record)))
+    attempt = attempt_object(F.col("_text"), string_columns(fields))
+    attempted = _with_text(messages).withColumn("record", once_per_row(attempt))
+    return _flatten(attempted.withColumn("record", if_sound(F.col("record"))))
 
 
 def parse_records(
@@ -31,11 +35,19 @@ def parse_records(
     added columns are those of :func:`parse_messages`, which calls an array corrupt.
     """
     text, members = F.col("_text"), string_columns(fields)
-    elements = F.when(text.startswith("["), parse_value(text, f"array<struct<{members}>>"))
-    records = F.when(text != "", F.coalesce(elements, F.array(parse_object(text, members))))
+    as_array = F.when(text.startswith("["), attempt_value(text, f"array<struct<{members}>>"))
+    attempts = F.struct(attempt_object(text, members).alias("object"), as_array.alias("array"))
+    records = F.coalesce(
+        if_sound(F.col("_as.array"))["value"], F.array(if_sound(F.col("_as.object")))
+    )
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = _with_text(messages).select("*", explode(records).alias("record_no", "record"))
-    return _flatten(exploded.withColumn("record_no", F.col("record_no") + 1))
+    return _flatten(
+        _with_text(messages)
+        .withColumn("_as", once_per_row(attempts))
+        .select("*", explode(F.when(F.col("_opening") != "", records)).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no") + 1)
+        .drop("_as")
+    )
 
 
 def _with_text(messages: DataFrame) -> DataFrame:

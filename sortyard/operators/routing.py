@@ -9,16 +9,30 @@ makes every other record an alert.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.payloads import to_json_omitting_nulls
-from sortyard.functions.text import is_missing
 from sortyard.operators.cities import match_cities
 from sortyard.operators.parsing import parse_messages, parse_records
 from sortyard.operators.staging import Measured
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_COLUMNS, FIELDS
 
+# The rules of both policies. The first that applies decides.
+_IS_ALERT = "status != 'parsed' OR coalesce(location, '') = ''"
+_STRICT_ROUTE = f"""
+    CASE WHEN {_IS_ALERT} THEN 'alert'
+         WHEN city_key IS NULL OR id IS NULL THEN 'dropped'
+         ELSE 'accepted' END AS route"""
+_STRICT_REASON = """
+    CASE WHEN status != 'parsed' THEN status
+         WHEN match_kind = 'missing' THEN 'no_location'
+         WHEN city_key IS NULL THEN 'unknown_city'
+         WHEN id IS NULL THEN 'no_id'
+         ELSE 'ok' END AS reason"""
+_TOTAL_ROUTE = "if(city_key IS NULL, 'alert', 'accepted') AS route"
+_TARGET_TABLE = f"if(city_key IS NULL, '{ALERT_TABLE}', '{ACCEPTED_TABLE}') AS target_table"
+
 
 def route_strict(
     messages: DataFrame, cities: Measured, fields: Sequence[str] = FIELDS
@@ -33,48 +47,32 @@ def route_total(messages: DataFrame, cities: Measured, fields: Sequence[str] = F
 
 
 def judge_strictly(matched: DataFrame) -> DataFrame:
-    """Add ``route``, ``reason`` and ``country``. The first rule that applies decides."""
-    no_location = is_missing("location")
-    unknown_city, no_id = F.isnull("city_key"), F.isnull("id")
-    reason = (
-        F.when(F.col("status") != "parsed", F.col("status"))
-        .when(no_location, "no_location")
-        .when(unknown_city, "unknown_city")
-        .when(no_id, "no_id")
-        .otherwise("ok")
-    )
-    route = F.when(_is_alert(), "alert").when(unknown_city | no_id, "dropped").otherwise("accepted")
-    return with_country(matched).withColumns({"route": route, "reason": reason})
+    """Add ``route``, ``reason`` and ``country``."""
+    return with_country(matched).selectExpr("*", _STRICT_ROUTE, _STRICT_REASON)
 
 
 def judge_totally(matched: DataFrame) -> DataFrame:
     """Add ``route``, the ``target_table`` of that route, and ``country``."""
-    listed = F.isnotnull("city_key")
-    return with_country(matched).withColumns(
-        {
-            "route": F.when(listed, "accepted").otherwise("alert"),
-            "target_table": F.when(listed, ACCEPTED_TABLE).otherwise(ALERT_TABLE),
-        }
-    )
+    return with_country(matched).selectExpr("*", _TOTAL_ROUTE, _TARGET_TABLE)
 
 
 def accepted_messages(
     messages: DataFrame, cities: Measured, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
     """The messages that the strict policy accepts."""
-    return route_strict(messages, cities, fields).where(F.col("route") == "accepted")
+    return route_strict(messages, cities, fields).where("route = 'accepted'")
 
 
 def dropped_messages(
     messages: DataFrame, cities: Measured, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
     """The messages that the strict policy sends nowhere."""
-    return route_strict(messages, cities, fields).where(F.col("route") == "dropped")
+    return route_strict(messages, cities, fields).where("route = 'dropped'")
 
 
 def alert_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The alerts of the strict policy. They do not depend on the city list."""
-    return with_country(parse_messages(messages, fields)).where(_is_alert())
+    return with_country(parse_messages(messages, fields)).where(_IS_ALERT)
 
 
 def with_country(records: DataFrame) -> DataFrame:
@@ -103,7 +101,3 @@ def as_envelope(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def as_original_message(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``payload`` as it came, byte for byte."""
     return routed.select(*keep, "payload")
-
-
-def _is_alert() -> Column:
-    return (F.col("status") != "parsed") | is_missing("location")

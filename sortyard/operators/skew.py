@@ -53,6 +53,11 @@ def broadcast_if_small(side: Measured) -> DataFrame:
     return F.broadcast(side.rows) if small_enough(side) else side.rows
 
 
+def keep_if_shuffled(joined: DataFrame, side: Measured) -> DataFrame:
+    """``joined``, for reading several times: a shuffle with ``side`` is paid only once."""
+    return joined if small_enough(side) else stage(joined).rows
+
+
 def lookup(rows: DataFrame, side: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, a table or a stream with any skew, to a ``side`` with few rows per key.
 

@@ -43,6 +43,9 @@ class Folder:
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __str__(self) -> str:
+        return self.path
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream ``rows`` through Spark's file sink."""
         return self._configure(rows.writeStream).outputMode("append").option("path", self.path)

@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortyard import storage
-from sortyard.operators.cities import load_cities
-from sortyard.operators.skew import broadcast_if_small
+from sortyard.operators.cities import ALWAYS_LISTED, load_cities
+from sortyard.operators.skew import broadcast_if_small, keep_if_shuffled
 from sortyard.operators.staging import SPARK_FAILURES, Measured, drain, stage
 from sortyard.settings import session_defaults
 from sortyard.sources.topics import ANY_FILE_AGE
 
-# The Hadoop settings that read a public bucket without credentials, whatever the session holds.
+# The Hadoop setting that reads a public bucket without credentials.
 ANONYMOUS_ACCESS = {
     "fs.s3a.aws.credentials.provider": "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider",
-    "fs.s3a.impl.disable.cache": "true",
 }
 
 # Most exports are tiny. At Spark's default cost of 4 MB a file, they would fill countless tasks.
@@ -96,13 +95,19 @@ class TextFiles:
             F.col("value").alias("raw_line"),
         )
 
-    def load_cities(self, spark: SparkSession, *, required: bool = True) -> Measured:
+    def load_cities(
+        self,
+        spark: SparkSession,
+        always_listed: Sequence[str] = ALWAYS_LISTED,
+        *,
+        required: bool = True,
+    ) -> Measured:
         """The keys of the city list in these files."""
 
         def read_lines() -> DataFrame:
             return spark.read.options(**self.options).text(self.path).toDF("raw_line")
 
-        return load_cities(spark, read_lines, required=required)
+        return load_cities(spark, read_lines, always_listed, required=required)
 
     @property
     def _reader_options(self) -> dict[str, str]:
@@ -135,7 +140,7 @@ def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
         without_return.alias("raw_line"),
     )
     files = shifts.rows.groupBy("file_id").agg(F.sum("bytes_read").alias("bytes_read"))
-    return files, lines
+    return files, keep_if_shuffled(lines, shifts)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sortyard import storage
-from sortyard.operators.staging import count_during
 from sortyard.schema import MESSAGE_SCHEMA
 from sortyard.sinks.folders import Folder, Sink
 
@@ -80,6 +79,10 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
+
+    def __str__(self) -> str:
+        return f"kafka://{self.servers}/{self.name}"
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -102,18 +105,17 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the oldest on, going on past any that expire unread."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options).load())
+        return from_kafka(spark.readStream.load(format=self.connector, **self.read_options))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that publishes the stream ``rows``."""
-        return to_kafka(rows).writeStream.format("kafka").options(**self.write_options)
+        return to_kafka(rows).writeStream.format(self.connector).options(**self.write_options)
 
     def append(self, rows: DataFrame, part: str | None = None) -> int:
         """Publish ``rows``, wait until the brokers have them all, and return their number."""
-        return count_during(
-            to_kafka(rows),
-            lambda records: records.write.format("kafka").options(**self.write_options).save(),
-        )
+        to_kafka(rows).write.save(format=self.connector, mode="append", **self.write_options)
+        # The connector runs the write as a query of its own, which an observation would not see.
+        return rows.count()
 
     def has_output(self, spark: SparkSession) -> None:
         """A topic is shared and its messages expire, so its content says nothing about a job."""

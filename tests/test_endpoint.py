@@ -16,6 +16,8 @@ from sortyard.operators.packing import pack_bodies
 from sortyard.plans.operations import pack_request_bodies
 from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
 from sortyard.sinks.endpoint import Endpoint
+from sortyard.sinks.rest_tables import RequestJournal, RestTables
+from sortyard.sinks.tables import Inserted, OnError, TableWriter
 from sortyard.sources.tables import SCHEMAS
 from tests.support.rows import bag, tuples
 from tests.support.sessions import session_with
@@ -85,6 +87,16 @@ def test_a_key_with_a_line_break_is_refused_unquoted():
     assert KEY not in str(refusal.value)
 
 
+def test_unanswered_requests_are_journalled_without_the_key(spark, table, tmp_path):
+    journal = RequestJournal(str(tmp_path))
+    writer = TableWriter(RestTables(Endpoint("nowhere://database", KEY), journal), OnError.CONTINUE)
+    writer.insert(table(_ROUTED, [("customers_usa", "1")]), "first")
+    assert writer.totals["customers_usa"] == Inserted(n_failed=1)
+    assert tuples(journal.requests(spark)) == [
+        ("customers_usa", '[{"id":"1"}]', 1, "nowhere://database/rest/v1/customers_usa", None)
+    ]
+
+
 def test_bodies_fill_up_across_arrow_batches(spark, table):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [("ab"[number % 3 == 0], str(number)) for number in range(36)]

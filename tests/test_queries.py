@@ -95,6 +95,11 @@ def test_sample_tables(name, on_sample, data_root):
     assert_stated(on_sample[name].result(), STATEMENTS[name], data_root / "sf0.001")
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_queries_without_sql_run_too(name, on_sample):
+    assert on_sample[name].result().num_rows > 0
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT + SIZE_INDEPENDENT)
 def test_odd_and_skewed_rows(name, on_odd_rows, awkward_dir):
     result = on_odd_rows[name].result()

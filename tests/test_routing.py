@@ -83,10 +83,10 @@ def test_a_loaded_list_is_a_snapshot_and_is_reported(spark, tmp_path, caplog):
     file = tmp_path / "cities.txt"
     file.write_text("Boston|MA\r\n\r\nWashington|DC\r\n")
     with caplog.at_level(logging.INFO, "sortyard"):
-        listed = TextFiles(str(file)).load_cities(spark)
+        listed = TextFiles(str(file)).load_cities(spark, always_listed=["Boston", " lyon"])
     file.write_text("Paris|TX\n")
-    assert keyed(listed.rows) == {"BOSTON": 1, "WASHINGTON": 1}
-    assert "loaded 2 city keys" in caplog.text
+    assert keyed(listed.rows) == {"BOSTON": 1, "WASHINGTON": 1, "LYON": 0}
+    assert "loaded 3 city keys" in caplog.text
 
 
 def test_an_unreadable_list_raises_or_matches_nothing(spark, topic, tmp_path, caplog):

@@ -2,14 +2,14 @@
 
 import pytest
 
-from sortyard.sources.topics import FolderTopic, from_kafka, to_kafka, topic_at
+from sortyard.jobs.ingest import publish_records
+from sortyard.schema import RECORD_SCHEMA
+from sortyard.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka, topic_at
+from sortyard.streaming.folder_routing import route_to_sinks
+from sortyard.streaming.running import UNTIL_CAUGHT_UP
+from tests.support.connector import KAFKA_ROW, StandInConnector, values_in
 from tests.support.rows import MONDAY, tuples
 
-_KAFKA_ROW = (
-    "partition int, offset bigint, timestamp timestamp, value binary, "
-    "headers array<struct<key string, value binary>>"
-)
-
 
 def test_a_subscription_starts_at_the_oldest_message_and_outlives_expiry():
     assert topic_at("kafka://a:9092,b:9092/raw?minPartitions=64").read_options == {
@@ -46,7 +46,7 @@ def test_incomplete_addresses_are_refused(address):
 
 def test_kafka_rows_become_messages(table):
     headers = [("trace", b"x"), ("producer", b"shop")]
-    rows = table(_KAFKA_ROW, [(0, 2**33, MONDAY, b"{}", headers), (1, 2**33, MONDAY, None, None)])
+    rows = table(KAFKA_ROW, [(0, 2**33, MONDAY, b"{}", headers), (1, 2**33, MONDAY, None, None)])
     first, second = tuples(from_kafka(rows))
     assert first[0] != second[0]
     assert first[1:] == (0, 2**33, MONDAY, "shop", b"{}")
@@ -59,3 +59,17 @@ def test_messages_go_out_keyless_with_other_columns_as_headers(table):
         {"value": b"\xff", "headers": [{"key": "line_no", "value": b"7"}]}
     ]
     assert tuples(to_kafka(rows.select("payload"))) == [(b"\xff", [])]
+
+
+def test_customers_travel_from_topic_to_topic_through_a_connector(spark, table, cities, tmp_path):
+    spark.dataSource.register(StandInConnector)
+    raw, accepted = (
+        KafkaTopic(str(tmp_path), name, connector=StandInConnector.name())
+        for name in ("raw", "usa")
+    )
+    customers = [("1", None, None, None, None, "Boston"), ("2", None, None, None, None, "Lyon")]
+    assert publish_records(table(RECORD_SCHEMA, customers), raw) == 2
+    sinks, checkpoint = {"usa_topic": accepted}, str(tmp_path / "progress")
+    written = route_to_sinks(spark, raw, cities, sinks, checkpoint, UNTIL_CAUGHT_UP)
+    assert written == {"usa_topic": 1}
+    assert values_in(tmp_path / "usa") == [b'{"id":"1","country":"Boston"}']
