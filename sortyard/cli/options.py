@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.operators.cities import ALWAYS_LISTED
 from sortyard.operators.staging import Measured
-from sortyard.schema import SINK_ROUTES
-from sortyard.sinks.endpoint import Endpoint, dry_run
+from sortyard.schema import RECORD_KEY, SINK_ROUTES
+from sortyard.sinks.endpoint import Endpoint, dry_run, http_post
 from sortyard.sinks.folders import Folder, Sink
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import OnError
@@ -95,6 +95,7 @@ TABLES = (
     ),
     option("--retries", "further tries while the endpoint is busy", type=int, default=0),
     option("--max-connections", "most requests in flight at a time", type=int),
+    switch("--unique", f"the tables have the unique key ({', '.join(RECORD_KEY)}); send it too"),
     switch("--keep-nulls", "write null fields out"),
     switch("--dry-run", "record bodies and send nothing; use a journal and checkpoint of its own"),
 )
@@ -141,12 +142,16 @@ def sinks(given: Namespace) -> dict[str, Sink]:
 
 def tables(given: Namespace) -> RestTables:
     """The database tables that ``TABLES`` lead to."""
-    if given.dry_run:
-        endpoint = Endpoint(given.endpoint, access_key="", transport=dry_run)
-    elif access_key := os.environ.get(ACCESS_KEY_VARIABLE):
-        endpoint = Endpoint(given.endpoint, access_key, retries=given.retries)
-    else:
+    access_key = os.environ.get(ACCESS_KEY_VARIABLE, "")
+    if not (access_key or given.dry_run):
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the endpoint's access key")
+    endpoint = Endpoint(
+        given.endpoint,
+        access_key,
+        transport=dry_run if given.dry_run else http_post,
+        retries=given.retries,
+        unique_key=RECORD_KEY if given.unique else (),
+    )
     return RestTables(
         endpoint,
         given.journal,

@@ -6,9 +6,11 @@ from sortyard.cli import options as opt
 from sortyard.cli.options import command
 from sortyard.jobs import archive, customers, delivery, export_audits
 from sortyard.jobs.revalidation import VersionedTables
+from sortyard.sinks.folders import Folder
 from sortyard.sinks.rest_tables import RequestJournal
 from sortyard.sinks.tables import TableWriter
 from sortyard.sources.text_files import TextFiles
+from sortyard.streaming.side_outputs import Quarantine
 from sortyard.streaming.upsert import CurrentCustomers
 
 _ALERTS = opt.needed("--alerts-folder", "the alert folder of a routing job", type=TextFiles)
@@ -29,6 +31,12 @@ def retry_refused(given: Namespace) -> None:
     delivery.retry_refused(opt.spark(), given.earlier, writer)
 
 
+@command(opt.needed("--quarantine", "its folder", type=Quarantine), *opt.CITIES, opt.OUTPUT)
+def release_dropped(given: Namespace) -> None:
+    """Add the customers that a city list now accepts from 'follow quarantine' to a table."""
+    given.quarantine.release(opt.spark(), opt.cities(given), Folder(given.output))
+
+
 @command(_ALERTS, opt.OUTPUT, opt.QUARANTINE)
 def compact_alerts(given: Namespace) -> None:
     """Rewrite the alert folder's small JSON files as one Parquet table."""

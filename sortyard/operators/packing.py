@@ -1,7 +1,7 @@
 """JSON array bodies of bounded size, packed where the records lie."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,11 @@ BODY_SCHEMA = "target_table string, body string, n_records int"
 
 
 def pack_bodies(
-    customers: DataFrame, max_records: int = BODY_RECORDS, *, keep_nulls: bool = False
+    customers: DataFrame,
+    max_records: int = BODY_RECORDS,
+    members: Sequence[str] = CUSTOMER_COLUMNS,
+    *,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Pack customers into arrays of 1 to ``max_records`` objects, each for one ``target_table``.
 
@@ -32,13 +36,13 @@ def pack_bodies(
     if max_records < 1:
         raise ValueError("a body holds at least one record")
     to_json = to_json_keeping_nulls if keep_nulls else to_json_omitting_nulls
-    objects = customers.select("target_table", to_json(*CUSTOMER_COLUMNS).alias("object"))
+    objects = customers.select("target_table", to_json(*members).alias("object"))
     return objects.mapInArrow(partial(_pack, max_records=max_records), BODY_SCHEMA)
 
 
-def unpack_bodies(bodies: DataFrame) -> DataFrame:
-    """The ``target_table`` and customer columns of every object in ``bodies``."""
-    objects = F.from_json("body", f"array<struct<{CUSTOMER_SCHEMA}>>")
+def unpack_bodies(bodies: DataFrame, members: str = CUSTOMER_SCHEMA) -> DataFrame:
+    """The ``target_table`` and the ``members`` (DDL) of every object in ``bodies``."""
+    objects = F.from_json("body", f"array<struct<{members}>>")
     return bodies.select("target_table", F.inline(objects))
 
 

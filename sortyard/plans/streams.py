@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.operators.routing import as_customer
-from sortyard.schema import CUSTOMER_COLUMNS, MESSAGE_POSITION
+from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, MESSAGE_POSITION
 from sortyard.sinks.folders import Folder
 from sortyard.sinks.rest_tables import RestTables
 from sortyard.sources.tables import DataFolder
@@ -89,6 +89,16 @@ def capture_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(DataFolder(spark, data_dir), Quarantine)
 
 
+def release_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the dropped messages; return those that the revised list then releases."""
+    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
+    quarantine, released = Quarantine(child(output, "dropped")), Folder(child(output, "released"))
+    stream = quarantine.start(data.message_stream, data.load_cities(), checkpoint, UNTIL_CAUGHT_UP)
+    stream.awaitTermination()
+    quarantine.release(spark, data.load_cities("city_lines_revised"), released)
+    return released.read(spark, f"message_id bigint, {CUSTOMER_SCHEMA}")
+
+
 def accepted_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the accepted customers into a Parquet table laid out by day; return that table."""
     return _follow(DataFolder(spark, data_dir), DailyTable)

@@ -61,6 +61,11 @@ SELECT message_id, partition_id, msg_offset, reason, id, location, payload
 FROM ({STRICT}) WHERE route = 'dropped'
 """
 
+RELEASE_QUARANTINED_MESSAGES = f"""
+SELECT message_id, {CUSTOMER} FROM ({STRICT_REVISED})
+WHERE route = 'accepted' AND message_id IN (SELECT message_id FROM ({CAPTURE_DROPPED_MESSAGES}))
+"""
+
 ACCEPTED_TO_PARQUET = f"""
 SELECT message_id, {sql.utc_date("sent_at")} AS sent_date, {CUSTOMER} FROM ({ACCEPTED})
 """

@@ -27,6 +27,9 @@ SINK_ROUTES = {
 # The columns that tell which message a row came from.
 MESSAGE_POSITION = ("message_id", "partition_id", "msg_offset")
 
+# The columns that tell one record of the topic from all others, equal ones included.
+RECORD_KEY = ("message_id", "record_no")
+
 
 def string_columns(names: Iterable[str]) -> str:
     """Declare each of ``names`` as a string column, in DDL."""
@@ -37,6 +40,7 @@ POSITION_SCHEMA = "message_id bigint, partition_id bigint, msg_offset bigint"
 MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, sent_at timestamp, producer string, payload binary"
 RECORD_SCHEMA = string_columns(FIELDS)
 CUSTOMER_SCHEMA = string_columns(CUSTOMER_COLUMNS)
+KEYED_CUSTOMER_SCHEMA = f"message_id bigint, record_no int, {CUSTOMER_SCHEMA}"
 
 # A line of the alert folder: the payload, the record parsed from it, and that record flattened.
 ENVELOPE_SCHEMA = f"value binary, p struct<{RECORD_SCHEMA}>, {RECORD_SCHEMA}, country string"

@@ -6,7 +6,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -64,6 +64,8 @@ class Endpoint:
 
     An endpoint that says it is busy is asked up to ``retries`` more times, after pauses that start
     at ``pause_seconds`` and double. Otherwise the task would fail and post all its bodies anew.
+
+    If the tables have a ``unique_key``, the endpoint is told to skip the rows that it already has.
     """
 
     base_url: str
@@ -71,6 +73,7 @@ class Endpoint:
     transport: Transport = http_post
     retries: int = 0
     pause_seconds: float = 1
+    unique_key: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         # The HTTP client would reject such a key with an error that quotes it.
@@ -79,7 +82,8 @@ class Endpoint:
 
     def url(self, table: str) -> str:
         """The address that inserts into ``table``."""
-        return f"{self.base_url.rstrip('/')}/rest/v1/{table}"
+        address = f"{self.base_url.rstrip('/')}/rest/v1/{table}"
+        return f"{address}?on_conflict={','.join(self.unique_key)}" if self.unique_key else address
 
     def post(self, table: str, body: bytes) -> int | None:
         """Insert the JSON array ``body`` and return the status of the answer."""
@@ -90,6 +94,8 @@ class Endpoint:
             "Content-Type": "application/json",
             "Prefer": "return=minimal",
         }
+        if self.unique_key:
+            headers["Prefer"] += ",resolution=ignore-duplicates"
         status = self.transport(self.url(table), headers, body)
         for attempt in range(self.retries):
             if status not in _BUSY:

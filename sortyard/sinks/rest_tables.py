@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sortyard import storage
 from sortyard.operators.packing import BODY_RECORDS, pack_bodies, unpack_bodies
 from sortyard.operators.staging import observe, stage
-from sortyard.schema import TABLES
+from sortyard.schema import CUSTOMER_COLUMNS, KEYED_CUSTOMER_SCHEMA, TABLES
 from sortyard.sinks.endpoint import REQUEST_SCHEMA, Endpoint, Transport, dry_run, post_bodies
 from sortyard.sinks.folders import Folder
 from sortyard.sinks.tables import Inserted, OnError
@@ -33,6 +33,14 @@ class RequestJournal:
         """The folder that gets a part for each insert into ``table``."""
         return Folder(storage.child(self.path, table), write_options=_SMALL_ROW_GROUPS)
 
+    def record(self, table: str, requests: DataFrame, part: str) -> Inserted:
+        """Add the ``requests`` of the insert called ``part``, once, and count their rows."""
+        folder = self.of_table(table)
+        if folder.has_part(requests.sparkSession, part):
+            return Inserted()
+        seen = observe(requests, lambda rows: folder.append(rows, part), **_row_counts())
+        return Inserted(seen["n_delivered"] or 0, seen["n_failed"] or 0)
+
     def requests(self, spark: SparkSession) -> DataFrame:
         """One row per request."""
         accepted, alerts = (self.of_table(table).read(spark, REQUEST_SCHEMA) for table in TABLES)
@@ -44,7 +52,7 @@ class RequestJournal:
 
     def failed_records(self, spark: SparkSession) -> DataFrame:
         """The records of failed requests, ready to be inserted again."""
-        return unpack_bodies(self.requests(spark).where(~succeeded()))
+        return unpack_bodies(self.requests(spark).where(~succeeded()), KEYED_CUSTOMER_SCHEMA)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """``n_delivered`` and ``n_failed`` rows for each of the two tables."""
@@ -63,8 +71,8 @@ class RestTables:
 
     The ``journal`` keeps the bodies of failed requests, so that their rows are not lost, and with
     ``record_bodies`` those of all. A finished insert is never sent again. One that is cut short is
-    sent again in full, so delivery is at least once. Every task posts its own bodies, unless
-    ``max_connections`` shields the endpoint from a large cluster.
+    sent again in full, so delivery is at least once, or exactly once if the endpoint has a unique
+    key. Every task posts its own bodies, unless ``max_connections`` shields the endpoint.
     """
 
     endpoint: Endpoint
@@ -81,14 +89,12 @@ class RestTables:
         return cls(endpoint, RequestJournal(path), record_bodies=True)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """Records are sent in bodies."""
-        return pack_bodies(records, self.body_records, keep_nulls=self.keep_nulls)
+        """Records are sent in bodies, with their unique key if the tables have one."""
+        members = [*self.endpoint.unique_key, *CUSTOMER_COLUMNS]
+        return pack_bodies(records, self.body_records, members, keep_nulls=self.keep_nulls)
 
     def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
-        """Post the bodies to ``table``. Without any, no request is sent."""
-        journal = self.journal.of_table(table)
-        if journal.has_part(prepared.sparkSession, part):
-            return Inserted()
+        """Post the bodies to ``table`` as they are journalled. Without any, nothing is sent."""
         bodies = prepared
         if self.max_connections is not None:
             # Without staging, the few tasks that post would have to do all the parsing too.
@@ -96,8 +102,12 @@ class RestTables:
         requests = post_bodies(bodies, self.endpoint, stop_on_failure=on_error == OnError.STOP)
         if not self.record_bodies:
             requests = requests.withColumn("body", F.when(~succeeded(), F.col("body")))
-        seen = observe(requests, lambda sent: journal.append(sent, part), **_row_counts())
-        return Inserted(seen["n_delivered"] or 0, seen["n_failed"] or 0)
+        return self.journal.record(table, requests, part)
+
+    def give_up(self, table: str, prepared: DataFrame, part: str) -> Inserted:
+        """Journal all the bodies as unanswered, since there is no telling which arrived."""
+        unanswered = {"url": F.lit(self.endpoint.url(table)), "http_status": F.expr("int(NULL)")}
+        return self.journal.record(table, prepared.withColumns(unanswered), part)
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard import storage
-from sortyard.operators.staging import SPARK_FAILURES
-from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA, TABLES
+from sortyard.schema import KEYED_CUSTOMER_SCHEMA, TABLES
 from sortyard.sinks.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_STORED_SCHEMA = f"message_id bigint, record_no int, {CUSTOMER_SCHEMA}"
-
 
 class OnError(StrEnum):
     """What a failed request or batch does to the job."""
@@ -40,11 +37,14 @@ class Tables(Protocol):
     """The accepted table and the alert table."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """``records`` as the rows to send, each with its ``target_table`` and ``n_records``."""
+        """``records`` as the rows to send, each with its ``target_table``."""
 
     def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
         """Send ``prepared`` rows, unless the insert called ``part`` was finished for this table."""
 
+    def give_up(self, table: str, prepared: DataFrame, part: str) -> Inserted:
+        """Account for the rows of an insert that raised and will not be tried again."""
+
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""
 
@@ -53,7 +53,8 @@ class TableWriter:
     """Inserts accepted records and then alerts, and keeps the ``totals`` per table.
 
     With ``OnError.STOP`` a failure raises, and trying again redoes only the unfinished insert. With
-    ``OnError.CONTINUE`` it is logged, and the other table and later batches still go out.
+    ``OnError.CONTINUE`` it is logged, and the other table and later batches still go out. Only a
+    failure whose rows cannot even be accounted for then stops the job.
     """
 
     def __init__(self, tables: Tables, on_error: OnError = OnError.STOP) -> None:
@@ -89,11 +90,7 @@ class TableWriter:
             if self.on_error == OnError.STOP:
                 raise
             log.exception("batch %s failed for %s", part, table)
-        try:
-            return Inserted(n_failed=prepared.agg(F.sum("n_records")).first()[0] or 0)
-        except SPARK_FAILURES:
-            log.exception("the rows that batch %s lost cannot be counted", part)
-            return Inserted()
+            return self.tables.give_up(table, prepared, part)
 
 
 @dataclass(frozen=True)
@@ -104,12 +101,15 @@ class StoredTables:
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Records are stored one by one."""
-        return records.withColumn("n_records", F.lit(1))
+        return records
 
     def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
         """Add the records as one part. There are no requests, so any failure raises."""
-        records = prepared.drop("target_table", "n_records")
-        return Inserted(self._folder(table).append(records, part))
+        return Inserted(self._folder(table).append(prepared.drop("target_table"), part))
+
+    def give_up(self, table: str, prepared: DataFrame, part: str) -> Inserted:
+        """Count the records that were not stored."""
+        return Inserted(n_failed=prepared.count())
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any insert was finished."""
@@ -118,8 +118,10 @@ class StoredTables:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of both tables, each with its ``target_table``."""
         accepted, alerts = (
-            self._folder(table).read(spark, _STORED_SCHEMA).withColumn("target_table", F.lit(table))
-            for table in (ACCEPTED_TABLE, ALERT_TABLE)
+            self._folder(table)
+            .read(spark, KEYED_CUSTOMER_SCHEMA)
+            .withColumn("target_table", F.lit(table))
+            for table in TABLES
         )
         return accepted.union(alerts)
 

@@ -1,5 +1,6 @@
 """Streams that keep more of the topic than the two routing jobs do. Each appends exactly once."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +22,8 @@ from sortyard.schema import CUSTOMER_SCHEMA, MESSAGE_POSITION, POSITION_SCHEMA,
 from sortyard.sinks.folders import Folder
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_appending
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -45,6 +48,19 @@ class Quarantine:
         schema = f"{POSITION_SCHEMA}, reason string, id string, location string, payload binary"
         return Folder(self.path).read(spark, schema)
 
+    def release(self, spark: SparkSession, cities: Measured, released: Folder) -> int:
+        """Add the customers that ``cities`` now accepts to ``released``, and return how many.
+
+        After the list has grown, this recovers what was dropped without replaying the topic.
+        A message that is in ``released`` already is not added again.
+        """
+        known = released.read(spark, "message_id bigint")
+        accepted = accepted_messages(self.read(spark).select("message_id", "payload"), cities)
+        new = as_customer(accepted, ["message_id"]).join(known, "message_id", "left_anti")
+        n_released = released.append(new)
+        log.info("released %d messages to %s", n_released, released)
+        return n_released
+
 
 @dataclass(frozen=True)
 class DailyTable:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortyard.operators.routing import as_customer, route_total
 from sortyard.operators.staging import Measured
+from sortyard.schema import RECORD_KEY
 from sortyard.sinks.folders import numbered_part
 from sortyard.sinks.tables import Inserted, OnError, Tables, TableWriter
 from sortyard.sources.topics import Topic
@@ -46,5 +47,5 @@ def start_inserting(
     def insert(batch: DataFrame, batch_no: int) -> None:
         writer.insert(batch, numbered_part(batch_no))
 
-    routed = as_customer(route_total(messages, cities), ["message_id", "record_no", "target_table"])
+    routed = as_customer(route_total(messages, cities), [*RECORD_KEY, "target_table"])
     return start_batches(routed, insert, writer.tables, checkpoint, trigger)

@@ -34,6 +34,10 @@ SCRIPTS = {
         "redrive-alerts --alerts-folder {out}/alerts --data {data} --topic {out}/result "
         "--quarantine {out}/b " + _CITIES,
     ],
+    "release": [
+        f"follow quarantine {_FOLLOW} {_CITIES} --once --output {{out}}/dropped",
+        f"release-dropped --quarantine {{out}}/dropped {_CITIES} --always-listed Lyon {_RESULT}",
+    ],
     "ingest": ["ingest --source {root}/exports --public --topic {out}/result"],
     "watch": ["watch --source {root}/exports --topic {out}/result --checkpoint {out}/c --once"],
     "ingest-table": ["ingest-table --data {data} --topic {out}/result"],

@@ -14,7 +14,7 @@ import pytest
 from sortyard.jobs.delivery import pack_customers
 from sortyard.operators.packing import pack_bodies
 from sortyard.plans.operations import pack_request_bodies
-from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
+from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, RECORD_KEY
 from sortyard.sinks.endpoint import Endpoint
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import Inserted, OnError, TableWriter
@@ -58,6 +58,13 @@ def test_an_insert_is_an_authenticated_post(network):
     }
 
 
+def test_tables_with_a_unique_key_are_told_to_skip_known_rows(network):
+    replace(ENDPOINT, unique_key=RECORD_KEY).post("customers_usa", b"[{}]")
+    (request,) = network.requests
+    assert request.selector == "/rest/v1/customers_usa?on_conflict=message_id,record_no"
+    assert request.get_header("Prefer") == "return=minimal,resolution=ignore-duplicates"
+
+
 def test_a_refusal_gives_its_status(network):
     network.error = urllib.error.HTTPError(ENDPOINT.base_url, 503, "busy", {}, io.BytesIO())
     assert ENDPOINT.post("customers_usa", b"[{}]") == 503

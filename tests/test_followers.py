@@ -8,7 +8,9 @@ from random import Random
 
 import pytest
 
+from sortyard.operators.cities import load_cities
 from sortyard.plans.streams import SWITCH_AT
+from sortyard.sinks.folders import Folder
 from sortyard.sources.tables import DataFolder
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.alert_resolution import AlertResolutions
@@ -102,6 +104,16 @@ def test_daily_table_has_a_folder_per_date_and_hides_uncommitted_files(spark, ci
     assert keyed(table.read(spark)).keys() == {1, 2}
 
 
+def test_a_quarantined_message_is_released_only_once(spark, cities, city_lines, tmp_path):
+    topic, quarantine = FolderTopic(str(tmp_path / "topic")), Quarantine(str(tmp_path / "dropped"))
+    payloads = [payload(id="1", location="Lyon"), payload(location="Lyon")]
+    deliver(topic.path, *(message(*pair) for pair in enumerate(payloads)))
+    stream, checkpoint = topic.read_stream(spark), str(tmp_path / "checkpoint")
+    quarantine.start(stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    grown, released = load_cities(spark, lambda: city_lines, ["Lyon"]), Folder(str(tmp_path / "ok"))
+    assert [quarantine.release(spark, grown, released) for _ in range(2)] == [1, 0]
+
+
 def test_max_delay_closes_windows_to_later_messages(spark, cities, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     counts = RouteCounts(str(tmp_path / "counts"), max_delay="1 hour")

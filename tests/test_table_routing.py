@@ -3,14 +3,15 @@
 import json
 import logging
 from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sortyard.jobs.delivery import redeliver, retry_refused
-from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, MESSAGE_SCHEMA
+from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, MESSAGE_SCHEMA, RECORD_KEY
 from sortyard.sinks.folders import numbered_part
-from sortyard.sinks.rest_tables import RestTables
+from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import Inserted, OnError, StoredTables, TableWriter
 from sortyard.sources.tables import SCHEMAS
 from sortyard.sources.topics import FolderTopic
@@ -56,7 +57,7 @@ def _recorder(folder, refused=None):
     folder.mkdir(exist_ok=True)
 
     def transport(url, headers, body):
-        name = url.rpartition("/")[2]
+        name = urlsplit(url).path.rpartition("/")[2]
         with wire.open("a") as file:
             file.write(json.dumps([name, json.loads(body)]) + "\n")
         return 503 if name == refused else 201
@@ -101,11 +102,25 @@ def test_refused_rows_are_accounted_for_and_can_be_retried(spark, topic, run, tm
     recovered = replace(_recorder(tmp_path / "retry"), max_connections=1, body_records=4)
     for _ in range(2):
         retry_refused(spark, refusing.journal, TableWriter(recovered))
-    resent = bag(recovered.journal.delivered_records(spark))
-    assert resent == bag(refusing.journal.failed_records(spark))
+    resent = recovered.journal.delivered_records(spark)
+    assert bag(resent) == bag(refusing.journal.failed_records(spark), *resent.columns)
     assert sum(len(body) for _, body in _requests(tmp_path / "retry")) == N_ACCEPTED
 
 
+def test_an_insert_that_raises_is_journalled_with_its_unique_keys(spark, topic, run, tmp_path):
+    def broken(url, headers, body):
+        raise RuntimeError("made-up failure")
+
+    deliver(topic.path, message(7, LISTED), message(8, LISTED))
+    recorder = _recorder(tmp_path)
+    endpoint = replace(recorder.endpoint, unique_key=RECORD_KEY)
+    failing = RestTables(replace(endpoint, transport=broken), RequestJournal(str(tmp_path / "old")))
+    assert run(failing, OnError.CONTINUE)[ACCEPTED_TABLE] == Inserted(n_failed=2)
+    retry_refused(spark, failing.journal, TableWriter(replace(recorder, endpoint=endpoint)))
+    sent = [{"message_id": n, "record_no": 1, "id": "1", "country": "Boston"} for n in (7, 8)]
+    assert _requests(tmp_path) == [(ACCEPTED_TABLE, sent)]
+
+
 def test_a_crash_between_the_two_inserts_repeats_nothing(spark, topic, run, tmp_path):
     tables = StoredTables(str(tmp_path / "tables"))
     deliver(topic.path, message(1, LISTED), message(2, UNLISTED))
