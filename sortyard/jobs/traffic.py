@@ -58,7 +58,8 @@ def frequent_places(messages: DataFrame, share: float = 0.002) -> DataFrame:
             (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
         )
     )
-    # Spark cannot merge no sketches at all, so one row without a place goes in with the rest.
+    # Spark's last merge fails in a task that has no sketch. So the few sketches all go to one task,
+    # and a row without a place makes sure that there is at least one.
     sketches = (
         with_blank_row(places)
         .groupBy("merge_group")
@@ -67,7 +68,7 @@ def frequent_places(messages: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("place").alias("n"),
         )
     )
-    merged = sketches.selectExpr(
+    merged = sketches.repartition(1).selectExpr(
         f"approx_top_k_combine(sketch, {n_tracked}) AS sketch", "sum(n) AS n_total"
     )
     return (

@@ -31,13 +31,14 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
     assert {row[:3]: row[3] for row in estimates} == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_frequent_places_stand_out_from_more_names_than_the_sketch_tracks(table):
+def test_frequent_places_stand_out_from_more_names_than_the_sketch_tracks(table, huge):
     counts = Counter({"HOT": 20_000, "": 500, "COMMON": 130, "RARE": 55})
     counts.update(f"PLACE {number}" for number in range(40_000))
     places = list(counts.elements())
     Random(6).shuffle(places)
     payloads = [payload(location=f" {place.lower()}, x") for place in places] + [b"{}", None]
-    topic = table(MESSAGE_SCHEMA, (message(*pair) for pair in enumerate(payloads)), n_files=3)
+    rows = [message(*pair) for pair in enumerate(payloads)]
+    topic = table(MESSAGE_SCHEMA, rows, n_files=3, session=huge)
     reported = keyed(traffic.frequent_places(topic))
     assert reported.keys() == {"HOT", "", "COMMON"}
     for place, (estimate, n_total) in reported.items():
