@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.times import utc_date
 from sortyard.operators.cities import match_cities
-from sortyard.operators.coverage import coverage_segments, join_segments
+from sortyard.operators.coverage import coverage_segments, join_segments, with_least
 from sortyard.operators.ordered import OrderedGroups
 from sortyard.operators.packing import BODY_RECORDS, pack_bodies
 from sortyard.operators.routing import as_customer, judge_totally, route_total
@@ -61,6 +62,35 @@ def audit_delivery(requests: DataFrame, messages: DataFrame, cities: Measured) -
     )
 
 
+def latency(
+    requests: DataFrame, messages: DataFrame, cities: Measured, slow_seconds: int = 60
+) -> DataFrame:
+    """Per table and day, how long records took from being sent to their first successful request.
+
+    ``n_slow`` counts those that took more than ``slow_seconds``. Undelivered records are left out.
+    """
+    successes = requests.where(succeeded())
+    first_success = {
+        f"{table}_delivered_at": F.when(F.col("target_table") == table, F.col("requested_at"))
+        for table in TABLES
+    }
+    covered = stage(coverage_segments(successes, messages, n=F.lit(True)).where("n > 0"))
+    timed = join_segments(messages, stage(with_least(covered, successes, **first_success)))
+    waited = F.unix_micros(_own_table("delivered_at")) - F.unix_micros("sent_at")
+    return (
+        route_total(timed, cities, ["location"])
+        .withColumn("seconds", waited / 1_000_000)
+        .where(F.isnotnull("seconds"))
+        .groupBy("target_table", utc_date("sent_at").alias("sent_date"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(F.col("seconds") > slow_seconds).alias("n_slow"),
+            F.min("seconds").alias("min_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+
+
 def lost_records(requests: DataFrame, messages: DataFrame, cities: Measured) -> DataFrame:
     """The records that only failed requests carried, with ``n_failed``, the number of those.
 
@@ -132,9 +162,9 @@ def _request_coverage(requests: DataFrame, messages: DataFrame) -> DataFrame:
     return coverage_segments(requests.distinct(), messages, **kinds)
 
 
-def _own_table(result: str) -> Column:
-    """The number of requests with that ``result`` that cover a record and went to its table."""
+def _own_table(suffix: str) -> Column:
+    """Of a segment's two columns that end in ``suffix``, the one for the record's own table."""
     is_accepted = F.col("target_table") == ACCEPTED_TABLE
-    return F.when(is_accepted, F.col(f"{ACCEPTED_TABLE}_{result}")).otherwise(
-        F.col(f"{ALERT_TABLE}_{result}")
+    return F.when(is_accepted, F.col(f"{ACCEPTED_TABLE}_{suffix}")).otherwise(
+        F.col(f"{ALERT_TABLE}_{suffix}")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sortyard.operators.ordered import OrderedGroups
 from sortyard.operators.skew import broadcast_if_small
-from sortyard.operators.staging import Measured
+from sortyard.operators.staging import Measured, stage
 
 # Segments never cross a multiple of 2 ** _BUCKET_BITS, which makes the range join an equi-join.
 _BUCKET_BITS = 7
@@ -65,5 +65,35 @@ def join_segments(rows: DataFrame, segments: Measured) -> DataFrame:
     )
 
 
+def with_least(segments: Measured, ranges: DataFrame, **values: Column) -> DataFrame:
+    """Add to each segment the least of each of ``values`` over the ``ranges`` that hold it.
+
+    Unlike a count, a least value cannot be taken back where a range ends. So each range is written
+    as a few aligned blocks of 1, 2, 4, ... offsets, and a segment looks up its block of each size.
+    The segments must have been cut at the ends of these ranges.
+    """
+    least = [F.min(name).alias(name) for name in values]
+    blocks = stage(
+        ranges.where("from_offset < until_offset")
+        .withColumns(values)
+        .withColumn("bits", F.expr("explode(sequence(0, length(bin(until_offset - from_offset))))"))
+        .withColumn("first", F.expr("shiftright(from_offset - 1, bits) + 1"))
+        .withColumn("last", F.expr("shiftright(until_offset, bits) - 1"))
+        .where("first <= last")
+        .withColumn("block", F.explode(F.array("first", "last")))
+        .groupBy(F.col("partition_id").alias("segment_partition"), "bits", "block")
+        .agg(*least),
+        widest=F.max("bits"),
+    )
+    sizes = F.sequence(F.lit(0), F.lit(blocks.metrics["widest"] or 0))
+    return (
+        segments.rows.withColumn("bits", F.explode(sizes))
+        .withColumn("block", F.expr("shiftright(start, bits)"))
+        .join(broadcast_if_small(blocks), ["segment_partition", "bits", "block"], "left")
+        .groupBy(*segments.rows.columns)
+        .agg(*least)
+    )
+
+
 def _bucket(offset: str) -> Column:
     return F.shiftright(offset, _BUCKET_BITS)

@@ -26,6 +26,12 @@ def audit_table_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.audit_delivery(data["request_log"], data.messages, data.load_cities())
 
 
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and day, how long records took to reach the database, and how many were slow."""
+    data = DataFolder(spark, data_dir)
+    return delivery.latency(data["request_log"], data.messages, data.load_cities())
+
+
 def redeliver_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the records that failed requests lost to a request recorder, and return them."""
     data = DataFolder(spark, data_dir)

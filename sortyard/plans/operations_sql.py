@@ -1,7 +1,7 @@
 """The results of :mod:`sortyard.plans.operations` in DuckDB's SQL."""
 
 from sortyard.plans.messages_sql import TOTAL
-from sortyard.plans.sql_parts import CUSTOMER, SINKS
+from sortyard.plans.sql_parts import CUSTOMER, SINKS, utc_date
 
 _REQUESTS = """
 SELECT DISTINCT *, coalesce(http_status BETWEEN 200 AND 299, false) AS succeeded FROM request_log
@@ -9,6 +9,7 @@ SELECT DISTINCT *, coalesce(http_status BETWEEN 200 AND 299, false) AS succeeded
 
 _COVERED = f"""
 SELECT message_id, record_no, records.target_table, records.partition_id, {CUSTOMER},
+       sent_at, min(requested_at) FILTER (succeeded) AS delivered_at,
        count(*) FILTER (succeeded) AS n_succeeded, count(*) FILTER (NOT succeeded) AS n_failed
 FROM ({TOTAL}) records LEFT JOIN ({_REQUESTS}) requests
   ON requests.target_table = records.target_table AND requests.partition_id = records.partition_id
@@ -29,6 +30,14 @@ SELECT target_table, partition_id,
 FROM ({_COVERED}) GROUP BY ALL
 """
 
+DELIVERY_LATENCY = f"""
+SELECT target_table, {utc_date("sent_at")} AS sent_date, count(*) AS n_records,
+       count(*) FILTER (seconds > 60) AS n_slow,
+       min(seconds) AS min_seconds, max(seconds) AS max_seconds
+FROM (SELECT *, (epoch_us(delivered_at) - epoch_us(sent_at)) / 1000000 AS seconds FROM ({_COVERED}))
+WHERE n_succeeded > 0 GROUP BY ALL
+"""
+
 REDELIVER_FAILED_REQUESTS = f"""
 SELECT message_id, record_no, target_table, {CUSTOMER}, n_failed
 FROM ({_COVERED}) WHERE n_failed > 0 AND n_succeeded = 0

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard import storage
+from sortyard.operators.staging import SPARK_FAILURES
 from sortyard.schema import KEYED_CUSTOMER_SCHEMA, TABLES
 from sortyard.sinks.folders import Folder
 
@@ -53,8 +54,7 @@ class TableWriter:
     """Inserts accepted records and then alerts, and keeps the ``totals`` per table.
 
     With ``OnError.STOP`` a failure raises, and trying again redoes only the unfinished insert. With
-    ``OnError.CONTINUE`` it is logged, and the other table and later batches still go out. Only a
-    failure whose rows cannot even be accounted for then stops the job.
+    ``OnError.CONTINUE`` it is logged, and the other table and later batches still go out.
     """
 
     def __init__(self, tables: Tables, on_error: OnError = OnError.STOP) -> None:
@@ -90,7 +90,11 @@ class TableWriter:
             if self.on_error == OnError.STOP:
                 raise
             log.exception("batch %s failed for %s", part, table)
+        try:
             return self.tables.give_up(table, prepared, part)
+        except SPARK_FAILURES:
+            log.exception("the rows of batch %s for %s are lost uncounted", part, table)
+            return Inserted()
 
 
 @dataclass(frozen=True)

@@ -72,8 +72,8 @@ class FolderTopic(Folder):
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, which writes at least once.
 
-    ``options`` go to the connector, for example ``minPartitions`` to split a busy partition over
-    several tasks. They may hold credentials and are kept out of ``repr``.
+    ``options`` go to the connector and override the defaults below. They may hold credentials and
+    are kept out of ``repr``.
     """
 
     servers: str

@@ -87,11 +87,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         root = tempfile.gettempdir()
     folder = child(root, f"sortyard-{label}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     if removals := _removals.get():
-        removals.callback(file_system.delete, location, True)
-    else:
-        file_system.deleteOnExit(location)
+        removals.callback(_remove_scratch, file_system, location)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
     return folder
 
 
@@ -103,6 +102,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _remove_scratch(file_system: JavaObject, location: JavaObject) -> None:
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _locate(
     spark: SparkSession, path: str, settings: Mapping[str, str] | None = None
 ) -> tuple[JavaObject, JavaObject]:

@@ -1,4 +1,4 @@
-"""Column expressions for text, cells, typed values and times."""
+"""Column expressions for text, cells, typed values and times. All damaged text is made up."""
 
 import base64
 import csv

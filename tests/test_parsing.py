@@ -38,6 +38,9 @@ PAYLOADS = [
     b"42",
     b"not json",
     b"\xff\xfe\x00",
+    b" \xf0",
+    b"\x80{}",
+    b'{"id": "\xf0"}',
     " ".encode(),
     b" \t\r\n",
     b"",

@@ -12,6 +12,7 @@ from tests.support.stated import STATEMENTS, assert_stated
 SIZE_DEPENDENT = (
     "audit_table_delivery",
     "customer_location_history",
+    "delivery_latency",
     "endpoint_outages",
     "expired_offset_ranges",
     "find_city_in_location",

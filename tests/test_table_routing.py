@@ -1,4 +1,7 @@
-"""The table job: what it sends, and how it deals with refusals, crashes and expired messages."""
+"""The table job: what it sends, and how it deals with refusals, crashes and expired messages.
+
+All payloads and failures are made up for the test.
+"""
 
 import json
 import logging
@@ -141,6 +144,14 @@ def test_a_failed_batch_can_be_logged_and_passed(topic, run, tmp_path, caplog):
     assert f"failed for {ACCEPTED_TABLE}" in caplog.text
 
 
+def test_even_an_unreadable_batch_can_be_passed(topic, run, tmp_path, caplog):
+    deliver(topic.path).write_bytes(b"made-up damage in place of Parquet")
+    deliver(topic.path, message(1, LISTED))
+    totals = run(StoredTables(str(tmp_path / "tables")), OnError.CONTINUE)
+    assert totals == {ACCEPTED_TABLE: Inserted(1), ALERT_TABLE: Inserted()}
+    assert "lost uncounted" in caplog.text
+
+
 def test_messages_that_expire_unread_are_passed_over(spark, topic, run, tmp_path):
     tables = StoredTables(str(tmp_path / "tables"))
     expiring = deliver(topic.path, message(1, LISTED))
