@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,29 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return keep_if_shuffled(_relabel(rows, labels, "node", "component"), labels)
 
 
+def smallest_reachable(edges: DataFrame) -> Measured:
+    """For each ``node`` with an edge to another, as ``label`` the least node of its component."""
+    labels = _components(edges, step=0)
+    if labels.metrics.get("are_smallest"):
+        return labels
+    least = stage(labels.rows.groupBy("label").agg(F.min("node").alias("least")))
+    return stage(lookup(labels.rows, least, ["label"]).selectExpr("node", "least AS label"))
+
+
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``a``-``b`` to a graph in memory, by hooking roots and halving paths.
+
+    ``roots`` and the result hold, for each position, the least position of its component.
+    """
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+    return roots
+
+
 def _components(edges: DataFrame, step: int) -> Measured:
     """A ``label`` for each ``node`` that has an edge."""
     links = stage(
@@ -36,7 +60,8 @@ def _components(edges: DataFrame, step: int) -> Measured:
         .distinct()
     )
     if links.n_rows <= TASK_EDGES.of(edges.sparkSession):
-        return stage(links.rows.coalesce(1).mapInArrow(_label_rest, "node bigint, label bigint"))
+        labels = stage(links.rows.coalesce(1).mapInArrow(_label_rest, "node bigint, label bigint"))
+        return replace(labels, metrics={"are_smallest": True})
     leaders = stage(_leaders(links.rows, step))
     merged = _relabel(_relabel(links.rows, leaders, "a", "new_a"), leaders, "b", "new_b")
     smaller = _components(merged.selectExpr("new_a AS a", "new_b AS b"), step + 1)
@@ -58,17 +83,10 @@ def _relabel(rows: DataFrame, labels: Measured, column: str, into: str) -> DataF
 
 
 def _label_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the bounded graph that contraction leaves, by hooking roots and halving paths."""
+    """Label the bounded graph that contraction leaves."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = positions.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        apart = parent[a] != parent[b]
-        a, b = parent[a[apart]], parent[b[apart]]
-    yield pa.record_batch({"node": nodes, "label": nodes[parent]})
+    roots = merge_roots(np.arange(len(nodes)), *positions.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "label": nodes[roots]})

@@ -58,20 +58,41 @@ def keep_if_shuffled(joined: DataFrame, side: Measured) -> DataFrame:
     return joined if small_enough(side) else stage(joined).rows
 
 
-def lookup(rows: DataFrame, side: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    side: Measured,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, a table or a stream with any skew, to a ``side`` with few rows per key.
 
-    A small side is broadcast and ``rows`` stay where they are. Otherwise both are shuffled, with
-    the rows of each hot key salted over several tasks. The salt is a hash of the whole row, so a
-    retried task sends every row to the same place again; ``rows`` should carry their identity.
+    A small side is broadcast and ``rows`` stay where they are; otherwise see :func:`salted_join`.
     """
     if small_enough(side):
         return rows.join(F.broadcast(side.rows), list(on), how)
-    pieces = F.lit(_STREAM_PIECES) if rows.isStreaming else pieces_per_key(rows, on)
+    return salted_join(rows, side.rows, on, how, keys_from)
+
+
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides of a join, with the ``rows`` of each hot key salted over several tasks.
+
+    The salt is a hash of the whole row, so a retried task sends every row to the same place again;
+    ``rows`` should carry their identity. Hot keys are found by sampling ``rows``. Where those are
+    costly to compute, pass a stored table with the same keys as ``keys_from``.
+    """
+    sampled = rows if keys_from is None else keys_from
+    pieces = F.lit(_STREAM_PIECES) if sampled.isStreaming else pieces_per_key(sampled, on)
     if pieces is None:
-        return rows.join(side.rows, list(on), how)
+        return rows.join(side, list(on), how)
     salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
-    copies = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 

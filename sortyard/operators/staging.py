@@ -38,13 +38,13 @@ class Measured:
         return replace(self, rows=self.rows.where(condition))
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Measured:
+def stage(rows: DataFrame, compression: str | None = None, **metrics: Column) -> Measured:
     """Compute ``rows`` once into a scratch table, measuring them and ``metrics`` on the way."""
     spark = rows.sparkSession
     path = storage.child(storage.scratch_folder(spark, "stage"), "rows")
     seen = observe(
         rows,
-        lambda observed: observed.write.parquet(path),
+        lambda observed: observed.write.parquet(path, compression=compression),
         n_rows=F.count("*"),
         n_bytes=F.sum(_row_bytes(rows.schema)),
         **metrics,

@@ -40,6 +40,12 @@ def absolute_path(spark: SparkSession, path: str, settings: Mapping[str, str] |
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, for readers that lack Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark does not hide; none if it is absent."""
     file_system, location = _locate(spark, folder)
