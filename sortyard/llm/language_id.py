@@ -137,6 +137,8 @@ def _descend(texts: pa.Array, classes: np.ndarray, n_classes: int) -> np.ndarray
     quads, bounds = _quads(texts)
     embeddings = random.uniform(-1, 1, (1 << _BUCKET_BITS, _DIMENSIONS)) / _DIMENSIONS**2
     weights = random.normal(size=(_DIMENSIONS, n_classes))
+    # Mere gaps must favour no language, or they would decide for a text in an unknown script.
+    gaps = np.concatenate(list(_buckets(np.frombuffer(b"    ", "<u4"))))
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
         chosen = random.integers(len(texts), size=(_TEXTS_PER_STEP, 1))
         shape = (_TEXTS_PER_STEP, _POSITIONS_PER_TEXT)
@@ -147,6 +149,7 @@ def _descend(texts: pa.Array, classes: np.ndarray, n_classes: int) -> np.ndarray
         step = rate * error @ weights.T / buckets.shape[1]
         weights -= rate * hidden.T @ error / _TEXTS_PER_STEP
         np.subtract.at(embeddings, buckets, step[:, None])
+        embeddings[gaps] = 0
     return np.ascontiguousarray((embeddings @ weights).T, np.float32)
 
 

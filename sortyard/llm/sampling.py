@@ -44,7 +44,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> L
     draw depends only on the ids. Rows with a null id or label are left out, and an id counts once
     for each of its labels.
     """
-    labels = labels.select(document_id(), "label").dropna()
+    labels = labels.select(document_id(), "label").dropna().distinct()
     counts = labels.groupBy("label").agg(F.count("*").alias("label_rows"))
     counts = counts.orderBy(F.desc("label_rows"), "label").limit(bound.max_rows)
     order = ("turn", "label", "doc_id")
@@ -52,7 +52,6 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> L
         labels.join(F.broadcast(counts), "label")
         .withColumn("turn", uniform("doc_id") * F.col("label_rows"))
         .where(F.col("turn") < 2 * bound.max_rows)
-        .distinct()
         .orderBy(*order)
         .limit(bound.max_rows)
     )
