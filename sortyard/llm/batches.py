@@ -61,7 +61,7 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
 def regrouped(
     batches: Iterable[pa.RecordBatch], column: str, n_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Like :func:`sliced`, but the cuts do not depend on where one batch ends and another begins."""
+    """Like :func:`sliced`, but the cuts do not depend on where the given batches end."""
 
     def numbered() -> Iterator[pa.RecordBatch]:
         passed = 0
@@ -74,7 +74,7 @@ def regrouped(
 
 
 def derived(derive: Derive, schema: str, text: Column, *more: Column) -> Column:
-    """The columns of ``schema`` (DDL), which ``derive`` makes of slices of ``text`` and ``more``."""
+    """The columns of ``schema`` that ``derive`` makes of slices of ``text`` and ``more``."""
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 

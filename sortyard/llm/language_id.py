@@ -26,7 +26,7 @@ _GRAM_MASKS = tuple(np.uint32((1 << 8 * n_bytes) - 1) for n_bytes in (2, 3, 4))
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # ASCII other than letters says little about a language, and counts as a gap between words.
-_LETTERS_ONLY = np.array([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
+_LETTERS_ONLY = np.uint8([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)])
 
 _STEPS = 1500
 _TEXTS_PER_STEP = 32
@@ -84,12 +84,12 @@ class LanguageModel:
         scale = self.sharpness * lengths / (lengths + self.half_length)
         return _softmax(mean_logits * scale[:, None])
 
-    def _calibrated(self, texts: pa.Array, classes: np.ndarray, precision: float) -> "LanguageModel":
-        """Scale the scores to fit held-out texts, and reject enough to be right in ``precision``."""
+    def calibrated(self, texts: pa.Array, classes: np.ndarray, precision: float) -> "LanguageModel":
+        """Scale the scores to fit held-out texts, and reject enough to reach ``precision``."""
         parts = zip(*(self._mean_logits(texts[part]) for part in slices(texts)))
         evidence = [np.concatenate(part) for part in parts]
 
-        # As in Platt scaling, the targets stop short of 1, or a flawless sample would claim certainty.
+        # As in Platt scaling the targets are softened, or a flawless sample would claim certainty.
         targets = np.eye(len(self.languages))[classes] + 1 / len(classes) / len(self.languages)
 
         def loss(model: LanguageModel) -> float:
@@ -123,12 +123,13 @@ def fit_language_model(
     present, classes = np.unique(sample.classes[usable], return_inverse=True)
     held_out = np.zeros(len(texts), bool)
     for number in range(len(present)):
-        held_out[np.flatnonzero(classes == number)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+        own = np.flatnonzero(classes == number)
+        held_out[own[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     logits = _descend(texts.filter(~held_out), classes[~held_out], len(present))
     model = LanguageModel(tuple(sample.labels[number] for number in present), logits)
     if not held_out.any():
         return model
-    return model._calibrated(texts.filter(held_out), classes[held_out], precision)
+    return model.calibrated(texts.filter(held_out), classes[held_out], precision)
 
 
 def _descend(texts: pa.Array, classes: np.ndarray, n_classes: int) -> np.ndarray:

@@ -25,14 +25,14 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 
 def cycling_weights(*weights: float) -> Column:
-    """``weights`` dealt out in turn to the sources, by the code points of their names, null last."""
+    """``weights`` dealt to the sources in turn, by their names' code points, null last."""
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     return F.lit([float(weight) for weight in weights])[turn % len(weights)]
 
 
 @dataclass(frozen=True)
 class Mix:
-    """For each source, its ``source_size``, the ``target`` size in the mix, and their ratio ``rate``."""
+    """For each source its ``source_size``, its ``target``, their ratio ``rate``, and a ``seed``."""
 
     sources: Measured
 
@@ -53,13 +53,14 @@ class Mix:
         their weights, as far as they can take it. A null source is a source of its own. One without
         words, or whose weight is null or not positive, gets nothing.
 
-        Chance alone can miss the target of a source with few documents by far. Each source therefore
+        Chance alone can miss the target of a source with few documents by far, so each source
         takes the one of ``seeds`` that comes closest; pass a single seed for independent draws.
         """
         if budget < 0 or max_repeats < 1 or not seeds:
             raise ValueError("a mix needs a budget of at least 0, a repeat and a seed")
         size = word_count() if size is None else F.coalesce(size, F.lit(0))
-        sizes = stage(docs.select("source", _source_key(), _document_key(), size.alias("size"))).rows
+        sized = docs.select("source", _source_key(), _document_key(), size.alias("size"))
+        sizes = stage(sized).rows
         sources = (
             sizes.groupBy("source")
             .agg(F.sum("size").alias("source_size"))
@@ -96,14 +97,15 @@ class Mix:
         agree and repeated rows fare alike. A source that the plan does not know gets none.
         """
         row = F.struct(*names_except(docs, ("source_size", "target", "copies"))).alias("row")
-        rated = lookup(docs.select(row, _source_key(), _document_key()), self.sources, ["source_key"])
+        keyed = docs.select(row, _source_key(), _document_key())
+        rated = lookup(keyed, self.sources, ["source_key"])
         copies = F.coalesce(_copies(F.col("seed")), F.lit(0)).alias("copies")
         return rated.select("row.*", "source_size", "target", copies)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row of ``docs``, unchanged, as often as :meth:`with_copies` says."""
-        counted = self.with_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("whole")))
-        return counted.select(F.inline(F.array_repeat("whole", "copies")))
+        rows = docs.select("doc_id", "text", "source", F.struct("*").alias("whole"))
+        return self.with_copies(rows).select(F.inline(F.array_repeat("whole", "copies")))
 
 
 def _with_closest_seed(sizes: DataFrame, rates: Measured, seeds: Sequence[int]) -> DataFrame:

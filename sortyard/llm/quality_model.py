@@ -48,17 +48,19 @@ class QualityModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def grade(self, docs: DataFrame, least_grade: float, least_probability: float = 0.5) -> DataFrame:
+    def grade(
+        self, docs: DataFrame, least_grade: float, least_probability: float = 0.5
+    ) -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` and ``kept``, each row judged by its text.
 
         The tail is the probability of ``least_grade`` or better, and a row is kept if it reaches
         ``least_probability``. A text that is null or has no words has no expected grade, a tail of
         0, and is not kept. A model that saw no ratings gives neither figure and keeps all others.
         """
-        predict = partial(self._predict, least_grade=least_grade, least_probability=least_probability)
-        return with_derived(docs, predict, "expected_grade double, tail_probability double, kept boolean")
+        schema = "expected_grade double, tail_probability double, kept boolean"
+        return with_derived(docs, partial(self._predict, least_grade, least_probability), schema)
 
-    def _predict(self, texts: pa.Array, least_grade: float, least_probability: float) -> dict:
+    def _predict(self, least_grade: float, least_probability: float, texts: pa.Array) -> dict:
         features, values, n_features = _features(texts)
         has_words = n_features > 0
         if not len(self.grades):

@@ -35,8 +35,8 @@ class Rules:
 
     Distances range from 0 to 1. A short text strays from its reference by chance, so each squared
     limit is raised by ``noise_allowance`` times the divergence to be expected at that length, and
-    below ``min_compared_words`` none applies. A language needs ``min_reference_words`` in texts that
-    pass the base rules to have a reference.
+    below ``min_compared_words`` none applies. A language needs ``min_reference_words`` in texts
+    that pass the base rules to have a reference.
     """
 
     min_words: int = 20
@@ -76,7 +76,7 @@ def check_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         compared = compared.withColumn(distance, js_distance(counts, F.col(f"{kind}_reference")))
         noise = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * F.col("n_words"))
         diverges |= F.col(distance) ** 2 > limit**2 + rules.noise_allowance * noise
-    is_rejected = F.coalesce((F.col("n_words") >= rules.min_compared_words) & diverges, F.lit(False))
+    is_rejected = (F.col("n_words") >= rules.min_compared_words) & diverges.eqNullSafe(True)
     kept = (~F.col("base_failed") & ~is_rejected).alias("kept")
     distances = [f"{kind}_distance" for kind in limits]
     return compared.select("doc_id", *_BASE_COLUMNS, "base_failed", kept, *distances)
@@ -100,7 +100,7 @@ def _common_words(texts: DataFrame, rules: Rules) -> Measured:
         .groupBy("lang", "word")
         .count()
     )
-    # Inside the order, the pattern is tried once for each distinct word; as a filter, on every word.
+    # In the order the pattern meets each distinct word once; as a filter it would meet every word.
     is_lettered = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
     order = Window.partitionBy("lang").orderBy(is_lettered.desc(), F.desc("count"), "word")
     ranked = counts.withColumn("rank", F.row_number().over(order))
@@ -173,9 +173,11 @@ def _repeat_words(words: Column, window: int) -> Column:
         return F.sort_array(F.filter(passages, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        # The last window has no successor, and least() passes over the null.
-        fresh = F.transform(repeats, lambda start, i: F.least(F.get(repeats, i + 1) - start, F.lit(window)))
-        return _total(fresh)
+        def before_next(start: Column, i: Column) -> Column:
+            # The last window has no successor, and least() passes over the null.
+            return F.least(F.get(repeats, i + 1) - start, F.lit(window))
+
+        return _total(F.transform(repeats, before_next))
 
     count = _let(_let(F.sort_array(F.transform(starts, passage_at)), repeated_starts), covered)
     has_none = (n_windows < 2) | (F.size(F.array_distinct(hashes)) == n_windows)

@@ -37,7 +37,7 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, recall: float) -> "Quantiser":
-        """Learn from unit vectors in random order, and probe enough to find ``recall`` of all pairs.
+        """Learn from unit vectors in random order, with probes enough for ``recall`` of all pairs.
 
         The share is measured on vectors held out from learning: once with made-up partners right at
         the cosine ``threshold``, which are the hardest to find, and once on their real pairs.
@@ -75,7 +75,7 @@ class Quantiser:
         return codes.astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
 
     def squared_distances(self, codes: np.ndarray, list_no: int, queries: np.ndarray) -> np.ndarray:
-        """From the coded points of one list (rows) to exact ``queries`` (columns), by table lookup."""
+        """From a list's coded points (rows) to exact ``queries`` (columns), by table lookup."""
         parts = np.hsplit(queries - self.centres[list_no], len(self.codebooks))
         distances = np.zeros((len(codes), len(queries)), np.float32)
         for codebook, part, column in zip(self.codebooks, parts, codes.T):

@@ -32,7 +32,7 @@ class Symbols:
 
     @classmethod
     def of(cls, words: np.ndarray, context_words: float) -> "Symbols":
-        """Recompress hashed ``words`` as long as contexts stay within ``context_words`` on average."""
+        """Recompress hashed ``words`` while the average context stays within ``context_words``."""
         positions = np.arange(len(words), dtype=np.int32)
         symbols = cls(words, positions, positions, len(words))
         # A round looks at three more symbols, and merges one pair in every four symbols.
@@ -49,7 +49,7 @@ class Symbols:
         return self._replaced(combine(self.names[heads], ends - heads), heads - 1, ends)
 
     def with_pairs_named(self) -> "Symbols":
-        """One symbol for each pair. An opening symbol looks to its right, a closing one to its left."""
+        """One symbol for each pair. An opening symbol looks right, a closing one left."""
         opens = self.names.view(np.int64) < 0
         is_paired = np.append(opens[:-1] & ~opens[1:], False)
         heads = np.flatnonzero(~np.roll(is_paired, 1))
@@ -57,14 +57,15 @@ class Symbols:
         rightmost = heads + opens[heads]
         return self._replaced(names, rightmost - 1, rightmost)
 
-    def _replaced(self, names: np.ndarray, leftmost: np.ndarray, rightmost: np.ndarray) -> "Symbols":
-        first = np.append(self.first, np.int32(-1))[leftmost]
-        last = np.append(self.last, np.int32(self.n_words))[rightmost]
+    def _replaced(self, names: np.ndarray, left: np.ndarray, right: np.ndarray) -> "Symbols":
+        """New symbols, each of which took a look at the old ones from ``left`` to ``right``."""
+        first = np.append(self.first, np.int32(-1))[left]
+        last = np.append(self.last, np.int32(self.n_words))[right]
         return Symbols(names, first, last, self.n_words)
 
 
 class Spans:
-    """Summaries of all spans of up to ``max_length`` values, from pairs, pairs of pairs and so on."""
+    """Summaries of all spans of up to ``max_length`` values, built from pairs of pairs."""
 
     def __init__(self, values: np.ndarray, max_length: int, merge: Callable = combine) -> None:
         self._levels = np.tile(values, (max_length.bit_length(), 1))

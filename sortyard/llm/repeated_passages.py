@@ -87,7 +87,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     keyed = keyed.repartition(n_tasks, *_DOCUMENT)
 
     def findings(rows: DataFrame, describe: Callable, settle: _Settle) -> DataFrame:
-        send = partial(_send, describe=partial(describe, window=window), settle=settle, n_buckets=n_buckets)
+        describe = partial(describe, window=window)
+        send = partial(_send, describe=describe, settle=settle, n_buckets=n_buckets)
         # What a task settles by itself depends on the order of its rows, which a retry must repeat.
         sent = rows.sortWithinPartitions(*_DOCUMENT).mapInArrow(send, "bucket int, records binary")
         met = sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
@@ -161,8 +162,8 @@ def _merged(findings: np.ndarray) -> np.ndarray:
     findings = _sorted(findings, (*_DOCUMENT, "state", "start"))
     is_head = changes(findings["place"], findings["tie"], findings["state"])
     is_head[1:] |= np.diff(findings["start"]) != findings["n_windows"][:-1]
-    merged = findings.compress(is_head)
-    merged["n_windows"] = sums(findings["n_windows"], np.append(np.flatnonzero(is_head), len(findings)))
+    merged, bounds = findings.compress(is_head), np.flatnonzero(np.append(is_head, True))
+    merged["n_windows"] = sums(findings["n_windows"], bounds)
     merged["anchor"] = merged["name"] = 0
     return merged
 
@@ -219,15 +220,16 @@ def _records(docs: pa.RecordBatch, doc: np.ndarray, **fields: np.ndarray) -> np.
 
 def _unnest(findings: pa.Array) -> list[np.ndarray]:
     """The row, ``start``, ``n_windows`` and ``state`` of each element of the lists ``findings``."""
-    return [np.asarray(column) for column in (pc.list_parent_indices(findings), *findings.flatten().flatten())]
+    columns = pc.list_parent_indices(findings), *findings.flatten().flatten()
+    return [np.asarray(column) for column in columns]
 
 
 def _cut(texts: pa.Array, findings: pa.Array, window: int) -> dict:
     words = Words.of(texts)
     doc, first, beyond = _covered_words(words, findings, window)
-    # The white space after a text's last word ends with the text, not at the next text's first word.
-    next_starts = np.append(words.starts, len(words.data))[beyond]
-    holes = np.stack([words.starts[first], np.minimum(next_starts, words.byte_bounds[doc + 1])], axis=1)
+    # A hole reaches to the next word, or to the end of its text.
+    ends = np.minimum(np.append(words.starts, len(words.data))[beyond], words.byte_bounds[doc + 1])
+    holes = np.stack([words.starts[first], ends], axis=1)
     lengths = np.diff(holes.ravel(), prepend=0, append=len(words.data))
     kept = words.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
     bounds = np.searchsorted(doc, np.arange(len(texts) + 1))

@@ -23,7 +23,7 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class LabelledTexts:
-    """Text ``i`` has the label ``labels[classes[i]]``; ``label_rows`` counts each in all the data."""
+    """Text ``i`` has the label ``labels[classes[i]]``; ``label_rows`` are the full counts."""
 
     texts: pa.Array
     classes: np.ndarray

@@ -9,12 +9,12 @@ from sortyard.llm.columns import uniform, whole_text
 PROGRAMMING_WORDS = """
     access account address admin api application array async auth backup base buffer build cache
     callback check class client cloud column command config connection content context controller
-    count create customer data database date debug default delete description directory docs download
-    element error event exception export factory field file filter folder format function get group
-    handler header host http id image index input item java job json key length library link list
-    load local log manager map max message method model module name network new next null number
-    object option output package page param parse path product project public query queue read
-    request resource response result row schema search server service session set settings size
+    count create customer data database date debug default delete description directory docs
+    download element error event exception export factory field file filter folder format function
+    get group handler header host http id image index input item java job json key length library
+    link list load local log manager map max message method model module name network new next null
+    number object option output package page param parse path product project public query queue
+    read request resource response result row schema search server service session set settings size
     source src static status string system table target test thread time type update url user utils
     value version view window with wrapper write xml zone
 """.split()
@@ -22,7 +22,9 @@ PROGRAMMING_WORDS = """
 _PLAIN_WORD = r"(?<![^\s(])[A-Za-z][a-z]+(?![^\s.,;:!?)])"
 
 
-def labelled_strings(docs: DataFrame, max_documents: int = 2_000, per_document: int = 32) -> DataFrame:
+def labelled_strings(
+    docs: DataFrame, max_documents: int = 2_000, per_document: int = 32
+) -> DataFrame:
     """``per_document`` rows of ``value`` and ``is_secret`` of either kind for each sampled text.
 
     Ordinary values are words from all over at most ``max_documents`` texts of ``docs``, and of

@@ -37,6 +37,7 @@ _ROUNDING = 1e-4
 
 _FINGERPRINT = ("first_hash", "second_hash")
 _CODED_SCHEMA = "probes array<int>, codes binary, error float"
+_FOUND_SCHEMA = "number bigint, n_links bigint, node bigint, root bigint"
 
 
 def embedding_groups(
@@ -71,10 +72,7 @@ def embedding_groups(
     )
     quantiser = _fit(distinct, threshold, recall, max_sample)
     search = partial(_search, quantiser=quantiser, threshold=threshold)
-    found = stage(
-        _tiles(distinct.rows, quantiser)
-        .mapInArrow(search, "number bigint, n_links bigint, node bigint, root bigint")
-    ).rows
+    found = stage(_tiles(distinct.rows, quantiser).mapInArrow(search, _FOUND_SCHEMA)).rows
 
     further = found.groupBy("number").agg(F.sum("n_links").alias("n_further"))
     counted = distinct.rows.join(further, "number", "left").selectExpr(
@@ -122,15 +120,11 @@ def _tiles(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
         alike = stretches(embeddings.value_lengths().to_numpy())
         return pa.concat_arrays([_code(embeddings[part], quantiser) for part in alike])
 
-    index = stage(
-        distinct.select("number", "node", "n_copies", "embedding", F.inline(F.array(code("embedding"))))
-    ).rows
+    vector = ("number", "node", "n_copies", "embedding")
+    index = stage(distinct.select(*vector, F.inline(F.array(code("embedding"))))).rows
     members = index.withColumns({"list_no": F.col("probes")[0], "is_member": F.lit(True)})
     queries = index.select(
-        "number",
-        "node",
-        "n_copies",
-        "embedding",
+        *vector,
         F.col("probes")[0].alias("home"),
         F.explode("probes").alias("list_no"),
         F.lit(False).alias("is_member"),
@@ -169,8 +163,8 @@ def _code(embeddings: pa.Array, quantiser: Quantiser) -> pa.Array:
     points = quantiser.project(_units(embeddings))
     probes = quantiser.probes(points)
     codes, errors = quantiser.encode(points, probes[:, 0])
-    lists = pa.FixedSizeListArray.from_arrays(probes.ravel(), probes.shape[1])
-    columns = {"probes": lists.cast(pa.list_(pa.int32())), "codes": to_binary(codes), "error": errors}
+    lists = pa.ListArray.from_arrays(np.arange(len(probes) + 1) * probes.shape[1], probes.ravel())
+    columns = {"probes": lists, "codes": to_binary(codes), "error": errors}
     return pa.record_batch(columns).to_struct_array()
 
 
@@ -196,7 +190,7 @@ def _linked_rows(
     """Row numbers of the members and queries of ``tile`` that are linked.
 
     A member is within its coding error of what its codes say, so the table lookup, widened by that
-    error, misses nothing. Where two vectors find each other, the query with the lower number counts.
+    error, misses nothing. Of two vectors that find each other, the lower number's find counts.
     """
     is_member = np.asarray(tile["is_member"])
     members, all_queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
@@ -208,8 +202,10 @@ def _linked_rows(
     codes = from_binary(stored["codes"])[0].reshape(len(members), -1)
     probes = stored["probes"].flatten().to_numpy().reshape(len(members), -1)
     reach = (chord(threshold) + np.asarray(stored["error"])[:, None]) ** 2 + _ROUNDING
-    for queries in np.array_split(all_queries, 1 + len(members) * len(all_queries) // _PAIRS_AT_ONCE):
-        near = quantiser.squared_distances(codes, list_no, quantiser.project(units[queries])) <= reach
+    n_steps = 1 + len(members) * len(all_queries) // _PAIRS_AT_ONCE
+    for queries in np.array_split(all_queries, n_steps):
+        points = quantiser.project(units[queries])
+        near = quantiser.squared_distances(codes, list_no, points) <= reach
         near &= number[members, None] != number[queries]
         rows, columns = near.any(axis=1), near.any(axis=0)
         left, right = members[rows], queries[columns]
