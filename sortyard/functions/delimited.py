@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_SOUND_CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 
 def split_cells(record: Column, separator: str = ",") -> Column:
@@ -34,6 +35,16 @@ def leaves_cell_open(line: Column) -> Column:
     return line.rlike(rf'\A\x{{FEFF}}?+(?:{finished_cell})*+"{_QUOTED_TEXT}\z')
 
 
+def can_continue_cell(line: Column) -> Column:
+    """Whether ``line`` is well-formed if a quoted cell is open both before and after it."""
+    return F.concat(F.lit('"'), line).rlike(rf'\A(?:{_SOUND_CELL},)*+"{_QUOTED_TEXT}\z')
+
+
+def can_end_record(line: Column) -> Column:
+    """Whether ``line`` is the well-formed end of a record in which a quoted cell is open."""
+    return F.concat(F.lit('"'), line).rlike(rf"\A(?:{_SOUND_CELL},)*+{_SOUND_CELL}\z")
+
+
 def _unquote(cell: Column) -> Column:
     between_quotes = cell.substr(F.lit(2), F.length(cell) - 2)
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'

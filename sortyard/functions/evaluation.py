@@ -1,4 +1,6 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over how Spark evaluates a costly or a very long expression."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,10 @@ def once_per_row(value: Column) -> Column:
     lambdas, where it runs again for every element. It leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of ``conditions`` holds, as a tree that stays shallow for thousands of them."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])

@@ -3,6 +3,9 @@
 No file is gathered in one task. Nearly every line is a record by itself and is parsed where it
 lies. The few lines with an unpaired quote show which others belong together, and only those and
 the headers are moved.
+
+A cell may span any number of lines. A quote is stray if the lines after it are not well-formed up
+to a closing one; they are then records of their own, and nothing of them is gathered.
 """
 
 from dataclasses import dataclass
@@ -10,17 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.functions.delimited import has_unpaired_quote, leaves_cell_open, split_cells
+from sortyard.functions import delimited
+from sortyard.functions.delimited import split_cells
 from sortyard.functions.evaluation import once_per_row
 from sortyard.functions.payloads import payload_text
 from sortyard.operators.ordered import OrderedGroups
-from sortyard.operators.skew import broadcast_if_small, keep_if_shuffled, lookup
+from sortyard.operators.skew import broadcast_if_small, keep_if_shuffled, lookup, small_enough
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import FIELDS
 
-# A quote that is still open after this many lines is taken for a stray one, like a quote that
-# never closes. The lines after it are then records of their own.
-MAX_RECORD_LINES = 100_000
+_SPAN = ["file_id", "first_line"]
 
 
 @dataclass(frozen=True)
@@ -52,31 +54,56 @@ class CsvContent:
         return records.select(*keep, F.to_json(members).cast("binary").alias("payload"))
 
 
-def read_csv_lines(
-    files: DataFrame, lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
-) -> CsvContent:
+def read_csv_lines(files: DataFrame, lines: DataFrame) -> CsvContent:
     """Read the ``files``, one row per ``file_id``, from ``lines`` (file_id, line_no, raw_line)."""
-    placed = _with_span(lines, _spans(lines, max_record_lines))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    gathered = stage(
-        placed.where(F.isnotnull("first_line"))
-        .groupBy("file_id", "first_line", "is_header")
-        .agg(F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("raw_record"))
-    ).rows
-    headers = stage(files.join(_parse_headers(gathered.where("is_header")), "file_id"))
+    alone, spanned = _part_lines(lines, _spans(lines))
+    headers = stage(files.join(_parse_headers(_gathered(spanned.where("is_header"))), "file_id"))
     text = F.col("raw_record").cast("string")
     records = (
-        placed.where(F.isnull("first_line"))
-        .select("file_id", "line_no", F.col("raw_line").alias("raw_record"))
-        .union(gathered.where("NOT is_header").drop("is_header"))
+        alone.select("file_id", "line_no", F.col("raw_line").alias("raw_record"))
+        .union(_gathered(spanned.where("NOT is_header")))
         .where(text != "")
     )
-    parsed = lookup(records, headers, ["file_id"], "inner").withColumns(
+    parsed = _with_header(records, headers, lines).withColumns(
         {"is_utf8": F.is_valid_utf8(text), "cells": split_cells(text)}
     )
     return CsvContent(headers.rows, parsed)
 
 
+def _part_lines(lines: DataFrame, spans: Measured) -> tuple[DataFrame, DataFrame]:
+    """The lines that are records by themselves, and those of headers and of longer records."""
+    placed = _with_span(lines, spans)
+    is_inner = (F.col("line_no") > F.col("first_line")) & (F.col("line_no") < F.col("last_line"))
+    is_malformed = is_inner & ~delimited.can_continue_cell(F.col("raw_line").cast("string"))
+    alone = placed.where(F.isnull("first_line"))
+    spanned = stage(placed.where(F.isnotnull("first_line")), any_malformed=F.bool_or(is_malformed))
+    if not spanned.metrics["any_malformed"]:
+        return alone, spanned.rows
+    strays = spanned.rows.where(is_malformed).select(*_SPAN, F.lit(True).alias("is_stray"))
+    judged = lookup(spanned.rows, stage(strays.distinct()), _SPAN)
+    holds = F.expr("is_stray IS NULL OR (is_header AND line_no = first_line)")
+    return alone.unionByName(judged.where(~holds).drop("is_stray")), judged.where(holds)
+
+
+def _gathered(spanned: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+    joined = F.array_join(in_order.cast("array<string>"), "\n").cast("binary")
+    return spanned.groupBy(*_SPAN).agg(joined.alias("raw_record"))
+
+
+def _with_header(records: DataFrame, headers: Measured, lines: DataFrame) -> DataFrame:
+    """Many files share few layouts, so past the broadcast limit each layout is sent only once."""
+    if small_enough(headers):
+        return lookup(records, headers, ["file_id"], "inner")
+    numbered = headers.rows.withColumn("layout", F.xxhash64("header"))
+    files = stage(numbered.drop("header", "places"))
+    layouts = stage(numbered.select("layout", "header", "places").dropDuplicates(["layout"]))
+    if not small_enough(layouts):
+        return lookup(records, headers, ["file_id"], "inner", keys_from=lines)
+    of_files = lookup(records, files, ["file_id"], "inner", keys_from=lines)
+    return lookup(of_files, layouts, ["layout"], "inner").drop("layout")
+
+
 def _parse_headers(records: DataFrame) -> DataFrame:
     text = F.regexp_replace(payload_text(F.col("raw_record")), r"\A\x{FEFF}", "")
     header = F.when(text != "", split_cells(text)).otherwise(F.array())
@@ -89,43 +116,42 @@ def _parse_headers(records: DataFrame) -> DataFrame:
     return records.select("file_id", header.alias("header")).withColumn("places", places)
 
 
-def _spans(lines: DataFrame, max_record_lines: int) -> Measured:
-    """The ``first_line`` and ``last_line`` of each header, and of each record of several lines."""
-    spans = _stage_with_headers(_quoted_spans(lines), lines)
-    if (spans.metrics["longest"] or 0) < max_record_lines:
-        return spans
-    sizes = _with_span(lines, spans).groupBy("file_id", "first_line", "last_line").count()
-    plausible = sizes.where(F.isnotnull("first_line") & (F.col("count") <= max_record_lines))
-    return _stage_with_headers(plausible, lines)
-
-
-def _quoted_spans(lines: DataFrame) -> DataFrame:
-    text = F.col("raw_line").cast("string")
-    marks = lines.where(has_unpaired_quote(text)).select(
-        "file_id", "line_no", leaves_cell_open(text).alias("may_open")
-    )
-    # After a mark that cannot open a cell, no cell is open, whatever came before. From there marks
-    # open and close in turn, so a stray quote does no harm beyond the next such mark.
+def _spans(lines: DataFrame) -> Measured:
+    """The ``first_line`` and ``last_line`` of each header, and of each pair of quotes over lines."""
+    is_mark, line_no = F.isnotnull("mark"), F.col("line_no")
+    # A mark that fits only one role settles whether a cell is open, whatever came before. From
+    # there marks open and close in turn, so a stray quote does no harm beyond the next such mark.
     mark_no = F.zeroifnull("n_before") + 1
+    closed_at = F.when(~F.col("mark.may_open"), mark_no).when(~F.col("mark.may_close"), mark_no - 1)
     counted = (
-        OrderedGroups.by_size(marks.hint("rebalance"), ["file_id"], ["line_no"])
-        .with_preceding(n_before=(F.sum, F.lit(1)), first_line=(F.max, F.col("line_no")))
-        .with_preceding(settled_at=(F.max, F.when(~F.col("may_open"), mark_no)))
+        OrderedGroups.by_size(_landmarks(lines), ["file_id"], ["line_no"])
+        .with_preceding(
+            n_before=(F.sum, is_mark.cast("int")),
+            opened_at=(F.max, F.when(is_mark, line_no)),
+            top_line=(F.min, line_no),
+        )
+        .with_preceding(closed_at=(F.max, closed_at))
+    )
+    closes = F.col("mark.may_close") & ((mark_no - F.zeroifnull("closed_at")) % 2 == 0)
+    is_top = F.isnull("top_line")
+    spans = (
+        counted.rows.where(is_top | closes)
+        .groupBy("file_id", F.coalesce("opened_at", line_no).alias("first_line"))
+        .agg(F.max(line_no).alias("last_line"), F.bool_or(is_top).alias("is_header"))
     )
-    closes = (mark_no - F.zeroifnull("settled_at")) % 2 == 0
-    return counted.rows.where(closes).withColumnRenamed("line_no", "last_line")
+    return stage(spans, average=F.avg(F.col("last_line") - F.col("first_line")))
 
 
-def _stage_with_headers(spans: DataFrame, lines: DataFrame) -> Measured:
-    openings = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    together = (
-        spans.selectExpr("file_id", "first_line", "last_line", "false AS is_header")
-        .union(openings.selectExpr("file_id", "line_no", "line_no", "true"))
-        .groupBy("file_id", "first_line")
-        .agg(F.max("last_line").alias("last_line"), F.bool_or("is_header").alias("is_header"))
+def _landmarks(lines: DataFrame) -> DataFrame:
+    """In one pass, each line with an unpaired quote as a ``mark``, and each file's first other."""
+    text = F.col("raw_line").cast("string")
+    mark = F.struct(
+        "line_no",
+        delimited.leaves_cell_open(text).alias("may_open"),
+        delimited.can_end_record(text).alias("may_close"),
     )
-    length = F.col("last_line") - F.col("first_line")
-    return stage(together, longest=F.max(length), average=F.avg(length))
+    marked = lines.withColumn("mark", F.when(delimited.has_unpaired_quote(text), mark))
+    return marked.groupBy("file_id", "mark").agg(F.min("line_no").alias("line_no"))
 
 
 def _with_span(lines: DataFrame, spans: Measured) -> DataFrame:

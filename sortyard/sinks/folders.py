@@ -1,8 +1,10 @@
 """Append-only folders, whose readers never see a half-finished write."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +18,9 @@ PART = "part"
 # Where Spark's streaming file sink lists the files of committed batches.
 _STREAM_LOG = "_spark_metadata"
 
+# Holds an empty file for each part that is being moved into place, which then joins its part.
+_PENDING, _COMMITTED = "_pending", "_COMMITTED"
+
 
 class Sink(Protocol):
     """A destination that rows are appended to, by a stream or a batch at a time."""
@@ -32,10 +37,11 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that is filled either by one stream or by named parts, exactly once in both cases.
+    """A folder that is filled by one stream, by named parts or by both, exactly once in each case.
 
-    A part is written under a hidden name and then renamed to ``part=NAME``. Like Spark's own
-    checkpoints, this counts on a file system with atomic renames.
+    A part is written under a hidden name and then renamed to ``part=NAME``. An object store renames
+    file by file, so the part counts only once its marker has followed it, in a last step. Where a
+    stream has written, Spark's own readers see just the stream's files; :meth:`read` sees all.
     """
 
     path: str
@@ -52,15 +58,17 @@ class Folder:
 
     def append(self, rows: DataFrame, part: str | None = None) -> int:
         """Add ``rows`` as ``part`` and return their number; 0 if that part is already there."""
-        spark = rows.sparkSession
-        if storage.exists(spark, storage.child(self.path, _STREAM_LOG)):
-            raise ValueError(f"{self.path} belongs to a stream; its readers would miss other rows")
-        part = part or uuid.uuid4().hex
+        spark, part = rows.sparkSession, part or uuid.uuid4().hex
         if self.has_part(spark, part):
             return 0
-        unfinished = storage.child(self.path, f"_unfinished-{uuid.uuid4().hex}")
+        unfinished, target = self._hidden_path(), self.part_path(part)
         n_rows = count_during(rows, lambda seen: self._configure(seen.write).save(unfinished))
-        storage.rename(spark, unfinished, self.part_path(part))
+        marker = storage.child(self.path, _PENDING, part)
+        if storage.exists(spark, marker) and storage.exists(spark, target):
+            storage.rename(spark, target, self._hidden_path())
+        storage.touch(spark, marker)
+        storage.rename(spark, unfinished, target)
+        storage.rename(spark, marker, storage.child(target, _COMMITTED))
         return n_rows
 
     def has_output(self, spark: SparkSession) -> bool:
@@ -70,19 +78,28 @@ class Folder:
 
     def has_part(self, spark: SparkSession, part: str) -> bool:
         """Whether a part of that name was finished."""
-        return storage.exists(spark, self.part_path(part))
+        marker = storage.child(self.path, _PENDING, part)
+        return storage.exists(spark, self.part_path(part)) and not storage.exists(spark, marker)
 
     def parts(self, spark: SparkSession) -> list[str]:
         """The names of the finished parts, sorted."""
-        prefix = f"{PART}="
-        names = storage.entries(spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        folders = storage.entries(spark, self.path, f"{PART}=*")
+        return sorted({name.removeprefix(f"{PART}=") for name in folders} - self._pending(spark))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All committed rows."""
-        if not self.has_output(spark):
-            return no_rows(spark, schema)
-        return spark.read.format(self.format).schema(schema).load(self.path).drop(PART)
+        groups = self.committed_paths(spark) if self.has_output(spark) else []
+        reader = spark.read.format(self.format).schema(schema).option("basePath", self.path)
+        scans = [reader.load(paths).drop(PART) for paths in groups]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, schema)
+
+    def committed_paths(self, spark: SparkSession) -> list[list[str]]:
+        """Groups of paths, each for a scan of its own, that together hold the committed rows."""
+        is_streamed = storage.exists(spark, storage.child(self.path, _STREAM_LOG))
+        if not (is_streamed or self._pending(spark)):
+            return [[self.path]]
+        appended = [self.part_path(part) for part in self.parts(spark)]
+        return [paths for paths in ([self.path] if is_streamed else [], appended) if paths]
 
     def read_parts(self, spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
         """The rows of ``parts``, each with the name of its own in the column ``part``."""
@@ -96,6 +113,17 @@ class Folder:
         """The subfolder of ``part``."""
         return storage.child(self.path, f"{PART}={part}")
 
+    def committed_seconds_ago(self, spark: SparkSession, part: str) -> float:
+        """How long ``part`` has been there."""
+        marker = storage.child(self.part_path(part), _COMMITTED)
+        return storage.age_seconds(spark, marker) if storage.exists(spark, marker) else math.inf
+
+    def _pending(self, spark: SparkSession) -> set[str]:
+        return set(storage.entries(spark, storage.child(self.path, _PENDING)))
+
+    def _hidden_path(self) -> str:
+        return storage.child(self.path, f"_unfinished-{uuid.uuid4().hex}")
+
     def _configure[W: (DataFrameWriter, DataStreamWriter)](self, writer: W) -> W:
         formatted = writer.format(self.format).options(**self.write_options)
         return formatted.partitionBy(*self.partition_by)

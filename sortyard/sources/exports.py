@@ -1,15 +1,14 @@
 """Customer CSV exports, each on offer in an object store, as a local copy, or both."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import any_of
 from sortyard.operators.csv_records import CsvContent, read_csv_lines
-from sortyard.operators.staging import SPARK_FAILURES
+from sortyard.operators.staging import SPARK_FAILURES, stage
 from sortyard.sources.text_files import TextFiles, number_lines
 
 log = logging.getLogger(__name__)
@@ -17,9 +16,9 @@ log = logging.getLogger(__name__)
 _PAST_FAILURES = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 # The suffixes of the files that Spark's text reader unpacks.
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-# The text reader drops a byte-order mark, and a line ending is counted even if the last is absent.
+# The text reader drops a byte-order mark.
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -77,62 +76,61 @@ def find_exports(spark: SparkSession, source: TextFiles, fallback: TextFiles | N
     if stored is None:
         return _catalogue(spark, fallback, local, in_store=False)
     store = _catalogue(spark, source, stored, in_store=True)
-    if not local:
+    if local is None:
         return store
     if source.is_one_file(spark) and fallback.is_one_file(spark):
-        local = dict(zip(stored, local.values()))
-    if local.keys() <= stored.keys() and store.files.where("NOT readable").isEmpty():
+        local = local.withColumn("name", F.lit(stored.first()["name"]))
+    covered = store.files.where("readable").select(F.col("export_id").alias("name"))
+    if local.join(covered, "name", "anti").isEmpty():
         return store
     copies = _catalogue(spark, fallback, local, in_store=False)
     return Exports(store.files.union(copies.files), store.lines.union(copies.lines))
 
 
-def _list_files(spark: SparkSession, place: TextFiles) -> dict[str, str] | None:
+def _list_files(spark: SparkSession, place: TextFiles) -> DataFrame | None:
     try:
-        return place.uris_by_name(spark)
+        return place.listing(spark)
     except SPARK_FAILURES as error:
         log.warning("cannot reach %s: %s", place.path, error)
         return None
 
 
 def _catalogue(
-    spark: SparkSession, place: TextFiles, uris: Mapping[str, str], *, in_store: bool
+    spark: SparkSession, place: TextFiles, listing: DataFrame, *, in_store: bool
 ) -> Exports:
     """Read all files at ``place``. Failing that, read what there is and see which came whole."""
     try:
         _, lines = number_lines(place.scan(spark))
-        files = _listing(spark, uris, dict.fromkeys(uris.values(), True))
+        files = listing.withColumn("readable", F.lit(True))
     except SPARK_FAILURES as error:
         log.warning("cannot read all files at %s: %s", place.path, error)
         read, lines = number_lines(place.scan(spark, **_PAST_FAILURES))
-        files = _judge_readings(spark, place, uris, read)
-    placed = files.select("file_id", "export_id", F.lit(in_store).alias("in_store"), "readable")
+        files = stage(_judge_readings(spark, place, listing, read)).rows
+    placed = files.selectExpr("file_id", "name AS export_id", f"{in_store} AS in_store", "readable")
     return Exports(placed, lines)
 
 
 def _judge_readings(
-    spark: SparkSession, place: TextFiles, uris: Mapping[str, str], read: DataFrame
+    spark: SparkSession, place: TextFiles, listing: DataFrame, read: DataFrame
 ) -> DataFrame:
-    """A plain file is readable if all its bytes were ``read``. A compressed one has to be tried."""
-    compressed = [uri for uri in uris.values() if uri.endswith(_COMPRESSED)]
-    broken = set(place.unreadable_among(spark, compressed))
-    unread = F.zeroifnull("file_size") - F.zeroifnull("bytes_read")
+    """A plain file is readable if all its bytes were ``read``. A compressed one has to be tried.
+
+    Its lines do not tell whether their endings took one byte or two, so a plain file is read once
+    more with only LF for an ending, which leaves no byte uncounted.
+    """
+    is_compressed = F.col("file_id").rlike(_COMPRESSED)
+    is_broken = any_of(place.unreadable(listing, is_compressed))
+    recounted = (
+        place.scan(spark, lineSep="\n", **_PAST_FAILURES)
+        .groupBy("file_id")
+        .agg(F.sum(F.octet_length("raw_line") + 1).alias("n_bytes"))
+    )
+    at_most = F.zeroifnull(F.col("line_bytes") + 2 * F.col("n_lines"))
+    unread = F.zeroifnull("file_size") - F.least(F.zeroifnull("n_bytes"), at_most)
+    is_whole = unread.between(-1, _BYTE_ORDER_MARK_BYTES)
     return (
-        _listing(spark, uris, {uri: uri not in broken for uri in compressed})
-        .join(place.sizes(spark), "file_id", "left")
+        listing.join(place.sizes(spark), "file_id", "left")
         .join(read, "file_id", "left")
-        .withColumn("readable", F.coalesce("readable", unread.between(-1, _BYTE_ORDER_MARK_BYTES)))
-    )
-
-
-def _listing(spark: SparkSession, uris: Mapping[str, str], known: Mapping[str, bool]) -> DataFrame:
-    """A row per file, with ``readable`` where that is ``known``. A scan would miss empty files."""
-    table = pa.table(
-        {
-            "export_id": pa.array(uris.keys(), pa.string()),
-            "uri": pa.array(uris.values(), pa.string()),
-            "readable": pa.array(map(known.get, uris.values()), pa.bool_()),
-        }
+        .join(recounted, "file_id", "left")
+        .withColumn("readable", F.when(is_compressed, ~is_broken).otherwise(is_whole))
     )
-    as_scanned = F.regexp_replace("uri", r"\A(\w+):///", "$1:/")
-    return spark.createDataFrame(table).withColumn("file_id", as_scanned)

@@ -4,10 +4,10 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import takewhile
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortyard import storage
@@ -15,6 +15,7 @@ from sortyard.operators.cities import ALWAYS_LISTED, load_cities
 from sortyard.operators.skew import broadcast_if_small, keep_if_shuffled
 from sortyard.operators.staging import SPARK_FAILURES, Measured, drain, stage
 from sortyard.settings import session_defaults
+from sortyard.sinks.folders import Folder
 from sortyard.sources.topics import ANY_FILE_AGE
 
 # The Hadoop setting that reads a public bucket without credentials.
@@ -33,6 +34,7 @@ class TextFiles:
     """A file, a folder with its subfolders, or a pattern, and the reader options that reach it.
 
     Spark's text reader is used because it splits large files and leaves invalid UTF-8 as it is.
+    A line ends at LF, CRLF or a lone CR, in any mixture.
     """
 
     path: str
@@ -45,40 +47,43 @@ class TextFiles:
 
     def scan(self, spark: SparkSession, **options: str) -> DataFrame:
         """The text that is there now, for :func:`number_lines`."""
-        return _with_origin(spark.read.options(**self._reader_options, **options).text(self.path))
+        return _with_origin(spark.read.options(**self._reader_options | options).text(self.path))
 
     def is_one_file(self, spark: SparkSession) -> bool:
         """Whether the path names a single file."""
         return storage.is_file(spark, self.path, self.options)
 
-    def uris_by_name(self, spark: SparkSession) -> dict[str, str]:
-        """Each file's URI, by its name relative to the folder or to where the pattern starts."""
-        steps = storage.absolute_path(spark, self.path, self.options).rstrip("/").split("/")
-        depth = len(list(takewhile(lambda step: not _WILDCARD.search(step), steps)))
-
-        def name(uri: str) -> str:
-            own_steps = unquote(urlsplit(uri).path).split("/")
-            return "/".join(own_steps[depth:]) or own_steps[-1]
-
-        return {name(uri): uri for uri in self.scan(spark).inputFiles()}
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Each file's URI as ``file_id``, and its ``name`` below the folder or the pattern's start."""
+        own_steps = storage.absolute_path(spark, self.path, self.options).rstrip("/").split("/")
+        depth = len(list(takewhile(lambda step: not _WILDCARD.search(step), own_steps)))
+        path = F.regexp_replace("uri", r"\A[^/]*(//[^/]*)?", "")
+        steps = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
+        below = F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps))
+        return storage.input_files(self.scan(spark)).select(
+            F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_id"),
+            F.array_join(below, "/").alias("name"),
+        )
 
     def sizes(self, spark: SparkSession) -> DataFrame:
         """The ``file_id`` and ``file_size`` of each file that is not empty. No file is opened."""
         files = spark.read.format("binaryFile").options(**self._reader_options).load(self.path)
         return files.select(F.col("_metadata.file_path").alias("file_id"), "_metadata.file_size")
 
-    def unreadable_among(self, spark: SparkSession, uris: Sequence[str]) -> list[str]:
-        """Those of these files' ``uris`` that cannot be read to the end, found by halving."""
-        if not uris:
-            return []
-        paths = [_WILDCARD.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+    def unreadable(self, files: DataFrame, suspect: Column, bit: int = 0) -> list[Column]:
+        """A condition on ``file_id`` for each ``suspect`` of ``files`` that fails when it is read.
+
+        Only suspects are opened. If they fail together, they are halved by a ``bit`` of their hash.
+        """
+        n_suspects = files.where(suspect).count()
         with suppress(*SPARK_FAILURES):
-            drain(spark.read.options(**self.options).text(paths))
+            if n_suspects:
+                drain(self.scan(files.sparkSession).where(suspect))
             return []
-        if len(uris) == 1:
-            return list(uris)
-        halves = uris[: len(uris) // 2], uris[len(uris) // 2 :]
-        return [uri for half in halves for uri in self.unreadable_among(spark, half)]
+        if n_suspects == 1:
+            return [suspect]
+        halves = (suspect & (F.getbit(F.xxhash64("file_id"), F.lit(bit)) == i) for i in (0, 1))
+        return [found for half in halves for found in self.unreadable(files, half, bit + 1)]
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """The text of each file as it appears, as a stream of batches for :func:`number_lines`."""
@@ -87,13 +92,15 @@ class TextFiles:
 
     def archived_lines(self, spark: SparkSession) -> DataFrame:
         """The lines of a sink's folder, each with a ``line_id`` and its file's name and time."""
-        lines = spark.read.options(**self.options).text(self.path)
-        return lines.select(
-            F.monotonically_increasing_id().alias("line_id"),
+        reader = spark.read.options(**self.options)
+        columns = (
             "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.col("value").alias("raw_line"),
+            "_metadata.file_modification_time AS written_at",
+            "value AS raw_line",
         )
+        scans = [reader.text(paths) for paths in Folder(self.path).committed_paths(spark)]
+        lines = reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+        return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
     def load_cities(
         self,
@@ -111,35 +118,30 @@ class TextFiles:
 
     @property
     def _reader_options(self) -> dict[str, str]:
-        return {"lineSep": "\n", "recursiveFileLookup": "true", **self.options}
+        return {"recursiveFileLookup": "true", **self.options}
 
 
 def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read ``text`` to the end and return its files and its lines.
 
-    Files have ``file_id`` (the URI) and ``bytes_read``. Lines have ``file_id``, ``line_no`` from 1,
-    and ``raw_line`` without the line ending. Each task numbers the lines of its own split, and the
-    splits' sizes then shift those numbers into place.
+    Lines have ``file_id`` (the URI), ``line_no`` from 1, and ``raw_line`` without the line ending.
+    Files have ``file_id``, ``n_lines`` and the ``line_bytes`` of those. Each task numbers the lines
+    of its own split, and the splits' sizes then shift those numbers into place.
     """
     with session_defaults(text.sparkSession, MANY_SMALL_FILES):
         read = stage(text.withColumn("serial", F.monotonically_increasing_id())).rows
     splits = read.groupBy("file_id", "split_start").agg(
         F.count("*").alias("n_lines"),
         F.max("serial").alias("last_serial"),
-        F.sum(F.octet_length("raw_line") + 1).alias("bytes_read"),
+        F.sum(F.octet_length("raw_line")).alias("line_bytes"),
     )
     last_line = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     shifts = stage(splits.withColumn("shift", last_line - F.col("last_serial")))
-    line = F.col("raw_line")
-    without_return = F.when(
-        F.endswith(line, F.lit(b"\r")), line.substr(F.lit(1), F.length(line) - 1)
-    ).otherwise(line)
     lines = read.join(broadcast_if_small(shifts), ["file_id", "split_start"]).select(
-        "file_id",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        without_return.alias("raw_line"),
+        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
     )
-    files = shifts.rows.groupBy("file_id").agg(F.sum("bytes_read").alias("bytes_read"))
+    totals = (F.sum(name).alias(name) for name in ("n_lines", "line_bytes"))
+    files = shifts.rows.groupBy("file_id").agg(*totals)
     return files, keep_if_shuffled(lines, shifts)
 
 

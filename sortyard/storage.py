@@ -4,18 +4,23 @@ PySpark has no file system interface of its own, so this module, and no other, c
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN = ("_", ".")
+_URIS_PER_TASK = 5_000
 
 _removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
 
+# Folders that this process wrote and that may become obsolete while it runs.
+_own_folders: set[str] = set()
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` under ``folder``, which may be a URI."""
@@ -46,12 +51,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder`` that Spark does not hide; none if it is absent."""
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in ``folder`` that fit ``pattern`` and that Spark does not hide."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    statuses = file_system.listStatus(location, _java(spark, "hadoop.fs.GlobFilter")(pattern))
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(statuses)
     if len(paths) == 0:
         return []
     # Every call into the JVM takes its time, so all paths come over as one text: {path,path}.
@@ -72,6 +78,47 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind ``scan``, empty ones included, without a list in Python."""
+    spark = scan.sparkSession
+    strings = _java(spark, "spark.sql.Encoders").STRING()
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    spread = spark._jsc.sc().parallelize(uris, 1 + uris.size() // _URIS_PER_TASK, strings.clsTag())
+    listed = spark._jsparkSession.createDataset(spread, strings).toDF()
+    return DataFrame(listed, spark).toDF("uri")
+
+
+def n_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def age_seconds(spark: SparkSession, path: str) -> float:
+    """How long ago ``path`` was last changed."""
+    file_system, location = _locate(spark, path)
+    return max(0.0, time.time() - file_system.getFileStatus(location).getModificationTime() / 1000)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def note_own(folder: str) -> None:
+    """Remember that this process has just made ``folder``, so that it may remove it again."""
+    _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove ``folder`` if :func:`note_own` was told of it. All else is its owner's to remove."""
+    if folder in _own_folders:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        _own_folders.discard(folder)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` the path ``target``, which must be free."""
     file_system, old = _locate(spark, source)

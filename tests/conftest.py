@@ -35,6 +35,8 @@ def frequent_compaction():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables, in a subfolder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,14 +3,18 @@
 import gzip
 import json
 from collections import Counter
+from functools import partial
+from itertools import cycle
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from sortyard.jobs.export_audits import account_for_records
 from sortyard.jobs.ingest import ingest_csv, publish_changes
 from sortyard.operators.csv_records import read_csv_lines
 from sortyard.plans.exports import publish_customer_records
 from sortyard.schema import FIELDS
+from sortyard.settings import BROADCAST_BYTES
 from sortyard.sinks.folders import Folder
 from sortyard.sources.exports import Exports, NoReadableSource
 from sortyard.sources.tables import SCHEMAS
@@ -20,7 +24,7 @@ from sortyard.streaming.running import UNTIL_CAUGHT_UP
 from sortyard.streaming.watch_exports import start_watching
 from tests.support import awkward
 from tests.support.rows import at, bag, keyed, tuples
-from tests.support.sessions import session_with
+from tests.support.sessions import AS_IF_HUGE, session_with
 from tests.support.streams import forget_commit
 
 
@@ -131,25 +135,66 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert keyed(number_lines(text)[1], "line_no", "raw_line") == lines
 
 
+@pytest.mark.parametrize("endings", [[b"\n"], [b"\r\n"], [b"\r"], [b"\r\n", b"\n", b"\r"]])
+def test_any_line_ending_gives_the_same_records(spark, tmp_path, topic, endings):
+    lines = [b"id,location", b"1,Boston", b"", b'2,"two', b'lines"', b"3,"]
+    content = b"".join(line + ending for line, ending in zip(lines, cycle(endings)))
+    files = {"a.csv": content, "forces a check of all files.csv.gz": b"this is no archive"}
+    ingest_csv(spark, _offer(tmp_path / "store", files), None, topic, beside=["line_no"])
+    assert [row["location"] for row in _published(spark, topic)] == ["Boston", "two\nlines", ""]
+    assert sorted(tuples(topic.read(spark, "line_no bigint"))) == [(2,), (4,), (6,)]
+
+
+def test_a_public_bucket_is_read_without_credentials(spark, tmp_path, monkeypatch):
+    given, set_options = {}, DataFrameReader.options
+    monkeypatch.setattr(
+        DataFrameReader, "options", lambda own, **new: given.update(new) or set_options(own, **new)
+    )
+    TextFiles.public(str(tmp_path)).scan(spark)
+    provider = given["fs.s3a.aws.credentials.provider"]
+    assert provider == "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"
+
+
+def test_a_cell_stays_whole_however_many_lines_it_spans(table):
+    cell = "\n".join(['a,b ""c""', "", "d"] * 50_000)
+    exports = _exports(table, f'id,location,age\n1,"{cell}","two\nlines"\n2,Boston,3'.encode())
+    content = read_csv_lines(exports.files.select("file_id"), exports.lines)
+    assert keyed(content.customers(), "id", "location", "age") == {
+        "1": (cell.replace('""', '"'), "two\nlines"),
+        "2": ("Boston", "3"),
+    }
+
+
 def test_stray_quotes_spoil_no_other_record(table):
     exports = _exports(
         table,
         b'id,location\n1,5" Road\n2,"two\nlines"\n3,"never closed\n4,Boston',
-        b'id,location\n5,"closed too late\n6,a\n7,b\n8,c"',
+        b'id,location\n5,"not closed by\n6,a\n7,"the next\ncell"',
+        b'id,"location\n8,"Paris, TX"\n9,6 foot 2"',
     )
-    content = read_csv_lines(exports.files.select("file_id"), exports.lines, max_record_lines=3)
+    content = read_csv_lines(exports.files.select("file_id"), exports.lines)
     assert keyed(content.customers(), "id", "location") == {
         "1": '5" Road',
         "2": "two\nlines",
         "3": "never closed",
         "4": "Boston",
-        "5": "closed too late",
+        "5": "not closed by",
         "6": "a",
-        "7": "b",
-        "8": 'c"',
+        "7": "the next\ncell",
+        "8": "Paris, TX",
+        "9": '6 foot 2"',
     }
 
 
+def test_many_files_of_one_layout_are_read_without_shuffling_their_lines(spark, table):
+    session = session_with(spark, {**AS_IF_HUGE, BROADCAST_BYTES.key: "16000"})
+    content = ",".join(FIELDS).encode() + b"\n1"
+    exports = _exports(partial(table, session=session), *[content] * 100)
+    records = read_csv_lines(exports.files.select("file_id"), exports.lines).customers()
+    assert bag(records, "id") == {("1",): 100}
+    assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_badly_encoded_records_are_quarantined_whole(spark, table, tmp_path):
     quarantine = Folder(str(tmp_path))
     exports = _exports(table, b'id,age\n1,2\n"3\n\xe9",4\n5\n6,7,')
