@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.operators.cities import ALWAYS_LISTED
+from sortyard.operators.packing import BODY_BYTES
 from sortyard.operators.staging import Measured
 from sortyard.schema import RECORD_KEY, SINK_ROUTES
 from sortyard.sinks.endpoint import Endpoint, dry_run, http_post
@@ -96,6 +97,8 @@ TABLES = (
     option("--retries", "further tries while the endpoint is busy", type=int, default=0),
     option("--max-connections", "most requests in flight at a time", type=int),
     switch("--unique", f"the tables have the unique key ({', '.join(RECORD_KEY)}); send it too"),
+    option("--body-bytes", "most bytes in a request (%(default)s)", type=int, default=BODY_BYTES),
+    switch("--isolate-refused", "split a refused request, to lose only the records at fault"),
     switch("--keep-nulls", "write null fields out"),
     switch("--dry-run", "record bodies and send nothing; use a journal and checkpoint of its own"),
 )
@@ -158,6 +161,8 @@ def tables(given: Namespace) -> RestTables:
         keep_nulls=given.keep_nulls,
         record_bodies=given.dry_run,
         max_connections=given.max_connections,
+        body_bytes=given.body_bytes,
+        isolate_refused=given.isolate_refused,
     )
 
 

@@ -15,6 +15,7 @@ from sortyard.schema import FIELDS
 from sortyard.sinks.folders import Sink
 from sortyard.sources.exports import Exports, find_exports
 from sortyard.sources.text_files import TextFiles
+from sortyard.sources.topics import Topic
 from sortyard.storage import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -22,22 +23,34 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """How many messages were published, and the ``export_id`` of each export left unread."""
+    """How many messages were published or refused, and the ``export_id`` of each unread export."""
 
     n_published: int
+    n_refused: int
     n_unreadable: int
     unreadable: DataFrame
 
 
 def ingest_csv(
-    spark: SparkSession, source: TextFiles, fallback: TextFiles | None, topic: Sink
+    spark: SparkSession,
+    source: TextFiles,
+    fallback: TextFiles | None,
+    topic: Topic,
+    beside: Sequence[str] = (),
+    set_aside: Sink | None = None,
 ) -> IngestReport:
     """Publish the CSV files of ``source`` to ``topic``; where that fails, from ``fallback``."""
-    return publish_exports(find_exports(spark, source, fallback), topic)
+    return publish_exports(find_exports(spark, source, fallback), topic, beside, set_aside)
 
 
-def publish_exports(exports: Exports, topic: Sink) -> IngestReport:
-    """Publish every record of each export's chosen copy, and report exports that have none."""
+def publish_exports(
+    exports: Exports, topic: Topic, beside: Sequence[str] = (), set_aside: Sink | None = None
+) -> IngestReport:
+    """Publish every record of each export's chosen copy, and report exports that have none.
+
+    ``beside`` may name ``file_id`` and ``line_no``, to keep them with each message. Messages that
+    the topic refuses go to ``set_aside`` with their ``error``; without it, one fails the job.
+    """
     has_no_file = F.isnull("file_id")
     choices = stage(
         exports.choices().select("export_id", "file_id"),
@@ -50,10 +63,12 @@ def publish_exports(exports: Exports, topic: Sink) -> IngestReport:
             "%d exports have no readable file, such as %s", n_unreadable, choices.metrics["example"]
         )
     with scratch_scope():
-        n_published = publish_csv(exports.read(choices.rows.where(~has_no_file)), topic)
-    return IngestReport(
-        n_published, n_unreadable, choices.rows.where(has_no_file).select("export_id")
-    )
+        messages = exports.read(choices.rows.where(~has_no_file)).messages(*beside)
+        if set_aside is None:
+            counts = _publish(messages, topic, None), 0
+        else:
+            counts = _publish_past_refusals(messages, topic, set_aside)
+    return IngestReport(*counts, n_unreadable, choices.rows.where(has_no_file).select("export_id"))
 
 
 def publish_csv(
@@ -75,6 +90,14 @@ def _publish(messages: DataFrame, topic: Sink, part: str | None) -> int:
     return n_published
 
 
+def _publish_past_refusals(messages: DataFrame, topic: Topic, set_aside: Sink) -> tuple[int, int]:
+    offered = stage(topic.with_refusals(messages)).rows
+    n_published = _publish(offered.where("error IS NULL").drop("error"), topic, None)
+    if n_refused := set_aside.append(offered.where("error IS NOT NULL")):
+        log.error("%s refused %d messages, which are kept in %s", topic, n_refused, set_aside)
+    return n_published, n_refused
+
+
 def export_changes(exports: Exports) -> DataFrame:
     """The distinct records that each export ``added`` to or ``removed`` from its feed's last one.
 

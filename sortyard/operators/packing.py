@@ -18,6 +18,7 @@ from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BODY_RECORDS = 1000
+BODY_BYTES = 4 * 1024 * 1024
 BODY_SCHEMA = "target_table string, body string, n_records int"
 
 
@@ -26,44 +27,61 @@ def pack_bodies(
     max_records: int = BODY_RECORDS,
     members: Sequence[str] = CUSTOMER_COLUMNS,
     *,
+    max_bytes: int = BODY_BYTES,
     keep_nulls: bool = False,
 ) -> DataFrame:
     """Pack customers into arrays of 1 to ``max_records`` objects, each for one ``target_table``.
 
-    Nothing is shuffled: each task fills bodies as its rows pass, and ends with at most one short
-    body per table. ``keep_nulls`` is for endpoints that want the same members in every object.
+    A body also closes before it would pass ``max_bytes``; a larger record travels alone. Nothing is
+    shuffled: each task fills bodies as its rows pass, and ends with at most one short body per
+    table. ``keep_nulls`` is for endpoints that want the same members in every object.
     """
     if max_records < 1:
         raise ValueError("a body holds at least one record")
     to_json = to_json_keeping_nulls if keep_nulls else to_json_omitting_nulls
     objects = customers.select("target_table", to_json(*members).alias("object"))
-    return objects.mapInArrow(partial(_pack, max_records=max_records), BODY_SCHEMA)
+    pack = partial(_pack, max_records=max_records, max_bytes=max_bytes)
+    return objects.mapInArrow(pack, BODY_SCHEMA)
 
 
-def unpack_bodies(bodies: DataFrame, members: str = CUSTOMER_SCHEMA) -> DataFrame:
-    """The ``target_table`` and the ``members`` (DDL) of every object in ``bodies``."""
+def unpack_bodies(
+    bodies: DataFrame, members: str = CUSTOMER_SCHEMA, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``target_table``, the columns ``keep`` and the ``members`` (DDL) of every object."""
     objects = F.from_json("body", f"array<struct<{members}>>")
-    return bodies.select("target_table", F.inline(objects))
+    return bodies.select("target_table", *keep, F.inline(objects))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], max_records: int) -> Iterator[pa.RecordBatch]:
+def _pack(
+    batches: Iterator[pa.RecordBatch], max_records: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
     waiting: dict[str, pa.Array] = {}
     for batch in batches:
         for table in pc.unique(batch["target_table"]).to_pylist():
             objects = batch["object"].filter(pc.equal(batch["target_table"], table))
             if table in waiting:
                 objects = pa.concat_arrays([waiting[table], objects])
-            n_packed = len(objects) - len(objects) % max_records
-            if n_packed:
-                yield _bodies(table, objects[:n_packed], max_records)
-            waiting[table] = objects[n_packed:]
+            starts = _body_starts(objects, max_records, max_bytes)
+            if len(starts) > 1:
+                yield _bodies(table, objects, starts)
+            waiting[table] = objects[starts[-1] :]
     for table, objects in waiting.items():
-        if len(objects):
-            yield _bodies(table, objects, len(objects))
+        yield _bodies(table, objects, [0, len(objects)])
+
+
+def _body_starts(objects: pa.Array, max_records: int, max_bytes: int) -> list[int]:
+    """Where each body begins, if each takes all that fits. The last may still have room."""
+    # A body is a bracket, and then its objects, each with a comma or the other bracket.
+    offsets = np.append(0, np.cumsum(pc.binary_length(objects).to_numpy() + 1))
+    starts = [0]
+    while starts[-1] < len(objects):
+        fitting = np.searchsorted(offsets, offsets[starts[-1]] + max_bytes) - 1
+        starts.append(min(max(fitting, starts[-1] + 1), starts[-1] + max_records))
+    return starts[:-1]
 
 
-def _bodies(table: str, objects: pa.Array, n_records: int) -> pa.RecordBatch:
-    starts = np.arange(0, len(objects) + 1, n_records, dtype=np.int32)
+def _bodies(table: str, objects: pa.Array, bounds: Sequence[int]) -> pa.RecordBatch:
+    starts = np.array(bounds, np.int32)
     elements = pc.binary_join(pa.ListArray.from_arrays(starts, objects), ",")
     return pa.record_batch(
         {

@@ -1,14 +1,17 @@
 """Bulk inserts into database tables behind a REST endpoint, sent from the executors."""
 
 import http.client
+import json
 import logging
 import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,14 +22,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-# Takes a URL, headers and a body, and gives the HTTP status, or None if no answer came.
-Transport = Callable[[str, Mapping[str, str], bytes], int | None]
-
-REQUEST_SCHEMA = "target_table string, body string, n_records int, url string, http_status int"
+REQUEST_SCHEMA = (
+    "target_table string, body string, n_records int, url string, "
+    "http_status int, response_body string"
+)
 
 # The statuses that promise that nothing was inserted and that a later try may succeed.
 _BUSY = (429, 503)
 
+# The statuses that blame something in the body, and promise that nothing of it was inserted.
+_BAD_CONTENT = (400, 409, 413, 422)
+
+_RESPONSE_BYTES = 64 * 1024
+_NETWORK_FAILURES = (OSError, http.client.HTTPException)
+
+
+class Answer(NamedTuple):
+    """An HTTP status, or None if no answer came, and the reason that came with a refusal."""
+
+    status: int | None
+    body: str | None = None
+
+    @property
+    def is_success(self) -> bool:
+        """Whether the rows were inserted."""
+        return self.status in range(200, 300)
+
+
+# Sends a body with these headers to a URL.
+Transport = Callable[[str, Mapping[str, str], bytes], Answer]
+
 
 class InsertRefused(RuntimeError):
     """The endpoint refused a request or did not answer it."""
@@ -39,23 +64,24 @@ class _RefuseRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
-def http_post(url: str, headers: Mapping[str, str], body: bytes, timeout: float = 60) -> int | None:
+def http_post(url: str, headers: Mapping[str, str], body: bytes, timeout: float = 60) -> Answer:
     """The transport that really posts."""
     request = urllib.request.Request(url, body, dict(headers), method="POST")
     try:
         with urllib.request.build_opener(_RefuseRedirects).open(request, timeout=timeout) as answer:
-            return answer.status
+            return Answer(answer.status)
     except urllib.error.HTTPError as refusal:
-        refusal.close()
-        return refusal.code
-    except (OSError, http.client.HTTPException) as error:
+        with refusal, suppress(*_NETWORK_FAILURES):
+            return Answer(refusal.code, refusal.read(_RESPONSE_BYTES).decode(errors="replace"))
+        return Answer(refusal.code)
+    except _NETWORK_FAILURES as error:
         log.error("no answer from %s: %s", url, error)
-        return None
+        return Answer(None)
 
 
-def dry_run(url: str, headers: Mapping[str, str], body: bytes) -> int:
+def dry_run(url: str, headers: Mapping[str, str], body: bytes) -> Answer:
     """The transport that sends nothing and accepts everything."""
-    return http.HTTPStatus.CREATED.value
+    return Answer(http.HTTPStatus.CREATED.value)
 
 
 @dataclass(frozen=True)
@@ -85,8 +111,8 @@ class Endpoint:
         address = f"{self.base_url.rstrip('/')}/rest/v1/{table}"
         return f"{address}?on_conflict={','.join(self.unique_key)}" if self.unique_key else address
 
-    def post(self, table: str, body: bytes) -> int | None:
-        """Insert the JSON array ``body`` and return the status of the answer."""
+    def post(self, table: str, body: bytes) -> Answer:
+        """Insert the JSON array ``body``. Should the answer quote the access key, it is blanked."""
         # The headers of an authenticated bulk insert that asks for no rows back.
         headers = {
             "apikey": self.access_key,
@@ -96,35 +122,62 @@ class Endpoint:
         }
         if self.unique_key:
             headers["Prefer"] += ",resolution=ignore-duplicates"
-        status = self.transport(self.url(table), headers, body)
+        answer = self.transport(self.url(table), headers, body)
         for attempt in range(self.retries):
-            if status not in _BUSY:
+            if answer.status not in _BUSY:
                 break
             time.sleep(self.pause_seconds * 2**attempt)
-            status = self.transport(self.url(table), headers, body)
-        return status
+            answer = self.transport(self.url(table), headers, body)
+        if answer.body and self.access_key:
+            return Answer(answer.status, answer.body.replace(self.access_key, "[access key]"))
+        return answer
+
 
+def post_bodies(
+    bodies: DataFrame, endpoint: Endpoint, *, stop_on_failure: bool, isolate_refused: bool = False
+) -> DataFrame:
+    """Post each body when the result is computed, giving a row of ``REQUEST_SCHEMA`` for it.
 
-def post_bodies(bodies: DataFrame, endpoint: Endpoint, *, stop_on_failure: bool) -> DataFrame:
-    """Post each body when the result is computed, adding its ``url`` and ``http_status``."""
-    post = partial(_post_all, endpoint=endpoint, stop_on_failure=stop_on_failure)
+    With ``isolate_refused``, a body that is refused for its content is halved until each record is
+    either stored or refused alone. Those halves take its place in the result, and a record that is
+    refused alone is no reason to stop.
+    """
+    post = partial(_post_all, endpoint, stop_on_failure, isolate_refused)
     return bodies.mapInArrow(post, REQUEST_SCHEMA)
 
 
 def _post_all(
-    batches: Iterator[pa.RecordBatch], endpoint: Endpoint, stop_on_failure: bool
+    endpoint: Endpoint, stop_on_failure: bool, isolate: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def settle(table: str, body: str, n_records: int) -> Iterator[tuple]:
+        answer = endpoint.post(table, body.encode())
+        blames_records = isolate and answer.status in _BAD_CONTENT
+        if not answer.is_success:
+            failure = f"insert into {table} failed with status {answer.status}: {n_records} rows"
+            failure += f"; the endpoint said: {answer.body}" if answer.body else ""
+            log.error(failure)
+            if stop_on_failure and not blames_records:
+                raise InsertRefused(failure)
+        if blames_records and n_records > 1:
+            for half in _halves(body):
+                yield from settle(table, *half)
+        else:
+            yield table, body, n_records, endpoint.url(table), *answer
+
+    types = {
+        "target_table": pa.string(),
+        "body": pa.string(),
+        "n_records": pa.int32(),
+        "url": pa.string(),
+        "http_status": pa.int32(),
+        "response_body": pa.string(),
+    }
     for batch in batches:
-        urls, statuses = [], []
-        for request in batch.to_pylist():
-            table, n_records = request["target_table"], request["n_records"]
-            status = endpoint.post(table, request["body"].encode())
-            if status not in range(200, 300):
-                failure = f"insert into {table} failed with status {status}: {n_records} rows"
-                log.error(failure)
-                if stop_on_failure:
-                    raise InsertRefused(failure)
-            urls.append(endpoint.url(table))
-            statuses.append(status)
-        answered = batch.append_column("url", pa.array(urls, pa.string()))
-        yield answered.append_column("http_status", pa.array(statuses, pa.int32()))
+        requests = [row for body in batch.to_pylist() for row in settle(*body.values())]
+        yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
+
+
+def _halves(body: str) -> Iterator[tuple[str, int]]:
+    records = json.loads(body)
+    for half in (records[: len(records) // 2], records[len(records) // 2 :]):
+        yield json.dumps(half, separators=(",", ":")), len(half)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard import storage
-from sortyard.operators.packing import BODY_RECORDS, pack_bodies, unpack_bodies
+from sortyard.operators.packing import BODY_BYTES, BODY_RECORDS, pack_bodies, unpack_bodies
 from sortyard.operators.staging import observe, stage
 from sortyard.schema import CUSTOMER_COLUMNS, KEYED_CUSTOMER_SCHEMA, TABLES
 from sortyard.sinks.endpoint import REQUEST_SCHEMA, Endpoint, Transport, dry_run, post_bodies
@@ -54,6 +54,16 @@ class RequestJournal:
         """The records of failed requests, ready to be inserted again."""
         return unpack_bodies(self.requests(spark).where(~succeeded()), KEYED_CUSTOMER_SCHEMA)
 
+    def outcomes(self, spark: SparkSession) -> DataFrame:
+        """Each recorded record, whether it was ``stored`` or ``refused``, and a refusal's answer."""
+        answer = ("http_status", "response_body")
+        judged = self.requests(spark).withColumns(
+            {"outcome": F.when(succeeded(), "stored").otherwise("refused")}
+            | {name: F.when(~succeeded(), F.col(name)) for name in answer}
+        )
+        records = unpack_bodies(judged, keep=["outcome", *answer])
+        return records.select("target_table", "outcome", *CUSTOMER_COLUMNS, *answer)
+
     def totals(self, spark: SparkSession) -> DataFrame:
         """``n_delivered`` and ``n_failed`` rows for each of the two tables."""
         names = F.explode(F.lit(list(TABLES))).alias("target_table")
@@ -67,12 +77,15 @@ class RequestJournal:
 
 @dataclass(frozen=True)
 class RestTables:
-    """Posts inserts in bodies of at most ``body_records``, from the executors.
+    """Posts inserts in bodies of at most ``body_records`` and ``body_bytes``, from the executors.
 
     The ``journal`` keeps the bodies of failed requests, so that their rows are not lost, and with
     ``record_bodies`` those of all. A finished insert is never sent again. One that is cut short is
     sent again in full, so delivery is at least once, or exactly once if the endpoint has a unique
     key. Every task posts its own bodies, unless ``max_connections`` shields the endpoint.
+
+    With ``isolate_refused``, one bad record does not cost its whole body: the others are delivered,
+    and it is journalled alone with the endpoint's reason.
     """
 
     endpoint: Endpoint
@@ -81,6 +94,8 @@ class RestTables:
     keep_nulls: bool = False
     record_bodies: bool = False
     max_connections: int | None = None
+    body_bytes: int = BODY_BYTES
+    isolate_refused: bool = False
 
     @classmethod
     def recorder(cls, path: str, transport: Transport = dry_run) -> "RestTables":
@@ -91,7 +106,8 @@ class RestTables:
     def prepare(self, records: DataFrame) -> DataFrame:
         """Records are sent in bodies, with their unique key if the tables have one."""
         members = [*self.endpoint.unique_key, *CUSTOMER_COLUMNS]
-        return pack_bodies(records, self.body_records, members, keep_nulls=self.keep_nulls)
+        options = {"max_bytes": self.body_bytes, "keep_nulls": self.keep_nulls}
+        return pack_bodies(records, self.body_records, members, **options)
 
     def insert(self, table: str, prepared: DataFrame, part: str, on_error: OnError) -> Inserted:
         """Post the bodies to ``table`` as they are journalled. Without any, nothing is sent."""
@@ -99,7 +115,12 @@ class RestTables:
         if self.max_connections is not None:
             # Without staging, the few tasks that post would have to do all the parsing too.
             bodies = stage(prepared).rows.coalesce(self.max_connections)
-        requests = post_bodies(bodies, self.endpoint, stop_on_failure=on_error == OnError.STOP)
+        requests = post_bodies(
+            bodies,
+            self.endpoint,
+            stop_on_failure=on_error == OnError.STOP,
+            isolate_refused=self.isolate_refused,
+        )
         if not self.record_bodies:
             requests = requests.withColumn("body", F.when(~succeeded(), F.col("body")))
         return self.journal.record(table, requests, part)

@@ -4,16 +4,20 @@ Both are read as the columns of ``MESSAGE_SCHEMA``. Both are written from a ``pa
 without a key, and keep any other columns beside the payload.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sortyard import storage
+from sortyard.functions.evaluation import any_of
+from sortyard.functions.payloads import payload_size
 from sortyard.schema import MESSAGE_SCHEMA
 from sortyard.sinks.folders import Folder, Sink
 
@@ -21,8 +25,8 @@ from sortyard.sinks.folders import Folder, Sink
 ANY_FILE_AGE = "36500d"
 
 # A long backlog is worked off in batches of at most this size, saving progress on the way.
-_BATCH_BYTES = 100 * 1024**3
-_BATCH_MESSAGES = 2_000_000_000
+_BATCH_BYTES = 8 * 1024**3
+_BATCH_MESSAGES = 100_000_000
 
 # A busy Kafka partition is read by several tasks, of at most this many messages each.
 _TASK_MESSAGES = 500_000
@@ -30,12 +34,24 @@ _TASK_MESSAGES = 500_000
 # A Kafka message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 44
 
+# Kafka's defaults: the offset that means a partition's oldest message, the most bytes that a
+# producer sends at once, and the most that it adds to a message and to each header.
+_EARLIEST = -2
+_MAX_REQUEST_BYTES = 1024**2
+_MESSAGE_FRAME_BYTES, _HEADER_FRAME_BYTES = 96, 10
+
+# For some partitions, the offset of the first message that a reader wants.
+Offsets = Mapping[int, int]
+
 
 class Topic(Sink, Protocol):
     """A sink that can also be consumed."""
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the oldest on, going on past any that expire unread."""
+    def read_stream(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
+        """The messages from ``start`` or the oldest on, going on past any that expire unread."""
+
+    def with_refusals(self, messages: DataFrame) -> DataFrame:
+        """Add the ``error`` with which the topic refuses each message; null if it takes it."""
 
 
 @dataclass(frozen=True)
@@ -44,8 +60,12 @@ class FolderTopic(Folder):
 
     files_per_batch: int | None = None
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the oldest on, going on past files that expire unread."""
+    def with_refusals(self, messages: DataFrame) -> DataFrame:
+        """A folder takes every message."""
+        return messages.withColumn("error", F.lit(None).cast("string"))
+
+    def read_stream(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
+        """The messages from ``start`` or the oldest on, going on past files that expire unread."""
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(
             recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge=ANY_FILE_AGE
         )
@@ -56,6 +76,8 @@ class FolderTopic(Folder):
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         messages = reader.parquet(pattern if storage.is_file(spark, self.path) else self.path)
+        if start:
+            messages = messages.where(_is_wanted(start))
         # Messages published without a position get one from their file and their place in it.
         file_key, row = F.xxhash64("_metadata.file_name"), F.col("_metadata.row_index")
         return messages.withColumns(
@@ -103,9 +125,29 @@ class KafkaTopic:
         """Publish to this topic."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the oldest on, going on past any that expire unread."""
-        return from_kafka(spark.readStream.load(format=self.connector, **self.read_options))
+    def options_from(self, start: Offsets) -> dict[str, str]:
+        """``read_options`` that begin at ``start``, unless ``options`` say where to begin.
+
+        The connector wants to hear of every partition, and fails if there are more than the highest
+        in ``start``. The option ``startingOffsets=earliest`` is the way out of that.
+        """
+        offsets = {number: start.get(number, _EARLIEST) for number in range(max(start) + 1)}
+        beginning = {"startingOffsets": json.dumps({self.name: offsets})}
+        return self.read_options | beginning | dict(self.options)
+
+    def read_stream(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
+        """The messages from ``start`` or the oldest on, going on past any that expire unread."""
+        options = self.options_from(start) if start else self.read_options
+        return from_kafka(spark.readStream.load(format=self.connector, **options))
+
+    def with_refusals(self, messages: DataFrame) -> DataFrame:
+        """Refuse what passes ``kafka.max.request.size``, for which the connector fails the write."""
+        limit = int(self.options.get("kafka.max.request.size", _MAX_REQUEST_BYTES))
+        size = payload_size() + _MESSAGE_FRAME_BYTES
+        for name in set(messages.columns) - {"payload"}:
+            size += payload_size(_header_value(name)) + len(name.encode()) + _HEADER_FRAME_BYTES
+        error = F.format_string(f"the message takes up to %d bytes; the limit is {limit}", size)
+        return messages.withColumn("error", F.when(size > limit, error))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that publishes the stream ``rows``."""
@@ -113,9 +155,18 @@ class KafkaTopic:
 
     def append(self, rows: DataFrame, part: str | None = None) -> int:
         """Publish ``rows``, wait until the brokers have them all, and return their number."""
-        to_kafka(rows).write.save(format=self.connector, mode="append", **self.write_options)
         # The connector runs the write as a query of its own, which an observation would not see.
-        return rows.count()
+        n_rows = rows.sparkSession.sparkContext.accumulator(0)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n_rows.add(len(batch))
+                yield batch
+
+        records = to_kafka(rows)
+        counted = records.mapInArrow(count, records.schema)
+        counted.write.save(format=self.connector, mode="append", **self.write_options)
+        return n_rows.value
 
     def has_output(self, spark: SparkSession) -> None:
         """A topic is shared and its messages expire, so its content says nothing about a job."""
@@ -153,7 +204,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink. Columns beside the payload become headers."""
     headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        F.struct(F.lit(name).alias("key"), _header_value(name).alias("value"))
         for name in messages.columns
         if name != "payload"
     ]
@@ -161,3 +212,14 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         F.col("payload").alias("value"),
         F.array(*headers).cast("array<struct<key string, value binary>>").alias("headers"),
     )
+
+
+def _header_value(name: str) -> Column:
+    return F.col(name).cast("string").cast("binary")
+
+
+def _is_wanted(start: Offsets) -> Column:
+    """Plain comparisons, by which Parquet's statistics pass over the earlier messages."""
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    reached = [(partition == number) & (offset >= first) for number, first in start.items()]
+    return any_of([partition.isNull(), offset.isNull(), ~partition.isin(*start), *reached])

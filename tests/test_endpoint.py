@@ -15,7 +15,7 @@ from sortyard.jobs.delivery import pack_customers
 from sortyard.operators.packing import pack_bodies
 from sortyard.plans.operations import pack_request_bodies
 from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, RECORD_KEY
-from sortyard.sinks.endpoint import Endpoint
+from sortyard.sinks.endpoint import Answer, Endpoint
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import Inserted, OnError, TableWriter
 from sortyard.sources.tables import SCHEMAS
@@ -46,7 +46,7 @@ def network(monkeypatch):
 
 
 def test_an_insert_is_an_authenticated_post(network):
-    assert ENDPOINT.post("customers_usa", b"[{}]") == 201
+    assert ENDPOINT.post("customers_usa", b"[{}]") == Answer(201)
     (request,) = network.requests
     assert (request.method, request.data) == ("POST", b"[{}]")
     assert request.full_url == "https://database.invalid/rest/v1/customers_usa"
@@ -65,9 +65,11 @@ def test_tables_with_a_unique_key_are_told_to_skip_known_rows(network):
     assert request.get_header("Prefer") == "return=minimal,resolution=ignore-duplicates"
 
 
-def test_a_refusal_gives_its_status(network):
-    network.error = urllib.error.HTTPError(ENDPOINT.base_url, 503, "busy", {}, io.BytesIO())
-    assert ENDPOINT.post("customers_usa", b"[{}]") == 503
+def test_a_refusal_gives_its_status_and_reason_without_the_key(network):
+    reason = io.BytesIO(f"no such column; you sent {KEY}".encode())
+    network.error = urllib.error.HTTPError(ENDPOINT.base_url, 400, "bad", {}, reason)
+    answer = ENDPOINT.post("customers_usa", b"[{}]")
+    assert answer == Answer(400, "no such column; you sent [access key]")
 
 
 @pytest.mark.parametrize(
@@ -76,14 +78,15 @@ def test_a_refusal_gives_its_status(network):
 )
 def test_only_a_busy_endpoint_is_asked_again(answers, n_tries):
     unused = iter(answers)
-    endpoint = replace(ENDPOINT, transport=lambda *_: next(unused), retries=3, pause_seconds=0)
-    assert endpoint.post("customers_usa", b"[{}]") == answers[n_tries - 1]
+    patient = replace(ENDPOINT, retries=3, pause_seconds=0)
+    endpoint = replace(patient, transport=lambda *_: Answer(next(unused)))
+    assert endpoint.post("customers_usa", b"[{}]").status == answers[n_tries - 1]
     assert list(unused) == answers[n_tries:]
 
 
 def test_no_answer_gives_no_status_and_logs_no_key(network, caplog):
     network.error = TimeoutError("timed out")
-    assert ENDPOINT.post("customers_usa", b"[{}]") is None
+    assert ENDPOINT.post("customers_usa", b"[{}]") == Answer(None)
     assert "no answer" in caplog.text
     assert KEY not in caplog.text + repr(ENDPOINT)
 
@@ -100,7 +103,7 @@ def test_unanswered_requests_are_journalled_without_the_key(spark, table, tmp_pa
     writer.insert(table(_ROUTED, [("customers_usa", "1")]), "first")
     assert writer.totals["customers_usa"] == Inserted(n_failed=1)
     assert tuples(journal.requests(spark)) == [
-        ("customers_usa", '[{"id":"1"}]', 1, "nowhere://database/rest/v1/customers_usa", None)
+        ("customers_usa", '[{"id":"1"}]', 1, "nowhere://database/rest/v1/customers_usa", None, None)
     ]
 
 
@@ -114,6 +117,13 @@ def test_bodies_fill_up_across_arrow_batches(spark, table):
     assert sorted(unpacked) == sorted(rows)
 
 
+def test_bodies_close_at_the_byte_bound_and_a_larger_record_travels_alone(table):
+    ids = ["1", "é", "3", "x" * 50, "5", "6", "7"]
+    bodies = pack_bodies(table(_ROUTED, [("a", own) for own in ids]), max_bytes=34)
+    packed = [[record["id"] for record in json.loads(body)] for (body,) in tuples(bodies, "body")]
+    assert packed == [["1", "é"], ["3"], ["x" * 50], ["5", "6", "7"]]
+
+
 def test_nulls_are_left_out_unless_the_endpoint_wants_them(table):
     rows = table(_ROUTED, [("a", None), ("a", "")])
     assert pack_bodies(rows).first().body == '[{},{"id":""}]'

@@ -10,9 +10,11 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from sortyard.jobs.delivery import redeliver, retry_refused
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, MESSAGE_SCHEMA, RECORD_KEY
+from sortyard.sinks.endpoint import Answer
 from sortyard.sinks.folders import numbered_part
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import Inserted, OnError, StoredTables, TableWriter
@@ -63,7 +65,9 @@ def _recorder(folder, refused=None):
         name = urlsplit(url).path.rpartition("/")[2]
         with wire.open("a") as file:
             file.write(json.dumps([name, json.loads(body)]) + "\n")
-        return 503 if name == refused else 201
+        if any(record.get("id") == "bad" for record in json.loads(body)):
+            return Answer(400, f"bad id from {headers['apikey']}")
+        return Answer(503, "try later") if name == refused else Answer(201)
 
     return RestTables.recorder(str(folder / "journal"), transport)
 
@@ -87,7 +91,8 @@ def test_accepted_rows_go_first_and_empty_routes_send_nothing(topic, run, tmp_pa
 
 def test_a_refusal_stops_the_job_and_a_restart_sends_only_the_rest(topic, run, tmp_path):
     deliver(topic.path, message(1, LISTED), message(2, UNLISTED))
-    with pytest.raises(StreamingQueryException, match=f"{ALERT_TABLE} failed with status 503: 1"):
+    reported = f"{ALERT_TABLE} failed with status 503: 1 rows; the endpoint said: try later"
+    with pytest.raises(StreamingQueryException, match=reported):
         run(_recorder(tmp_path, refused=ALERT_TABLE))
     assert run(_recorder(tmp_path)) == {ACCEPTED_TABLE: Inserted(), ALERT_TABLE: Inserted(1)}
     assert [name for name, _ in _requests(tmp_path)] == [ACCEPTED_TABLE, ALERT_TABLE, ALERT_TABLE]
@@ -110,6 +115,30 @@ def test_refused_rows_are_accounted_for_and_can_be_retried(spark, topic, run, tm
     assert sum(len(body) for _, body in _requests(tmp_path / "retry")) == N_ACCEPTED
 
 
+def test_a_bad_record_is_refused_alone_with_its_reason(spark, topic, run, tmp_path):
+    ids = ["bad" if number in (3, 40) else str(number) for number in range(64)]
+    deliver(topic.path, *(message(0, payload(id=own, location="Boston")) for own in ids))
+    tables = replace(_recorder(tmp_path), isolate_refused=True)
+    assert run(tables)[ACCEPTED_TABLE] == Inserted(62, 2)
+    assert bag(tables.journal.outcomes(spark), "id", "outcome", "http_status", "response_body") == {
+        **{(own, "stored", None, None): 1 for own in ids if own != "bad"},
+        ("bad", "refused", 400, "bad id from [access key]"): 2,
+    }
+    assert len(_requests(tmp_path)) == 23
+
+
+def test_batches_are_cut_every_five_seconds(spark, cities, topic, tmp_path, monkeypatch):
+    def stop_at_trigger(writer, **trigger):
+        raise InterruptedError(trigger)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", stop_at_trigger)
+    deliver(topic.path)
+    tables, checkpoint = StoredTables(str(tmp_path / "tables")), str(tmp_path / "progress")
+    with pytest.raises(InterruptedError) as stopped:
+        route_to_tables(spark, topic, cities, tables, checkpoint)
+    assert stopped.value.args == ({"processingTime": "5000 milliseconds"},)
+
+
 def test_an_insert_that_raises_is_journalled_with_its_unique_keys(spark, topic, run, tmp_path):
     def broken(url, headers, body):
         raise RuntimeError("made-up failure")

@@ -1,14 +1,18 @@
 """What is asked of Spark's Kafka connector, and how its rows are mapped. No broker is used."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from sortyard.jobs.ingest import publish_records
+from sortyard.jobs.ingest import ingest_csv, publish_records
+from sortyard.operators.staging import SPARK_FAILURES
 from sortyard.schema import RECORD_SCHEMA
+from sortyard.sinks.folders import Folder
+from sortyard.sources.text_files import TextFiles
 from sortyard.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka, topic_at
 from sortyard.streaming.folder_routing import route_to_sinks
-from sortyard.streaming.running import UNTIL_CAUGHT_UP
+from sortyard.streaming.running import UNTIL_CAUGHT_UP, start_appending
 from tests.support.connector import KAFKA_ROW, StandInConnector, values_in
-from tests.support.rows import MONDAY, tuples
+from tests.support.rows import MONDAY, deliver, message, tuples
 
 
 def test_a_subscription_starts_at_the_oldest_message_and_outlives_expiry():
@@ -18,7 +22,7 @@ def test_a_subscription_starts_at_the_oldest_message_and_outlives_expiry():
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "includeHeaders": "true",
-        "maxOffsetsPerTrigger": "2000000000",
+        "maxOffsetsPerTrigger": "100000000",
         "maxRecordsPerPartition": "500000",
         "minPartitions": "64",
     }
@@ -73,3 +77,43 @@ def test_customers_travel_from_topic_to_topic_through_a_connector(spark, table,
     written = route_to_sinks(spark, raw, cities, sinks, checkpoint, UNTIL_CAUGHT_UP)
     assert written == {"usa_topic": 1}
     assert values_in(tmp_path / "usa") == [b'{"id":"1","country":"Boston"}']
+
+
+def test_a_subscription_can_start_at_given_offsets():
+    options = topic_at("kafka://a:9092/raw").options_from({0: 7, 2: 2**33})
+    assert options["startingOffsets"] == '{"raw": {"0": 7, "1": -2, "2": 8589934592}}'
+
+
+def test_a_folder_topic_can_start_at_given_offsets(spark, tmp_path):
+    topic, copy = FolderTopic(str(tmp_path / "raw")), Folder(str(tmp_path / "copy"))
+    deliver(topic.path, *(message(number, "", partition=number % 2) for number in range(6)))
+    stream = topic.read_stream(spark, {0: 4, 9: 1})
+    start_appending(stream, copy, str(tmp_path / "progress"), UNTIL_CAUGHT_UP).awaitTermination()
+    assert sorted(tuples(copy.read(spark, "msg_offset bigint"))) == [(1,), (3,), (4,), (5,)]
+
+
+def test_publishing_computes_its_input_once(spark, table, tmp_path):
+    spark.dataSource.register(StandInConnector)
+    n_computed = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda content: n_computed.add(1) or content, "binary")
+    rows = table("payload binary", [(b"a",), (b"b",)]).select(noted("payload").alias("payload"))
+    assert KafkaTopic(str(tmp_path), "raw", connector=StandInConnector.name()).append(rows) == 2
+    assert n_computed.value == 2
+
+
+def test_an_oversized_message_is_set_aside_but_an_absent_broker_stops_the_job(spark, tmp_path):
+    spark.dataSource.register(StandInConnector)
+    (tmp_path / "a.csv").write_text(f"id\n1\n{'x' * 500}\n3\n")
+    aside, limit = Folder(str(tmp_path / "aside")), {"kafka.max.request.size": "500"}
+
+    def ingest(servers):
+        topic = KafkaTopic(str(servers), "raw", limit, StandInConnector.name())
+        return ingest_csv(spark, TextFiles(f"{tmp_path}/a.csv"), None, topic, ["line_no"], aside)
+
+    with pytest.raises(SPARK_FAILURES):
+        ingest(tmp_path / "absent")
+    report = ingest(tmp_path)
+    assert (report.n_published, report.n_refused) == (2, 1)
+    assert values_in(tmp_path / "raw") == [b'{"id":"1"}', b'{"id":"3"}']
+    (kept,) = tuples(aside.read(spark, "line_no bigint, payload binary, error string"))
+    assert kept[:2] == (3, b'{"id":"%s"}' % (b"x" * 500)) and "the limit is 500" in kept[2]
