@@ -1,5 +1,6 @@
 """A Parquet table into which a stream merges its batches."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -7,42 +8,73 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortyard.operators.skew import last_per_key
-from sortyard.operators.staging import drain
-from sortyard.sinks.folders import PART, numbered_part
+from sortyard import storage
+from sortyard.operators.skew import last_per_key, small_enough
+from sortyard.operators.staging import drain, stage
+from sortyard.sinks.folders import PART
 from sortyard.sinks.tiered import TieredFolder
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """What a table keeps on disk, superseded or not."""
+
+    n_rows: int
+    n_files: int
+
+
+@dataclass(frozen=True)
+class Maintenance:
+    """A table's footprints around its maintenance, and the superseded subfolders that are left."""
+
+    before: Footprint
+    after: Footprint
+    superseded_paths: Sequence[str]
+
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table to which a batch costs only as much as its own rows, however large the table is.
 
     Rewriting the table for every batch would not keep up. So a batch's rows are stored beside the
-    others, and ``merge`` combines them whenever the table is compacted or read. It must give the
-    same result if some of the rows have been merged before.
+    others, and ``merge`` combines those with equal ``keys`` whenever the table is compacted or
+    read. It must give the same result if some of the rows have been merged before.
+
+    With ``compact_at``, the whole table is compacted whenever the later parts have grown to that
+    share of the oldest. Each byte that a batch adds then pays for a bounded number of rewrites.
     """
 
     path: str
     schema: str = field(repr=False)
+    keys: Sequence[str] = field(repr=False)
     merge: Callable[[DataFrame], DataFrame] = field(repr=False)
+    compact_at: float | None = field(default=None, repr=False)
 
     @classmethod
     def keyed(
         cls, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()
     ) -> "MergedTable":
         """A table with one row per key: the greatest by ``newest_by``, then the last to arrive."""
-        return cls(path, schema, partial(last_per_key, keys=keys, order=[*newest_by, PART]))
+        return cls(path, schema, keys, partial(last_per_key, keys=keys, order=[*newest_by, PART]))
 
     def create(self, rows: DataFrame) -> None:
-        """Give the table its starting rows, unless it has them already."""
+        """Give the table its starting rows, unless it has them already or was compacted."""
         self._folder.add(rows, version=0)
 
     def merge_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Take in ``rows``, which are merged among themselves. A known batch changes nothing."""
-        if self.has_batch(rows.sparkSession, batch_no):
+        spark = rows.sparkSession
+        if self.has_batch(spark, batch_no):
             drain(rows)
-        else:
-            self._folder.add(rows, batch_no + 1, self.merge)
+            return
+        self._folder.add(rows, batch_no + 1, self.merge)
+        if self.compact_at is not None:
+            parts = self._folder.parts_in_use(spark)
+            *later, oldest = (self._folder.n_bytes(spark, part) for part in parts)
+            if sum(later) >= self.compact_at * oldest:
+                self._compact(spark)
 
     def has_batch(self, spark: SparkSession, batch_no: int) -> bool:
         """Whether that batch has been merged."""
@@ -50,18 +82,48 @@ class MergedTable:
 
     def has_output(self, spark: SparkSession) -> bool:
         """Whether any batch has been merged."""
-        return any(version > 0 for version in self._folder.versions_in_use(spark))
+        return self._folder.newest_version(spark) > 0
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        versions = self._folder.versions_in_use(spark)
-        rows = self._folder.read(spark, versions)
-        return (self.merge(rows) if len(versions) > 1 else rows).drop(PART)
+        """The current rows. While few keys have changed, only the rows of those are shuffled."""
+        parts = self._folder.parts_in_use(spark)
+        if len(parts) < 2:
+            return self._folder.read(spark, parts).drop(PART)
+        later, oldest = self._folder.read(spark, parts[:-1]), self._folder.read(spark, parts[-1:])
+        changed = stage(later.select(F.xxhash64(*self.keys).alias("key_hash")).distinct())
+        if not small_enough(changed):
+            return self.merge(oldest.union(later)).drop(PART)
+        touched, untouched = (
+            oldest.join(F.broadcast(changed.rows), F.xxhash64(*self.keys) == F.col("key_hash"), how)
+            for how in ("semi", "anti")
+        )
+        return untouched.drop(PART).unionByName(self.merge(touched.union(later)).drop(PART))
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """Every row in the table's files, with nothing merged."""
+        return self._folder.stored_rows(spark)
 
-    def starting_rows(self, spark: SparkSession) -> DataFrame:
-        """The rows that :meth:`create` was given."""
-        return self._folder.read(spark).where(F.col(PART) == numbered_part(0)).drop(PART)
+    def maintain(self, spark: SparkSession, retention_seconds: float | None = None) -> Maintenance:
+        """Merge all parts into one and expire the superseded ones; see :meth:`TieredFolder.expire`.
+
+        Call it between two batches. Until the new part is whole, readers go on using the old ones.
+        """
+        before = self._footprint(spark)
+        self._compact(spark, retention_seconds)
+        done = Maintenance(before, self._footprint(spark), self._folder.superseded_paths(spark))
+        log.info("%s went from %s to %s", self.path, done.before, done.after)
+        return done
 
     @property
     def _folder(self) -> TieredFolder:
         return TieredFolder(self.path, self.schema)
+
+    def _compact(self, spark: SparkSession, retention_seconds: float | None = None) -> None:
+        if len(self._folder.parts_in_use(spark)) > 1:
+            version = self._folder.newest_version(spark)
+            self._folder.replace(self.merge(self._folder.read(spark)).drop(PART), version)
+        self._folder.expire(spark, retention_seconds)
+
+    def _footprint(self, spark: SparkSession) -> Footprint:
+        stored = self.stored_rows(spark)
+        return Footprint(stored.count(), storage.input_files(stored).count())

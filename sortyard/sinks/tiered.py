@@ -6,11 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard import storage
 from sortyard.sinks.folders import PART, Folder, numbered_part
 
 # Part of the layout: a folder must be read with the value that it was written with.
 FAN_IN = 16
 
+# A superseded part is kept this long, for the readers that had already begun.
+RETENTION_SECONDS = 3600
+
+# Ends the name of a part that stands for its own version and all earlier ones.
+_WHOLE = "-all"
+
 
 @dataclass(frozen=True)
 class TieredFolder:
@@ -18,11 +25,13 @@ class TieredFolder:
 
     Every ``FAN_IN``-th version takes in the versions since the last such one, every
     ``FAN_IN ** 2``-th likewise, and so on. Both the rewrites of a row and the parts that a reader
-    opens thus grow only with the logarithm of the number of versions. Version 0 is never rewritten.
+    opens thus grow only with the logarithm of the number of versions. Version 0 and a replacement
+    stay until the next replacement. Each file is sorted by ``cluster_by``.
     """
 
     path: str
     schema: str
+    cluster_by: Sequence[str] = ()
 
     def add(
         self,
@@ -32,43 +41,90 @@ class TieredFolder:
     ) -> None:
         """Add ``rows`` as ``version``, once. ``condense`` thins out rows that are compacted."""
         spark, part = rows.sparkSession, numbered_part(version)
-        if self._reach(version) > 1:
-            kept_until = version - self._reach(version)
-            earlier = self.read(spark, [v for v in self.versions_in_use(spark) if v > kept_until])
-            rows = condense(earlier.unionByName(rows.withColumn(PART, F.lit(part)))).drop(PART)
-        self._folder.append(rows, part)
+        in_use = self.parts_in_use(spark)
+        if any(version in _versions(other) for other in in_use):
+            return
+        taken_in = [other for other in in_use if _versions(other)[0] in _versions(part)]
+        if taken_in:
+            own = rows.withColumn(PART, F.lit(part))
+            rows = condense(self.read(spark, taken_in).unionByName(own)).drop(PART)
+        self._write(rows, part)
+        if taken_in:
+            self.expire(spark)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Let ``rows`` stand for all versions up to ``version``. Readers see the old or the new."""
+        self._write(rows, numbered_part(version) + _WHOLE)
+
+    def read(self, spark: SparkSession, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``parts``, or of those in use, each with a ``part`` that rises with time."""
+        chosen = self.parts_in_use(spark) if parts is None else parts
+        return self._folder.read_parts(spark, self.schema, chosen)
 
-    def read(self, spark: SparkSession, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of ``versions``, or all, each with a ``part`` that is greater for later ones."""
-        chosen = self.versions_in_use(spark) if versions is None else versions
-        return self._folder.read_parts(spark, self.schema, list(map(numbered_part, chosen)))
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """The rows of all files that are left, superseded or not."""
+        return self._folder.read(spark, self.schema)
 
     def has_version(self, spark: SparkSession, version: int) -> bool:
         """Whether ``version`` was added."""
-        return self._folder.has_part(spark, numbered_part(version))
-
-    def versions_in_use(self, spark: SparkSession) -> list[int]:
-        """The versions that no later one has taken in, newest first."""
-        in_use: list[int] = []
-        for version in map(int, reversed(self._folder.parts(spark))):
-            if not in_use or version <= in_use[-1] - self._reach(in_use[-1]):
-                in_use.append(version)
-        return in_use
-
-    def superseded_paths(self, spark: SparkSession) -> list[str]:
-        """The subfolders that new readers no longer open, which the owner may expire."""
-        in_use = set(map(numbered_part, self.versions_in_use(spark)))
-        newest = max(in_use, default="")
-        parts = [part for part in self._folder.parts(spark) if part < newest and part not in in_use]
-        return list(map(self._folder.part_path, parts))
+        return any(version in _versions(part) for part in self.parts_in_use(spark))
+
+    def newest_version(self, spark: SparkSession) -> int:
+        """The version that was added last; -1 if there is none."""
+        return max((_versions(part)[-1] for part in self.parts_in_use(spark)), default=-1)
+
+    def parts_in_use(self, spark: SparkSession) -> list[str]:
+        """The parts that no later one has taken in, newest first."""
+        return list(self._taken_in_by(spark))
+
+    def n_bytes(self, spark: SparkSession, part: str) -> int:
+        """The size of ``part`` on disk."""
+        return storage.n_bytes(spark, self._folder.part_path(part))
+
+    def superseded_paths(self, spark: SparkSession, seconds_ago: float = 0) -> list[str]:
+        """The subfolders that no reader opens who began less than ``seconds_ago``."""
+        return [
+            self._folder.part_path(part)
+            for successor, parts in self._taken_in_by(spark).items()
+            if parts and self._folder.committed_seconds_ago(spark, successor) >= seconds_ago
+            for part in parts
+        ]
+
+    def expire(self, spark: SparkSession, retention_seconds: float | None = None) -> None:
+        """Remove the parts that this process wrote and that were superseded long enough ago.
+
+        Those of earlier runs are never removed: :meth:`superseded_paths` lists them for the owner.
+        """
+        seconds = RETENTION_SECONDS if retention_seconds is None else retention_seconds
+        for path in self.superseded_paths(spark, seconds):
+            storage.remove_if_own(spark, path)
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.path)
 
-    def _reach(self, version: int) -> int:
-        """How many versions the part of ``version`` holds, its own included."""
-        reach = 1
-        while version and version % (reach * FAN_IN) == 0:
-            reach *= FAN_IN
-        return reach
+    def _write(self, rows: DataFrame, part: str) -> None:
+        if not self._folder.has_part(rows.sparkSession, part):
+            clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+            self._folder.append(clustered, part)
+            storage.note_own(self._folder.part_path(part))
+
+    def _taken_in_by(self, spark: SparkSession) -> dict[str, list[str]]:
+        """For each part in use, newest first, the superseded parts that it stands for."""
+        taken_in: dict[str, list[str]] = {}
+        successor = None
+        for part in reversed(self._folder.parts(spark)):
+            if successor and _versions(part)[0] in _versions(successor):
+                taken_in[successor].append(part)
+            else:
+                successor, taken_in[part] = part, []
+        return taken_in
+
+
+def _versions(part: str) -> range:
+    """The versions that ``part`` may hold, of which the last is its own."""
+    version = int(part.removesuffix(_WHOLE))
+    reach = version + 1 if part.endswith(_WHOLE) else 1
+    while version and version % (reach * FAN_IN) == 0:
+        reach *= FAN_IN
+    return range(version + 1 - reach, version + 1)

@@ -28,7 +28,7 @@ class AlertResolutions:
     """A table under ``path`` with a row per alert, open or resolved ``within_days`` days.
 
     Either message of a pair may arrive first and any time late. So each batch pairs anew the alerts
-    of its own customers, from that many days before its oldest message on, and upserts them.
+    that a message of its own could resolve, and upserts them.
     """
 
     path: str
@@ -62,16 +62,24 @@ class AlertResolutions:
         if self._table.has_batch(events.sparkSession, batch_no):
             return
         logged = log_batch(storage.child(self.path, "events"), events, batch_no, self.within_days)
-        nearby = logged.fresh
-        if batch_no > 0:
-            nearby = nearby.unionByName(_of_customers_in(logged.earlier, logged.fresh))
-        concerned = _of_customers_in(nearby, nearby.where("is_alert"))
-        self._table.merge_batch(self._pair(concerned), batch_no)
+        if batch_no == 0:
+            paired = self._pair(logged.fresh)
+        else:
+            nearby = logged.fresh.unionByName(_of_customers_in(logged.earlier, logged.fresh))
+            # Only for the alerts of these days are all the messages in reach at hand.
+            days_back = F.explode(F.sequence(F.lit(0), F.lit(self.within_days))).alias("days")
+            days = logged.fresh.select("id", "sent_date", days_back).select(
+                "id", F.date_sub("sent_date", "days").alias("sent_date")
+            )
+            paired = stage(self._pair(nearby)).rows
+            paired = lookup(paired, stage(days.distinct()), ["id", "sent_date"], "left_semi")
+        self._table.merge_batch(paired.drop("sent_date"), batch_no)
 
     def _pair(self, events: DataFrame) -> DataFrame:
+        concerned = _of_customers_in(events, events.where("is_alert"))
         accepted = F.when(~F.col("is_alert"), F.struct("sent_at", "message_id", "country"))
         # At equal times alerts come last, so that only strictly later messages follow them.
-        ordered = OrderedGroups.by_size(events, ["id"], ["sent_at", "is_alert", "message_id"])
+        ordered = OrderedGroups.by_size(concerned, ["id"], ["sent_at", "is_alert", "message_id"])
         alerts = ordered.with_following(next=(F.min, accepted)).rows.where("is_alert")
         waited = F.unix_micros("next.sent_at") - F.unix_micros("sent_at")
         resolution = F.when(waited <= self.within_days * DAY_SECONDS * 1_000_000, F.col("next"))
@@ -79,6 +87,7 @@ class AlertResolutions:
             "message_id",
             "id",
             "sent_at",
+            "sent_date",
             resolution["message_id"].alias("resolved_by"),
             resolution["sent_at"].alias("resolved_at"),
             resolution["country"].alias("country"),

@@ -60,7 +60,7 @@ class CustomerStatus:
 
     @property
     def _table(self) -> MergedTable:
-        return MergedTable(self.path, _SCHEMA, _settle)
+        return MergedTable(self.path, _SCHEMA, ["id"], _settle)
 
     def _merge(self, outcomes: DataFrame, batch_no: int) -> None:
         self._table.merge_batch(_settle(outcomes), batch_no)

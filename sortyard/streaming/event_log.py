@@ -4,38 +4,64 @@ One customer's history has no bound, so it cannot be a value in Spark's state st
 a table instead, where a busy customer's rows are spread like any others.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import any_of
 from sortyard.functions.times import utc_date
-from sortyard.sinks.folders import PART
+from sortyard.sinks.folders import PART, numbered_part
 from sortyard.sinks.tiered import TieredFolder
 
+# Part of the layout: a log must be read with the value that it was written with.
+_ID_BUCKETS = 1024
+
+# A batch that touches more dates than this is a backlog, and reads the whole log.
+_MOST_DATES = 400
+
 
 @dataclass(frozen=True)
 class LoggedBatch:
-    """A batch's own events, and the logged events of earlier batches that lie near them in time."""
+    """A batch's own events, and logged events of earlier batches, among them all that lie near."""
 
     fresh: DataFrame
     earlier: DataFrame
 
 
-def log_batch(path: str, events: DataFrame, batch_no: int, days_back: int = 0) -> LoggedBatch:
-    """Add ``events`` to the log at ``path``, once, and look up earlier ones.
+def log_batch(path: str, events: DataFrame, batch_no: int, days_around: int) -> LoggedBatch:
+    """Add ``events`` to the log at ``path``, once, with their ``sent_date``; look up earlier ones.
 
-    Those reach ``days_back`` days behind the batch's oldest ``sent_at``. Parquet's statistics on
-    the date let the scan pass over anything older.
+    An event is near if it has the ``id`` of a fresh one, and its date within ``days_around``. The
+    log's files are sorted by date and by a bucket of the id, so a late message makes the scan read
+    only those pages that hold its own bucket on its own few days.
     """
-    dated = events.withColumns({"sent_date": utc_date("sent_at"), "batch_no": F.lit(batch_no)})
-    log = TieredFolder(path, dated.schema.toNullable().toDDL())
-    log.add(dated, batch_no)
+    dated = events.withColumn("sent_date", utc_date("sent_at"))
+    placed = dated.withColumns(
+        {"id_bucket": F.pmod(F.hash("id"), F.lit(_ID_BUCKETS)), "batch_no": F.lit(batch_no)}
+    )
+    log = TieredFolder(path, placed.schema.toNullable().toDDL(), ["sent_date", "id_bucket"])
+    log.add(placed, batch_no)
     logged = log.read(events.sparkSession)
-    is_fresh = (F.col(PART).cast("int") == batch_no) & (F.col("batch_no") == batch_no)
-    fresh = logged.where(is_fresh)
-    oldest = fresh.agg(F.min("sent_date")).first()[0] if batch_no > 0 else None
-    is_near = F.col("sent_date") >= oldest - timedelta(days_back) if oldest else F.lit(False)
+    fresh = logged.where((F.col(PART) == numbered_part(batch_no)) & (F.col("batch_no") == batch_no))
+    is_near = _is_near(fresh, days_around) if batch_no > 0 else F.lit(False)
     earlier = logged.where((F.col("batch_no") < batch_no) & is_near)
-    return LoggedBatch(fresh.select(*events.columns), earlier.select(*events.columns))
+    return LoggedBatch(fresh.select(*dated.columns), earlier.select(*dated.columns))
+
+
+def _is_near(fresh: DataFrame, days_around: int) -> Column:
+    touched = fresh.groupBy("sent_date").agg(F.collect_set("id_bucket")).take(_MOST_DATES + 1)
+    if len(touched) > _MOST_DATES:
+        return F.lit(True)
+    wanted: dict[date, set[int]] = defaultdict(set)
+    for sent_date, buckets in touched:
+        for days in range(-days_around, days_around + 1):
+            wanted[sent_date + timedelta(days)].update(buckets)
+    return any_of(
+        [
+            (F.col("sent_date") == day) & F.expr(f"id_bucket IN ({', '.join(map(str, buckets))})")
+            for day, buckets in wanted.items()
+        ]
+    )

@@ -2,21 +2,25 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortyard.functions.payloads import digest, to_json_omitting_nulls
 from sortyard.operators.routing import accepted_messages, as_customer
 from sortyard.operators.skew import last_per_key
 from sortyard.operators.staging import Measured
 from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
-from sortyard.sinks.merged_table import MergedTable
+from sortyard.sinks.merged_table import Maintenance, MergedTable
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, start_batches
 
 # A row keeps the message that set it. A starting row has nulls there, so any message beats it.
-_SCHEMA = f"{CUSTOMER_SCHEMA}, sent_at timestamp, message_id bigint"
+# Each also keeps a digest of its id's starting row, to tell whether it has changed since.
+_SCHEMA = f"{CUSTOMER_SCHEMA}, sent_at timestamp, message_id bigint, started_as binary"
 _SENDING_ORDER = ("sent_at", "message_id")
 
+_COMPACT_AT = 0.25
+
 
 @dataclass(frozen=True)
 class CurrentCustomers:
@@ -27,7 +31,7 @@ class CurrentCustomers:
     def create(self, stored: DataFrame) -> None:
         """Start the table from the newest row of each id in the append-only table ``stored``."""
         newest = last_per_key(stored.where(F.col("id") != ""), ["id"], ["inserted_at", "row_id"])
-        self._table.create(as_customer(newest))
+        self._table.create(as_customer(newest).withColumn("started_as", _content()))
 
     def start(
         self,
@@ -43,22 +47,36 @@ class CurrentCustomers:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each customer, the ``message_id`` that set the row, and its ``outcome`` so far."""
-        values = F.struct(*CUSTOMER_COLUMNS)
-        started = self._table.starting_rows(spark).select("id", values.alias("started_as"))
         outcome = (
             F.when(F.isnull("started_as"), "inserted")
-            .when(F.col("started_as") == values, "unchanged")
+            .when(F.col("started_as") == _content(), "unchanged")
             .otherwise("updated")
         )
-        return (
-            self._table.read(spark)
-            .join(started, "id", "left")
-            .select(*CUSTOMER_COLUMNS, "message_id", outcome.alias("outcome"))
-        )
+        current = self._table.read(spark)
+        return current.select(*CUSTOMER_COLUMNS, "message_id", outcome.alias("outcome"))
+
+    def maintain(self, spark: SparkSession, retention_seconds: float | None = None) -> Maintenance:
+        """Compact the table to one stored row per id, and expire what that supersedes."""
+        return self._table.maintain(spark, retention_seconds)
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """Every row that the table's files hold, with nothing merged."""
+        return self._table.stored_rows(spark).select(*CUSTOMER_COLUMNS, "message_id")
 
     @property
     def _table(self) -> MergedTable:
-        return MergedTable.keyed(self.path, _SCHEMA, ["id"], newest_by=_SENDING_ORDER)
+        return MergedTable(self.path, _SCHEMA, ["id"], _winners, _COMPACT_AT)
 
     def _merge(self, updates: DataFrame, batch_no: int) -> None:
-        self._table.merge_batch(last_per_key(updates, ["id"], _SENDING_ORDER), batch_no)
+        unstarted = updates.withColumn("started_as", F.lit(None).cast("binary"))
+        self._table.merge_batch(_winners(unstarted), batch_no)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct(*_SENDING_ORDER, *CUSTOMER_COLUMNS)).alias("last")
+    merged = rows.groupBy("id").agg(last, F.max("started_as").alias("started_as"))
+    return merged.select("last.*", "started_as")
+
+
+def _content() -> Column:
+    return digest(to_json_omitting_nulls(*CUSTOMER_COLUMNS))

@@ -15,6 +15,7 @@ from sortyard.sources.tables import DataFolder
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.alert_resolution import AlertResolutions
 from sortyard.streaming.customer_status import CustomerStatus
+from sortyard.streaming.event_log import log_batch
 from sortyard.streaming.monitors import ProducerRuns, RejectionShare, RouteCounts
 from sortyard.streaming.repeats import ForwardedOnce
 from sortyard.streaming.running import UNTIL_CAUGHT_UP
@@ -122,3 +123,27 @@ def test_max_delay_closes_windows_to_later_messages(spark, cities, tmp_path):
         stream, checkpoint = topic.read_stream(spark), str(tmp_path / "checkpoint")
         counts.start(stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     assert keyed(counts.read(spark), "window_start", "n_alert") == {at(0): 1, at(days=1): 2}
+
+
+def test_a_late_message_reads_only_its_own_days_and_bucket_of_the_log(table, tmp_path):
+    def log(batch_no, ids, day):
+        events = table("id string, sent_at timestamp", [(str(own), at(days=day)) for own in ids])
+        return log_batch(str(tmp_path), events, batch_no, days_around=1).earlier
+
+    for day in range(12):
+        log(day, range(20), day)
+    earlier = log(12, [7], day=4)
+    assert sorted(tuples(earlier, "id", "sent_at")) == [("7", at(days=day)) for day in (3, 4, 5)]
+    scan = earlier._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "id_bucket" in scan.metadata().apply("PushedFilters")
+
+
+def test_a_late_message_resolves_old_alerts_and_reopens_none(spark, cities, tmp_path):
+    topic, alerts = FolderTopic(str(tmp_path / "topic")), AlertResolutions(str(tmp_path / "alerts"))
+    alert, accepted = payload(id="1"), payload(id="1", location="Boston")
+    on_time = [(1, alert, -2), (2, alert, 47), (3, accepted, 49), (4, accepted, 500)]
+    for delivery in (on_time, [(5, accepted, 1)]):
+        deliver(topic.path, *(message(n, content, at(hours=h)) for n, content, h in delivery))
+        stream, checkpoint = topic.read_stream(spark), str(tmp_path / "checkpoint")
+        alerts.start(stream, cities, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    assert keyed(alerts.read(spark), "message_id", "resolved_by") == {1: 5, 2: 3}

@@ -1,6 +1,7 @@
 """Scratch space, folders of parts, and the tables built on them."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -51,17 +52,27 @@ def test_a_part_is_added_whole_and_once(spark, table, tmp_path):
     assert keyed(folder.read(spark, _PAIRS)) == {"a": 1, "b": 0}
 
 
-def test_parts_are_not_added_to_the_folder_of_a_stream(table, tmp_path):
-    (tmp_path / "_spark_metadata").mkdir()
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        Folder(str(tmp_path)).append(table(_PAIRS, []))
+def test_a_part_that_was_moved_only_in_half_is_unseen_and_redone(spark, table, tmp_path):
+    def move_one_file_and_die(spark, source, target):
+        Path(target).mkdir()
+        shutil.move(next(Path(source).glob("*.parquet")), target)
+        raise OSError("made-up crash in the middle of a rename")
+
+    folder, rows = Folder(str(tmp_path)), table(_PAIRS, [("a", 1), ("b", 2)], n_files=2)
+    folder.append(table(_PAIRS, [("earlier", 0)]), "first")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "rename", move_one_file_and_die)
+        folder.append(rows, "second")
+    assert (folder.parts(spark), keyed(folder.read(spark, _PAIRS))) == (["first"], {"earlier": 0})
+    assert folder.append(rows, "second") == 2
+    assert keyed(folder.read(spark, _PAIRS)) == {"earlier": 0, "a": 1, "b": 2}
 
 
 def test_compaction_keeps_every_row_in_few_parts(spark, table, tmp_path):
     folder = TieredFolder(str(tmp_path), _PAIRS)
     for version in range(8):
         folder.add(table(_PAIRS, [("same", version)]), version)
-    assert folder.versions_in_use(spark) == [7, 6, 4, 0]
+    assert list(map(int, folder.parts_in_use(spark))) == [7, 6, 4, 0]
     for path in folder.superseded_paths(spark):
         shutil.rmtree(Path(path))
     assert sorted(tuples(folder.read(spark), "value")) == [(version,) for version in range(8)]
@@ -78,3 +89,29 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, table, tmp_path):
         assert keyed(stored.read(spark)) == current
     stored.merge_batch(table(_PAIRS, [("redone", 1)]), 3)
     assert keyed(stored.read(spark)) == current
+
+
+def test_a_long_run_expires_its_superseded_parts(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("sortyard.sinks.tiered.RETENTION_SECONDS", 0)
+    folder = TieredFolder(str(tmp_path), _PAIRS)
+    for version in [*range(9), 3]:
+        folder.add(table(_PAIRS, [("same", version)]), version)
+    assert len(list(tmp_path.glob("part=*"))) == 2
+    assert sorted(tuples(folder.read(spark), "value")) == [(version,) for version in range(9)]
+
+
+def test_maintenance_leaves_one_row_per_key_and_spares_what_is_not_its_own(spark, table, tmp_path):
+    stored = MergedTable.keyed(str(tmp_path / "own"), _PAIRS, ["key"])
+    stored.create(table(_PAIRS, [("a", 0), ("b", 0)]))
+    stored.merge_batch(table(_PAIRS, [("a", 1)]), 0)
+    inherited = replace(stored, path=shutil.copytree(stored.path, str(tmp_path / "inherited")))
+    assert len(inherited.maintain(spark, retention_seconds=0).superseded_paths) == 2
+    assert len(stored.maintain(spark, retention_seconds=600).superseded_paths) == 2
+    assert keyed(inherited.read(spark)) == keyed(stored.read(spark)) == {"a": 1, "b": 0}
+
+    stored.merge_batch(table(_PAIRS, [("c", 2)]), 1)
+    done = stored.maintain(spark, retention_seconds=0)
+    assert (done.before.n_rows, done.after.n_rows, done.superseded_paths) == (6, 3, [])
+    stored.create(table(_PAIRS, [("too late", 0)]))
+    stored.merge_batch(table(_PAIRS, [("redone", 0)]), 1)
+    assert keyed(stored.stored_rows(spark)) == {"a": 1, "b": 0, "c": 2}
