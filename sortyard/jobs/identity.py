@@ -19,7 +19,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     anchored = keyed
     for key in ("id", "email"):
         shared = _groups_of_several(keyed.where(F.col(key) != ""), key)
-        anchored = lookup(anchored, shared.select(key, F.col("first").alias(f"by_{key}")), [key])
+        firsts = shared.select(key, F.col("first").alias(f"by_{key}"))
+        anchored = lookup(anchored, firsts, [key], keys_from=keyed)
     node = F.coalesce("by_id", "by_email", "record_id")
     nodes = stage(anchored.select("record_id", node.alias("node"), "by_email")).rows
     members = with_component(nodes, nodes.selectExpr("node AS a", "by_email AS b"))

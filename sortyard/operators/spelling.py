@@ -2,10 +2,9 @@
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sortyard.functions.payloads import digest
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import stage
 
@@ -49,25 +48,32 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     other, so the number of edges is at most the number of characters. Texts must be distinct and
     not empty.
     """
-    starts = F.sequence(F.lit(0), F.length("text"), F.lit(_CHUNK))
-    chunks = texts.withColumn("start", F.explode(starts))
-    shortened = (
-        _cut_chunk(chunks, _CHUNK)
-        .where(F.col("chunk") != "")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("chunk"))))
-        .withColumn("chunk", F.overlay("chunk", F.lit(""), "place", 1))
-    )
-    unchanged = _cut_chunk(chunks, _CHUNK - 1).withColumn("place", F.lit(0))
     meeting = Window.partitionBy("chunk", "surroundings").orderBy("place")
     shorter_text = F.min(F.when(F.col("place") == 0, F.col("node"))).over(meeting)
     same_place = F.min("node").over(meeting.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        shortened.unionByName(unchanged)
+        deletion_variants(texts)
         .select(F.col("node").alias("a"), F.coalesce(shorter_text, same_place).alias("b"))
         .where(F.col("a") != F.col("b"))
     )
 
 
+def deletion_variants(texts: DataFrame) -> DataFrame:
+    """Each of ``texts`` (node, text) without each of its code points in turn, in linear time.
+
+    A variant is one ``chunk`` of the text less its code point at ``place``, with a fingerprint of
+    the ``surroundings``. At place 0 it is the unchanged text, cut so as to equal the variants of a
+    text that is one code point longer.
+    """
+    shortened = (
+        _cut_chunks(texts, _CHUNK)
+        .where(F.col("chunk") != "")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("chunk"))))
+        .withColumn("chunk", F.overlay("chunk", F.lit(""), "place", 1))
+    )
+    return shortened.unionByName(_cut_chunks(texts, _CHUNK - 1).withColumn("place", F.lit(0)))
+
+
 def _signatures(rows: DataFrame, column: str, masks: list[tuple[int, int, int, int]]) -> DataFrame:
     """Hash ``column`` without segments i and j, once per (i, j, growth of i, growth of j)."""
     listed = ", ".join(f"struct{mask}" for mask in masks)
@@ -88,12 +94,32 @@ def _signatures(rows: DataFrame, column: str, masks: list[tuple[int, int, int, i
     )
 
 
-def _cut_chunk(chunks: DataFrame, width: int) -> DataFrame:
-    """The ``width`` code points from ``start``, and a SHA-256 digest of the text around them."""
-    text, start = F.col("text"), F.col("start")
-    around = F.overlay(text, F.lit(""), start + 1, width)
-    return chunks.select(
-        "node",
-        text.substr(start + 1, F.lit(width)).alias("chunk"),
-        F.when(around != "", digest(F.concat_ws(":", start, around))).alias("surroundings"),
-    )
+def _cut_chunks(texts: DataFrame, width: int) -> DataFrame:
+    """The ``width`` code points from every ``_CHUNK``-th, and 128 bits for the text around them.
+
+    Those bits are running sums of the hashes of the pieces before and after a chunk, so no part of
+    a text is copied or hashed more than a few times.
+    """
+    text = F.col("text")
+    after_first = _pieces(F.substr(text, F.lit(width + 1)))
+    pieces = F.arrays_zip(_pieces(text).alias("own"), after_first.alias("next"))
+    placed = texts.where(F.length(text) > width).select("node", F.posexplode(pieces))
+    of_text = Window.partitionBy("node")
+    before = of_text.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    from_here = of_text.orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(seed: int, side: str, frame: WindowSpec) -> Column:
+        piece = F.col(f"col.{side}")
+        hashed = F.when(piece != "", F.xxhash64(F.lit(seed), F.lit(side), "pos", piece))
+        return F.zeroifnull(F.bit_xor(hashed).over(frame))
+
+    halves = [total(i, "own", before).bitwiseXOR(total(i, "next", from_here)) for i in (0, 1)]
+    chunk = F.left("col.own", F.lit(width))
+    long = placed.select("node", chunk.alias("chunk"), F.array(*halves).alias("surroundings"))
+    return long.union(texts.where(F.length(text) <= width).select("node", text, F.lit([0, 0])))
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces of ``_CHUNK`` code points, of which the last is shorter, if only empty."""
+    full = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return F.when(F.length(text) % _CHUNK == 0, F.array_append(full, "")).otherwise(full)

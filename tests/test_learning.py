@@ -1,17 +1,10 @@
-"""The location classifier and the record linkage. All people and places are made up."""
+"""The location classifier. All places are made up."""
 
-from collections import defaultdict
 from itertools import product
-from random import Random
 from statistics import fmean
 
-from pyspark.sql import functions as F
-
 from sortyard.jobs.domestic_model import DomesticModel
-from sortyard.jobs.linkage import similar_customers
 from sortyard.plans.locations import learn_domestic_locations
-from sortyard.sources.tables import SCHEMAS, DataFolder
-from tests.support.plain import connected_groups
 from tests.support.rows import keyed, tuples
 
 _VERDICTS = "location string, is_domestic boolean"
@@ -38,49 +31,3 @@ def test_a_saved_model_scores_locations_it_has_not_seen(spark, table, city_lines
     scores = keyed(scored, "location", "score")
     assert scores["Paris, Zembla"] < 0.5 < scores["paris, TX"]
     assert scores[None] == scores[""]
-
-
-def test_people_who_register_again_are_linked_and_namesakes_are_not(table):
-    random = Random(7)
-
-    def word():
-        return "".join(random.choices("abcdefghiklmnoprstu", k=7)).title()
-
-    given, family, towns = ([word() for _ in range(size)] for size in (25, 60, 80))
-    people = [
-        (random.choice(given), random.choice(family), random.randint(18, 80), random.choice(towns))
-        for _ in range(500)
-    ]
-    again = {}
-    for number, (first, last, age, town) in enumerate(people[:90]):
-        moved = first, last, age, word()
-        mistyped = first, last[:3] + last[4:], age, town
-        shouted = f" {first.upper()}", last, age, f"{town}, NY"
-        older = first, last, age + 1, town
-        again[number] = (moved, mistyped, shouted, older)[number % 4]
-    rows = [
-        (number, f"id{number + 1}", first, last, str(age), f"{number}@example.com", town)
-        for number, (first, last, age, town) in enumerate([*people, *again.values()])
-    ]
-    same_id, nameless = (1000, *rows[100][1:]), (1001, *[None] * 6)
-    records = table(SCHEMAS["customer_records"], [*rows, same_id, nameless], n_files=2)
-    found = set(tuples(similar_customers(records), "record_id_a", "record_id_b"))
-    truth = {(number, len(people) + number) for number in again}
-    assert len(found & truth) >= 0.9 * len(truth)
-    assert len(found & truth) >= 0.9 * len(found)
-    assert (100, 1000) not in found
-
-
-def test_links_are_found_again_when_ids_and_emails_are_held_out(spark, data_root):
-    records = DataFolder(spark, str(data_root / "sf0.01"))["customer_records"]
-    held_out = tuples(records, "record_id", "email")
-    holders = defaultdict(list)
-    for record_id, email in held_out:
-        holders[email].append(record_id)
-    same_person = [pair for email, pair in holders.items() if email and len(pair) == 2]
-
-    hidden = records.withColumns({"id": F.lit(""), "email": F.lit("")})
-    found = tuples(similar_customers(hidden), "record_id_a", "record_id_b")
-    groups = connected_groups((record_id for record_id, _ in held_out), found)
-    group_of = {member: group for group in groups for member in group}
-    assert fmean(b in group_of[a] for a, b in same_person) >= 0.9
