@@ -21,10 +21,6 @@ from sortyard.operators.skew import lookup
 from sortyard.operators.staging import stage
 from sortyard.schema import FIELDS, RECORD_SCHEMA
 
-# A word belongs to a template if this many free-text payloads, and this share of them, hold it.
-TEMPLATE_WORD_COUNT = 3
-TEMPLATE_WORD_SHARE = 0.05
-
 # Text is taken for a delimited record if one of these cuts it into at least four cells.
 _DELIMITERS = {"semicolon": ";", "pipe": "|", "tab": "\t", "comma": ","}
 
@@ -69,7 +65,7 @@ def fault_families(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """Cluster the corrupt payloads of the topic and the archive, with a size and an example each.
 
     A family is a ``fault``, told from the payload's structure, and for free text also a
-    ``template``, in which numbers are ``#`` and all but the recurring words are ``*``.
+    ``template``, in which numbers are ``#`` and the words that vary within the family are ``*``.
     """
     live = messages.select("payload", F.lit(True).alias("is_live"))
     archived = decode_envelopes(archive).select("payload", F.lit(False).alias("is_live"))
@@ -79,14 +75,15 @@ def fault_families(messages: DataFrame, archive: DataFrame) -> DataFrame:
         .groupBy("payload")
         .agg(F.count("*").alias("n_payloads"), F.count_if("is_live").alias("n_live"))
         .withColumn("text", strip(payload_text(F.col("payload"))))
-        .withColumns({"fault": _fault(), "text_id": F.monotonically_increasing_id()})
-        .drop("payload"),
-        n_free_text=F.sum(F.when(is_free_text, F.col("n_payloads"))),
-    )
-    support = max(TEMPLATE_WORD_COUNT, TEMPLATE_WORD_SHARE * (distinct.metrics["n_free_text"] or 0))
-    templates = _templates(distinct.rows.where(is_free_text), support)
+        .withColumn("fault", _fault())
+        .withColumn("wording", F.when(is_free_text, F.regexp_replace("text", r"\d+", "#")))
+        .drop("payload")
+    ).rows
+    worded = distinct.where(is_free_text)
+    templates = stage(_templates(worded.select("wording").distinct()))
     return (
-        distinct.rows.join(templates, "text_id", "left")
+        lookup(worded, templates, ["wording"])
+        .unionByName(distinct.where(~is_free_text), allowMissingColumns=True)
         .groupBy("fault", "template")
         .agg(
             F.sum("n_payloads").alias("n_payloads"),
@@ -121,20 +118,32 @@ def _fault() -> Column:
     return fault.otherwise("plain_text")
 
 
-def _templates(texts: DataFrame, support: float) -> DataFrame:
-    """Mask what varies between texts (Vaarandi, "A data clustering algorithm for logs", 2003)."""
-    tokens = F.regexp_extract_all(
-        F.regexp_replace("text", r"\d+", "#"), F.lit(r"\p{L}+|\P{L}+"), F.lit(0)
-    )
-    held = texts.select("n_payloads", F.explode(F.array_distinct(tokens)).alias("token"))
-    recurring = stage(
-        held.groupBy("token").agg((F.sum("n_payloads") >= support).alias("recurs")).where("recurs")
+def _templates(wordings: DataFrame) -> DataFrame:
+    """The ``template`` of each distinct ``wording``, with the tokens that vary masked.
+
+    Wordings with equally many tokens have one shape, and a token's support is how many of them
+    have it in its place. A token varies if it has less than half the support of its wording's
+    median word. Neither the copies of a wording nor wordings of other shapes have a say in that.
+    """
+    tokens = F.regexp_extract_all("wording", F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    numbered = stage(wordings.withColumn("wording_no", F.monotonically_increasing_id())).rows
+    placed = (
+        numbered.withColumn("tokens", once_per_row(tokens))
+        .withColumn("shape", F.size("tokens"))
+        .select("wording_no", "shape", F.posexplode("tokens").alias("place", "token"))
     )
-    placed = texts.select("text_id", F.posexplode(tokens).alias("place", "token"))
-    masked = F.when(F.col("recurs"), F.col("token")).otherwise("*").alias("token")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", masked)))["token"], "")
-    return (
-        lookup(placed, recurring, ["token"])
-        .groupBy("text_id")
-        .agg(F.regexp_replace(joined, r"\*(?: ?\*)++", "*").alias("template"))
+    slot = ["shape", "place", "token"]
+    supports = stage(placed.groupBy(*slot).agg(F.count("*").alias("support")))
+    is_word = F.col("token").rlike(r"\A\p{L}")
+    of_words = F.sort_array(F.collect_list(F.when(is_word, F.col("support"))))
+    gathered = (
+        lookup(placed, supports, slot)
+        .groupBy("wording_no")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("tokens"),
+            F.get(of_words, F.shiftright(F.size(of_words), 1)).alias("usual"),
+        )
     )
+    masked = F.expr("transform(tokens, own -> if(2 * own.support < usual, '*', own.token))")
+    template = F.regexp_replace(F.array_join(masked, ""), r"\*(?: ?\*)++", "*")
+    return gathered.join(numbered, "wording_no").select("wording", template.alias("template"))

@@ -2,6 +2,7 @@
 
 import base64
 import json
+from collections import Counter
 
 from sortyard.jobs.payload_faults import fault_families, salvage
 from sortyard.schema import FIELDS
@@ -74,3 +75,17 @@ def test_faults_of_one_kind_form_one_family(messages, table):
     for fault, template, example in tuples(found, "fault", "template", "example"):
         members = [*families[fault, template], b'{"age']
         assert example in [content.decode(errors="replace") for content in members]
+
+
+def test_a_common_fault_does_not_swallow_rare_ones(messages, table):
+    rare = {"disk quota exceeded": 40, "invalid token supplied": 40}
+    rare |= {f"no route to {host}": 1 for host in ("alpha", "beta", "gamma")}
+    for n_common in (1, 1000):
+        payloads = Counter({"connection reset": n_common, **rare}).elements()
+        found = fault_families(messages(payloads), table(SCHEMAS["alert_archive"], []))
+        assert keyed(found, "template", "n_payloads") == {
+            "connection reset": n_common,
+            "disk quota exceeded": 40,
+            "invalid token supplied": 40,
+            "no route to *": 3,
+        }
