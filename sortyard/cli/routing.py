@@ -38,10 +38,16 @@ _KIND = opt.option("kind", "what to keep", choices=FOLLOWERS)
 _CONSUMER = (opt.TOPIC, opt.CHECKPOINT, *opt.CITIES)
 
 
-@command(*opt.SOURCE, opt.FALLBACK, opt.TOPIC)
+@command(
+    *opt.SOURCE,
+    opt.FALLBACK,
+    opt.TOPIC,
+    opt.option("--set-aside", "folder for messages that the topic refuses", type=Folder),
+)
 def ingest(given: Namespace) -> None:
     """Publish CSV exports to the raw topic."""
-    ingest_csv(opt.spark(), opt.source(given), given.fallback, given.topic)
+    source = opt.source(given)
+    ingest_csv(opt.spark(), source, given.fallback, given.topic, set_aside=given.set_aside)
 
 
 @command(*opt.SOURCE, opt.TOPIC, opt.CHECKPOINT, *opt.TRIGGER)
@@ -105,7 +111,7 @@ def catch_up(given: Namespace) -> None:
     """Continue each sink from the position that the table sink_checkpoints records for it."""
     sinks, cities = opt.sinks(given), opt.cities(given)
     start_catching_up(
-        opt.messages(given),
+        given.topic,
         cities,
         opt.data(given)["sink_checkpoints"],
         sinks,

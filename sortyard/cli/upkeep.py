@@ -4,7 +4,8 @@ from argparse import Namespace
 
 from sortyard.cli import options as opt
 from sortyard.cli.options import command
-from sortyard.jobs import archive, customers, delivery, export_audits
+from sortyard.jobs import archive, customers, delivery, export_audits, stores
+from sortyard.jobs.erasure import CustomerStores
 from sortyard.jobs.revalidation import VersionedTables
 from sortyard.sinks.folders import Folder
 from sortyard.sinks.rest_tables import RequestJournal
@@ -81,3 +82,32 @@ def revalidate(given: Namespace) -> None:
 def seed_customers(given: Namespace) -> None:
     """Start the table of 'follow current-customers' from the stored customers."""
     CurrentCustomers(given.output).create(opt.data(given)["stored_customers"])
+
+
+@command(opt.needed("--table", "its folder", type=CurrentCustomers))
+def maintain_customers(given: Namespace) -> None:
+    """Compact the table of a stopped 'follow current-customers'; list the subfolders to expire."""
+    for path in given.table.maintain(opt.spark()).superseded_paths:
+        print(path)
+
+
+@command(
+    opt.needed("--usa-folder", "the accepted folder of a routing job", type=TextFiles),
+    opt.DATA,
+    *opt.TABLES,
+    opt.QUARANTINE,
+    _NAME,
+)
+def backfill(given: Namespace) -> None:
+    """Insert the customers of the accepted folder that the stored customers lack."""
+    data, lines = opt.data(given), given.usa_folder.archived_lines(opt.spark())
+    writer = TableWriter(opt.tables(given), given.on_error)
+    stores.backfill_table(lines, data["stored_customers"], writer, given.quarantine, given.name)
+
+
+@command(opt.DATA, opt.OUTPUT)
+def erase_deleted(given: Namespace) -> None:
+    """Keep the table and both folders' lines without the customers that the source has deleted."""
+    data, written = opt.data(given), CustomerStores(given.output)
+    written.create(data["stored_customers"], data["accepted_archive"], data["alert_archive"])
+    written.erase_deleted(data["customer_records"])

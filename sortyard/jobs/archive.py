@@ -90,7 +90,7 @@ def redrive(
     record, or any that still fails, goes to ``unrepaired`` with its ``failed_records``.
     """
     lines = decode_envelopes(archive).select("line_id", "raw_line", "payload")
-    records = stage(_lenient_records(lines)).rows
+    records = stage(lenient_records(lines)).rows
     matched = match_cities(_fill_locations(records.drop("raw_line"), source), cities)
     passes = F.isnotnull("id") & F.isnotnull("city_key")
     judged = stage(
@@ -104,8 +104,11 @@ def redrive(
     return repaired
 
 
-def _lenient_records(lines: DataFrame) -> DataFrame:
-    """At least one row per line. Only the first carries the ``raw_line``, which may be long."""
+def lenient_records(lines: DataFrame) -> DataFrame:
+    """The records that a repair finds in each line's ``payload``, and at least one row per line.
+
+    Only the first carries the ``raw_line``, which may be long.
+    """
     text = F.col("_text")
     content = F.when(text.startswith('"'), parse_value(text, "string"))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))

@@ -13,6 +13,7 @@ from sortyard.plans import (
     operations,
     rejections,
     steps,
+    stores,
     stream_steps,
     streams,
 )
@@ -27,6 +28,7 @@ _MODULES = (
     locations,
     customers,
     operations,
+    stores,
     steps,
     stream_steps,
 )

@@ -21,7 +21,7 @@ from sortyard.streaming.monitors import ProducerRuns, RejectionShare, RouteCount
 from sortyard.streaming.repeats import ForwardedOnce
 from sortyard.streaming.running import UNTIL_CAUGHT_UP, Follower, scratch_run
 from sortyard.streaming.side_outputs import DailyTable, ListSwitch, Quarantine
-from sortyard.streaming.sink_contents import read_sinks, twin_differences
+from sortyard.streaming.sink_contents import read_sinks
 from sortyard.streaming.table_routing import route_to_tables
 from sortyard.streaming.upsert import CurrentCustomers
 from sortyard.streaming.whole_system import publish_and_route
@@ -76,12 +76,19 @@ def replay_with_revised_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_sinks_from_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch each sink up from its logged position; return the messages that each was given."""
-    return _catch_up(DataFolder(spark, data_dir)).select("sink", *MESSAGE_POSITION, "id", "country")
-
-
-def compare_twin_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch the sinks up; return the records that a route's folder and topic got unequally."""
-    return twin_differences(_catch_up(DataFolder(spark, data_dir)))
+    data, (output, checkpoint) = DataFolder(spark, data_dir), scratch_run(spark)
+    sinks = sinks_under(output)
+    start_catching_up(
+        data.topic,
+        data.load_cities(),
+        data["sink_checkpoints"],
+        sinks,
+        Folder(child(output, "offset_log")),
+        checkpoint,
+        UNTIL_CAUGHT_UP,
+        beside=MESSAGE_POSITION,
+    ).awaitTermination()
+    return read_sinks(spark, sinks).select("sink", *MESSAGE_POSITION, "id", "country")
 
 
 def capture_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,21 +162,6 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read(spark)
 
 
-def _catch_up(data: DataFolder) -> DataFrame:
-    output, checkpoint = scratch_run(data.spark)
-    sinks = sinks_under(output)
-    start_catching_up(
-        data.message_stream,
-        data.load_cities(),
-        data["sink_checkpoints"],
-        sinks,
-        Folder(child(output, "offset_log")),
-        checkpoint,
-        UNTIL_CAUGHT_UP,
-    ).awaitTermination()
-    return read_sinks(data.spark, sinks)
-
-
 def _follow(data: DataFolder, follower_at: Callable[[str], Follower]) -> DataFrame:
     output, checkpoint = scratch_run(data.spark)
     follower, cities = follower_at(output), data.load_cities()

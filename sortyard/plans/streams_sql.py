@@ -49,13 +49,6 @@ RESUME_SINKS_FROM_CHECKPOINTS = f"""
 SELECT sink, message_id, partition_id, msg_offset, id, country FROM ({_OUTSTANDING})
 """
 
-COMPARE_TWIN_SINKS = f"""
-SELECT route, {CUSTOMER}, kept AS payload, count(*) FILTER (sink LIKE '%folder') AS n_in_folder,
-       count(*) FILTER (sink LIKE '%topic') AS n_in_topic
-FROM (SELECT *, if(route = 'alert', payload, NULL) AS kept FROM ({_OUTSTANDING}))
-GROUP BY route, {CUSTOMER}, kept HAVING n_in_folder <> n_in_topic
-"""
-
 CAPTURE_DROPPED_MESSAGES = f"""
 SELECT message_id, partition_id, msg_offset, reason, id, location, payload
 FROM ({STRICT}) WHERE route = 'dropped'

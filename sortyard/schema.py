@@ -41,6 +41,10 @@ MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, sent_at timestamp, producer string, payloa
 RECORD_SCHEMA = string_columns(FIELDS)
 CUSTOMER_SCHEMA = string_columns(CUSTOMER_COLUMNS)
 KEYED_CUSTOMER_SCHEMA = f"message_id bigint, record_no int, {CUSTOMER_SCHEMA}"
+STORED_SCHEMA = f"row_id bigint, inserted_at timestamp, {CUSTOMER_SCHEMA}"
+
+# The lines of a sink's folder, as they are read back.
+ARCHIVE_SCHEMA = "line_id bigint, file_name string, written_at timestamp, raw_line string"
 
 # A line of the alert folder: the payload, the record parsed from it, and that record flattened.
 ENVELOPE_SCHEMA = f"value binary, p struct<{RECORD_SCHEMA}>, {RECORD_SCHEMA}, country string"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sortyard import storage
 from sortyard.operators.cities import load_cities
 from sortyard.operators.staging import Measured
-from sortyard.schema import CUSTOMER_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
+from sortyard.schema import ARCHIVE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, STORED_SCHEMA
 from sortyard.sources.exports import Exports
 from sortyard.sources.topics import FolderTopic
 
@@ -21,8 +21,10 @@ SCHEMAS = {
     "city_lines": "line_no bigint, raw_line string",
     "city_lines_revised": "line_no bigint, raw_line string",
     "customer_records": f"record_id bigint, {RECORD_SCHEMA}",
-    "stored_customers": f"row_id bigint, inserted_at timestamp, {CUSTOMER_SCHEMA}",
-    "alert_archive": "line_id bigint, file_name string, written_at timestamp, raw_line string",
+    "stored_customers": STORED_SCHEMA,
+    "alert_archive": ARCHIVE_SCHEMA,
+    "accepted_archive": ARCHIVE_SCHEMA,
+    "routed_messages": "entry_id bigint, sink string, written_at timestamp, payload binary",
     "sink_checkpoints": (
         "partition_id bigint, sink string, batch_no bigint, next_offset bigint, "
         "planned_at timestamp, is_committed boolean"

@@ -1,6 +1,6 @@
 """Taking over sinks that an earlier job left at different points of the topic."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +12,26 @@ from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import FIELDS, MESSAGE_POSITION, SINK_ROUTES
 from sortyard.sinks.folders import Folder, Sink, numbered_part
+from sortyard.sources.topics import Offsets, Topic
 from sortyard.streaming.folder_routing import SHAPES
 from sortyard.streaming.running import CONTINUOUSLY, Trigger, shared_part, start_batches
 
 
 def start_catching_up(
-    messages: DataFrame,
+    topic: Topic,
     cities: Measured,
     offset_log: DataFrame,
     sinks: Mapping[str, Sink],
     new_offset_log: Folder,
     checkpoint: str,
     trigger: Trigger = CONTINUOUSLY,
+    beside: Sequence[str] = (),
 ) -> StreamingQuery:
     """Give each sink its messages from its own last committed position in ``offset_log`` on.
 
     Batches that were only planned are redone, and a position whose message has expired just means
-    the next one that is left. Rows are written with their message's position. After each batch the
+    the next one that is left. The sinks may be those that the routing job wrote, and get rows of
+    the same shape, unless ``beside`` adds columns of ``MESSAGE_POSITION``. After each batch the
     sinks' positions go to ``new_offset_log``, as rows that continue ``offset_log``.
     """
     positions = stage(positions_by_partition(offset_log), last_batch_no=F.max("last_batch_no"))
@@ -41,16 +44,23 @@ def start_catching_up(
             for name, sink in sinks.items():
                 due = routed.where(is_pending(name) & (F.col("route") == SINK_ROUTES[name]))
                 part = shared_part(batch.sparkSession, batch_no)
-                sink.append(SHAPES[name](due, MESSAGE_POSITION), part)
+                sink.append(SHAPES[name](due, beside), part)
         finally:
             routed.unpersist()
         reached = _positions_after(batch, list(sinks), first_batch_no + batch_no)
         new_offset_log.append(reached, numbered_part(batch_no))
 
+    messages = topic.read_stream(offset_log.sparkSession, _least_positions(positions.rows, sinks))
     unread = lookup(messages, positions, ["partition_id"]).where(waiting)
     return start_batches(unread, deliver, new_offset_log, checkpoint, trigger)
 
 
+def _least_positions(positions: DataFrame, sinks: Mapping[str, Sink]) -> Offsets:
+    """Where the slowest sink stands, in each partition of the topic that all have read from."""
+    known = positions.dropna(subset=list(sinks))
+    return dict(known.select("partition_id", F.array_min(F.array(*sinks))).collect())
+
+
 def _outstanding(batch: DataFrame, cities: Measured, names: list[str]) -> DataFrame:
     """The routed messages, with no more than their sinks store: only alerts keep their bytes."""
     is_alert = F.col("route") == "alert"

@@ -15,7 +15,6 @@ from sortyard.schema import (
     MESSAGE_POSITION,
     MESSAGE_SCHEMA,
     POSITION_SCHEMA,
-    SINK_ROUTES,
 )
 from sortyard.sinks.folders import Folder
 
@@ -34,24 +33,6 @@ def read_sinks(spark: SparkSession, sinks: Mapping[str, Folder]) -> DataFrame:
     return reduce(DataFrame.union, contents)
 
 
-def twin_differences(contents: DataFrame) -> DataFrame:
-    """The records of :func:`read_sinks` that a route's folder and topic hold unequally often.
-
-    No transaction spans the two, so either may lag, and a topic may be given a batch twice.
-    """
-    sink = F.col("sink")
-    accepting = [name for name, route in SINK_ROUTES.items() if route == "accepted"]
-    route = F.when(sink.isin(accepting), "accepted").otherwise("alert")
-    return (
-        contents.groupBy(route.alias("route"), *CUSTOMER_COLUMNS, "payload")
-        .agg(
-            F.count_if(sink.endswith("_folder")).alias("n_in_folder"),
-            F.count_if(sink.endswith("_topic")).alias("n_in_topic"),
-        )
-        .where("n_in_folder != n_in_topic")
-    )
-
-
 def _read_sink(spark: SparkSession, name: str, folder: Folder) -> DataFrame:
     if name == "alerts_folder":
         envelopes = folder.read(spark, f"{POSITION_SCHEMA}, {ENVELOPE_SCHEMA}")

@@ -14,7 +14,7 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
-from sortyard.schema import FIELDS, SINK_ROUTES, TABLES
+from sortyard.schema import CUSTOMER_COLUMNS, FIELDS, SINK_ROUTES, TABLES
 from sortyard.sources.tables import SCHEMAS
 from tests.support import plain
 from tests.support.rows import CITY_LINES, at, write_rows
@@ -75,7 +75,7 @@ def tables() -> dict[str, list[tuple]]:
     def values() -> tuple:
         return tuple(random.choice(people).values())
 
-    return {
+    made = {
         "topic_messages": list(_messages(random, people)),
         "export_files": list(_export_files(random)),
         "export_lines": list(_export_lines(random, people)),
@@ -88,6 +88,19 @@ def tables() -> dict[str, list[tuple]]:
         "request_log": list(_requests(random)),
         "location_reviews": [],
     }
+    accepted = [_accepted_line(random, values()) for _ in range(120)]
+    routed = [("usa_topic", line.encode()) for line in accepted[20:]]
+    routed += [("alerts_topic", _payload(random, people)) for _ in range(100)]
+    return made | {
+        "accepted_archive": [(n, f"part-{n % 9}", at(n), line) for n, line in enumerate(accepted)],
+        "routed_messages": [(n, sink, at(n), content) for n, (sink, content) in enumerate(routed)],
+    }
+
+
+def _accepted_line(random: Random, values: tuple) -> str:
+    members = dict(zip(CUSTOMER_COLUMNS, values))
+    line = json.dumps({name: value for name, value in members.items() if value is not None})
+    return random.choice([line] * 9 + [json.dumps(members, sort_keys=True), line[:-1], "", "{}"])
 
 
 def _instant(random: Random) -> datetime:

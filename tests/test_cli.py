@@ -26,6 +26,7 @@ SCRIPTS = {
     "follow": [
         "seed-customers --data {data} --output {out}/table",
         f"follow current-customers {_FOLLOW} {_CITIES} --once --output {{out}}/table",
+        "maintain-customers --table {out}/table",
         "snapshot current-customers --table {out}/table " + _RESULT,
     ],
     "alerts": [
@@ -38,7 +39,12 @@ SCRIPTS = {
         f"follow quarantine {_FOLLOW} {_CITIES} --once --output {{out}}/dropped",
         f"release-dropped --quarantine {{out}}/dropped {_CITIES} --always-listed Lyon {_RESULT}",
     ],
-    "ingest": ["ingest --source {root}/exports --public --topic {out}/result"],
+    "backfill": [
+        f"route-folders {_FOLLOW} {_CITIES} --once --usa-folder {{out}}/usa",
+        "backfill --usa-folder {out}/usa --data {data} --quarantine {out}/a --name one " + _TABLES,
+    ],
+    "erase-deleted": ["erase-deleted --data {data} " + _RESULT],
+    "ingest": ["ingest --source {root}/exports --public --topic {out}/result --set-aside {out}/a"],
     "watch": ["watch --source {root}/exports --topic {out}/result --checkpoint {out}/c --once"],
     "ingest-table": ["ingest-table --data {data} --topic {out}/result"],
     "ingest-changes": ["ingest-changes --data {data} --topic {out}/result"],

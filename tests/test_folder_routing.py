@@ -7,10 +7,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sortyard.jobs.offsets import committed_positions
+from sortyard.jobs.stores import twin_differences
 from sortyard.sinks.folders import Folder
 from sortyard.sources.tables import SCHEMAS
+from sortyard.sources.text_files import TextFiles
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.catch_up import start_catching_up
 from sortyard.streaming.folder_routing import (
@@ -20,7 +23,7 @@ from sortyard.streaming.folder_routing import (
     start_sinks,
 )
 from sortyard.streaming.running import CONTINUOUSLY, UNTIL_CAUGHT_UP, CheckpointMismatch, Streams
-from sortyard.streaming.sink_contents import read_sinks, twin_differences
+from sortyard.streaming.sink_contents import read_sinks
 from tests.support.cases import CASES, MESSAGES, payloads_on
 from tests.support.rows import MONDAY, bag, deliver, keyed, message, payload, tuples
 
@@ -69,7 +72,24 @@ def test_restarts_neither_lose_nor_repeat_a_record(spark, restarted):
     assert keyed(contents.groupBy("sink").count()) == expected
     assert Counter(first) + Counter(second) == expected
     assert not any(idle.values())
-    assert twin_differences(contents).isEmpty()
+
+
+def test_twins_differ_by_exactly_what_one_of_them_lost_or_repeated(spark, restarted):
+    sinks, _ = restarted
+    folders = (TextFiles(sinks[name].path) for name in ("usa_folder", "alerts_folder"))
+    accepted_lines, alert_lines = (folder.archived_lines(spark) for folder in folders)
+    accepted, alerts = (
+        sinks[name].read(spark, "payload binary").withColumn("sink", F.lit(name))
+        for name in ("usa_topic", "alerts_topic")
+    )
+    assert twin_differences(accepted_lines, alert_lines, accepted.union(alerts)).isEmpty()
+    lost = F.col("payload") == b'{"id":"1","country":"New York"}'
+    faulty = accepted.where(~lost).union(alerts).union(alerts.where(F.col("payload") == b"{}"))
+    differences = twin_differences(accepted_lines, alert_lines, faulty)
+    assert keyed(differences, "route", "id", "payload", "n_in_folder", "n_in_topic") == {
+        "accepted": ("1", None, 2, 0),
+        "alert": (None, b"{}", 1, 2),
+    }
 
 
 def test_accepted_customers_are_json_without_nulls(spark, restarted):
@@ -155,7 +175,7 @@ def test_each_sink_catches_up_from_its_own_committed_position(spark, cities, tab
     )
     new_log, checkpoint = Folder(str(tmp_path / "positions")), str(tmp_path / "progress")
     start_catching_up(
-        topic.read_stream(spark), cities, offset_log, sinks, new_log, checkpoint, UNTIL_CAUGHT_UP
+        topic, cities, offset_log, sinks, new_log, checkpoint, UNTIL_CAUGHT_UP, ["msg_offset"]
     ).awaitTermination()
     assert sorted(tuples(read_sinks(spark, sinks), "sink", "msg_offset")) == [
         ("alerts_topic", 11),
@@ -171,3 +191,25 @@ def test_each_sink_catches_up_from_its_own_committed_position(spark, cities, tab
         "alerts_folder": 99,
         "alerts_topic": 14,
     }
+
+
+def test_catching_up_completes_the_sinks_of_the_routing_job(
+    spark, cities, table, tmp_path, restarted
+):
+    topic, sinks = FolderTopic(str(tmp_path / "raw")), sinks_under(str(tmp_path))
+    deliver(topic.path, *MESSAGES[:16])
+    route_to_sinks(spark, topic, cities, sinks, str(tmp_path / "routing"), UNTIL_CAUGHT_UP)
+    deliver(topic.path, *MESSAGES[16:])
+    positions = [(0, name, 0, MESSAGES[16][2], MONDAY, True) for name in sinks]
+    offset_log, new_log = table(SCHEMAS["sink_checkpoints"], positions), Folder(f"{tmp_path}/log")
+    start_catching_up(
+        topic, cities, offset_log, sinks, new_log, str(tmp_path / "catching"), UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    never_stopped = restarted[0]
+    assert bag(read_sinks(spark, sinks)) == bag(read_sinks(spark, never_stopped))
+    for name in ("usa_folder", "alerts_folder"):
+        lines, whole = (
+            bag(TextFiles(folder.path).archived_lines(spark), "raw_line")
+            for folder in (sinks[name], never_stopped[name])
+        )
+        assert lines == whole and sinks[name].parts(spark)

@@ -30,11 +30,13 @@ SIZE_DEPENDENT = (
 
 # The other batch queries with rules of their own for odd rows.
 SIZE_INDEPENDENT = (
+    "backfill_table_from_folder",
     "choose_export_files",
     "city_keys",
     "city_list_change_impact",
     "clean_customer_types",
     "compact_alert_archive",
+    "compare_twin_sinks",
     "conflicting_customer_ids",
     "customers_by_state_and_city",
     "dedupe_stored_customers",
