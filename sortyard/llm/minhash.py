@@ -114,8 +114,8 @@ class SimilarityTest:
             a, b, matches = a[alive], b[alive], matches[alive]
         return a, b
 
-    def confirms(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Whether sets with these exact counts are similar enough."""
+    def confirms[Counts](self, intersection: Counts, union: Counts) -> Counts:
+        """Whether sets with these exact counts, as arrays or columns, are similar enough."""
         return intersection * self.threshold.denominator >= union * self.threshold.numerator
 
 

@@ -1,8 +1,9 @@
 """Groups of near-identical documents, by banded MinHash with sequential Bayesian verification.
 
 Documents with equal shingle sets collapse first. The members of each band bucket are then tested
-against its least member, which joins most of a group of copies in linear time. What this leaves
+against its most central member, which joins a group of copies in linear time. What this leaves
 apart is tested against the rest of its bucket, so that no bucket is capped and no link is lost.
+Pages that crowd a bucket by sharing a template are first cleared by what each has to itself.
 
 Both passes work on *tiles*: one bounded block of documents against another. Pairs exist only
 inside a tile's task, and only links that join two components leave it.
@@ -29,6 +30,9 @@ from sortyard.operators.staging import Measured, stage
 BLOCK_WEIGHT = 1 << 20
 _LEAST_WEIGHT = 1 << 11
 
+# A bucket is crowded if what lies outside its heaviest component fills more blocks than this.
+_CROWDED_BLOCKS = 4
+
 _PAIRS_AT_ONCE = 1 << 15
 _ANY_BAND = -1
 _SKETCH_SCHEMA = "n_shingles bigint, fingerprint binary, signature binary"
@@ -54,12 +58,17 @@ def near_duplicate_groups(
     sketch = derived(partial(_sketch, shingle_words=shingle_words), _SKETCH_SCHEMA, F.col("text"))
     sketches = stage(texts.select("doc_id", sketch)).rows
     sets, copies = _distinct_sets(sketches)
-    members = stage(_shared_buckets(sets, test)).rows
-    candidates = _candidates(members, sets, texts)
+    members, sharing = _with_leaders(stage(_shared_buckets(sets, test)).rows)
+    candidates = _candidates(sharing, sets, texts)
     verify = partial(_verify, candidates=candidates, test=test, shingle_words=shingle_words)
 
     around_leaders = smallest_reachable(verify(_leader_tiles(members)))
-    remaining = verify(_unsettled_tiles(members, around_leaders))
+    followers = _with_component(members.where("n_members > 2 AND doc_id != leader"), around_leaders)
+    unsettled = _unsettled_buckets(followers)
+    if (unsettled.metrics["most_blocks"] or 0) > _CROWDED_BLOCKS:
+        followers = _thin_crowds(followers, unsettled.rows, candidates, test, shingle_words)
+        unsettled = _unsettled_buckets(followers)
+    remaining = verify(_unsettled_tiles(followers, unsettled.rows))
     labels = smallest_reachable(remaining.union(around_leaders.rows).union(copies))
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), labels)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -97,7 +106,7 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_buckets(sets: DataFrame, test: SimilarityTest) -> DataFrame:
-    """The members of all band buckets that have several, each with its bucket's least member."""
+    """The members of all band buckets that have several."""
     width = test.band_hashes * SIGNATURE_DTYPE.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -105,20 +114,34 @@ def _shared_buckets(sets: DataFrame, test: SimilarityTest) -> DataFrame:
     ]
     entries = sets.select(
         "doc_id",
+        "n_shingles",
         F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
         F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
     buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"),
-        F.count("*").alias("n_members"),
-        _n_blocks(F.sum("weight")).alias("n_blocks"),
+        F.count("*").alias("n_members"), _n_blocks(F.sum("weight")).alias("n_blocks")
     )
     return salted_join(entries, stage(buckets.where("n_members > 1")).rows, ["bucket"])
 
 
-def _candidates(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_leaders(members: DataFrame) -> tuple[DataFrame, Measured]:
+    """``members`` with their bucket's ``leader``, and one row for each document among them.
+
+    The leader is the member with the most company in all its buckets. Of an original and its edited
+    copies that is the original, which may be the only one that all the others are linked to.
+    """
+    sharing = stage(members.groupBy("doc_id").agg(F.sum("n_members").alias("company")))
+    leaders = (
+        members.join(broadcast_if_small(sharing), "doc_id")
+        .groupBy("bucket")
+        .agg(F.expr("min_by(doc_id, struct(-company, doc_id)) AS leader"))
+    )
+    return stage(salted_join(members, stage(leaders).rows, ["bucket"])).rows, sharing
+
+
+def _candidates(sharing: Measured, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The signature and text of each document that shares a bucket, read from the corpus once."""
-    wanted = broadcast_if_small(stage(members.select("doc_id").distinct()))
+    wanted = broadcast_if_small(sharing.select("doc_id"))
     signatures = sets.select("doc_id", "signature").join(wanted, "doc_id", "semi")
     return stage(texts.join(wanted, "doc_id", "semi").join(signatures, "doc_id").distinct()).rows
 
@@ -140,18 +163,16 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _unsettled_tiles(members: DataFrame, labels: Measured) -> DataFrame:
-    """Tiles in which all followers of one bucket meet, unless they are in one component already.
+def _unsettled_buckets(followers: DataFrame) -> Measured:
+    """The buckets that hold several components, with their numbers of blocks.
 
-    A large bucket's heaviest component gets blocks of its own, which never meet each other.
+    The ``main`` component of a large bucket, its heaviest, gets blocks of its own.
     """
-    followers = members.where("n_members > 2 AND doc_id != leader")
-    labelled = _with_component(followers.select("bucket", "band", "doc_id", "weight"), labels)
     total, heaviest = F.sum("weight"), F.max(F.struct("weight", "component_id"))
     main = F.when(total > BLOCK_WEIGHT, heaviest)
     main_weight = F.coalesce(main["weight"], F.lit(0))
-    unsettled = stage(
-        labelled.groupBy("bucket", "component_id")
+    return stage(
+        followers.groupBy("bucket", "component_id")
         .agg(total.alias("weight"))
         .groupBy("bucket")
         .agg(
@@ -160,12 +181,61 @@ def _unsettled_tiles(members: DataFrame, labels: Measured) -> DataFrame:
             _n_blocks(main_weight).alias("n_main"),
             _n_blocks(total - main_weight).alias("n_other"),
         )
-        .where("n_components > 1")
-    ).rows
+        .where("n_components > 1"),
+        most_blocks=F.max("n_other"),
+    )
+
+
+def _thin_crowds(
+    followers: DataFrame,
+    unsettled: DataFrame,
+    candidates: DataFrame,
+    test: SimilarityTest,
+    shingle_words: int,
+) -> DataFrame:
+    """The followers in ``unsettled`` buckets, less those that cannot be linked in a crowded one.
+
+    A shingle that only one of the crowded documents has adds to every union of that document and to
+    no intersection. Counting those bounds the similarity of a pair without looking at the pair.
+    """
+    marked = unsettled.select("bucket", (F.col("n_other") > _CROWDED_BLOCKS).alias("is_crowded"))
+    remaining = stage(salted_join(followers, marked, ["bucket"])).rows
+    crowd = remaining.where("is_crowded")
+    texts = candidates.join(crowd.select("doc_id").distinct(), "doc_id", "semi")
+    own_shingles = _own_shingles(texts, shingle_words)
+    counted = stage(crowd.join(own_shingles, "doc_id", "left").fillna(0, "n_own")).rows
+    fewest = stage(counted.groupBy("bucket").agg(F.min("n_own").alias("fewest_own"))).rows
+    size = F.col("n_shingles")
+    hopeful = salted_join(counted, fewest, ["bucket"]).where(
+        test.confirms(size - F.col("n_own"), size + F.col("fewest_own"))
+    )
+    parts = (rows.select(*followers.columns) for rows in (hopeful, remaining.where("!is_crowded")))
+    return stage(DataFrame.union(*parts)).rows
+
+
+def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """As ``n_own``, the shingles that no other row has; of several texts of an id, the fewest."""
+    lists = derived(partial(_shingle_lists, shingle_words), "shingles array<bigint>", F.col("text"))
+    # A text's own hash joins its shingles, so that every text is left with at least one row.
+    return (
+        texts.select("doc_id", F.xxhash64("doc_id", "signature", "text").alias("holder"), lists)
+        .selectExpr("doc_id", "holder", "explode(array_append(shingles, holder)) AS shingle")
+        .groupBy("shingle")
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "holder")), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("doc_id", "holder")
+        .count()
+        .groupBy("doc_id")
+        .agg((F.min("count") - 1).alias("n_own"))
+    )
+
+
+def _unsettled_tiles(followers: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Tiles in which all blocks of a bucket meet, except those of its main component each other."""
     n_main, n_other = F.col("n_main"), F.col("n_other")
     in_main = F.col("component_id").eqNullSafe(F.col("main"))
     n_partners = F.when(in_main, n_other).otherwise(n_other + n_main)
-    meetings = salted_join(labelled, unsettled, ["bucket"], keys_from=followers).select(
+    meetings = salted_join(followers, unsettled, ["bucket"]).select(
         "*",
         F.when(in_main, n_other + _block_of(n_main)).otherwise(_block_of(n_other)).alias("block"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
@@ -217,6 +287,11 @@ def _sketch(texts: pa.Array, shingle_words: int) -> dict:
     }
 
 
+def _shingle_lists(shingle_words: int, texts: pa.Array) -> dict:
+    shingles, bounds = minhash.shingle_sets(texts, shingle_words)
+    return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+
+
 def _surviving_pairs(
     tile: pa.RecordBatch, test: SimilarityTest, component: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -252,8 +327,7 @@ def _confirm(
     batches: Iterator[pa.RecordBatch], test: SimilarityTest, shingle_words: int
 ) -> Iterator[pa.RecordBatch]:
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, bounds = minhash.shingle_sets(batch["text"], shingle_words)
-        sets = pa.LargeListArray.from_arrays(bounds, shingles)
+        sets = _shingle_lists(shingle_words, batch["text"])["shingles"]
         return batch.drop_columns("text").append_column("shingles", sets)
 
     for tile in groups(map(with_sets, sliced(batches, "text")), "tile"):

@@ -65,6 +65,27 @@ def test_crowded_buckets_lose_no_link_whoever_leads_them(texts, huge, random, mo
     assert keyed(found, "doc_id", "component_id") == plain.near_duplicate_components(docs, 85)
 
 
+def test_pages_of_one_template_and_copies_of_one_original_meet_in_few_pairs(
+    spark, texts, random, monkeypatch
+):
+    n_compared, survivors = spark.sparkContext.accumulator(0), SimilarityTest.survivors
+
+    def counting(test, minima, a, b):
+        n_compared.add(len(a))
+        return survivors(test, minima, a, b)
+
+    monkeypatch.setattr(SimilarityTest, "survivors", counting)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 10_000)
+    template, original = prose(random, 200), prose(random, 160)
+    pages = [f"{template} {_numbered(f'{page}x', 22)}" for page in range(400)]
+    copies = [edited(random, original, 2) for _ in range(400)]
+    docs = dict(enumerate([*pages, *copies, original]))
+    found = near_duplicate_groups(texts(docs), threshold=0.85)
+    assert keyed(found, "doc_id", "component_id") == {i: min(i, 400) for i in docs}
+    one_leader_per_band = SimilarityTest.of(0.85, 1e-6).n_bands * len(docs)
+    assert len(docs) <= n_compared.value <= one_leader_per_band
+
+
 def test_odd_rows_and_the_exact_threshold(texts, random):
     long = prose(random, 150_000)
     rows = [
