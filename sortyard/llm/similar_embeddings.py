@@ -5,6 +5,9 @@ query to the lists nearest to it. A list is searched in *tiles*, one bounded blo
 against one of its queries, so a crowded list spreads over many tasks. Table-lookup distances pick
 the candidates and exact cosines decide. Pairs exist only inside a tile's task, which returns a
 count and one link for each linked vector.
+
+A large group of near copies draws a list's centre to itself. The vectors within half the linking
+angle of their centre, the list's *core*, are all linked to each other, and are merely counted.
 """
 
 import math
@@ -32,11 +35,11 @@ _SAMPLED_PER_LIST = 32
 _LEAST_SAMPLE = 8192
 _PAIRS_AT_ONCE = 1 << 19
 
-# Covers the rounding of squared distances in single precision.
+# Covers the rounding of products and squared distances in single precision.
 _ROUNDING = 1e-4
 
 _FINGERPRINT = ("first_hash", "second_hash")
-_CODED_SCHEMA = "probes array<int>, codes binary, error float"
+_CODED_SCHEMA = "probes array<int>, codes binary, error float, in_core boolean"
 _FOUND_SCHEMA = "number bigint, n_links bigint, node bigint, root bigint"
 
 
@@ -72,7 +75,8 @@ def embedding_groups(
     )
     quantiser = _fit(distinct, threshold, recall, max_sample)
     search = partial(_search, quantiser=quantiser, threshold=threshold)
-    found = stage(_tiles(distinct.rows, quantiser).mapInArrow(search, _FOUND_SCHEMA)).rows
+    index = _index(distinct.rows, quantiser, threshold)
+    found = stage(_tiles(index).mapInArrow(search, _FOUND_SCHEMA).union(_core_links(index))).rows
 
     further = found.groupBy("number").agg(F.sum("n_links").alias("n_further"))
     counted = distinct.rows.join(further, "number", "left").selectExpr(
@@ -112,59 +116,85 @@ def _fit(distinct: Measured, threshold: float, recall: float, max_sample: int) -
     return Quantiser.fit(_units(alike), n_lists, threshold, recall)
 
 
-def _tiles(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Each vector once for each tile in which it is a member or a query, sorted by tile."""
+def _index(distinct: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
+    """Each vector with its ``home`` list and the columns of ``_CODED_SCHEMA``."""
 
     @F.arrow_udf(_CODED_SCHEMA)
     def code(embeddings: pa.Array) -> pa.Array:
         alike = stretches(embeddings.value_lengths().to_numpy())
-        return pa.concat_arrays([_code(embeddings[part], quantiser) for part in alike])
-
-    vector = ("number", "node", "n_copies", "embedding")
-    index = stage(distinct.select(*vector, F.inline(F.array(code("embedding"))))).rows
-    members = index.withColumns({"list_no": F.col("probes")[0], "is_member": F.lit(True)})
-    queries = index.select(
-        *vector,
-        F.col("probes")[0].alias("home"),
-        F.explode("probes").alias("list_no"),
-        F.lit(False).alias("is_member"),
+        return pa.concat_arrays([_code(embeddings[part], quantiser, threshold) for part in alike])
+
+    coded = distinct.drop(*_FINGERPRINT).select("*", F.inline(F.array(code("embedding"))))
+    return stage(coded.withColumn("home", F.col("probes")[0])).rows
+
+
+def _core_links(index: DataFrame) -> DataFrame:
+    """What a search would find of the vectors in a core among themselves."""
+    members = index.where("in_core").selectExpr(
+        "home", "size(embedding) AS length", "number", "node", "n_copies"
+    )
+    cores = members.groupBy("home", "length").agg(
+        F.sum("n_copies").alias("n_rows"), F.min("node").alias("root")
+    )
+    return lookup(members, stage(cores), ["home", "length"]).selectExpr(
+        "number", "n_rows - n_copies", "node", "root"
+    )
+
+
+def _tiles(index: DataFrame) -> DataFrame:
+    """Each vector once for each tile in which it is a member or a query, sorted by tile.
+
+    A vector lies in one block of its own side, and meets every block of the other. A core's blocks
+    are numbered down from -1 and never meet each other.
+    """
+    members = index.withColumns({"list_no": F.col("home"), "is_member": F.lit(True)})
+    queries = (
+        index.withColumn("list_no", F.explode("probes"))
+        .withColumns({"is_member": F.lit(False), "in_core": F.expr("in_core AND list_no = home")})
+        .drop("probes", "codes", "error")
     )
     entries = members.unionByName(queries, allowMissingColumns=True)
+    is_member, in_core = F.col("is_member"), F.col("in_core")
+
+    def n_blocks(side: Column, size: int) -> Column:
+        core, other = (F.ceil(F.count_if(side & part) / size) for part in (in_core, ~in_core))
+        return F.struct(core.alias("core"), F.greatest(other, F.lit(1)).alias("other"))
+
+    def blocks_met(is_own_side: Column, n: Column) -> Column:
+        drawn = F.pmod(F.xxhash64("number"), F.when(in_core, n["core"]).otherwise(n["other"]))
+        own = F.array(F.when(in_core, -1 - drawn).otherwise(drawn))
+        others = F.sequence(F.when(in_core, 0).otherwise(-n["core"]), n["other"] - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(others))
+
     # One row for each list, and the number of lists is bounded by the sample.
     blocks = entries.groupBy("list_no").agg(
-        F.ceil(F.count_if("is_member") / BLOCK_MEMBERS).alias("n_member_blocks"),
-        F.ceil(F.count_if(~F.col("is_member")) / BLOCK_QUERIES).alias("n_query_blocks"),
+        n_blocks(is_member, BLOCK_MEMBERS).alias("n_member_blocks"),
+        n_blocks(~is_member, BLOCK_QUERIES).alias("n_query_blocks"),
     )
-    is_member = F.col("is_member")
+    tile = F.xxhash64("list_no", F.size("embedding"), "member_block", "query_block")
     return (
-        entries.join(F.broadcast(blocks.where("n_member_blocks > 0")), "list_no")
-        .withColumn("member_block", _blocks_met(is_member, F.col("n_member_blocks")))
-        .withColumn("query_block", _blocks_met(~is_member, F.col("n_query_blocks")))
-        .select(
-            *entries.columns,
-            F.xxhash64("list_no", F.size("embedding"), "member_block", "query_block").alias("tile"),
-        )
+        entries.join(F.broadcast(blocks), "list_no")
+        .withColumn("member_block", blocks_met(is_member, F.col("n_member_blocks")))
+        .withColumn("query_block", blocks_met(~is_member, F.col("n_query_blocks")))
+        .select(*entries.columns, tile.alias("tile"))
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
 
 
-def _blocks_met(is_own_side: Column, n_blocks: Column) -> Column:
-    """A vector lies in one block of its own side, and meets every block of the other."""
-    own = F.array(F.pmod(F.xxhash64("number"), n_blocks))
-    return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), n_blocks - 1)))
-
-
 def _units(embeddings: pa.Array) -> np.ndarray:
     return unit(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
 
 
-def _code(embeddings: pa.Array, quantiser: Quantiser) -> pa.Array:
+def _code(embeddings: pa.Array, quantiser: Quantiser, threshold: float) -> pa.Array:
     points = quantiser.project(_units(embeddings))
     probes = quantiser.probes(points)
     codes, errors = quantiser.encode(points, probes[:, 0])
     lists = pa.ListArray.from_arrays(np.arange(len(probes) + 1) * probes.shape[1], probes.ravel())
-    columns = {"probes": lists, "codes": to_binary(codes), "error": errors}
+    centres, half_angle_cosine = quantiser.centres[probes[:, 0]], math.sqrt((1 + threshold) / 2)
+    least_product = half_angle_cosine * np.linalg.norm(centres, axis=1) + _ROUNDING
+    in_core = (points * centres).sum(axis=1) > least_product
+    columns = {"probes": lists, "codes": to_binary(codes), "error": errors, "in_core": in_core}
     return pa.record_batch(columns).to_struct_array()
 
 

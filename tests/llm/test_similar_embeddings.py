@@ -59,7 +59,7 @@ def test_a_group_of_a_third_of_all_rows_is_counted_exactly(table, huge, normal,
     monkeypatch.setattr(similar_embeddings, "BLOCK_MEMBERS", 50)
     monkeypatch.setattr(similar_embeddings, "BLOCK_QUERIES", 70)
     points = unit(normal(500, 32))
-    crowd = points[0] + 0.015 * normal(200, 32)
+    crowd = points[0] + np.linspace(0.005, 0.04, 200)[:, None] * normal(200, 32)
     vectors = np.concatenate([points, crowd, crowd[:30], crowd[:5] * 3]).astype(np.float32)
     rows = table(_VECTORS, enumerate(vectors.tolist()), n_files=3, session=huge)
     assert keyed(embedding_groups(rows)) == _expected(vectors)
