@@ -89,9 +89,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def findings(rows: DataFrame, describe: Callable, settle: _Settle) -> DataFrame:
         describe = partial(describe, window=window)
         send = partial(_send, describe=describe, settle=settle, n_buckets=n_buckets)
-        # What a task settles by itself depends on the order of its rows, which a retry must repeat.
+        # What a task settles depends on the order of its rows, which a retry must repeat.
         sent = rows.sortWithinPartitions(*_DOCUMENT).mapInArrow(send, "bucket int, records binary")
-        met = sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
+        met = sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket", "records")
         found = met.mapInArrow(partial(_receive, settle=settle), _FINDING_SCHEMA)
         per_document = F.collect_list(F.struct("start", "n_windows", "state")).alias("findings")
         return found.repartition(n_tasks, *_DOCUMENT).groupBy(*_DOCUMENT).agg(per_document)

@@ -40,7 +40,7 @@ def _first_documents(encoded: Measured, shard_tokens: int) -> np.ndarray:
     n_tokens = encoded.metrics["n_tokens"] or 0
     mark_tokens = max(shard_tokens, n_tokens / MAX_SHARDS) / _MARKS_PER_SHARD
     marked = encoded.rows.where(uniform(*_ORDER.names) * mark_tokens < F.col("size"))
-    marks = marked.select(*_ORDER.names, "size").toArrow()
+    marks = marked.groupBy(*_ORDER.names).agg(F.max("size").alias("size")).toArrow()
     marks = marks.sort_by([(name, "ascending") for name in _ORDER.names])
     passed = np.cumsum(np.maximum(marks["size"].to_numpy() / mark_tokens, 1))
     opens_shard = np.diff(passed // _MARKS_PER_SHARD, prepend=0) > 0
