@@ -86,10 +86,13 @@ def start_sinks(
     checkpoints = {name: storage.child(checkpoint_root, name) for name in sinks}
     for name, sink in sinks.items():
         check_pairing(messages.sparkSession, checkpoints[name], sink)
-    routes = {
-        "accepted": routing.accepted_messages(messages, cities),
-        "alert": routing.alert_messages(messages),
+    accepted = routing.accepted_messages(messages, cities)
+    routed = {
+        "usa_folder": accepted,
+        "usa_topic": accepted,
+        "alerts_folder": routing.alert_messages(messages),
+        "alerts_topic": routing.alert_messages(messages, ["location"]),
     }
     for name, sink in sinks.items():
-        rows = SHAPES[name](routes[SINK_ROUTES[name]], ())
+        rows = SHAPES[name](routed[name], ())
         streams.queries[name] = start_appending(rows, sink, checkpoints[name], streams.trigger)

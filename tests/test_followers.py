@@ -22,7 +22,7 @@ from sortyard.streaming.running import UNTIL_CAUGHT_UP
 from sortyard.streaming.side_outputs import DailyTable, ListSwitch, Quarantine
 from sortyard.streaming.upsert import CurrentCustomers
 from tests.support import awkward
-from tests.support.rows import at, bag, deliver, keyed, message, payload
+from tests.support.rows import at, bag, deliver, keyed, message, payload, tuples
 from tests.support.sessions import AS_IF_HUGE, selected_names, session_with, side_by_side
 from tests.support.stated import STATEMENTS, assert_stated, run_sql
 from tests.support.streams import forget_commit
