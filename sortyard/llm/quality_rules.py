@@ -33,6 +33,9 @@ _SHARE_STEPS = 2000
 class Rules:
     """The limits of :func:`check_quality`.
 
+    The ``n_common_words`` of a language share bins by their rank: the first, the next two, the next
+    four and so on, which makes the bins about equally full. One more bin takes all other words.
+
     Distances range from 0 to 1. A short text strays from its reference by chance, so each squared
     limit is raised by ``noise_allowance`` times the divergence to be expected at that length, and
     below ``min_compared_words`` none applies. A language needs ``min_reference_words`` in texts
@@ -42,9 +45,9 @@ class Rules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    n_common_words: int = 24
+    n_common_words: int = 31
     max_character_distance: float = 0.18
-    max_word_distance: float = 0.27
+    max_word_distance: float = 0.24
     noise_allowance: float = 1.5
     min_compared_words: int = 40
     min_reference_words: int = 1_000
@@ -93,7 +96,7 @@ def js_distance(left: Column, right: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, rules: Rules) -> Measured:
-    """For each language, its most frequent words of nothing but letters, as ``common``."""
+    """For each language, its ``common`` words of nothing but letters, the most frequent first."""
     counts = (
         texts.where("lang IS NOT NULL")
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
@@ -105,7 +108,7 @@ def _common_words(texts: DataFrame, rules: Rules) -> Measured:
     order = Window.partitionBy("lang").orderBy(is_lettered.desc(), F.desc("count"), "word")
     ranked = counts.withColumn("rank", F.row_number().over(order))
     leading = ranked.where(F.col("rank") <= rules.n_common_words)
-    common = F.sort_array(F.collect_list(F.when(is_lettered, F.col("word"))))
+    common = F.sort_array(F.collect_list(F.when(is_lettered, F.struct("rank", "word"))))["word"]
     return stage(leading.groupBy("lang").agg(common.alias("common")))
 
 
@@ -113,7 +116,8 @@ def _profiles(texts: DataFrame, common_words: Measured, rules: Rules) -> DataFra
     """Each text's base measures and two histograms, computed where the text lies."""
     text, words, marks = F.col("text"), F.col("words"), F.col("marks")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    bins = F.array_remove(F.transform(words, lambda word: F.array_position("common", word)), 0)
+    ranks = F.array_remove(F.transform(words, lambda word: F.array_position("common", word)), 0)
+    bins = F.transform(ranks, lambda rank: F.floor(F.log2(rank + 0.5)))
     parts = (
         lookup(texts, common_words, ["lang"])
         .withColumn("words", once_per_row(words_of(text)))
@@ -123,7 +127,7 @@ def _profiles(texts: DataFrame, common_words: Measured, rules: Rules) -> DataFra
     )
     class_counts = [F.regexp_count(marks, F.lit(pattern)) for pattern in _CHARACTER_CLASSES]
     bin_counts = F.transform(
-        F.sequence(F.lit(1), F.lit(rules.n_common_words).cast("bigint")),
+        F.sequence(F.lit(0), F.lit(rules.n_common_words.bit_length() - 1).cast("bigint")),
         lambda number: F.size("bins") - F.size(F.array_remove("bins", number)),
     )
     counted = parts.select(
