@@ -48,6 +48,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[fresh], bounds_of(sums(fresh, bounds, np.int64))
 
 
+def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """The sets of :func:`shingle_sets` as lists of signed integers."""
+    shingles, bounds = shingle_sets(texts, shingle_words)
+    return pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+
+
 def fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each set, 128 bits that only equal sets share."""
     return np.stack([sums(shingles, bounds), sums(mix(shingles), bounds)], axis=1)

@@ -4,12 +4,9 @@ Documents with equal shingle sets collapse first. The members of each band bucke
 against its most central member, which joins a group of copies in linear time. What this leaves
 apart is tested against the rest of its bucket, so that no bucket is capped and no link is lost.
 Pages that crowd a bucket by sharing a template are first cleared by what each has to itself.
-
-Both passes work on *tiles*: one bounded block of documents against another. Pairs exist only
-inside a tile's task, and only links that join two components leave it.
+The tests themselves run in the bounded tiles of :mod:`sortyard.llm.minhash_tiles`.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.llm import minhash
-from sortyard.llm.arrays import bounds_of, from_binary, from_lists, ranges, sums, to_binary
-from sortyard.llm.batches import derived, groups, sliced, stretches
+from sortyard.llm.arrays import to_binary
+from sortyard.llm.batches import derived
 from sortyard.llm.columns import document_id, whole_text
 from sortyard.llm.minhash import SIGNATURE_DTYPE, SimilarityTest
+from sortyard.llm.minhash_tiles import ANY_BAND, verified_links
 from sortyard.operators.components import smallest_reachable
 from sortyard.operators.skew import broadcast_if_small, lookup, salted_join
 from sortyard.operators.staging import Measured, stage
@@ -33,8 +31,6 @@ _LEAST_WEIGHT = 1 << 11
 # A bucket is crowded if what lies outside its heaviest component fills more blocks than this.
 _CROWDED_BLOCKS = 4
 
-_PAIRS_AT_ONCE = 1 << 15
-_ANY_BAND = -1
 _SKETCH_SCHEMA = "n_shingles bigint, fingerprint binary, signature binary"
 
 
@@ -60,7 +56,7 @@ def near_duplicate_groups(
     sets, copies = _distinct_sets(sketches)
     members, sharing = _with_leaders(stage(_shared_buckets(sets, test)).rows)
     candidates = _candidates(sharing, sets, texts)
-    verify = partial(_verify, candidates=candidates, test=test, shingle_words=shingle_words)
+    verify = partial(verified_links, candidates=candidates, test=test, shingle_words=shingle_words)
 
     around_leaders = smallest_reachable(verify(_leader_tiles(members)))
     followers = _with_component(members.where("n_members > 2 AND doc_id != leader"), around_leaders)
@@ -155,7 +151,7 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     )
     return followers.select(
         F.xxhash64("leader", _block_of(F.col("n_blocks"))).alias("tile"),
-        F.lit(_ANY_BAND).alias("band"),
+        F.lit(ANY_BAND).alias("band"),
         F.expr(
             "stack(2, leader, leader, true, false, doc_id, doc_id, false, true)"
             " AS (doc_id, component_id, is_left, is_right)"
@@ -215,7 +211,11 @@ def _thin_crowds(
 
 def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """As ``n_own``, the shingles that no other row has; of several texts of an id, the fewest."""
-    lists = derived(partial(_shingle_lists, shingle_words), "shingles array<bigint>", F.col("text"))
+
+    def shingled(cells: pa.Array) -> dict:
+        return {"shingles": minhash.shingle_lists(cells, shingle_words)}
+
+    lists = derived(shingled, "shingles array<bigint>", F.col("text"))
     # A text's own hash joins its shingles, so that every text is left with at least one row.
     return (
         texts.select("doc_id", F.xxhash64("doc_id", "signature", "text").alias("holder"), lists)
@@ -250,20 +250,6 @@ def _unsettled_tiles(followers: DataFrame, unsettled: DataFrame) -> DataFrame:
     )
 
 
-def _verify(
-    tiles: DataFrame, candidates: DataFrame, test: SimilarityTest, shingle_words: int
-) -> DataFrame:
-    """The links within ``tiles``. Only the texts of documents in a surviving pair are moved."""
-
-    def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
-
-    screened = by_tile(tiles.join(candidates.drop("text"), "doc_id").select(*tiles, "signature"))
-    survivors = screened.mapInArrow(partial(_screen, test=test), tiles.schema)
-    confirm = partial(_confirm, test=test, shingle_words=shingle_words)
-    return by_tile(survivors.join(candidates, "doc_id")).mapInArrow(confirm, "a bigint, b bigint")
-
-
 def _with_component(rows: DataFrame, labels: Measured) -> DataFrame:
     side = labels.select(F.col("node").alias("doc_id"), F.col("label").alias("component_id"))
     own_id = F.coalesce("component_id", "doc_id")
@@ -285,73 +271,3 @@ def _sketch(texts: pa.Array, shingle_words: int) -> dict:
         "fingerprint": to_binary(minhash.fingerprints(shingles, bounds)),
         "signature": to_binary(minhash.signatures(shingles, bounds)),
     }
-
-
-def _shingle_lists(shingle_words: int, texts: pa.Array) -> dict:
-    shingles, bounds = minhash.shingle_sets(texts, shingle_words)
-    return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
-
-
-def _surviving_pairs(
-    tile: pa.RecordBatch, test: SimilarityTest, component: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the tile's pairs across components that the Bayesian test does not prune.
-
-    A pair that shares several bands is left to the bucket of the first. The caller may merge
-    entries of ``component`` between two steps, to spare the pairs that follow.
-    """
-    minima = from_binary(tile["signature"], SIGNATURE_DTYPE)[0].reshape(len(tile), -1)
-    keys, band = test.band_keys(minima), np.asarray(tile["band"])
-    is_right = np.asarray(tile["is_right"])
-    lefts, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(is_right)
-    step = 1 + _PAIRS_AT_ONCE // (1 + len(right))
-    for start in range(0, len(lefts), step):
-        left = lefts[start : start + step, np.newaxis]
-        is_new = (component[left] != component[right]) & ((left < right) | ~is_right[left])
-        rows, columns = np.nonzero(is_new)
-        a, b = left[rows, 0], right[columns]
-        is_ours = (keys[a] == keys[b]).argmax(axis=1) >= band[a]
-        yield test.survivors(minima, a[is_ours], b[is_ours])
-
-
-def _screen(batches: Iterator[pa.RecordBatch], test: SimilarityTest) -> Iterator[pa.RecordBatch]:
-    for tile in groups(batches, "tile"):
-        survives = np.zeros(len(tile), bool)
-        for a, b in _surviving_pairs(tile, test, np.asarray(tile["component_id"])):
-            survives[a] = survives[b] = True
-        if survives.any():
-            yield tile.drop_columns("signature").filter(survives)
-
-
-def _confirm(
-    batches: Iterator[pa.RecordBatch], test: SimilarityTest, shingle_words: int
-) -> Iterator[pa.RecordBatch]:
-    def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = _shingle_lists(shingle_words, batch["text"])["shingles"]
-        return batch.drop_columns("text").append_column("shingles", sets)
-
-    for tile in groups(map(with_sets, sliced(batches, "text")), "tile"):
-        if links := list(_joining_links(tile, test)):
-            a, b = np.asarray(tile["doc_id"])[np.transpose(links)]
-            yield pa.record_batch({"a": a, "b": b})
-
-
-def _joining_links(tile: pa.RecordBatch, test: SimilarityTest) -> Iterator[tuple[int, int]]:
-    """Exactly verified pairs of rows, just enough of them to join all that the tile can join."""
-    shingles, bounds = from_lists(tile["shingles"])
-    distinct, numbers = np.unique(shingles, return_inverse=True)
-    sizes, held = np.diff(bounds), np.zeros(len(distinct), bool)
-    component = np.array(tile["component_id"])
-    for a, b in _surviving_pairs(tile, test, component):
-        for part in stretches(a):
-            row, partners = a[part.start], b[part]
-            partners = partners[component[partners] != component[row]]
-            own = numbers[bounds[row] : bounds[row + 1]]
-            held[own] = True
-            hits = held[numbers[ranges(bounds[partners], sizes[partners])]]
-            held[own] = False
-            shared = sums(hits, bounds_of(sizes[partners]), np.int64)
-            linked = partners[test.confirms(shared, sizes[row] + sizes[partners] - shared)]
-            joined, first = np.unique(component[linked], return_index=True)
-            component[np.isin(component, joined)] = component[row]
-            yield from ((row, partner) for partner in linked[first])
