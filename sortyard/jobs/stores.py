@@ -54,7 +54,7 @@ def twin_differences(
 def backfill_table(
     lines: DataFrame, stored: DataFrame, writer: TableWriter, quarantine: Sink, name: str
 ) -> Backfill:
-    """Insert each customer of the accepted folder's ``lines`` that the table ``stored`` lacks, once.
+    """Insert, once, each customer of the accepted folder's ``lines`` that ``stored`` lacks.
 
     A customer is there if a row equals it in all columns, nulls included. Lines that are not one
     JSON object go to ``quarantine``. Another run of the same ``name`` sends nothing twice.
@@ -89,7 +89,7 @@ def _comparable(accepted: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _counted_in_both(left: DataFrame, right: DataFrame, in_left: str, in_right: str) -> DataFrame:
-    """Each distinct row with its two counts. Unlike a join, this folds a hot row before shuffling."""
+    """Each distinct row with its two counts. Unlike a join, this folds a hot row at once."""
     is_left = F.col("is_left")
     both = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
     return both.groupBy(*left.columns).agg(

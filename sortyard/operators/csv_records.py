@@ -117,7 +117,7 @@ def _parse_headers(records: DataFrame) -> DataFrame:
 
 
 def _spans(lines: DataFrame) -> Measured:
-    """The ``first_line`` and ``last_line`` of each header, and of each pair of quotes over lines."""
+    """The ``first_line`` and ``last_line`` of each header and each record of several lines."""
     is_mark, line_no = F.isnotnull("mark"), F.col("line_no")
     # A mark that fits only one role settles whether a cell is open, whatever came before. From
     # there marks open and close in turn, so a stray quote does no harm beyond the next such mark.

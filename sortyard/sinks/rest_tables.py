@@ -55,7 +55,7 @@ class RequestJournal:
         return unpack_bodies(self.requests(spark).where(~succeeded()), KEYED_CUSTOMER_SCHEMA)
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
-        """Each recorded record, whether it was ``stored`` or ``refused``, and a refusal's answer."""
+        """Each journalled record as ``stored`` or ``refused``, with a refusal's answer."""
         answer = ("http_status", "response_body")
         judged = self.requests(spark).withColumns(
             {"outcome": F.when(succeeded(), "stored").otherwise("refused")}

@@ -54,7 +54,7 @@ class TextFiles:
         return storage.is_file(spark, self.path, self.options)
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """Each file's URI as ``file_id``, and its ``name`` below the folder or the pattern's start."""
+        """Each file's URI as ``file_id``, and its ``name`` from the folder or the pattern on."""
         own_steps = storage.absolute_path(spark, self.path, self.options).rstrip("/").split("/")
         depth = len(list(takewhile(lambda step: not _WILDCARD.search(step), own_steps)))
         path = F.regexp_replace("uri", r"\A[^/]*(//[^/]*)?", "")

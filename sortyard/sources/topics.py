@@ -141,7 +141,7 @@ class KafkaTopic:
         return from_kafka(spark.readStream.load(format=self.connector, **options))
 
     def with_refusals(self, messages: DataFrame) -> DataFrame:
-        """Refuse what passes ``kafka.max.request.size``, for which the connector fails the write."""
+        """Refuse what passes ``kafka.max.request.size``, which would fail the whole write."""
         limit = int(self.options.get("kafka.max.request.size", _MAX_REQUEST_BYTES))
         size = payload_size() + _MESSAGE_FRAME_BYTES
         for name in set(messages.columns) - {"payload"}:
