@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 
 from sortyard.plans.catalogue import QUERIES
-from sortyard.sources.tables import SCHEMAS
 from tests.support.rows import tuples
 
 # A query's SQL is the constant of its name in the module beside its own.
@@ -22,10 +21,9 @@ STATEMENTS: dict[str, str] = {
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """The result of ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
