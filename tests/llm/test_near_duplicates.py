@@ -8,9 +8,11 @@ from sortyard.llm import minhash, near_duplicates
 from sortyard.llm.minhash import SimilarityTest
 from sortyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from sortyard.llm.queries import near_duplicate_documents
+from sortyard.llm.queries_sql import NEAR_DUPLICATE_DOCUMENTS
 from tests.llm import plain
 from tests.llm.corpora import TEXTS, edited, prose
 from tests.support.rows import bag, keyed, tuples
+from tests.support.stated import assert_stated
 
 
 def _numbered(prefix, n_words):
@@ -45,7 +47,9 @@ def test_a_higher_miss_probability_prunes_sooner():
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     components = plain.near_duplicate_components(sample_texts, 85)
     assert len(set(components.values())) < 0.95 * len(components)
-    assert keyed(near_duplicate_documents(spark, sample_dir)) == {
+    result = near_duplicate_documents(spark, sample_dir).toArrow()
+    assert_stated(result, NEAR_DUPLICATE_DOCUMENTS, sample_dir)
+    assert keyed(result) == {
         doc_id: (len(plain.shingles(text)), components[doc_id], components[doc_id] == doc_id)
         for doc_id, text in sample_texts.items()
     }

@@ -9,11 +9,13 @@ import pytest
 from sortyard.llm import repeated_passages
 from sortyard.llm.arrays import mix
 from sortyard.llm.queries import documents_without_repeats
+from sortyard.llm.queries_sql import DOCUMENTS_WITHOUT_REPEATS
 from sortyard.llm.recompression import Segments, Symbols
 from sortyard.llm.repeated_passages import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpora import TEXTS, edited, prose
 from tests.support.rows import bag, keyed, tuples
+from tests.support.stated import assert_stated
 
 
 @pytest.mark.parametrize(("n_kinds", "window"), [(2, 1), (2, 8), (2, 20), (5, 20), (900, 50)])
@@ -42,7 +44,9 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
         n_words = len(plain.words(sample_texts[doc_id]))
         digest = hashlib.sha256(" ".join(kept).encode()).hexdigest()
         expected[doc_id] = n_words, n_words - len(kept), digest
-    assert keyed(documents_without_repeats(spark, sample_dir)) == expected
+    result = documents_without_repeats(spark, sample_dir).toArrow()
+    assert_stated(result, DOCUMENTS_WITHOUT_REPEATS, sample_dir)
+    assert keyed(result) == expected
 
 
 @pytest.mark.parametrize("window", [3, 20, 50])

@@ -9,9 +9,11 @@ import pytest
 from sortyard.llm import similar_embeddings
 from sortyard.llm.quantiser import Quantiser, unit
 from sortyard.llm.queries import near_duplicate_embeddings
+from sortyard.llm.queries_sql import NEAR_DUPLICATE_EMBEDDINGS
 from sortyard.llm.similar_embeddings import embedding_groups
 from tests.llm import plain
 from tests.support.rows import bag, keyed, tuples
+from tests.support.stated import assert_stated
 
 _VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -69,7 +71,9 @@ def test_the_sample_embeddings(spark, sample_dir):
     sample = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     assert sample["vec_id"].to_pylist() == list(range(len(sample)))
     vectors = np.array(sample["embedding"].to_pylist())
-    assert keyed(near_duplicate_embeddings(spark, sample_dir)) == _expected(vectors)
+    result = near_duplicate_embeddings(spark, sample_dir).toArrow()
+    assert_stated(result, NEAR_DUPLICATE_EMBEDDINGS, sample_dir)
+    assert keyed(result) == _expected(vectors)
 
 
 def test_odd_rows(table):
