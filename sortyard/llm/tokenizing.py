@@ -5,6 +5,7 @@ anyway, and each Python worker asks the tokenizer only about the chunks it has n
 """
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ _CALL_BYTES = 1 << 23
 _REMEMBERED_CHUNKS = 750_000
 _REMEMBERED_BYTES = 1 << 25
 _TOKENIZER_CALL_BYTES = 1 << 14
+_CHUNKS_PER_STRING = 128
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -53,6 +56,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self._chunks = pa.array([], pa.binary())
         self._chunk_ids = pa.array([], pa.list_(pa.uint32()))
+        self._marker, self._marker_id = _rare_word(self.tokenizer)
         probes = pa.array(map("".join, product(_PROBE_PARTS, repeat=3)))
         whole, cut = from_lists(self._ask_tokenizer(probes)), self._encode_chunks(probes)
         self.cuts_texts = all(map(np.array_equal, whole, cut))
@@ -65,11 +69,11 @@ class Encoder:
 
     def _encode_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, byte_bounds = from_binary(texts)
-        cuts = _cuts(data, byte_bounds)
+        cuts = np.flatnonzero(_is_cut(data, byte_bounds))
         n_known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, to_binary(data, cuts)]).dictionary_encode()
         chunks = numbered.dictionary
-        chunk_ids = pa.concat_arrays([self._chunk_ids, self._ask_tokenizer(chunks[n_known:])])
+        chunk_ids = pa.concat_arrays([self._chunk_ids, self._ask_together(chunks[n_known:])])
         ids, bounds = from_lists(chunk_ids.take(numbered.indices[n_known:]))
         # The chunks that came first tend to be the frequent ones.
         n_fitting = np.searchsorted(from_binary(chunks)[1], _REMEMBERED_BYTES) - 1
@@ -77,6 +81,23 @@ class Encoder:
         self._chunks, self._chunk_ids = chunks[kept], chunk_ids[kept]
         return ids, bounds[np.searchsorted(cuts, byte_bounds)]
 
+    def _ask_together(self, chunks: pa.Array) -> pa.Array:
+        """The ids of ``chunks``, which cost half as much if strung together with a marker word."""
+        marked = pc.binary_join_element_wise(chunks, self._marker, b"")
+        data, bounds = from_binary(pc.binary_join_element_wise(self._marker, marked, b""))
+        is_cut, width = _is_cut(data, bounds), len(self._marker)
+        fits = is_cut[bounds[:-1] + width] & is_cut[bounds[1:] - width]
+        data, bounds = from_binary(marked.filter(fits))
+        strings = to_binary(data, np.append(bounds[:-1:_CHUNKS_PER_STRING], len(data)))
+        ids = from_lists(self._ask_tokenizer(strings))[0]
+        markers = np.flatnonzero(ids == self._marker_id)
+        if len(markers) != fits.sum():
+            return self._ask_tokenizer(chunks)
+        ends = np.append(0, markers - np.arange(len(markers)))
+        strung = pa.ListArray.from_arrays(ends, np.delete(ids, markers))
+        both = pa.concat_arrays([strung, self._ask_tokenizer(chunks.filter(~fits))])
+        return both.take(np.where(fits, np.cumsum(fits), len(strung) + np.cumsum(~fits)) - 1)
+
     def _ask_tokenizer(self, texts: pa.Array) -> pa.Array:
         lists = [self._chunk_ids[:0]]
         for part in slices(texts, _TOKENIZER_CALL_BYTES):
@@ -139,7 +160,16 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> Measured:
     return stage(texts.mapInArrow(encode, schema), compression="zstd", n_tokens=F.sum("size"))
 
 
-def _cuts(data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
+def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int]:
+    """A space and a word that make one late token of the vocabulary; its id is -1 if none do."""
+    for token_id in reversed(range(tokenizer.get_vocab_size())):
+        word = " " + max(re.split("[^a-z]", tokenizer.id_to_token(token_id) or ""), key=len)
+        if len(word) > 1 and tokenizer.encode(word, add_special_tokens=False).ids == [token_id]:
+            return word.encode(), token_id
+    return b" x", -1
+
+
+def _is_cut(data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
     """Where texts begin, white space begins, or a comma or full stop follows an ASCII letter."""
     space, folded = is_space(data), data | 0x20
     letter = (folded >= ord("a")) & (folded <= ord("z"))
@@ -149,4 +179,4 @@ def _cuts(data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
     is_cut[byte_bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

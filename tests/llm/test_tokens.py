@@ -1,5 +1,6 @@
 """Tokenising, packing and token files, against the tokenizer applied to whole texts."""
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
@@ -63,6 +64,12 @@ def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     assert _listed(_encoder(name), texts) == [_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_a_text_of_all_words_of_the_vocabulary(name):
+    text = " ".join(re.findall("[a-z]+", " ".join(sorted(_tokenizer(name).get_vocab()))))
+    assert _listed(_encoder(name), [text]) == [_ids(name, text)]
+
+
 def test_a_full_memory_changes_no_id(random, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 20)
     for text in (prose(random, 200) for _ in range(3)):
