@@ -1,5 +1,6 @@
 """Running NumPy code over a partition's Arrow batches in pieces of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -91,3 +92,19 @@ def with_derived(docs: DataFrame, derive: Derive, schema: str) -> DataFrame:
     """``docs`` with the columns that ``derive`` makes of their texts, without a shuffle."""
     others = names_except(docs, StructType.fromDDL(schema).names)
     return docs.select(*others, derived(derive, schema, whole_text()))
+
+
+def in_one_task[Result](rows: DataFrame, work: Callable[[pa.Table], Result]) -> Result:
+    """Let an executor do ``work`` on ``rows``, of bounded size, and fetch just its plain result.
+
+    An executor is sized for NumPy work, which the submitting process need not be.
+    """
+    schema = to_arrow_schema(rows.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = pickle.dumps(work(pa.Table.from_batches(batches)))
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"result": [result]})
+
+    fetched = rows.coalesce(1).mapInArrow(run, "result binary").collect()
+    return pickle.loads(fetched[0].result) if fetched else work(schema.empty_table())

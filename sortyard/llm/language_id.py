@@ -6,6 +6,7 @@ linear softmax over the mean embedding of a text's n-grams, here of its lower-ca
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sortyard.llm.arrays import from_binary, sums
 from sortyard.llm.batches import slices, with_derived
-from sortyard.llm.sampling import SampleBound, sample_labelled
+from sortyard.llm.sampling import LabelledTexts, SampleBound, fit_on_sample
 
 UNDETERMINED = "und"
 
@@ -115,7 +116,11 @@ def fit_language_model(
     from which ``precision`` of the predictions are right; one of a half or less is always rejected.
     Rows without an id, a language or a letter teach nothing. With no others, all texts are ``und``.
     """
-    sample = sample_labelled(docs, docs.select("doc_id", F.col("lang").alias("label")), bound)
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    return LanguageModel(**fit_on_sample(partial(_fit, precision), docs, labels, bound))
+
+
+def _fit(precision: float, sample: LabelledTexts) -> LanguageModel:
     usable = _has_letter(sample.texts)
     if not usable.any():
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << _BUCKET_BITS), np.float32))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sortyard.llm.arrays import bounds_of, changes, from_binary, mix, owners, sums
 from sortyard.llm.batches import slices, with_derived
-from sortyard.llm.sampling import SampleBound, sample_labelled
+from sortyard.llm.sampling import LabelledTexts, SampleBound, fit_on_sample
 from sortyard.llm.words import Words
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
@@ -95,20 +95,32 @@ def fit_quality_model(
     Grades are numbers, of which only the order matters for the fit. Ratings with a null, or for no
     document, are left out; a document that raters disagree on counts once for each grade.
     """
-    sample = sample_labelled(docs, ratings.select("doc_id", F.col("grade").alias("label")), bound)
+    labels = ratings.select("doc_id", F.col("grade").alias("label"))
+    return QualityModel(**fit_on_sample(_fit, docs, labels, bound))
+
+
+def _fit(sample: LabelledTexts) -> QualityModel:
     grades = np.array(sample.labels, float)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, int), np.empty(0))
-    parts = zip(*(_features(sample.texts[part]) for part in slices(sample.texts)))
-    features, values, n_features = map(np.concatenate, parts)
-    is_common = np.bincount(features, minlength=1) >= _LEAST_TEXTS
-    kept = is_common[features]
-    columns = (np.cumsum(is_common) - 1)[features[kept]]
-    bounds = bounds_of(sums(kept, bounds_of(n_features), np.int64))
-    problem = _Likelihood(columns, values[kept], bounds, sample.classes, sample.weights)
-    weights, thresholds = problem.maximise(is_common.sum(), len(grades))
+    common, columns, values, bounds = _common_features(sample.texts)
+    problem = _Likelihood(columns, values, bounds, sample.classes, sample.weights)
+    weights, thresholds = problem.maximise(len(common), len(grades))
     used = np.flatnonzero(weights)
-    return QualityModel(grades, thresholds, np.flatnonzero(is_common)[used], weights[used])
+    return QualityModel(grades, thresholds, common[used], weights[used])
+
+
+def _common_features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The features that several texts have, and the texts' columns, values and bounds for them."""
+    parts = [_features(texts[part]) for part in slices(texts)]
+    n_texts = sum(np.bincount(features, minlength=1 << _FEATURE_BITS) for features, *_ in parts)
+    is_common = n_texts >= _LEAST_TEXTS
+    column_of = np.cumsum(is_common, dtype=np.int32) - 1
+    for i, (features, values, n_features) in enumerate(parts):
+        kept = is_common[features]
+        parts[i] = column_of[features[kept]], values[kept], sums(kept, bounds_of(n_features), int)
+    columns, values, n_kept = map(np.concatenate, zip(*parts))
+    return np.flatnonzero(is_common), columns, values, bounds_of(n_kept)
 
 
 @dataclass(frozen=True)

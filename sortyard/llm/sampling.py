@@ -1,5 +1,6 @@
 """A bounded sample of labelled texts, on which a classifier is fitted."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortyard.llm.batches import in_one_task
 from sortyard.llm.columns import document_id, uniform, whole_text
 
 # One text may take at most this share of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
 
+_ORDER = ("turn", "label", "doc_id")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -37,36 +41,40 @@ class LabelledTexts:
         return per_text[self.classes]
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> LabelledTexts:
-    """Draw texts of ``docs`` for the rows of ``labels``, which have a ``doc_id`` and a ``label``.
+def fit_on_sample(
+    fit: Callable[[LabelledTexts], object], docs: DataFrame, labels: DataFrame, bound: SampleBound
+) -> dict:
+    """The fields of the model that ``fit`` makes, in one task, of a sample of ``docs``.
 
-    The labels take turns, so that a rare one is drawn as often as a common one while it lasts. The
-    draw depends only on the ids. Rows with a null id or label are left out, and an id counts once
-    for each of its labels.
+    ``labels`` has a ``doc_id`` and a ``label``. The labels take turns, so that a rare one is drawn
+    as often as a common one while it lasts. The draw depends only on the ids. Rows with a null id
+    or label are left out, and an id counts once for each of its labels.
     """
     labels = labels.select(document_id(), "label").dropna().distinct()
     counts = labels.groupBy("label").agg(F.count("*").alias("label_rows"))
     counts = counts.orderBy(F.desc("label_rows"), "label").limit(bound.max_rows)
-    order = ("turn", "label", "doc_id")
     chosen = (
         labels.join(F.broadcast(counts), "label")
         .withColumn("turn", uniform("doc_id") * F.col("label_rows"))
         .where(F.col("turn") < 2 * bound.max_rows)
-        .orderBy(*order)
+        .orderBy(*_ORDER)
         .limit(bound.max_rows)
     )
     n_bytes = F.octet_length("text")
     sample = (
         docs.select(document_id(), whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy(*order, "label_rows")
+        .groupBy(*_ORDER, "label_rows")
         .agg(F.max("text").alias("text"))
         .where(n_bytes <= bound.max_bytes * _LARGEST_SHARE)
-        .withColumn("bytes_so_far", F.sum(n_bytes).over(Window.orderBy(*order)))
+        .withColumn("bytes_so_far", F.sum(n_bytes).over(Window.orderBy(*_ORDER)))
         .where(F.col("bytes_so_far") <= bound.max_bytes)
-        .toArrow()
-        .sort_by([(name, "ascending") for name in order])
     )
+    return in_one_task(sample, lambda rows: vars(fit(_labelled_texts(rows))))
+
+
+def _labelled_texts(sample: pa.Table) -> LabelledTexts:
+    """The window that bounds the sample has left its rows in their fixed order."""
     names, first, classes = np.unique(sample["label"], return_index=True, return_inverse=True)
     label_rows = sample["label_rows"].to_numpy()[first]
     return LabelledTexts(sample["text"].combine_chunks(), classes, names.tolist(), label_rows)

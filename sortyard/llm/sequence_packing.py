@@ -4,10 +4,12 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from sortyard.llm.arrays import from_binary, to_binary
 from sortyard.llm.batches import regrouped
@@ -60,7 +62,8 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    packer = _Packer(capacity, penalties, vocabulary.dtype, _Sentences.of(vocabulary))
+    tables = vocabulary.inspect(docs.sparkSession, partial(_Sentences.tables, vocabulary.size))
+    packer = _Packer(capacity, penalties, vocabulary.dtype, _Sentences(*tables))
     shards = in_shards(encode_documents(docs, vocabulary), shard_tokens)
     return shards.mapInArrow(packer.pack_shard, PIECE_SCHEMA)
 
@@ -107,10 +110,10 @@ class _Sentences:
     must_end: np.ndarray
     opens_with_space: np.ndarray
 
-    @classmethod
-    def of(cls, vocabulary: Vocabulary) -> "_Sentences":
-        tokens = vocabulary.encoder.tokenizer.decode_batch([[i] for i in range(vocabulary.size)])
-        return cls(
+    @staticmethod
+    def tables(n_ids: int, tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
+        tokens = [tokenizer.decode([i]) for i in range(n_ids)]
+        return (
             np.array([bool(_SENTENCE_END.search(token)) for token in tokens]),
             np.array([bool(_CERTAIN_END.search(token)) for token in tokens]),
             np.array([token[:1].isspace() for token in tokens]),

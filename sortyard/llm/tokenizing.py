@@ -6,7 +6,7 @@ anyway, and each Python worker asks the tokenizer only about the chunks it has n
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 from pathlib import Path
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sortyard.llm.arrays import from_binary, from_lists, to_binary
-from sortyard.llm.batches import sliced, slices
+from sortyard.llm.batches import in_one_task, sliced, slices
 from sortyard.llm.columns import document_id, document_order, whole_text
 from sortyard.llm.words import is_space
 from sortyard.operators.staging import Measured, stage
 
 # Every call looks through all remembered chunks, so it should bring about this much text.
-_CALL_BYTES = 1 << 23
+_CALL_BYTES = 1 << 22
 
 _REMEMBERED_CHUNKS = 750_000
 _REMEMBERED_BYTES = 1 << 25
@@ -51,7 +51,7 @@ class Encoder:
     """Gives the ids that ``tokenizer`` gives without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _load(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._chunks = pa.array([], pa.binary())
@@ -73,6 +73,7 @@ class Encoder:
         n_known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, to_binary(data, cuts)]).dictionary_encode()
         chunks = numbered.dictionary
+        pa.default_memory_pool().release_unused()
         chunk_ids = pa.concat_arrays([self._chunk_ids, self._ask_together(chunks[n_known:])])
         ids, bounds = from_lists(chunk_ids.take(numbered.indices[n_known:]))
         # The chunks that came first tend to be the frequent ones.
@@ -121,8 +122,13 @@ class Vocabulary:
         if end_id < 0:
             raise ValueError("token ids are not negative")
         definition = Path(path).read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(largest + 1, end_id, spark.sparkContext.broadcast({"definition": definition}))
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        largest = _inspect(spark, shared, lambda tokenizer: max(tokenizer.get_vocab().values()))
+        return cls(max(largest, end_id) + 1, end_id, shared)
+
+    def inspect[Result](self, spark: SparkSession, look: Callable[[Tokenizer], Result]) -> Result:
+        """What ``look`` finds in the tokenizer, which only an executor loads for that."""
+        return _inspect(spark, self._shared, look)
 
     @property
     def dtype(self) -> np.dtype:
@@ -134,8 +140,6 @@ class Vocabulary:
         """This process's encoder. It lives in the broadcast value, and so from task to task."""
         shared = self._shared.value
         if "encoder" not in shared:
-            # Spark gives a task one core; threads of the tokenizer would take those of others.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["encoder"] = Encoder(shared["definition"])
         return shared["encoder"]
 
@@ -154,12 +158,23 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> Measured:
             bounds += np.arange(len(bounds))
             sized = rows.drop_columns("text").append_column("size", pa.array(np.diff(bounds)))
             yield sized.append_column("ids", to_binary(ids, bounds))
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(document_id(), *document_order(), whole_text().alias("text"))
     schema = "doc_id bigint, place bigint, tie int, size bigint, ids binary"
     return stage(texts.mapInArrow(encode, schema), compression="zstd", n_tokens=F.sum("size"))
 
 
+def _inspect(spark: SparkSession, shared: Broadcast, look: Callable) -> object:
+    return in_one_task(spark.range(1), lambda _: look(_load(shared.value["definition"])))
+
+
+def _load(definition: str) -> Tokenizer:
+    # Spark gives a task one core; threads of the tokenizer would take those of others.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(definition)
+
+
 def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int]:
     """A space and a word that make one late token of the vocabulary; its id is -1 if none do."""
     for token_id in reversed(range(tokenizer.get_vocab_size())):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sortyard.llm.language_id import fit_language_model
 from sortyard.llm.quality_model import fit_quality_model, grades_from_labels
 from sortyard.llm.queries import document_grades, document_languages
-from sortyard.llm.sampling import SampleBound, sample_labelled
+from sortyard.llm.sampling import LabelledTexts, SampleBound, fit_on_sample
 from sortyard.llm.tables import SCHEMAS, read_table
 from tests.llm.corpora import LANGUAGES, TEXTS, insulting, junk, prose
 from tests.support.rows import bag, keyed, tuples
@@ -40,10 +40,14 @@ def quality_model(table, texts):
 def test_a_sample_stays_within_its_bounds_and_favours_rare_labels(table):
     rows = [(i, "x" * 100, "rare" if i < 40 else "common") for i in range(2000)]
     docs = table(f"{TEXTS}, label string", [*rows, *rows[:50]], n_files=3)
-    sample = sample_labelled(docs, docs, SampleBound(max_rows=60))
+
+    def drawn(bound):
+        return LabelledTexts(**fit_on_sample(lambda sample: sample, docs, docs, bound))
+
+    sample = drawn(SampleBound(max_rows=60))
     assert len(sample.texts) == 60 and min(np.bincount(sample.classes)) >= 20
     assert sample.weights[sample.classes == 1].sum() == pytest.approx(40 / 2000)
-    assert len(sample_labelled(docs, docs, SampleBound(max_bytes=2550)).texts) == 25
+    assert len(drawn(SampleBound(max_bytes=2550)).texts) == 25
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir, sample_documents):
