@@ -22,10 +22,10 @@ from tokenizers import Tokenizer
 from sortyard.llm.arrays import from_binary, from_lists, to_binary
 from sortyard.llm.batches import in_one_task, sliced, slices
 from sortyard.llm.columns import document_id, document_order, whole_text
-from sortyard.llm.words import is_space
+from sortyard.llm.words import is_space, span_hashes
 from sortyard.operators.staging import Measured, stage
 
-# Every call looks through all remembered chunks, so it should bring about this much text.
+# Every call copies the remembered chunks, so it should bring about this much text.
 _CALL_BYTES = 1 << 22
 
 _REMEMBERED_CHUNKS = 750_000
@@ -33,6 +33,8 @@ _REMEMBERED_BYTES = 1 << 25
 _TOKENIZER_CALL_BYTES = 1 << 14
 _CHUNKS_PER_STRING = 128
 
+_ID_LISTS = pa.list_(pa.uint32())
+
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -47,6 +49,42 @@ def vocabulary_path(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+class _ChunkMemory:
+    """The ids of the chunks that came first, which tend to be the frequent ones.
+
+    A chunk is found by its hash and then compared, so a collision costs only a second encoding.
+    """
+
+    def __init__(self) -> None:
+        # The empty chunk, under the greatest hash, ends every search.
+        self._chunks, self._ids = pa.array([b""]), pa.array([[]], _ID_LISTS)
+        self._hashes, self._rows = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A list of ids for each of the distinct ``chunks``; only new ones go to ``encode``."""
+        data, bounds = from_binary(chunks)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:])
+        order, rows = np.argsort(hashes), np.empty(len(chunks), np.int32)
+        rows[order] = self._rows[np.searchsorted(self._hashes, hashes[order])]
+        is_new = np.asarray(pc.not_equal(self._chunks.take(rows), chunks), bool)
+        new = chunks.filter(is_new)
+        known_ids, new_ids = self._ids.take(rows[~is_new]), encode(new)
+        self._add(new, new_ids, hashes[is_new])
+        return _interleaved(is_new, new_ids, known_ids)
+
+    def _add(self, chunks: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        ends = from_binary(chunks)[1][1:]
+        n_fitting = np.searchsorted(ends, _REMEMBERED_BYTES - self._chunks.nbytes)
+        if (n_added := min(n_fitting, _REMEMBERED_CHUNKS - len(self._chunks))) <= 0:
+            return
+        order = np.argsort(hashes[:n_added])
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._rows = np.insert(self._rows, slots, len(self._chunks) + order)
+        self._chunks = pa.concat_arrays([self._chunks, chunks[:n_added]])
+        self._ids = pa.concat_arrays([self._ids, ids[:n_added]])
+
+
 class Encoder:
     """Gives the ids that ``tokenizer`` gives without special tokens, truncation or padding."""
 
@@ -54,8 +92,7 @@ class Encoder:
         self.tokenizer = _load(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._chunks = pa.array([], pa.binary())
-        self._chunk_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _ChunkMemory()
         self._marker, self._marker_id = _rare_word(self.tokenizer)
         probes = pa.array(map("".join, product(_PROBE_PARTS, repeat=3)))
         whole, cut = from_lists(self._ask_tokenizer(probes)), self._encode_chunks(probes)
@@ -70,16 +107,9 @@ class Encoder:
     def _encode_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, byte_bounds = from_binary(texts)
         cuts = np.flatnonzero(_is_cut(data, byte_bounds))
-        n_known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, to_binary(data, cuts)]).dictionary_encode()
-        chunks = numbered.dictionary
-        pa.default_memory_pool().release_unused()
-        chunk_ids = pa.concat_arrays([self._chunk_ids, self._ask_together(chunks[n_known:])])
-        ids, bounds = from_lists(chunk_ids.take(numbered.indices[n_known:]))
-        # The chunks that came first tend to be the frequent ones.
-        n_fitting = np.searchsorted(from_binary(chunks)[1], _REMEMBERED_BYTES) - 1
-        kept = slice(min(n_fitting, _REMEMBERED_CHUNKS))
-        self._chunks, self._chunk_ids = chunks[kept], chunk_ids[kept]
+        numbered = to_binary(data, cuts).dictionary_encode()
+        chunk_ids = self._memory.ids_of(numbered.dictionary, self._ask_together)
+        ids, bounds = from_lists(chunk_ids.take(numbered.indices))
         return ids, bounds[np.searchsorted(cuts, byte_bounds)]
 
     def _ask_together(self, chunks: pa.Array) -> pa.Array:
@@ -96,15 +126,14 @@ class Encoder:
             return self._ask_tokenizer(chunks)
         ends = np.append(0, markers - np.arange(len(markers)))
         strung = pa.ListArray.from_arrays(ends, np.delete(ids, markers))
-        both = pa.concat_arrays([strung, self._ask_tokenizer(chunks.filter(~fits))])
-        return both.take(np.where(fits, np.cumsum(fits), len(strung) + np.cumsum(~fits)) - 1)
+        return _interleaved(fits, strung, self._ask_tokenizer(chunks.filter(~fits)))
 
     def _ask_tokenizer(self, texts: pa.Array) -> pa.Array:
-        lists = [self._chunk_ids[:0]]
+        lists = [pa.array([], _ID_LISTS)]
         for part in slices(texts, _TOKENIZER_CALL_BYTES):
             strings = texts[part].cast(pa.string()).to_pylist()
             encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists.append(pa.array([each.ids for each in encodings], self._chunk_ids.type))
+            lists.append(pa.array([each.ids for each in encodings], _ID_LISTS))
         return pa.concat_arrays(lists)
 
 
@@ -175,6 +204,12 @@ def _load(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next element of ``first`` wherever ``is_first`` holds, and of ``second`` elsewhere."""
+    ranks = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first))
+    return pa.concat_arrays([first, second]).take(ranks - 1)
+
+
 def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int]:
     """A space and a word that make one late token of the vocabulary; its id is -1 if none do."""
     for token_id in reversed(range(tokenizer.get_vocab_size())):

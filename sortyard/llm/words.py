@@ -44,18 +44,23 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(_LANE_BYTES, np.uint8)])
-        lanes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
-        def hashed_lane(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return combine(mix(lanes[starts] & _LANE_MASKS[np.minimum(left, _LANE_BYTES)]), left)
-
-        lengths = self.ends - self.starts
-        hashes = hashed_lane(self.starts, lengths)
-        long = np.flatnonzero(lengths > _LANE_BYTES)
-        n_further = (lengths[long] - 1) // _LANE_BYTES
-        word, skipped = np.repeat(long, n_further), _LANE_BYTES * ranges(1, n_further)
-        further = hashed_lane(self.starts[word] + skipped, lengths[word] - skipped)
-        hashes[long] += sums(further, bounds_of(n_further))
-        return hashes
+        """A 64-bit hash of each whole word."""
+        return span_hashes(self.data, self.starts, self.ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each of ``starts`` to its end, read eight at a time."""
+    padded = np.concatenate([data, np.zeros(_LANE_BYTES, np.uint8)])
+    lanes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def hashed_lane(offsets: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return combine(mix(lanes[offsets] & _LANE_MASKS[np.minimum(left, _LANE_BYTES)]), left)
+
+    lengths = ends - starts
+    hashes = hashed_lane(starts, lengths)
+    long = np.flatnonzero(lengths > _LANE_BYTES)
+    n_further = (lengths[long] - 1) // _LANE_BYTES
+    word, skipped = np.repeat(long, n_further), _LANE_BYTES * ranges(1, n_further)
+    further = hashed_lane(starts[word] + skipped, lengths[word] - skipped)
+    hashes[long] += sums(further, bounds_of(n_further))
+    return hashes
