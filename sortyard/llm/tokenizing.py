@@ -5,10 +5,10 @@ anyway, and each Python worker asks the tokenizer only about the chunks it has n
 """
 
 import os
-import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import compress, product
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sortyard.llm.arrays import from_binary, from_lists, to_binary
+from sortyard.llm.arrays import bounds_of, from_binary, from_lists, sums, to_binary
 from sortyard.llm.batches import in_one_task, sliced, slices
 from sortyard.llm.columns import document_id, document_order, whole_text
 from sortyard.llm.words import is_space, span_hashes
@@ -38,6 +38,9 @@ _ID_LISTS = pa.list_(pa.uint32())
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# How byte-level vocabularies spell the ASCII white space characters.
+_SPELT_SPACES = dict.fromkeys(0x100 + byte for byte in b" \t\n\x0b\x0c\r")
+
 # A tokenizer is trusted with chunks if it encodes all triples of these like the whole.
 _PROBE_PARTS = ("Word", "don't", "é", "語", "12", ".", ",", "?!", " ", "  ", "\n", "\r\n", "\t")
 
@@ -93,7 +96,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._memory = _ChunkMemory()
-        self._marker, self._marker_id = _rare_word(self.tokenizer)
+        self._widths = _token_widths(self.tokenizer)
+        self._measurable = rf"\A[\t-\r ]+[{self._steady_characters()}]+\z"
         probes = pa.array(map("".join, product(_PROBE_PARTS, repeat=3)))
         whole, cut = from_lists(self._ask_tokenizer(probes)), self._encode_chunks(probes)
         self.cuts_texts = all(map(np.array_equal, whole, cut))
@@ -113,21 +117,31 @@ class Encoder:
         return ids, bounds[np.searchsorted(cuts, byte_bounds)]
 
     def _ask_together(self, chunks: pa.Array) -> pa.Array:
-        """The ids of ``chunks``, which cost half as much if strung together with a marker word."""
-        marked = pc.binary_join_element_wise(chunks, self._marker, b"")
-        data, bounds = from_binary(pc.binary_join_element_wise(self._marker, marked, b""))
-        is_cut, width = _is_cut(data, bounds), len(self._marker)
-        fits = is_cut[bounds[:-1] + width] & is_cut[bounds[1:] - width]
-        data, bounds = from_binary(marked.filter(fits))
-        strings = to_binary(data, np.append(bounds[:-1:_CHUNKS_PER_STRING], len(data)))
-        ids = from_lists(self._ask_tokenizer(strings))[0]
-        markers = np.flatnonzero(ids == self._marker_id)
-        if len(markers) != fits.sum():
+        """The ids of ``chunks``, which cost far less if many are strung together.
+
+        The ids are parted again by counting the bytes, other than white space, that they spell.
+        """
+        chunks = chunks.cast(pa.string())
+        fits = np.asarray(pc.match_substring_regex(chunks, self._measurable), bool)
+        data, bounds = from_binary(chunks.filter(fits))
+        string_bounds = np.append(bounds[:-1:_CHUNKS_PER_STRING], len(data))
+        ids, id_bounds = from_lists(self._ask_tokenizer(to_binary(data, string_bounds)))
+        given, spelt = bounds_of(~is_space(data)), bounds_of(self._widths[ids])
+        if not np.array_equal(given[string_bounds], spelt[id_bounds]):
             return self._ask_tokenizer(chunks)
-        ends = np.append(0, markers - np.arange(len(markers)))
-        strung = pa.ListArray.from_arrays(ends, np.delete(ids, markers))
+        strung = pa.ListArray.from_arrays(np.searchsorted(spelt, given[bounds]), ids)
         return _interleaved(fits, strung, self._ask_tokenizer(chunks.filter(~fits)))
 
+    def _steady_characters(self) -> str:
+        """As a pattern, the characters of up to two bytes whose tokens spell just as many.
+
+        Marks could merge with what precedes them, and separators and controls could be dropped.
+        """
+        solid = [c for c in map(chr, range(0x800)) if unicodedata.category(c)[0] not in "MZC"]
+        ids, bounds = from_lists(self._ask_tokenizer(pa.array(solid)))
+        is_steady = sums(self._widths[ids], bounds) == [len(c.encode()) for c in solid]
+        return "".join(rf"\x{{{ord(c):x}}}" for c in compress(solid, is_steady)) or r"^\s\S"
+
     def _ask_tokenizer(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], _ID_LISTS)]
         for part in slices(texts, _TOKENIZER_CALL_BYTES):
@@ -210,13 +224,15 @@ def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.
     return pa.concat_arrays([first, second]).take(ranks - 1)
 
 
-def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int]:
-    """A space and a word that make one late token of the vocabulary; its id is -1 if none do."""
-    for token_id in reversed(range(tokenizer.get_vocab_size())):
-        word = " " + max(re.split("[^a-z]", tokenizer.id_to_token(token_id) or ""), key=len)
-        if len(word) > 1 and tokenizer.encode(word, add_special_tokens=False).ids == [token_id]:
-            return word.encode(), token_id
-    return b" x", -1
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, how many bytes other than white space it spells in a byte-level vocabulary."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    ids = tokenizer.get_vocab()
+    widths = np.zeros(max(ids.values()) + 1, np.int32)
+    widths[list(ids.values())] = [
+        len(token.removesuffix(suffix).translate(_SPELT_SPACES)) for token in ids
+    ]
+    return widths
 
 
 def _is_cut(data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:

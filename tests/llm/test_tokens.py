@@ -70,10 +70,27 @@ def test_a_text_of_all_words_of_the_vocabulary(name):
     assert _listed(_encoder(name), [text]) == [_ids(name, text)]
 
 
-def test_a_full_memory_changes_no_id(random, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 20)
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_characters_that_grow_shrink_or_merge_shift_no_id_to_another_text(name, random):
+    characters = [*map(chr, range(0x900)), *"İȺKẞ\u0301" * 100]
+    texts = [f" a{character}" for character in characters]
+    texts += [" " + "".join(random.choices(characters, k=3)) for _ in range(5000)]
+    assert _listed(_encoder(name), texts) == [_ids(name, text) for text in texts]
+
+
+@pytest.mark.parametrize("limit", ["_REMEMBERED_CHUNKS", "_REMEMBERED_BYTES"])
+def test_a_full_memory_changes_no_id(random, monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 20)
+    encoder = Encoder(_tokenizer(BYTES).to_str())
+    for text in (prose(random, 200) for _ in range(3)):
+        assert encoder.cuts_texts and _listed(encoder, [text]) == [_ids(BYTES, text)]
+
+
+def test_colliding_hashes_change_no_id(random, monkeypatch):
+    monkeypatch.setattr(tokenizing, "span_hashes", lambda _, starts, ends: np.uint64(ends - starts))
+    encoder = Encoder(_tokenizer(BYTES).to_str())
     for text in (prose(random, 200) for _ in range(3)):
-        assert _listed(_encoder(BYTES), [text]) == [_ids(BYTES, text)]
+        assert encoder.cuts_texts and _listed(encoder, [text]) == [_ids(BYTES, text)]
 
 
 def test_a_tokenizer_that_chunks_would_mislead_gets_whole_texts():
