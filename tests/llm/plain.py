@@ -87,11 +87,11 @@ def base_measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
 def patterned_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     found = [
-        ("assign", 8, [m.span(2) for m in re.finditer(assignment, text or "", re.I | re.A)]),
-        ("access", 16, [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "")]),
-        ("hex", 32, [m.span() for m in re.finditer("[0-9a-f]+", text or "")]),
+        ("assign", [m for m in re.finditer(assignment, text or "", re.I | re.A) if len(m[2]) >= 8]),
+        ("access", [m for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]),
+        ("hex", [m for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]),
     ]
-    spans = [(kind, a, b) for kind, least, pairs in found for a, b in pairs if b - a >= least]
+    spans = [(kind, *match.span()) for kind, matches in found for match in matches]
     return sorted(spans, key=lambda span: span[1])
 
 
