@@ -172,9 +172,11 @@ def _post_all(
         "http_status": pa.int32(),
         "response_body": pa.string(),
     }
+    # As a Python string a body takes up to five times its bytes, so only one is held at a time.
     for batch in batches:
-        requests = [row for body in batch.to_pylist() for row in settle(*body.values())]
-        yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
+        for cells in zip(*batch.columns, strict=True):
+            requests = list(settle(*(cell.as_py() for cell in cells)))
+            yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
 
 
 def _halves(body: str) -> Iterator[tuple[str, int]]:
