@@ -5,13 +5,14 @@ All customers and refusals are made up for the test.
 
 import pytest
 
-from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE
+from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA
 from sortyard.sinks import endpoint
 from sortyard.sinks.rest_tables import RestTables
 from sortyard.sinks.tables import TableWriter
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.table_routing import start_inserting
 from tests.support.rows import deliver, keyed, message, payload
+from tests.support.sessions import session_with
 
 # About 8 MB of records, in bodies of a quarter of a megabyte.
 _IDS = [str(number) for number in range(32_000)]
@@ -61,3 +62,21 @@ def test_a_backlog_that_arrives_within_one_interval(spark, cities, largest_batch
     totals = keyed(tables.journal.totals(spark))
     assert totals == {ACCEPTED_TABLE: (len(_IDS), 0), ALERT_TABLE: (0, 0)}
     assert largest_batch("taken", "given") < _MOST_HELD
+
+
+def _customers(table, session):
+    rows = ((ACCEPTED_TABLE, own, _NAME) for own in _IDS)
+    return table(f"target_table string, {CUSTOMER_SCHEMA}", rows, session=session)
+
+
+@pytest.mark.parametrize(("own_limit", "bounded"), [(None, ["taken", "given"]), ("64m", ["given"])])
+def test_a_whole_table_with_the_session_left_as_it_was(
+    spark, table, largest_batch, tmp_path, own_limit, bounded
+):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = session_with(spark, {setting: own_limit} if own_limit else {})
+    tables = RestTables.recorder(f"{tmp_path}/journal")
+    TableWriter(tables).insert(_customers(table, session), "customers")
+    assert keyed(tables.journal.delivered_records(spark), "id").keys() == set(_IDS)
+    assert largest_batch(*bounded) < _MOST_HELD
+    assert session.conf.get(setting, None) == own_limit
