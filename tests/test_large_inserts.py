@@ -10,7 +10,8 @@ from sortyard.sinks import endpoint
 from sortyard.sinks.rest_tables import RestTables
 from sortyard.sinks.tables import TableWriter
 from sortyard.sources.topics import FolderTopic
-from sortyard.streaming.table_routing import start_inserting
+from sortyard.streaming.running import UNTIL_CAUGHT_UP
+from sortyard.streaming.table_routing import route_to_tables, start_inserting
 from tests.support.rows import deliver, keyed, message, payload
 from tests.support.sessions import session_with
 
@@ -64,6 +65,15 @@ def test_a_backlog_that_arrives_within_one_interval(spark, cities, largest_batch
     assert largest_batch("taken", "given") < _MOST_HELD
 
 
+def test_catching_up_with_both_tables(spark, cities, largest_batch, tmp_path):
+    topic = _backlog(tmp_path / "raw", "Boston", "Lyon")
+    tables = RestTables.recorder(f"{tmp_path}/journal")
+    route_to_tables(spark, topic, cities, tables, f"{tmp_path}/progress", UNTIL_CAUGHT_UP)
+    delivered = keyed(tables.journal.delivered_records(spark), "id", "target_table")
+    assert delivered == {own: ALERT_TABLE if int(own) % 2 else ACCEPTED_TABLE for own in _IDS}
+    assert largest_batch("taken", "given") < _MOST_HELD
+
+
 def _customers(table, session):
     rows = ((ACCEPTED_TABLE, own, _NAME) for own in _IDS)
     return table(f"target_table string, {CUSTOMER_SCHEMA}", rows, session=session)
