@@ -5,10 +5,11 @@ All customers and refusals are made up for the test.
 
 import pytest
 
+from sortyard.jobs.delivery import retry_refused
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA
 from sortyard.sinks import endpoint
 from sortyard.sinks.rest_tables import RestTables
-from sortyard.sinks.tables import TableWriter
+from sortyard.sinks.tables import OnError, TableWriter
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.running import UNTIL_CAUGHT_UP
 from sortyard.streaming.table_routing import route_to_tables, start_inserting
@@ -90,3 +91,12 @@ def test_a_whole_table_with_the_session_left_as_it_was(
     assert keyed(tables.journal.delivered_records(spark), "id").keys() == set(_IDS)
     assert largest_batch(*bounded) < _MOST_HELD
     assert session.conf.get(setting, None) == own_limit
+
+
+def test_refused_requests_and_their_retry(spark, table, largest_batch, tmp_path):
+    refusing = RestTables.recorder(f"{tmp_path}/first", lambda *_: endpoint.Answer(503))
+    TableWriter(refusing, OnError.CONTINUE).insert(_customers(table, spark), "customers")
+    recovered = RestTables.recorder(f"{tmp_path}/retry")
+    retry_refused(spark, refusing.journal, TableWriter(recovered))
+    assert keyed(recovered.journal.delivered_records(spark), "id").keys() == set(_IDS)
+    assert largest_batch("taken", "given") < _MOST_HELD
