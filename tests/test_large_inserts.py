@@ -3,6 +3,8 @@
 All customers and refusals are made up for the test.
 """
 
+from dataclasses import replace
+
 import pytest
 
 from sortyard.jobs.delivery import retry_refused
@@ -100,3 +102,15 @@ def test_refused_requests_and_their_retry(spark, table, largest_batch, tmp_path)
     retry_refused(spark, refusing.journal, TableWriter(recovered))
     assert keyed(recovered.journal.delivered_records(spark), "id").keys() == set(_IDS)
     assert largest_batch("taken", "given") < _MOST_HELD
+
+
+def test_bodies_that_are_halved_around_refused_records(spark, table, largest_batch, tmp_path):
+    def refuse_round_ids(url, headers, body):
+        return endpoint.Answer(400 if b'000"' in body else 201)
+
+    recorder = RestTables.recorder(f"{tmp_path}/journal", refuse_round_ids)
+    tables = replace(recorder, isolate_refused=True)
+    TableWriter(tables).insert(_customers(table, spark), "customers")
+    outcomes = keyed(tables.journal.outcomes(spark), "id", "outcome")
+    assert outcomes == {own: "refused" if own.endswith("000") else "stored" for own in _IDS}
+    assert largest_batch("taken", "given") < _MOST_HELD
