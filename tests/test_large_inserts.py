@@ -22,6 +22,7 @@ from tests.support.sessions import session_with
 _IDS = [str(number) for number in range(32_000)]
 _NAME = "x" * 200
 _MOST_HELD = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -77,6 +78,16 @@ def test_catching_up_with_both_tables(spark, cities, largest_batch, tmp_path):
     assert largest_batch("taken", "given") < _MOST_HELD
 
 
+def test_catching_up_in_a_session_that_allows_large_batches(spark, cities, largest_batch, tmp_path):
+    session = session_with(spark, {_BATCH_BYTES: "256m"})
+    topic = _backlog(tmp_path / "raw", "Boston", "Lyon")
+    tables = RestTables.recorder(f"{tmp_path}/journal")
+    route_to_tables(session, topic, cities, tables, f"{tmp_path}/progress", UNTIL_CAUGHT_UP)
+    totals = keyed(tables.journal.totals(spark))
+    assert totals == dict.fromkeys([ACCEPTED_TABLE, ALERT_TABLE], (len(_IDS) // 2, 0))
+    assert largest_batch("taken", "given") < _MOST_HELD
+
+
 def _customers(table, session):
     rows = ((ACCEPTED_TABLE, own, _NAME) for own in _IDS)
     return table(f"target_table string, {CUSTOMER_SCHEMA}", rows, session=session)
