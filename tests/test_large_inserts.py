@@ -3,15 +3,17 @@
 All customers and refusals are made up for the test.
 """
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from threading import Event
 
 import pytest
 
 from sortyard.jobs.delivery import retry_refused
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA
 from sortyard.sinks import endpoint
-from sortyard.sinks.rest_tables import RestTables
-from sortyard.sinks.tables import OnError, TableWriter
+from sortyard.sinks.rest_tables import RequestJournal, RestTables
+from sortyard.sinks.tables import Inserted, OnError, TableWriter
 from sortyard.sources.topics import FolderTopic
 from sortyard.streaming.running import UNTIL_CAUGHT_UP
 from sortyard.streaming.table_routing import route_to_tables, start_inserting
@@ -106,6 +108,37 @@ def test_a_whole_table_with_the_session_left_as_it_was(
     assert session.conf.get(setting, None) == own_limit
 
 
+@dataclass(frozen=True)
+class _PausingJournal(RequestJournal):
+    """Holds an insert back just before it posts, until it is ``released``."""
+
+    reached: Event = field(default_factory=Event)
+    released: Event = field(default_factory=Event)
+
+    def record(self, table, requests, part):
+        self.reached.set()
+        assert self.released.wait(120)
+        return super().record(table, requests, part)
+
+
+@pytest.mark.parametrize("own_limit", [None, "256m"])
+def test_inserts_that_overlap_in_one_session(spark, table, largest_batch, tmp_path, own_limit):
+    session = session_with(spark, {_BATCH_BYTES: own_limit} if own_limit else {})
+    recorder = RestTables.recorder(str(tmp_path))
+    bodies = recorder.prepare(_customers(table, session))
+    journals, inserts = [_PausingJournal(f"{tmp_path}/{name}") for name in ("early", "late")], []
+    with ThreadPoolExecutor() as pool:
+        for journal in journals:
+            tables = replace(recorder, journal=journal)
+            inserts.append(pool.submit(tables.insert, ACCEPTED_TABLE, bodies, "all", OnError.STOP))
+            assert journal.reached.wait(120)
+        for journal, insert in zip(journals, inserts, strict=True):
+            journal.released.set()
+            assert insert.result() == Inserted(len(_IDS))
+    assert largest_batch("taken", "given") < _MOST_HELD
+    assert session.conf.get(_BATCH_BYTES, None) == own_limit
+
+
 def test_refused_requests_and_their_retry(spark, table, largest_batch, tmp_path):
     refusing = RestTables.recorder(f"{tmp_path}/first", lambda *_: endpoint.Answer(503))
     TableWriter(refusing, OnError.CONTINUE).insert(_customers(table, spark), "customers")
