@@ -10,6 +10,7 @@ from threading import Event
 import pytest
 
 from sortyard.jobs.delivery import retry_refused
+from sortyard.operators import packing
 from sortyard.schema import ACCEPTED_TABLE, ALERT_TABLE, CUSTOMER_SCHEMA
 from sortyard.sinks import endpoint
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
@@ -29,8 +30,11 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 @pytest.fixture
 def largest_batch(monkeypatch, tmp_path):
-    """Tells the bytes of the largest batch that a posting task has ``taken`` or ``given``."""
-    post_all = endpoint._post_all
+    """Tells the bytes of the largest batch that a posting task has ``taken`` or ``given``.
+
+    Batches of records on their way into bodies count as ``packed``.
+    """
+    post_all, pack = endpoint._post_all, packing._pack
 
     def noted(batches, direction):
         for batch in batches:
@@ -42,10 +46,14 @@ def largest_batch(monkeypatch, tmp_path):
         *options, batches = arguments
         return noted(post_all(*options, noted(batches, "taken")), "given")
 
+    def note_and_pack(batches, **bounds):
+        return pack(noted(batches, "packed"), **bounds)
+
     def largest(*directions):
         return max(int(size) for way in directions for size in (tmp_path / way).read_text().split())
 
     monkeypatch.setattr(endpoint, "_post_all", post_and_note)
+    monkeypatch.setattr(packing, "_pack", note_and_pack)
     return largest
 
 
@@ -148,6 +156,17 @@ def test_refused_requests_and_their_retry(spark, table, largest_batch, tmp_path)
     assert largest_batch("taken", "given") < _MOST_HELD
 
 
+def test_a_retry_over_few_connections_of_what_was_given_up(spark, table, largest_batch, tmp_path):
+    session = session_with(spark, {_BATCH_BYTES: "256m"})
+    failing = RestTables.recorder(f"{tmp_path}/first")
+    failing.give_up(ACCEPTED_TABLE, failing.prepare(_customers(table, session)), "customers")
+    recovered = replace(RestTables.recorder(f"{tmp_path}/retry"), max_connections=1)
+    retry_refused(session, failing.journal, TableWriter(recovered))
+    assert keyed(recovered.journal.delivered_records(spark), "id").keys() == set(_IDS)
+    assert largest_batch("packed") < _MOST_HELD
+    assert largest_batch("taken", "given") < _MOST_HELD
+
+
 def test_bodies_that_are_halved_around_refused_records(spark, table, largest_batch, tmp_path):
     def refuse_round_ids(url, headers, body):
         return endpoint.Answer(400 if b'000"' in body else 201)
