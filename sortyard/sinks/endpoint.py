@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +37,9 @@ _BAD_CONTENT = (400, 409, 413, 422)
 _RESPONSE_BYTES = 64 * 1024
 _NETWORK_FAILURES = (OSError, http.client.HTTPException)
 
+# A halved body may end in a refusal for each record. So many of their reasons fit a megabyte.
+_REQUESTS_PER_BATCH = 16
+
 
 class Answer(NamedTuple):
     """An HTTP status, or None if no answer came, and the reason that came with a refusal."""
@@ -175,8 +179,9 @@ def _post_all(
     # As a Python string a body takes up to five times its bytes, so only one is held at a time.
     for batch in batches:
         for cells in zip(*batch.columns, strict=True):
-            requests = list(settle(*(cell.as_py() for cell in cells)))
-            yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
+            settled = settle(*(cell.as_py() for cell in cells))
+            for requests in batched(settled, _REQUESTS_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
 
 
 def _halves(body: str) -> Iterator[tuple[str, int]]:

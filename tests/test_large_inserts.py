@@ -177,3 +177,14 @@ def test_bodies_that_are_halved_around_refused_records(spark, table, largest_bat
     outcomes = keyed(tables.journal.outcomes(spark), "id", "outcome")
     assert outcomes == {own: "refused" if own.endswith("000") else "stored" for own in _IDS}
     assert largest_batch("taken", "given") < _MOST_HELD
+
+
+def test_a_body_whose_records_are_all_refused_at_length(spark, table, largest_batch, tmp_path):
+    ids, reason = _IDS[:100], "no " * 20_000
+    recorder = RestTables.recorder(f"{tmp_path}/journal", lambda *_: endpoint.Answer(400, reason))
+    tables = replace(recorder, isolate_refused=True)
+    rows = ((ACCEPTED_TABLE, own) for own in ids)
+    TableWriter(tables).insert(table(f"target_table string, {CUSTOMER_SCHEMA}", rows), "customers")
+    reasons = keyed(tables.journal.outcomes(spark), "id", "response_body")
+    assert reasons == dict.fromkeys(ids, reason)
+    assert largest_batch("taken", "given") < _MOST_HELD
