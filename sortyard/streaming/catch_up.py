Read the topic once when catching sinks up

Symptom: resume_sinks_from_checkpoints read every batch from the topic twice, once to fill the sinks and again to work out their new positions.
Evidence: On 1.5M messages, two stages each read 1,500,000 rows of the topic, the second only to find the last offset of eight partitions.
Fix: Take the positions from the routed batch that is already cached. It now has a row for every message, but content only where a sink waits for it, and no second copy of the fields.
Effect: at 1 GB of input CPU 1066 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.79 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9505 -> 5815 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.92 -> 34.62 GB, longest task 121 -> 118 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1075 -> 840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.79 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortyard.functions.evaluation import any_of
 from sortyard.jobs.offsets import is_pending, positions_by_partition
-from sortyard.operators.routing import route_strict
+from sortyard.operators.routing import route_strict, with_country
 from sortyard.operators.skew import lookup
 from sortyard.operators.staging import Measured, stage
 from sortyard.schema import FIELDS, MESSAGE_POSITION, SINK_ROUTES
@@ -42,13 +43,13 @@ def start_catching_up(
         routed = _outstanding(batch, cities, list(sinks)).persist()
         try:
             for name, sink in sinks.items():
-                due = routed.where(is_pending(name) & (F.col("route") == SINK_ROUTES[name]))
+                due = _with_copies(routed.where(_is_due(name)))
                 part = shared_part(batch.sparkSession, batch_no)
                 sink.append(SHAPES[name](due, beside), part)
+            reached = _positions_after(routed, list(sinks), first_batch_no + batch_no)
+            new_offset_log.append(reached, numbered_part(batch_no))
         finally:
             routed.unpersist()
-        reached = _positions_after(batch, list(sinks), first_batch_no + batch_no)
-        new_offset_log.append(reached, numbered_part(batch_no))
 
     messages = topic.read_stream(offset_log.sparkSession, _least_positions(positions.rows, sinks))
     unread = lookup(messages, positions, ["partition_id"]).where(waiting)
@@ -61,23 +62,32 @@ def _least_positions(positions: DataFrame, sinks: Mapping[str, Sink]) -> Offsets
     return dict(known.select("partition_id", F.array_min(F.array(*sinks))).collect())
 
 
+def _is_due(name: str) -> Column:
+    return is_pending(name) & (F.col("route") == SINK_ROUTES[name])
+
+
 def _outstanding(batch: DataFrame, cities: Measured, names: list[str]) -> DataFrame:
-    """The routed messages, with no more than their sinks store: only alerts keep their bytes."""
-    is_alert = F.col("route") == "alert"
-    return (
-        route_strict(batch, cities)
-        .where(F.col("route") != "dropped")
-        .select(
-            *MESSAGE_POSITION,
-            *names,
-            *FIELDS,
-            "country",
-            "route",
-            *(F.when(is_alert, F.col(name)).alias(name) for name in ("payload", "record")),
-        )
+    """The routed messages, with no more than their sinks store: only alerts keep their bytes.
+
+    A message that is due to no sink stays without its content, since the positions must pass it.
+    """
+    is_due = any_of([_is_due(name) for name in names])
+    return route_strict(batch, cities).select(
+        *MESSAGE_POSITION,
+        *names,
+        "status",
+        "route",
+        *(F.when(is_due, F.col(name)).alias(name) for name in FIELDS),
+        F.when(is_due & (F.col("route") == "alert"), F.col("payload")).alias("payload"),
     )
 
 
+def _with_copies(due: DataFrame) -> DataFrame:
+    """Add ``record`` and ``country``, which only repeat the fields and so are not cached."""
+    record = F.when(F.col("status") == "parsed", F.struct(*FIELDS))
+    return with_country(due).withColumn("record", record)
+
+
 def _positions_after(batch: DataFrame, names: list[str], batch_no: int) -> DataFrame:
     ends = batch.groupBy("partition_id", *names).agg((F.max("msg_offset") + 1).alias("read_until"))
     return ends.unpivot(["partition_id", "read_until"], names, "sink", "position").select(

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from sortyard.jobs.offsets import committed_positions
 from sortyard.jobs.stores import twin_differences
+from sortyard.schema import FIELDS
 from sortyard.sinks.folders import Folder
 from sortyard.sources.tables import SCHEMAS
 from sortyard.sources.text_files import TextFiles
 from sortyard.sources.topics import FolderTopic
-from sortyard.streaming.catch_up import start_catching_up
+from sortyard.streaming.catch_up import _outstanding, start_catching_up
 from sortyard.streaming.folder_routing import (
     replay_to_sinks,
     route_to_sinks,
@@ -51,6 +52,22 @@ def topic(spark, tmp_path):
     return FolderTopic(str(tmp_path / "raw"))
 
 
+@pytest.fixture
+def catch_up(spark, cities, table, tmp_path):
+    """Catches all sinks up with a topic; gives the stream, their rows and their new positions."""
+
+    def run(topic, logged):
+        sinks, new_log = sinks_under(str(tmp_path)), Folder(str(tmp_path / "positions"))
+        offset_log, checkpoint = table(SCHEMAS["sink_checkpoints"], logged), f"{tmp_path}/progress"
+        query = start_catching_up(
+            topic, cities, offset_log, sinks, new_log, checkpoint, UNTIL_CAUGHT_UP, ["message_id"]
+        )
+        query.awaitTermination()
+        return query, read_sinks(spark, sinks), new_log.read(spark, SCHEMAS["sink_checkpoints"])
+
+    return run
+
+
 def _json_lines(folder):
     files = Path(folder.path).glob("*.json")
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
@@ -213,3 +230,45 @@ def test_catching_up_completes_the_sinks_of_the_routing_job(
             for folder in (sinks[name], never_stopped[name])
         )
         assert lines == whole and sinks[name].parts(spark)
+
+
+def test_catching_up_reads_each_message_once(topic, catch_up):
+    query, _, positions = catch_up(topic, [])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(MESSAGES)
+    assert bag(positions, "next_offset") == {(len(MESSAGES),): 4}
+
+
+def test_positions_pass_dropped_blank_and_repeated_messages(catch_up, tmp_path):
+    topic = FolderTopic(str(tmp_path / "raw"))
+    accepted, unlisted = payload(id="1", location="Boston"), payload(id="2", location="Lyon")
+    payloads = [accepted, None, accepted, b"", payload(location="Boston")]
+    deliver(topic.path, *(message(*pair) for pair in enumerate(payloads)), message(2, accepted))
+    deliver(topic.path, message(7, unlisted, partition=1))
+    deliver(topic.path, (9, 2, None, None, None, accepted))
+    deliver(topic.path)
+    logged = [
+        (0, "usa_folder", 1, 1, MONDAY, True),
+        (0, "usa_topic", 1, 3, MONDAY, True),
+        (0, "alerts_folder", 1, 2, MONDAY, True),
+        (0, "alerts_topic", 1, None, MONDAY, True),
+        (None, None, 1, 99, MONDAY, True),
+    ]
+    _, delivered, positions = catch_up(topic, logged)
+    assert bag(delivered, "sink", "message_id", "id", "payload") == {
+        ("usa_folder", 2, "1", None): 2,
+        ("usa_folder", 9, "1", None): 1,
+        ("usa_topic", 9, "1", None): 1,
+        ("alerts_folder", 3, None, b""): 1,
+        ("alerts_topic", 1, None, None): 1,
+        ("alerts_topic", 3, None, b""): 1,
+    }
+    assert bag(positions, "partition_id", "next_offset") == {(0, 5): 4, (1, 8): 4, (2, 1): 4}
+
+
+def test_a_batch_keeps_only_the_content_that_a_sink_waits_for(messages, cities):
+    accepted, alert = payload(id="1", location="Boston"), payload(id="2")
+    batch = messages([accepted, alert, accepted, alert, payload(id="3", location="Lyon")])
+    positions = {"usa_folder": F.lit(2), "alerts_folder": F.lit(2)}
+    kept = _outstanding(batch.withColumns(positions), cities, list(positions))
+    contents = keyed(kept, "message_id", *FIELDS, "payload")
+    assert [any(contents[number]) for number in range(5)] == [False, False, True, True, False]
