@@ -153,7 +153,7 @@ def post_bodies(
 def _post_all(
     endpoint: Endpoint, stop_on_failure: bool, isolate: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def settle(table: str, body: str, n_records: int) -> Iterator[tuple]:
+    def settle(table: str, body: str, n_records: int, texts: Sequence[str] = ()) -> Iterator[tuple]:
         answer = endpoint.post(table, body.encode())
         blames_records = isolate and answer.status in _BAD_CONTENT
         if not answer.is_success:
@@ -163,7 +163,7 @@ def _post_all(
             if stop_on_failure and not blames_records:
                 raise InsertRefused(failure)
         if blames_records and n_records > 1:
-            for half in _halves(body):
+            for half in _halves(texts or _record_texts(body)):
                 yield from settle(table, *half)
         else:
             yield table, body, n_records, endpoint.url(table), *answer
@@ -184,7 +184,13 @@ def _post_all(
                 yield pa.RecordBatch.from_struct_array(pa.array(requests, pa.struct(types)))
 
 
-def _halves(body: str) -> Iterator[tuple[str, int]]:
-    records = json.loads(body)
-    for half in (records[: len(records) // 2], records[len(records) // 2 :]):
-        yield json.dumps(half, separators=(",", ":")), len(half)
+def _record_texts(body: str) -> list[str]:
+    """Each record of ``body`` as compact JSON."""
+    encoder = json.JSONEncoder(separators=(",", ":"))
+    return [encoder.encode(record) for record in json.loads(body)]
+
+
+def _halves(texts: Sequence[str]) -> Iterator[tuple[str, int, Sequence[str]]]:
+    """Each half's body and size, with its texts, so that halving it again needs no parsing."""
+    for half in (texts[: len(texts) // 2], texts[len(texts) // 2 :]):
+        yield f"[{','.join(half)}]", len(half), half

@@ -8,14 +8,16 @@ from collections import Counter
 from contextlib import nullcontext
 from dataclasses import replace
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from sortyard.jobs.delivery import pack_customers
 from sortyard.operators.packing import pack_bodies
 from sortyard.plans.operations import pack_request_bodies
 from sortyard.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, RECORD_KEY
-from sortyard.sinks.endpoint import Answer, Endpoint
+from sortyard.sinks.endpoint import Answer, Endpoint, _post_all
 from sortyard.sinks.rest_tables import RequestJournal, RestTables
 from sortyard.sinks.tables import Inserted, OnError, TableWriter
 from sortyard.sources.tables import SCHEMAS
@@ -45,6 +47,18 @@ def network(monkeypatch):
     return network
 
 
+def _isolate(records):
+    """Post ``records`` in one body to an endpoint that wants ids; give the settled requests."""
+
+    def want_ids(url, headers, body):
+        return Answer(400 if b'"id":null' in body or b"{}" in body else 201)
+
+    body = json.dumps(records, separators=(",", ":"), ensure_ascii=False)
+    bodies = pa.record_batch({"target_table": ["a"], "body": [body], "n_records": [len(records)]})
+    requests = _post_all(replace(ENDPOINT, transport=want_ids), True, True, [bodies])
+    return tuples(pa.Table.from_batches(requests), "body", "n_records", "http_status")
+
+
 def test_an_insert_is_an_authenticated_post(network):
     assert ENDPOINT.post("customers_usa", b"[{}]") == Answer(201)
     (request,) = network.requests
@@ -107,6 +121,35 @@ def test_unanswered_requests_are_journalled_without_the_key(spark, table, tmp_pa
     ]
 
 
+@pytest.mark.parametrize(("refused", "n_parses"), [((), 0), ((3, 40, 41), 1)])
+def test_a_body_is_parsed_at_most_once_however_often_it_is_halved(refused, n_parses):
+    records = [{"id": None if number in refused else str(number)} for number in range(64)]
+    with patch("json.loads", wraps=json.loads) as loads:
+        requests = _isolate(records)
+    assert loads.call_count == n_parses
+    assert [record for body, _, _ in requests for record in json.loads(body)] == records
+    assert [n_records for _, n_records, status in requests if status == 400] == [1] * len(refused)
+
+
+def test_halves_keep_null_empty_repeated_and_awkward_records():
+    # The records are made up for the test; one id looks like the seam between two records.
+    records = [
+        {"id": '"},{"id":"\\'},
+        {"id": "", "country": "é\n\N{GRINNING FACE}"},
+        {"id": "1", "message_id": 2**63 - 1},
+        {"id": None},
+        {},
+        {"id": "1"},
+        {"id": "1"},
+    ]
+    assert _isolate(records) == [
+        (json.dumps(records[:3], separators=(",", ":")), 3, 201),
+        ('[{"id":null}]', 1, 400),
+        ("[{}]", 1, 400),
+        ('[{"id":"1"},{"id":"1"}]', 2, 201),
+    ]
+
+
 def test_bodies_fill_up_across_arrow_batches(spark, table):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [("ab"[number % 3 == 0], str(number)) for number in range(36)]
